@@ -1,0 +1,4 @@
+-- The snapshots of the landed polls with whatever the lookup table knows about their position.
+SELECT s.*, l.* EXCLUDE (latitude, longitude)
+FROM (${accepted_snapshots}) s
+LEFT JOIN (${resolved_lookups}) l ON l.latitude = round(s.latitude, 5) AND l.longitude = round(s.longitude, 5)

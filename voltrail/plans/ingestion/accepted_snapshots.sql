@@ -1,0 +1,4 @@
+-- The snapshots that ingestion makes of the landed polls.
+SELECT * EXCLUDE (delivery_id, garage_id, landed_at, payload, record_index, reason)
+FROM (${vehicle_records})
+WHERE reason IS NULL
