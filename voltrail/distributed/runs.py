@@ -74,7 +74,12 @@ class RunRule:
 
 def find_runs(history: DataFrame, *rules: RunRule) -> DataFrame:
     """One row per kept run: vehicle, `kind`, `run_id`, `start_time`, `end_time`, measures and landmarks."""
-    return kept_runs(merge_pieces(number_pieces(cut_pieces(history, rules)), rules), rules)
+    return link_pieces(cut_pieces(history, rules), rules)
+
+
+def link_pieces(pieces: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
+    """The kept runs that the pieces make up."""
+    return kept_runs(merge_pieces(number_pieces(pieces), rules), rules)
 
 
 def opens_in_slice(inside: Column) -> Column:

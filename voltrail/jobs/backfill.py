@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voltrail.operators import enrichment
 from voltrail.settings import Settings
 from voltrail.sources.schemas import COORDINATE, ENRICHMENT_COLUMNS, SNAPSHOT_KEY, STATUS_COLUMNS, STATUS_DATE, TIME
-from voltrail.sources.snapshots import read_snapshots
+from voltrail.sources.snapshots import on_days, read_snapshots
 from voltrail.sources.versioned import VersionedTable, by_day
 from voltrail.sources.workspace import materialize, stage
 
@@ -29,40 +29,51 @@ REPORT_SCHEMA = (
 )
 
 
+class EnrichedSnapshots:
+    """All stored snapshots, with whatever the backfill has added to them so far."""
+
+    def __init__(self, spark: SparkSession, snapshot_table: str, enriched_table: str) -> None:
+        self.table = VersionedTable(spark, enriched_table, by_day(TIME))
+        self._stored = read_snapshots(spark, snapshot_table)
+        self.rows_per_day = _count_rows_per_day(self._stored)
+        taken_in = self.table.properties.get(ROWS_PER_DAY, {})
+        self.grown_days = {day for day, rows in self.rows_per_day.items() if taken_in.get(day) != rows}
+
+    def read(self, days: set[str] | None = None) -> DataFrame:
+        """The rows of the given ISO dates, or of all."""
+        enriched_days = set(self.table.partitions)
+        days = self.grown_days | enriched_days if days is None else days
+        grown_days = days & self.grown_days
+        rows = on_days(self._stored, grown_days).select(STATUS_COLUMNS)
+        if grown_days & enriched_days:
+            rows = _keep_earlier_values(rows, self.table.read(grown_days))
+        return rows.unionByName(self.table.read(days - grown_days)) if days - grown_days else rows
+
+
 def run_backfill(
     spark: SparkSession, snapshot_table: str, lookup: DataFrame, enriched_table: str, settings: Settings
 ) -> dict[str, int]:
     """Bring the enriched table up to date as of `settings.as_of`, and return the run's counts.
 
     Every settled snapshot at a coordinate where some settled snapshot is incomplete takes the lookup's values.
-    The rows and the report are published in one step, so a stopped run leaves no trace and is simply started
-    again. Repeating a finished run changes nothing and keeps its first report. `lookup` is read twice and
-    should be a stored table.
+    The rows and the report are published in one step, so a stopped run changes nothing that readers see and is
+    simply started again. Repeating a finished run changes nothing and keeps its first report. `lookup` is read
+    twice and should be a stored table.
     """
-    table = VersionedTable(spark, enriched_table, by_day(TIME))
-    rows_per_day = _count_rows_per_day(read_snapshots(spark, snapshot_table))
-    taken_in = table.properties.get(ROWS_PER_DAY, {})
-    grown_days = {day for day, rows in rows_per_day.items() if taken_in.get(day) != rows}
-
-    def current_rows(days: set[str]) -> DataFrame:
-        grown = read_snapshots(spark, snapshot_table, days & grown_days).select(STATUS_COLUMNS)
-        if days & grown_days & set(table.partitions):
-            grown = _keep_earlier_values(grown, table.read(days & grown_days))
-        return grown.unionByName(table.read(days - grown_days)) if table.exists else grown
-
-    effects = materialize(enrichment.backfill_effects(current_rows({*grown_days, *table.partitions}), lookup, settings))
+    snapshots = EnrichedSnapshots(spark, snapshot_table, enriched_table)
+    effects = materialize(enrichment.backfill_effects(snapshots.read(), lookup, settings))
     report = enrichment.backfill_report(effects).first().asDict()
     changes = effects.where(F.col("rows_changed") > 0)
-    days_to_write = grown_days | _count_rows_per_day(changes).keys()
+    days_to_write = snapshots.grown_days | _count_rows_per_day(changes).keys()
 
-    reports = table.properties.get(REPORTS, {})
+    reports = snapshots.table.properties.get(REPORTS, {})
     run = settings.as_of.astimezone(UTC).isoformat()
     if days_to_write or run not in reports:
         updates = stage(lookup.join(changes, COORDINATE, "left_semi"))
-        table.replace(
-            enrichment.apply_lookup(current_rows(days_to_write), updates, only_if=enrichment.is_settled(settings)),
+        snapshots.table.replace(
+            enrichment.apply_lookup(snapshots.read(days_to_write), updates, only_if=enrichment.is_settled(settings)),
             days_to_write,
-            {ROWS_PER_DAY: rows_per_day, REPORTS: {run: report, **reports}},
+            {ROWS_PER_DAY: snapshots.rows_per_day, REPORTS: {run: report, **reports}},
         )
     logger.info("backfill as of %s wrote %d days: %s", run, len(days_to_write), report)
     return report

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltrail.distributed.slices import sliced
 from voltrail.jobs import ingest
-from voltrail.jobs.backfill import run_backfill
+from voltrail.jobs.backfill import EnrichedSnapshots, run_backfill
 from voltrail.operators.changes import trip_changes
 from voltrail.operators.polls import accepted_snapshots
 from voltrail.operators.trips import trips, trips_and_sessions
@@ -55,17 +56,12 @@ def polls_to_trips(
 def publish_tables(status: DataFrame, trips_table: str, sessions_table: str, settings: Settings = DEFAULTS) -> None:
     """Replace both tables by what the snapshots now give."""
     trip_rows, session_rows = trips_and_sessions(status, settings)
-    publish_events(trip_rows, trips_table)
-    publish_events(session_rows, sessions_table)
-
-
-def publish_events(events: DataFrame, location: str) -> None:
-    """Replace a table of trips or sessions, which is partitioned by the month they start in."""
-    _events_table(events.sparkSession, location).replace(events)
+    events_table(status.sparkSession, trips_table).replace(trip_rows)
+    events_table(status.sparkSession, sessions_table).replace(session_rows)
 
 
 def upsert_trips(deliveries: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge polls into the snapshot table, update the trips derived from it, and return how they changed.
+    """Merge polls into the snapshot table, update the published trips, and return how they changed.
 
     Only the vehicles in the polls are worked out again, and only months in which a trip differs are rewritten.
     A vehicle counts even if its polls were all stored already, so a run that stopped after the merge is
@@ -76,15 +72,14 @@ def upsert_trips(deliveries: DataFrame, warehouse: Warehouse, settings: Settings
     ingest.merge_records(records, warehouse.snapshots, warehouse.quarantine)
     polled = stage(accepted_snapshots(records).select(VEHICLE).distinct())
 
-    table = _events_table(spark, warehouse.trips)
+    status = EnrichedSnapshots(spark, warehouse.snapshots, warehouse.enriched).read()
+    table = events_table(spark, warehouse.trips)
     old = table.read().join(polled, VEHICLE, "left_semi")
-    new = stage(trips(read_snapshots(spark, warehouse.snapshots).join(polled, VEHICLE, "left_semi"), settings))
-    differing = old.unionByName(new).groupBy(new.columns).count().where("count = 1")
-    if months := table.partitions_of(differing):
-        others = table.read(months).join(polled, VEHICLE, "left_anti")
-        table.replace(new.where(by_month("start_time").partition.isin(months)).unionByName(others), months)
+    new = stage(trips(sliced(status).join(polled, VEHICLE, "left_semi"), settings))
+    table.revise_groups(polled, new)
     return trip_changes(old, new)
 
 
-def _events_table(spark: SparkSession, location: str) -> VersionedTable:
+def events_table(spark: SparkSession, location: str) -> VersionedTable:
+    """A table of trips or sessions, which is partitioned by the month they start in."""
     return VersionedTable(spark, location, by_month("start_time"))

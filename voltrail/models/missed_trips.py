@@ -9,13 +9,21 @@ from voltrail.functions.clock import DAY, HOUR, MINUTE, SECOND, elapsed, second_
 from voltrail.functions.geo import distance_m, has_real_position, position
 from voltrail.functions.numbers import clamp, is_plausible_soc, per_100km, per_hour, soc_to_kwh
 from voltrail.models.consumption import MAX_PLAUSIBLE_KMH
+from voltrail.models.profiles import trips_per_active_day
 from voltrail.operators.outages import is_outage
+from voltrail.operators.polls import POLL_INTERVAL_MINUTES
 from voltrail.operators.signals import charges, drives
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import VEHICLE
 
 # Habits assumed for a vehicle without a record of its own.
-TYPICAL_HABITS = {"usual_kmh": 50.0, "usual_trip_km": 30.0, "usual_departure_hour": 8, "usual_kw": 11.0}
+TYPICAL_HABITS = {
+    "usual_kmh": 50.0,
+    "usual_trip_km": 30.0,
+    "usual_trips_per_day": 2.0,
+    "usual_departure_hour": 8,
+    "usual_kw": 11.0,
+}
 
 # Roads are about this much longer than the straight line, and less than a kilometre is not a drive.
 DETOUR_FACTOR = 1.3
@@ -75,12 +83,15 @@ def _outages(status: DataFrame, settings: Settings) -> DataFrame:
 def _habits(trips: DataFrame, sessions: DataFrame) -> DataFrame:
     kmh = per_hour("distance_km", "driving_duration_minutes")
     measured = ~F.col("is_consumption_estimated")
+    # The odometer also counts the driving before a segment's first poll and after its last: one interval on average.
+    unpolled_km = F.col("segment_count") * kmh * POLL_INTERVAL_MINUTES / 60
     driving = (
         trips.where(kmh <= MAX_PLAUSIBLE_KMH)
         .groupBy(VEHICLE)
         .agg(
             F.percentile(kmh, 0.5, F.col("distance_km")).alias("usual_kmh"),
-            F.avg("distance_km").alias("usual_trip_km"),
+            F.median(F.col("distance_km") + unpolled_km).alias("usual_trip_km"),
+            trips_per_active_day().alias("usual_trips_per_day"),
             F.mode(F.floor(second_of_day("start_time") / HOUR), deterministic=True).alias("usual_departure_hour"),
             F.median(F.when(measured, per_100km("kwh_consumed", "distance_km"))).alias("usual_kwh_per_100km"),
         )
@@ -95,13 +106,16 @@ def _hidden_drive() -> Column:
     wait_for_usual_hour = F.pmod(F.col("usual_departure_hour") * HOUR - second_of_day("earlier.time"), F.lit(DAY))
     longest_wait = elapsed("earlier.time", "later.time", SECOND) - minutes * MINUTE
     wait = F.when(F.col("earlier.drives"), 0).otherwise(clamp(wait_for_usual_hour, 0, longest_wait))
+    # More distance than usual means partly more trips and partly longer ones, hence the geometric mean.
+    trips_by_distance = F.try_divide("driven_km", "usual_trip_km")
+    trips_by_time = F.col("usual_trips_per_day") * elapsed("earlier.time", "later.time", DAY)
     event = _event(
         "drive",
         evidence=F.col("evidence"),
         distance_km=F.col("driven_km"),
         kwh=F.col("driven_kwh"),
         minutes=minutes,
-        trip_count=F.greatest(F.round(F.try_divide("driven_km", "usual_trip_km")), F.lit(1)),
+        trip_count=F.greatest(F.round(F.sqrt(trips_by_distance * trips_by_time)), F.lit(1)),
         likely_departure=shifted("earlier.time", wait),
         spans_outage=F.col("earlier.drives") & F.col("later.drives"),
     )

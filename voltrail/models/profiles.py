@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.clock import utc_date
@@ -15,6 +15,11 @@ FEATURES = ["median_trip_km", "trips_per_day", "fast_share"]
 MIN_TRIPS = 3
 
 
+def trips_per_active_day() -> Column:
+    """An aggregate over one vehicle's trips: how many it makes on a day on which it makes any."""
+    return F.count("*") / F.size(F.collect_set(utc_date("start_time")))
+
+
 def usage_features(trips: DataFrame, sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How far and how often each vehicle with enough trips drives, and what share of its charges are fast."""
     driving = (
@@ -22,7 +27,7 @@ def usage_features(trips: DataFrame, sessions: DataFrame, settings: Settings = D
         .agg(
             F.count("*").alias("trip_count"),
             F.median("distance_km").alias("median_trip_km"),
-            (F.count("*") / F.size(F.collect_set(utc_date("start_time")))).alias("trips_per_day"),
+            trips_per_active_day().alias("trips_per_day"),
         )
         .where(F.col("trip_count") >= MIN_TRIPS)
     )

@@ -59,12 +59,12 @@ def trips(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     time, so the plan has one large shuffle, one small one and no join. A charge belongs to the trip during
     which it starts and counts in full. `charge_sessions` is null for a trip without any.
     """
-    return _roll_up(find_runs(sliced(status), segment_rule(settings), session_rule(settings)), settings)
+    return roll_up(find_runs(sliced(status), segment_rule(settings), session_rule(settings)), settings)
 
 
 def driven_trips(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """`trips` without the three columns about charging, which saves looking for the charges."""
-    return _roll_up(find_runs(sliced(status), segment_rule(settings)), settings, with_charges=False)
+    return roll_up(find_runs(sliced(status), segment_rule(settings)), settings, with_charges=False)
 
 
 def trips_and_sessions(
@@ -75,7 +75,7 @@ def trips_and_sessions(
     Without `with_places` that pass is lighter, and the places of trips and segments are null.
     """
     runs = materialize(find_runs(sliced(status), segment_rule(settings, with_places), session_rule(settings)))
-    return _roll_up(runs, settings), runs.where(~is_segment()).select(VEHICLE, *session_columns(settings))
+    return roll_up(runs, settings), runs.where(~is_segment()).select(VEHICLE, *session_columns(settings))
 
 
 def listed_events(column: str) -> Column:
@@ -99,7 +99,8 @@ def trip_charges(trip_rows: DataFrame) -> DataFrame:
     )
 
 
-def _roll_up(runs: DataFrame, settings: Settings, with_charges: bool = True) -> DataFrame:
+def roll_up(runs: DataFrame, settings: Settings, with_charges: bool = True) -> DataFrame:
+    """The trips that the runs of whole vehicles make up."""
     on_the_way = describe_segments(runs, settings).where(F.col("start_time") <= F.col("trip_end"))
     by_trip = on_the_way.groupBy(TRIP_KEY)
     if not with_charges:

@@ -2,7 +2,9 @@
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 from pkgutil import iter_modules
 from string import Template
 
@@ -24,14 +26,21 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def specification_names() -> set[str]:
+    """The names of all SQL files. Those that are named after a query specify it; the others are parts."""
+    return set(_sql_files())
+
+
 def specification_sql(name: str) -> str:
     """The DuckDB statement in `<name>.sql`, with every `${other}` in it replaced by that statement.
 
     It reads the input tables by their names and assumes the default settings.
     """
-    for area in AREAS:
-        file = resources.files(plans) / area / f"{name}.sql"
-        if file.is_file():
-            template = Template(file.read_text(encoding="utf-8"))
-            return template.safe_substitute({other: specification_sql(other) for other in template.get_identifiers()})
-    raise KeyError(f"no SQL is called {name}")
+    template = Template(_sql_files()[name].read_text(encoding="utf-8"))
+    return template.safe_substitute({other: specification_sql(other) for other in template.get_identifiers()})
+
+
+@cache
+def _sql_files() -> dict[str, Traversable]:
+    files = (file for area in AREAS for file in (resources.files(plans) / area).iterdir())
+    return {file.name.removesuffix(".sql"): file for file in files if file.name.endswith(".sql")}

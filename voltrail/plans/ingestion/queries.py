@@ -69,7 +69,8 @@ def upsert_trip_changes(spark: SparkSession, data_dir: str, settings: Settings =
     """Publish the history's trips, update them with the landed polls, and list what that changed."""
     warehouse = _new_warehouse(spark)
     ingest.merge_history(read_status(spark, data_dir), warehouse.snapshots)
-    publish.publish_events(trips(snapshots.read_snapshots(spark, warehouse.snapshots), settings), warehouse.trips)
+    old_trips = trips(snapshots.read_snapshots(spark, warehouse.snapshots), settings)
+    publish.events_table(spark, warehouse.trips).replace(old_trips)
     return publish.upsert_trips(read_table(spark, data_dir, "garage_polls"), warehouse, settings)
 
 

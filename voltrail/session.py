@@ -15,7 +15,9 @@ RECOMMENDED_CONF = {
     # Listing a year of day folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression makes building a plan ten times slower.
+    # The trips plan alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression doubles the calls that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

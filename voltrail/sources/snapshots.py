@@ -90,7 +90,12 @@ def read_snapshots(spark: SparkSession, location: str, days: Collection[str] | N
     rows = spark.read.schema(STATUS_SCHEMA).parquet(location)
     if STATUS_DATE not in rows.columns:
         rows = with_status_date(rows)
-    return rows if days is None else rows.where(F.col(STATUS_DATE).cast("string").isin(list(days)))
+    return rows if days is None else on_days(rows, days)
+
+
+def on_days(rows: DataFrame, days: Collection[str]) -> DataFrame:
+    """The rows of the given ISO dates. The other days' folders are not opened."""
+    return rows.where(F.col(STATUS_DATE).cast("string").isin(list(days)))
 
 
 def follow_snapshots(spark: SparkSession, location: str) -> DataFrame:

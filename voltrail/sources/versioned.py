@@ -144,6 +144,19 @@ class VersionedTable:
             others = self.read(touched).join(groups, groups.columns, "left_anti")
             self.replace(rows.unionByName(others), touched)
 
+    def revise_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """`replace_groups` for groups that span partitions: only those in which a row differs are rewritten.
+
+        `rows` must be distinct. They are read twice and should be staged.
+        """
+        if not self.exists:
+            self.replace(rows)
+            return
+        both = self.read().join(groups, groups.columns, "left_semi").unionByName(rows)
+        if touched := self.partitions_of(both.groupBy(rows.columns).count().where(F.col("count") == 1)):
+            others = self.read(touched).join(groups, groups.columns, "left_anti")
+            self.replace(rows.where(self._layout.partition.isin(touched)).unionByName(others), touched)
+
     def superseded_folders(self) -> list[str]:
         """The folders that this version does not read, for a retention job to expire.
 

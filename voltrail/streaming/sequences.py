@@ -1,4 +1,4 @@
-"""Tables that depend on the order of a vehicle's snapshots: charging sessions, home events and outages.
+"""Tables that depend on the order of a vehicle's snapshots: sessions, home events, outages and trips.
 
 A late snapshot can extend, split, renumber or remove earlier results, so they cannot be emitted once and for
 all. Nor are they derived again from the whole history. Two small tables lie beside the result:
@@ -15,6 +15,7 @@ replayed after a stop repairs whatever was left half done.
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +24,32 @@ from pyspark.sql.streaming import StreamingQuery
 from voltrail.distributed import runs, steps
 from voltrail.distributed.slices import SLICE, sliced
 from voltrail.functions.clock import DAY, period_start
+from voltrail.jobs.publish import events_table
 from voltrail.operators import homes, outages
+from voltrail.operators.segments import segment_rule
 from voltrail.operators.sessions import session_columns, session_rule
+from voltrail.operators.trips import roll_up
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import TIME, VEHICLE
 from voltrail.sources.snapshots import days_of, follow_snapshots, read_snapshots
 from voltrail.sources.versioned import UNDATED, VersionedTable, by_month
-from voltrail.sources.workspace import materialize
+from voltrail.sources.workspace import materialize, stage
 from voltrail.streaming.sinks import DEFAULT_INTERVAL, update_after_each_batch
 
 # The time from which on no snapshot can change a result row, or null while one still can. It picks the partition.
 SETTLED_AT = "settled_at"
+DAY_START = "day_start"
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class _Touched(NamedTuple):
+    """The vehicles and days that a batch has rows for, and those days as ISO dates."""
+
+    vehicle_days: DataFrame
+    days: list[str]
+
+
 @dataclass(frozen=True)
 class _Derivation:
     """A batch operator in its parts.
@@ -64,7 +76,7 @@ def keep_charging_sessions(
     rules = [session_rule(settings)]
 
     def link(pieces: DataFrame) -> DataFrame:
-        sessions = runs.kept_runs(runs.merge_pieces(runs.number_pieces(pieces), rules), rules)
+        sessions = runs.link_pieces(pieces, rules)
         return sessions.select(VEHICLE, *session_columns(settings), F.col("next_slice").alias(SETTLED_AT))
 
     derivation = _Derivation(partial(runs.cut_pieces, rules=rules), link, partial(runs.fold_pieces, rules=rules))
@@ -103,22 +115,56 @@ def keep_polling_outages(
     return _keep_current(spark, derivation, snapshot_table, location, interval)
 
 
+def keep_trips(
+    spark: SparkSession,
+    snapshot_table: str,
+    location: str,
+    settings: Settings = DEFAULTS,
+    interval: str | None = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Start keeping the trips current, including those under way.
+
+    No month of trips is ever closed, since a trip can take its destination from a fix at any later time. So the
+    touched vehicles are linked from all their digests, and the months in which that changes a trip are rewritten.
+    """
+    rules = [segment_rule(settings), session_rule(settings)]
+
+    def update(batch: DataFrame) -> None:
+        touched = _touched_days(batch)
+        digests = _renew_digests(spark, partial(runs.cut_pieces, rules=rules), touched, snapshot_table, location)
+        vehicles = stage(touched.vehicle_days.select(VEHICLE).distinct())
+        pieces = digests.read().join(vehicles, VEHICLE, "left_semi")
+        events_table(spark, location).revise_groups(vehicles, stage(roll_up(runs.link_pieces(pieces, rules), settings)))
+
+    return update_after_each_batch(follow_snapshots(spark, snapshot_table), location, interval, update)
+
+
 def _keep_current(
     spark: SparkSession, derivation: _Derivation, snapshot_table: str, location: str, interval: str | None
 ) -> StreamingQuery:
     def update(batch: DataFrame) -> None:
-        touched = materialize(batch.select(VEHICLE, period_start(TIME, DAY).alias("day_start")).distinct())
-        days = days_of(touched, "day_start")
-        history = sliced(read_snapshots(spark, snapshot_table, days)).withColumn("day_start", period_start(TIME, DAY))
-        renewed = derivation.cut(history.join(touched, touched.columns, "left_semi"))
-
-        digests = VersionedTable(spark, f"{location}/_digests", by_month("day_start"))
-        digests.replace_groups(touched, renewed.withColumn("day_start", period_start(SLICE, DAY)))
-        _relink(spark, derivation, digests, location, min(days, default=UNDATED))
+        touched = _touched_days(batch)
+        digests = _renew_digests(spark, derivation.cut, touched, snapshot_table, location)
+        _relink(spark, derivation, digests, location, min(touched.days, default=UNDATED))
 
     return update_after_each_batch(follow_snapshots(spark, snapshot_table), location, interval, update)
 
 
+def _touched_days(batch: DataFrame) -> _Touched:
+    vehicle_days = materialize(batch.select(VEHICLE, period_start(TIME, DAY).alias(DAY_START)).distinct())
+    return _Touched(vehicle_days, days_of(vehicle_days, DAY_START))
+
+
+def _renew_digests(
+    spark: SparkSession, cut: Transform, touched: _Touched, snapshot_table: str, location: str
+) -> VersionedTable:
+    history = sliced(read_snapshots(spark, snapshot_table, touched.days)).withColumn(DAY_START, period_start(TIME, DAY))
+    renewed = cut(history.join(touched.vehicle_days, [VEHICLE, DAY_START], "left_semi"))
+    digests = VersionedTable(spark, f"{location}/_digests", by_month(DAY_START))
+    digests.replace_groups(touched.vehicle_days, renewed.withColumn(DAY_START, period_start(SLICE, DAY)))
+    return digests
+
+
 def _relink(spark: SparkSession, derivation: _Derivation, digests: VersionedTable, location: str, first_day: str) -> None:
     """Renew the openings and results that digests from `first_day` on can affect. ISO dates order as text."""
     openings = VersionedTable(spark, f"{location}/_openings", by_month("opens"))
@@ -126,7 +172,7 @@ def _relink(spark: SparkSession, derivation: _Derivation, digests: VersionedTabl
     since = max((month for month in openings.partitions if month <= first_day), default="")
     months = sorted(month for month in {*digests.partitions, *openings.partitions} if month >= since)
 
-    recent = digests.read(months).drop("day_start")
+    recent = digests.read(months).drop(DAY_START)
     if since:
         recent = recent.unionByName(openings.read([since]))
     if later_months := [month for month in months if month > since]:
