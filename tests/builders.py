@@ -80,7 +80,9 @@ def deliveries(payloads: Iterable[str | None], first_id: int = 0, landed_at: str
     ]
 
 
-def elevation_batch(request_id: int, locations: list, body: object, status_code: int | None = 200, time="02:00") -> dict:
+def elevation_batch(
+    request_id: int, locations: list, body: object, status_code: int | None = 200, time="02:00"
+) -> dict:
     """A call to the elevation service. A list as `body` gives the elevations."""
     if isinstance(body, list):
         body = json.dumps({"results": [{"elevation": elevation} for elevation in body]})
@@ -144,7 +146,7 @@ def _awkward_history(chance: random.Random, name: str, length: int, dense: bool)
     rows = []
     for _ in range(length):
         if chance.random() < 0.03:
-            time = (time + timedelta(days=chance.choice([1, 1, 1, 2, 12]))).replace(hour=0, minute=0, second=0, microsecond=0)
+            time = at(time.date().isoformat()) + timedelta(days=chance.choice([1, 1, 1, 2, 12]))
         else:
             time += timedelta(seconds=chance.choice([0.25, 2, 45] if dense and chance.random() < 0.95 else pauses))
         if chance.random() < 0.2:

@@ -62,11 +62,16 @@ def plain_neighbours(history):
     def nearest(rows):
         return next((row["mileage"] for row in rows if row["mileage"] is not None), None)
 
-    return [(row["ingestion_timestamp"], nearest(history[:i][::-1]), nearest(history[i + 1 :])) for i, row in enumerate(history)]
+    return [
+        (row["ingestion_timestamp"], nearest(history[:i][::-1]), nearest(history[i + 1 :]))
+        for i, row in enumerate(history)
+    ]
 
 
 def plain_steps(history):
-    return [(a["ingestion_timestamp"], b["ingestion_timestamp"]) for a, b in pairwise(history) if a["state"] != b["state"]]
+    return [
+        (a["ingestion_timestamp"], b["ingestion_timestamp"]) for a, b in pairwise(history) if a["state"] != b["state"]
+    ]
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
@@ -84,7 +89,9 @@ def test_runs_neighbours_and_steps_match_a_walk_through_each_history(spark, flee
         return [(name, *row) for name, history in histories.items() for row in walk(history)]
 
     history = slices.sliced(frame(spark, reversed(stored)))
-    rule = runs.RunRule("drive", drives(), {"km": runs.Measure(runs.last, "mileage")}, F.col("start_time") < F.col("end_time"))
+    rule = runs.RunRule(
+        "drive", drives(), {"km": runs.Measure(runs.last, "mileage")}, F.col("start_time") < F.col("end_time")
+    )
     found = runs.find_runs(history, rule)
     assert_rows(rows_of(found, "vehicle_id", "run_id", "start_time", "end_time", "km"), walked(plain_runs))
 
@@ -120,12 +127,19 @@ def test_medians_are_exact_although_few_values_stay_distinct(spark):
     chance = random.Random(0)
     groups = {size: [chance.lognormvariate(0, 2) for _ in range(size)] for size in (1, 2, 3, 10, 1_251, 120_000)}
     groups[4] = [1.0, 1.0, 1e9, 1e9]
-    rows = [{"group": name, "row": row, "value": value} for name, values in groups.items() for row, value in enumerate(values)]
+    rows = [
+        {"group": name, "row": row, "value": value}
+        for name, values in groups.items()
+        for row, value in enumerate(values)
+    ]
     table = materialize(frame(spark, rows, "group long, row long, value double").repartition(7))
 
     found = with_median_input(table, ["group"], "value").groupBy("group")
 
-    assert_rows(rows_of(found.agg(F.median("median_input"))), [(name, statistics.median(values)) for name, values in groups.items()])
+    assert_rows(
+        rows_of(found.agg(F.median("median_input"))),
+        [(name, statistics.median(values)) for name, values in groups.items()],
+    )
     assert max(distinct for _, distinct in rows_of(found.agg(F.count_distinct("median_input")))) <= 125
 
 

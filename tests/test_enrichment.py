@@ -19,7 +19,7 @@ from voltrail.sources.schemas import (
     ELEVATION_BATCH_SCHEMA,
     GEOCODER_RESPONSE_SCHEMA,
 )
-from voltrail.sources.snapshots import append_snapshots
+from voltrail.sources.snapshots import append_snapshots, create_table, widen_table
 from voltrail.sources.versioned import VersionedTable, read_current
 
 HERE = {"latitude": 48.000001, "longitude": 2.000004}
@@ -52,8 +52,10 @@ def tables(tmp_path):
 
 def test_coordinates_round_like_decimals_with_halves_away_from_zero(spark):
     chance = random.Random(0)
-    values = [-0.000001, 0.000005, -0.000005, *(chance.randrange(-180_000_000, 180_000_000) / 1e6 for _ in range(5_000))]
-    rounded = spark.createDataFrame([(value,) for value in values], "value double").select("value", rounded_degrees("value"))
+    values = [
+        -0.000001, 0.000005, -0.000005, *(chance.randrange(-180_000_000, 180_000_000) / 1e6 for _ in range(5_000))
+    ]
+    rounded = spark.createDataFrame(values, "double").select("value", rounded_degrees("value"))
     for value, found in rounded.collect():
         assert repr(found) == repr(float(Decimal(repr(value)).quantize(Decimal("0.00001"), ROUND_HALF_UP)) + 0.0)
 
@@ -75,7 +77,9 @@ def test_elevations_pair_with_locations_by_position(spark):
 
 
 def test_failed_elevation_calls_keep_their_locations(spark):
-    failures = [([1], 400), ([1], None), (None, 200), ("busy", 200), ('{"results": [{"elevation": 1}]', 200), ("{}", 200)]
+    failures = [
+        ([1], 400), ([1], None), (None, 200), ("busy", 200), ('{"results": [{"elevation": 1}]', 200), ("{}", 200)
+    ]
     batches = [elevation_batch(number, [(1.0, 1.0)], *failure) for number, failure in enumerate(failures)]
     unpacked = lookups.unpack_elevations(frame(spark, batches, ELEVATION_BATCH_SCHEMA))
     assert rows_of(unpacked, "latitude", "altitude") == [(1.0, None)] * len(failures)
@@ -97,7 +101,9 @@ def test_addresses_take_the_best_key_and_are_put_on_one_line(spark):
 def test_failed_geocoder_calls_give_the_defaults(spark):
     bodies = [None, "", "<html>", "{}", '{"address": "A"}', '{"address": [{"city": "A"}]}', '{"address": {"city": "A"}']
     responses = [geocoder_response(number, body) for number, body in enumerate(bodies)]
-    responses += [geocoder_response(-1, {"city": "A"}, status_code=201), geocoder_response(-2, {"city": "A"}, status_code=None)]
+    responses += [
+        geocoder_response(-1, {"city": "A"}, status_code=201), geocoder_response(-2, {"city": "A"}, status_code=None)
+    ]
     assert addresses_of(spark, responses) == [UNRESOLVED] * len(responses)
 
 
@@ -158,9 +164,11 @@ def test_backfill_without_candidates_changes_nothing(spark, tables, lookup):
 def test_later_nights_take_in_new_rows_and_survive_a_stop(spark, tables, lookup, monkeypatch):
     source, target = tables
     old_rows = [snapshot("2024-02-01T07:00", **HERE), snapshot("07:00", **HERE), snapshot("09:00", **HERE)]
-    append_snapshots(frame(spark, old_rows, BASE_STATUS_SCHEMA), source, BASE_STATUS_SCHEMA)
+    create_table(spark, source, BASE_STATUS_SCHEMA)
+    append_snapshots(frame(spark, old_rows, BASE_STATUS_SCHEMA), source)
     run_backfill(spark, source, lookup, target, AT_TEN)
     after_first_night = rows_of(read_current(spark, target))
+    widen_table(spark, source)
     append_snapshots(frame(spark, [snapshot("07:00", **HERE), snapshot("07:30", **HERE)]), source)
     altitudes_only = lookup_of(spark, [elevation_batch(1, [(48.0, 2.0)], [50])])
     next_night = Settings(as_of=AT_TEN.as_of + timedelta(days=1))
@@ -169,7 +177,7 @@ def test_later_nights_take_in_new_rows_and_survive_a_stop(spark, tables, lookup,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "publish_text", stop)
+        patch.setattr(files, "publish_version", stop)
         run_backfill(spark, source, altitudes_only, target, next_night)
     assert rows_of(read_current(spark, target)) == after_first_night
 

@@ -37,7 +37,9 @@ def test_a_full_record_is_flattened_and_converted(spark):
         diagnostics=[{"state": "ignored"}],
     )
     records = polls.poll_records(landed(spark, poll(record, polled_at="2024-03-01T10:00:00.000007+02:00")))
-    expected = (at("08:00:00.000007"), " v1 ", 12345, 55, 11.5, "ac", "charging", "online", 20, 48.5, -2.5, "ignition_on")
+    expected = (
+        at("08:00:00.000007"), " v1 ", 12345, 55, 11.5, "ac", "charging", "online", 20, 48.5, -2.5, "ignition_on"
+    )
     assert_rows(rows_of(polls.accepted_snapshots(records)), [expected])
 
 
@@ -52,7 +54,8 @@ def test_a_bad_value_costs_only_its_own_column(spark):
 
 
 def test_an_odometer_too_large_to_store_is_null(spark):
-    assert rows_of(polls.poll_records(landed(spark, poll(vehicle(odometer=1e30)))), "outcome", "mileage") == [("accepted", None)]
+    actual = rows_of(polls.poll_records(landed(spark, poll(vehicle(odometer=1e30)))), "outcome", "mileage")
+    assert actual == [("accepted", None)]
 
 
 def test_anything_but_one_complete_object_is_unparsable(spark):
@@ -70,13 +73,20 @@ def test_a_garage_without_vehicles_is_not_an_error(spark):
 
 
 def test_each_record_gets_the_first_reason_that_applies(spark):
-    mixed = poll(None, 5, "text", [vehicle()], {}, vehicle("", None), vehicle("V", None), vehicle("V", ""), vehicle(" ", " "))
-    assert outcomes(spark, [mixed, poll(None, polled_at=None)]) == ["no_vin"] * 6 + ["no_state"] * 2 + ["accepted", "no_poll_time"]
+    mixed = poll(
+        None, 5, "text", [vehicle()], {}, vehicle("", None), vehicle("V", None), vehicle("V", ""), vehicle(" ", " ")
+    )
+    actual = outcomes(spark, [mixed, poll(None, polled_at=None)])
+    assert actual == ["no_vin"] * 6 + ["no_state"] * 2 + ["accepted", "no_poll_time"]
 
 
 def test_poll_times_need_a_real_date_and_an_offset(spark):
-    invalid = ["", "soon", 1709280000, "2024-03-01", "2024-03-01T08:00:00", "2024-02-30T08:00:00Z", "2024-03-01T25:00:00Z"]
-    invalid += [" 2024-03-01T08:00:00Z", "2024-03-01T08:00:00Z\n", "2024-03-01T08:00:00+25:00", "2024-03-01T08:00:00 UTC"]
+    invalid = [
+        "", "soon", 1709280000, "2024-03-01", "2024-03-01T08:00:00", "2024-02-30T08:00:00Z", "2024-03-01T25:00:00Z"
+    ]
+    invalid += [
+        " 2024-03-01T08:00:00Z", "2024-03-01T08:00:00Z\n", "2024-03-01T08:00:00+25:00", "2024-03-01T08:00:00 UTC"
+    ]
     assert outcomes(spark, [poll(vehicle(), polled_at=text) for text in invalid]) == ["no_poll_time"] * len(invalid)
 
     valid = ["2024-03-01T08:00Z", "2024-03-01T02:30:00-0530", "2024-03-01T09:00:00,0+01", "20240301T080000.000000999Z"]
@@ -105,7 +115,8 @@ def test_ingestion_reads_json_lines_and_keeps_bad_payloads_untouched(spark, tmp_
     assert ingest_polls(read_back, *tables) == (2, 3, 2)
     assert (at("08:00:00.000001"),) in rows_of(read_back, "landed_at")
     assert rows_of(read_snapshots(spark, tables[0]), "vehicle_id") == [("V",), ("V",)]
-    assert rows_of(landing.read_quarantine(spark, tables[1]), "payload") == [(None,), (broken,), ('{"delivery_id": 4, "payl',)]
+    actual = rows_of(landing.read_quarantine(spark, tables[1]), "payload")
+    assert actual == [(None,), (broken,), ('{"delivery_id": 4, "payl',)]
 
 
 def test_an_empty_batch_writes_nothing(spark, tmp_path, tables):

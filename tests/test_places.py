@@ -44,7 +44,9 @@ def test_chains_match_brute_force_anywhere_on_earth(spark):
     # Pairs of dense lines whose closest ends are a centimetre inside and outside the radius.
     for longitude, gap_m in [(10.0, 49.99), (11.0, 50.01)]:
         for step in range(40):
-            positions += [(-step * 0.3 * DEGREES_PER_METRE, longitude), ((gap_m + step * 0.3) * DEGREES_PER_METRE, longitude)]
+            positions += [
+                (-step * 0.3 * DEGREES_PER_METRE, longitude), ((gap_m + step * 0.3) * DEGREES_PER_METRE, longitude)
+            ]
     rows = positions_frame(spark, [(0, number, *position) for number, position in enumerate(positions)])
 
     members = defaultdict(set)
@@ -56,9 +58,15 @@ def test_chains_match_brute_force_anywhere_on_earth(spark):
 
 def test_density_clusters_match_brute_force_per_owner(spark):
     chance = random.Random(1)
-    owners = {owner: dict(enumerate(scatter(chance, 25, spread_m=420) + [(5.0, 5.0)] * (3 + owner))) for owner in range(2)}
-    rows = positions_frame(spark, [(owner, key, *place) for owner, places in owners.items() for key, place in places.items()])
-    expected = [(owner, *member) for owner, places in owners.items() for member in brute_force.dbscan(places, 150.0, 4).items()]
+    owners = {
+        owner: dict(enumerate(scatter(chance, 25, spread_m=420) + [(5.0, 5.0)] * (3 + owner))) for owner in range(2)
+    }
+    rows = positions_frame(
+        spark, [(owner, key, *place) for owner, places in owners.items() for key, place in places.items()]
+    )
+    expected = [
+        (owner, *member) for owner, places in owners.items() for member in brute_force.dbscan(places, 150.0, 4).items()
+    ]
     assert_rows(rows_of(density_clusters(rows, 150.0, 4, ["owner"], "id"), "owner", "id", "cluster"), expected)
 
 
@@ -107,7 +115,9 @@ def test_frequent_places_of_a_fleet(spark, small_fleet):
     for vehicle, own in trips.items():
         ends = {number: (trip["end_latitude"], trip["end_longitude"]) for number, trip in own.items()}
         ends = {number: end for number, end in ends.items() if None not in end and end != (0, 0)}
-        stays = {n: (own[n + 1]["start_time"] - own[n]["end_time"]) // timedelta(minutes=1) for n in own if n + 1 in own}
+        stays = {
+            n: (own[n + 1]["start_time"] - own[n]["end_time"]) // timedelta(minutes=1) for n in own if n + 1 in own
+        }
         places = defaultdict(list)
         for number, place in sorted(brute_force.dbscan(ends, 150.0, 3).items()):
             places[place].append(number)
@@ -125,6 +135,8 @@ def test_simplified_routes_of_a_fleet(spark, small_fleet):
     for point in rows_of(specified(small_fleet, "trip_route_points"), *columns):
         routes[point[:2]].append(point)
     expected = [
-        route[index] for route in routes.values() for index in brute_force.douglas_peucker([point[3:] for point in route], 0.002)
+        route[index] for route in routes.values() for index in brute_force.douglas_peucker(
+            [point[3:] for point in route], 0.002
+        )
     ]
     assert_rows(rows_of(simplify_routes(spark, small_fleet)), expected)

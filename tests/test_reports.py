@@ -15,8 +15,9 @@ from voltrail.operators.sessions import classify_charging
 from voltrail.sources.schemas import ELECTRICITY_RATE_SCHEMA, HOME_CHARGER_SCHEMA
 
 TRIP_SCHEMA = (
-    "vehicle_id string, trip_id long, start_time timestamp, total_duration_minutes long, driving_duration_minutes long, "
-    "distance_km long, kwh_consumed double, start_country string, end_city string, end_country string"
+    "vehicle_id string, trip_id long, start_time timestamp, total_duration_minutes long, "
+    "driving_duration_minutes long, distance_km long, kwh_consumed double, "
+    "start_country string, end_city string, end_country string"
 )
 SESSION_SCHEMA = (
     "vehicle_id string, session_id long, start_time timestamp, end_time timestamp, duration_minutes long, "
@@ -25,7 +26,14 @@ SESSION_SCHEMA = (
 
 
 def trip(trip_id, start, km=10, kwh=2.0, **columns):
-    return {"vehicle_id": "V", "trip_id": trip_id, "start_time": at(start), "distance_km": km, "kwh_consumed": kwh, **columns}
+    return {
+        "vehicle_id": "V",
+        "trip_id": trip_id,
+        "start_time": at(start),
+        "distance_km": km,
+        "kwh_consumed": kwh,
+        **columns,
+    }
 
 
 def session(start, end=None, kwh=None, **columns):
@@ -36,7 +44,9 @@ def test_latest_status_keeps_nulls_and_marks_one_newest_row(spark):
     newest = [snapshot("09:00")] * 2
     rows = as_vehicles({"b": [snapshot("08:00", soc=50), *newest], "B": newest, "A": [snapshot("07:00", soc=20)]})
     latest = status.mark_fleet_latest(status.latest_status(frame(spark, rows)))
-    assert rows_of(latest, "vehicle_id", "soc", "is_fleet_latest") == [("A", 20, False), ("B", None, True), ("b", None, False)]
+    assert rows_of(latest, "vehicle_id", "soc", "is_fleet_latest") == [
+        ("A", 20, False), ("B", None, True), ("b", None, False)
+    ]
 
 
 def test_status_cards(spark):
@@ -71,7 +81,13 @@ def test_trailing_windows_exclude_their_start_and_include_their_end(spark):
     starts = ["2024-03-01T00:00", "2024-03-24T00:00", "2024-03-31T00:00", "2024-03-31T00:00:00.000001"]
     trips = frame(spark, [trip(n, start, km=10**n, kwh=11.0) for n, start in enumerate(starts)], TRIP_SCHEMA)
     assert_rows(
-        rows_of(status.trailing_stats(snapshots, trips, settings), "vehicle_id", "window_days", "distance_km", "kwh_per_100km"),
+        rows_of(
+            status.trailing_stats(snapshots, trips, settings),
+            "vehicle_id",
+            "window_days",
+            "distance_km",
+            "kwh_per_100km",
+        ),
         [("V", 7, 100, 11.0), ("V", 30, 110, 20.0), ("idle", 7, 0, None), ("idle", 30, 0, None)],
     )
     ranges = status.estimated_range(status.latest_status(snapshots), trips, settings)
@@ -81,14 +97,17 @@ def test_trailing_windows_exclude_their_start_and_include_their_end(spark):
 def test_pages_run_from_newest_to_oldest(spark):
     trips = frame(spark, [trip(number, f"0{number}:00") for number in range(1, 6)], TRIP_SCHEMA)
     columns = ["trip_id", "row_on_page", "page_count", "destination"]
-    assert rows_of(logs.trip_history_page(trips, 1, page_size=2), *columns) == [(4, 2, 3, "Unknown"), (5, 1, 3, "Unknown")]
+    actual = rows_of(logs.trip_history_page(trips, 1, page_size=2), *columns)
+    assert actual == [(4, 2, 3, "Unknown"), (5, 1, 3, "Unknown")]
     assert rows_of(logs.trip_history_page(trips, 3, page_size=2), *columns) == [(1, 1, 3, "Unknown")]
     with pytest.raises(ValueError, match="page_size"):
         logs.trip_history_pages(trips, page_size=0)
 
 
 def test_most_recent_breaks_ties_by_vehicle(spark):
-    trips = frame(spark, as_vehicles({"b": [trip(1, "09:00")], "B": [trip(1, "09:00")], "A": [trip(1, "08:00")]}), TRIP_SCHEMA)
+    trips = frame(
+        spark, as_vehicles({"b": [trip(1, "09:00")], "B": [trip(1, "09:00")], "A": [trip(1, "08:00")]}), TRIP_SCHEMA
+    )
     assert rows_of(logs.most_recent(trips, limit=2), "recency_rank", "vehicle_id") == [(1, "B"), (2, "b")]
 
 
@@ -116,7 +135,9 @@ def test_each_trip_filter_is_optional(spark, bounds, expected):
 
 
 def test_calendar_shades_days_against_the_best_day_of_any_month(spark):
-    driven = [trip(1, "2024-01-10T08:00", km=100), trip(2, "2024-03-03T08:00", km=5), trip(3, "2024-03-04T08:00", km=50)]
+    driven = [
+        trip(1, "2024-01-10T08:00", km=100), trip(2, "2024-03-03T08:00", km=5), trip(3, "2024-03-04T08:00", km=50)
+    ]
     calendar = activity.activity_calendar(
         frame(spark, driven, TRIP_SCHEMA), frame(spark, [session("2024-03-03T09:00", kwh=-1.0)], SESSION_SCHEMA)
     )
@@ -137,13 +158,22 @@ def test_daily_series_have_no_gaps(spark):
 
 
 def test_charging_is_fast_only_above_the_threshold(spark):
-    sessions = frame(spark, [session("08:00", max_charging_power=kw, charging_type="dc") for kw in (None, 22, 22.1)], SESSION_SCHEMA)
-    assert rows_of(classify_charging(sessions), "max_charging_power", "speed_class") == [(None, None), (22, "slow"), (22.1, "fast")]
+    sessions = frame(
+        spark, [session("08:00", max_charging_power=kw, charging_type="dc") for kw in (None, 22, 22.1)], SESSION_SCHEMA
+    )
+    actual = rows_of(classify_charging(sessions), "max_charging_power", "speed_class")
+    assert actual == [(None, None), (22, "slow"), (22.1, "fast")]
 
 
 def test_every_session_is_priced_once(spark):
     home = {"vehicle_id": "V", "latitude": 48.0, "longitude": 2.0, "radius_m": 112.0}
-    chargers = [home, home, {**home, "radius_m": 111.5}, {**home, "vehicle_id": "v", "radius_m": 1e6}, {**home, "radius_m": None}]
+    chargers = [
+        home,
+        home,
+        {**home, "radius_m": 111.5},
+        {**home, "vehicle_id": "v", "radius_m": 1e6},
+        {**home, "radius_m": None},
+    ]
     sessions = [
         session("08:00", kwh=10.0, latitude=48.001, longitude=2.0),
         session("09:00", kwh=None, latitude=48.0, longitude=2.0),
@@ -155,7 +185,8 @@ def test_every_session_is_priced_once(spark):
         frame(spark, chargers, HOME_CHARGER_SCHEMA),
         frame(spark, [{"location_kind": "home", "price_per_kwh": 0.25}], ELECTRICITY_RATE_SCHEMA),
     )
-    assert rows_of(priced, "location_kind", "session_count", "kwh_added", "cost") == [("home", 2, 10, 2.5), ("road", 2, 19, None)]
+    actual = rows_of(priced, "location_kind", "session_count", "kwh_added", "cost")
+    assert actual == [("home", 2, 10, 2.5), ("road", 2, 19, None)]
 
 
 def test_sessions_that_only_touch_do_not_overlap(spark):

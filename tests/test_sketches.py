@@ -36,7 +36,9 @@ def test_lookup_demand(spark, large_fleet):
            FROM vehicle_status WHERE latitude + longitude IS NOT NULL GROUP BY day""",
     )
     seen = set()
-    for found, (day, rows, places) in zip(rows_of(approx_lookup_demand(spark, large_fleet)), rows_of(visits), strict=True):
+    for found, (day, rows, places) in zip(
+        rows_of(approx_lookup_demand(spark, large_fleet)), rows_of(visits), strict=True
+    ):
         seen.update(places)
         assert found[:2] == (day, rows)
         assert_counts_close(found[2:], (len(places), len(seen)))

@@ -41,7 +41,9 @@ def awkward_tables(spark, tmp_path_factory):
         tmp_path_factory.mktemp("awkward"),
         vehicle_status=awkward_fleet(seed=1),
         home_chargers=awkward_chargers(),
-        electricity_rates=[{"location_kind": "road", "price_per_kwh": 0.5}, {"location_kind": "Home", "price_per_kwh": 9.0}],
+        electricity_rates=[
+            {"location_kind": "road", "price_per_kwh": 0.5}, {"location_kind": "Home", "price_per_kwh": 9.0}
+        ],
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, snapshot
 from tests.comparison import assert_same_table, rows_of
 from voltrail.sources import snapshots, workspace
-from voltrail.sources.schemas import BASE_STATUS_SCHEMA, STATUS_COLUMNS
+from voltrail.sources.schemas import ADDRESS_COLUMNS, BASE_STATUS_SCHEMA, STATUS_COLUMNS
 from voltrail.sources.versioned import VersionedTable, by_day, by_hash, read_current
 
 
@@ -19,7 +19,9 @@ def location(tmp_path):
 
 
 def events(spark, *rows):
-    return spark.createDataFrame([(key, at(f"2024-03-0{day}T12:00")) for key, day in rows], "key string, time timestamp")
+    return spark.createDataFrame(
+        [(key, at(f"2024-03-0{day}T12:00")) for key, day in rows], "key string, time timestamp"
+    )
 
 
 def keys_in(spark, location):
@@ -27,7 +29,9 @@ def keys_in(spark, location):
 
 
 def test_snapshots_come_back_unchanged_under_their_utc_date(spark, location):
-    rows = frame(spark, [snapshot("23:59:59.999999", " Ω ", postcode="007", city=""), *[snapshot("2024-03-02T00:00")] * 2])
+    rows = frame(
+        spark, [snapshot("23:59:59.999999", " Ω ", postcode="007", city=""), *[snapshot("2024-03-02T00:00")] * 2]
+    )
     snapshots.create_table(spark, location)
     assert snapshots.read_snapshots(spark, location).isEmpty()
 
@@ -56,6 +60,20 @@ def test_widening_adds_only_what_is_missing_and_can_be_repeated(spark):
     assert_same_table(snapshots.widen(snapshots.widen(partly_widened)), frame(spark, [snapshot("08:00", city="A")]))
 
 
+def test_a_table_takes_addresses_only_once_it_is_widened(spark, location):
+    old, new = snapshot("08:00"), snapshot("09:00", city="A")
+    snapshots.create_table(spark, location, BASE_STATUS_SCHEMA)
+    snapshots.append_snapshots(frame(spark, [old], BASE_STATUS_SCHEMA), location)
+    with pytest.raises(snapshots.SchemaMismatch):
+        snapshots.append_snapshots(frame(spark, [new]), location)
+
+    assert snapshots.widen_table(spark, location) == ADDRESS_COLUMNS
+    assert snapshots.widen_table(spark, location) == []
+
+    snapshots.append_snapshots(frame(spark, [new]), location)
+    assert_same_table(snapshots.read_snapshots(spark, location).select(STATUS_COLUMNS), frame(spark, [old, new]))
+
+
 def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark, location):
     table = VersionedTable(spark, location, by_day("time"))
     table.replace(events(spark, ("a", 1), ("b", 2), ("c", 3)), properties={"first": 1})

@@ -83,7 +83,8 @@ def test_sessions_follow_late_rows_and_leave_settled_months_alone(spark, tmp_pat
 
     january = [charging("2024-01-05T08:00"), charging("2024-01-05T08:30"), snapshot("2024-01-05T09:00")]
     blip = [charging("2024-01-06T08:00"), snapshot("2024-01-06T09:00")]
-    assert sessions_after(*january, *blip, charging("2024-02-29T23:00"), charging("2024-02-29T23:30")) == [(1, 30), (3, 30)]
+    actual = sessions_after(*january, *blip, charging("2024-02-29T23:00"), charging("2024-02-29T23:30"))
+    assert actual == [(1, 30), (3, 30)]
     assert sessions_after(charging("00:30")) == [(1, 30), (3, 90)]
     assert sessions_after(charging("01:00"), snapshot("02:00")) == [(1, 30), (3, 120)]
     superseded = VersionedTable(spark, str(tmp_path / "result")).superseded_folders()
@@ -105,22 +106,24 @@ def test_outages_open_grow_close_and_vanish(feed):
 
 def test_a_batch_that_fails_between_its_tables_is_repaired_on_restart(tmp_path, feed, monkeypatch):
     feed(sequences.keep_charging_sessions, [charging("2024-02-29T23:00"), charging("2024-02-29T23:30")])
-    publish_text = files.publish_text
+    publish_version = files.publish_version
 
-    def fail_on_the_result(spark, text, draft, location):
-        if Path(location).parent.parent == tmp_path / "result":
+    def fail_on_the_result(spark, folder, version, content):
+        if Path(folder).parent == tmp_path / "result":
             raise InterruptedError
-        publish_text(spark, text, draft, location)
+        publish_version(spark, folder, version, content)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "publish_text", fail_on_the_result)
+        patch.setattr(files, "publish_version", fail_on_the_result)
         feed(sequences.keep_charging_sessions, [charging("00:30")])
 
     assert rows_of(feed(sequences.keep_charging_sessions, []), "session_id", "duration_minutes") == [(1, 90)]
 
 
 def test_polls_are_loaded_once_and_enriched_and_can_be_followed(spark, tmp_path):
-    source, table, quarantine, latest = (str(tmp_path / name) for name in ("landing", "snapshots", "quarantine", "latest"))
+    source, table, quarantine, latest = (
+        str(tmp_path / name) for name in ("landing", "snapshots", "quarantine", "latest")
+    )
     lookup = coordinate_enrichment(
         frame(spark, [], schemas.ELEVATION_BATCH_SCHEMA),
         frame(spark, [builders.geocoder_response(1, {"city": "A"})], schemas.GEOCODER_RESPONSE_SCHEMA),

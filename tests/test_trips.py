@@ -19,7 +19,15 @@ ORDINARY_DAY = [
         ("08:05", ON, None, 1000, 80, 10, {}),
         ("08:20", ON, None, 1020, 75, 11, {}),
         ("08:35", ON, None, 1040, 70, 12, {}),
-        ("08:40", "parked", "B", 1040, 70, 12, {"is_charging": "charging", "charging_power": 50, "charging_type": "dc"}),
+        (
+            "08:40",
+            "parked",
+            "B",
+            1040,
+            70,
+            12,
+            {"is_charging": "charging", "charging_power": 50, "charging_type": "dc"},
+        ),
         ("09:00", "parked", "B", 1040, 90, 12, {"is_charging": "charging", "charging_power": 100}),
         ("09:10", ON, None, 1040, 90, 14, {}),
         ("09:20", ON, None, 1050, 88, 16, {}),
@@ -61,9 +69,13 @@ CASES = {
     ],
     "charge at arrival": [snapshot("08:00", ON, mileage=1), charging("08:10", state=ON, mileage=9), charging("09:10")],
     "charge after arrival": [*drive("08:00", "08:10")[:2], charging("08:10:01"), charging("09:10")],
-    "charge before departure": [charging("07:00"), charging("08:00", state=ON, mileage=1), snapshot("08:10", ON, mileage=9)],
+    "charge before departure": [
+        charging("07:00"), charging("08:00", state=ON, mileage=1), snapshot("08:10", ON, mileage=9)
+    ],
     "charge at departure": [charging("08:00", state=ON, mileage=1), charging("08:10", state=ON, mileage=9)],
-    "interrupted charge": [charging("08:00"), charging("08:05"), snapshot("08:10"), charging("08:15"), charging("08:20")],
+    "interrupted charge": [
+        charging("08:00"), charging("08:05"), snapshot("08:10"), charging("08:15"), charging("08:20")
+    ],
     "blips": [
         *(charging("08:00"), snapshot("08:05")),
         *(charging("08:10:30"), charging("08:12:29"), snapshot("08:15")),
@@ -107,7 +119,9 @@ def case(rows, name, *columns):
 
 
 def test_segments_of_an_ordinary_day(segments):
-    columns = ["segment_id", "trip_id", "duration_minutes", "distance_km", "avg_external_temp", "start_city", "end_city"]
+    columns = [
+        "segment_id", "trip_id", "duration_minutes", "distance_km", "avg_external_temp", "start_city", "end_city"
+    ]
     assert_rows(
         case(segments, "ordinary day", *columns, "kwh_consumed"),
         [(1, 1, 30, 40, 11, "A", "B", 7.7), (2, 1, 10, 10, 15, "B", "C", 1.848), (3, 2, 10, 5, 18, "C", "A", 0.8)],
@@ -187,7 +201,12 @@ def test_repeated_rows_weigh_in_the_temperature(segments):
 
 @pytest.mark.parametrize(
     ("name", "charging_minutes"),
-    [("charge at arrival", 60), ("charge after arrival", 0), ("charge before departure", 0), ("charge at departure", 10)],
+    [
+        ("charge at arrival", 60),
+        ("charge after arrival", 0),
+        ("charge before departure", 0),
+        ("charge at departure", 10),
+    ],
 )
 def test_a_charge_counts_in_full_for_the_trip_it_starts_in(all_trips, name, charging_minutes):
     assert case(all_trips, name, "charging_duration_minutes", "parked_duration_minutes") == [(charging_minutes, 0)]
@@ -215,14 +234,17 @@ def test_a_session_takes_its_first_row_as_it_is_but_its_first_known_city(session
 
 def test_timelines_show_only_gaps_above_five_minutes(all_trips):
     timeline = timelines.trip_timeline(all_trips)
-    assert case(timeline, "pauses of 5:00 and 5:30", "event_number", "parked_minutes_after") == [(1, None), (2, 5), (3, None)]
+    actual = case(timeline, "pauses of 5:00 and 5:30", "event_number", "parked_minutes_after")
+    assert actual == [(1, None), (2, 5), (3, None)]
     assert case(timeline, "charge at departure", "event_number", "event_type") == [(1, "segment"), (2, "charge")]
 
 
 def test_a_trip_belongs_wholly_to_the_day_it_starts_on(all_trips, sessions):
     first_of_march = date(2024, 3, 1)
-    assert case(activity.daily_distance(all_trips), "over midnight", "activity_date", "distance_km") == [(first_of_march, 20)]
-    assert case(timelines.day_timeline(all_trips, sessions), "over midnight", "activity_date") == [(first_of_march,)] * 2
+    actual = case(activity.daily_distance(all_trips), "over midnight", "activity_date", "distance_km")
+    assert actual == [(first_of_march, 20)]
+    actual = case(timelines.day_timeline(all_trips, sessions), "over midnight", "activity_date")
+    assert actual == [(first_of_march,)] * 2
 
 
 def test_routes_include_the_pad_and_fall_back_on_a_straight_line(traced):
@@ -234,7 +256,8 @@ def test_routes_include_the_pad_and_fall_back_on_a_straight_line(traced):
 
 
 def test_missing_values_show_as_zero_in_details_and_as_null_in_features(all_trips):
-    assert case(logs.segment_details(all_trips), "no start altitude", "elevation_change_m", "avg_speed_kmh", "origin") == [
+    actual = case(logs.segment_details(all_trips), "no start altitude", "elevation_change_m", "avg_speed_kmh", "origin")
+    assert actual == [
         (120, 0, "Unknown, XX")
     ]
     features = efficiency.efficiency_features(all_trips)
@@ -243,7 +266,8 @@ def test_missing_values_show_as_zero_in_details_and_as_null_in_features(all_trip
 
 def test_one_trip_is_looked_up_by_vehicle_and_id(all_trips):
     found = logs.trip_detail(all_trips, "ordinary day", 1)
-    assert rows_of(found, "date_text", "driving_minutes", "charging_minutes", "parked_minutes") == [("Mar 01, 2024", 40, 20, 15)]
+    actual = rows_of(found, "date_text", "driving_minutes", "charging_minutes", "parked_minutes")
+    assert actual == [("Mar 01, 2024", 40, 20, 15)]
 
 
 def test_leaving_out_the_charges_changes_nothing_else(status, all_trips):

@@ -28,7 +28,8 @@ def chain_clusters(rows: DataFrame, radius_m: float, keys: Sequence[str] = ()) -
     points = rows.withColumn("point", grid.point())
     cells = materialize(grid.boxes(points, side, keys).withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(_touching_cells(points, cells, reach, side, keys))
-    labels = cells.join(components, "node", "left").select(*keys, "cell", F.coalesce("component", "node").alias("cluster"))
+    cluster = F.coalesce("component", "node").alias("cluster")
+    labels = cells.join(components, "node", "left").select(*keys, "cell", cluster)
     return (
         points.withColumn("cell", grid.cell(F.col("point"), side))
         .join(labels, [*keys, "cell"], "left")

@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renaming = materialize(_choose_leaders(remaining, seed=len(renamings)))
         renamings.append(renaming)
         renamed = _rename(_rename(remaining, "a", renaming), "b", renaming).where(F.col("a") != F.col("b"))
-        remaining = materialize(renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        oriented = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        remaining = materialize(oriented.distinct())
 
     labels = renamings.pop()
     while renamings:

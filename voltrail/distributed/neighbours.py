@@ -1,9 +1,10 @@
 """Giving every row of a sliced history values from the rows around it, however far away those are."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from voltrail.distributed.slices import COPIES, SLICE, in_slice, next_known, previous_known
 from voltrail.functions.numbers import or_zero
@@ -28,10 +29,9 @@ def with_neighbours(
     rows = history.withColumns({**before, **after})
     within, across = in_slice(keys), Window.partitionBy(*keys).orderBy(SLICE)
 
-    outermost = [pick(name, F.when(F.isnotnull(name), F.col(TIME))).alias(name) for name, (pick, _) in searches.items()]
     beyond = (
-        rows.groupBy(*keys, SLICE)
-        .agg(*outermost)
+        rows.groupBy(SLICE, *keys)
+        .agg(*(_outermost(pick, rows.schema[name]).alias(name) for name, (pick, _) in searches.items()))
         .select(*keys, SLICE, *(find(name, across).alias(f"{name}_beyond") for name, (_, find) in searches.items()))
     )
     if not keep_repeats:
@@ -39,7 +39,7 @@ def with_neighbours(
         rows = rows.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat"))
     return (
         rows.withColumns({name: find(name, within) for name, (_, find) in searches.items()})
-        .join(beyond, [*keys, SLICE], "left")
+        .join(beyond, [SLICE, *keys], "left")
         .select(*history.columns, *(F.coalesce(name, f"{name}_beyond").alias(name) for name in searches))
     )
 
@@ -55,6 +55,16 @@ def with_rows_before(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return (
         history.withColumn("row_offset", or_zero(F.sum(COPIES).over(in_slice(keys).rowsBetween(*earlier))))
-        .join(offsets, [*keys, SLICE], "left")
+        .join(offsets, [SLICE, *keys], "left")
         .select(*history.columns, (F.col("slice_offset") + F.col("row_offset")).alias("rows_before"))
     )
+
+
+def _outermost(pick: Callable[[Column, Column], Column], field: StructField) -> Column:
+    """A slice's first or last non-null value. A struct is picked field by field, which spares Spark a sort."""
+    value = F.col(field.name)
+    known_at = F.when(value.isNotNull(), F.col(TIME))
+    if not isinstance(field.dataType, StructType):
+        return pick(value, known_at)
+    parts = [pick(value[name], known_at).alias(name) for name in field.dataType.fieldNames()]
+    return F.when(F.count(known_at) > 0, F.struct(*parts))

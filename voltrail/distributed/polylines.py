@@ -74,7 +74,8 @@ def _split_until_short(points: DataFrame, keys: Sequence[str], tolerance: float,
 def _with_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Measure]) -> DataFrame:
     """Put aggregates of each whole group on its rows, which never meet in more than one `chunk` at a time."""
     whole_group = Window.partitionBy(*keys)
-    per_chunk = rows.groupBy(*keys, "chunk").agg(*(each.aggregate(each.value).alias(name) for name, each in totals.items()))
+    partials = [each.aggregate(each.value).alias(name) for name, each in totals.items()]
+    per_chunk = rows.groupBy(*keys, "chunk").agg(*partials)
     overall = per_chunk.withColumns({name: each.aggregate(name).over(whole_group) for name, each in totals.items()})
     return rows.join(overall, [*keys, "chunk"])
 

@@ -117,7 +117,7 @@ def cut_pieces(history: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
     pieces = (
         _member_rows(history, rules)
         .withColumn("start_time", F.when(inside, F.col(TIME)))
-        .groupBy(VEHICLE, SLICE, "kind", "local_run")
+        .groupBy(SLICE, VEHICLE, "kind", "local_run")
         .agg(*figures)
     )
     return pieces.where((F.col("local_run") == 0) | ends | _is_kept(rules)).drop("ends_slice")
@@ -180,23 +180,22 @@ def fold_pieces(pieces: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
 
 
 def _member_rows(history: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
-    """For each kind, the rows inside a run and those at the two ends of a slice, with their `local_run`."""
-    order = in_slice()
-    inputs = {name: as_column(measure.value) for name, measure in _measures(rules).items()}
+    """For each kind, the rows inside a run and those at the two ends of a slice, with their `local_run`.
+
+    Most snapshots are in no run. They cross the shuffle without their measures and go after the first window.
+    """
+    order, landmark = in_slice(), _landmark(rules)
+    in_any_run = reduce(operator.or_, (rule.inside for rule in rules))
+    inputs = {name: F.when(in_any_run, as_column(measure.value)) for name, measure in _measures(rules).items()}
     marks = {"heads_slice": F.lag(TIME).over(order).isNull(), "ends_slice": F.lead(TIME).over(order).isNull()}
     memberships = []
     for rule in rules:
-        inside, opens = f"inside_{rule.kind}", f"opens_{rule.kind}"
-        inputs[inside] = rule.inside
-        marks[opens] = opens_in_slice(F.col(inside))
-        memberships.append(
-            F.struct(
-                F.lit(rule.kind).alias("kind"),
-                F.col(inside).alias("inside"),
-                local_run(F.col(opens)).alias("local_run"),
-            )
-        )
-    if (landmark := _landmark(rules)) is not None:
+        inside, opens = F.col(f"inside_{rule.kind}"), F.col(f"opens_{rule.kind}")
+        inputs[f"inside_{rule.kind}"] = rule.inside
+        marks[f"opens_{rule.kind}"] = opens_in_slice(inside)
+        kind = F.lit(rule.kind).alias("kind")
+        memberships.append(F.struct(kind, inside.alias("inside"), local_run(opens).alias("local_run")))
+    if landmark is not None:
         inputs["landmark"] = landmark
         marks["landmark_before"] = F.coalesce("landmark", previous_known("landmark", order))
         marks["landmark_after"] = F.coalesce("landmark", next_known("landmark", order))

@@ -66,8 +66,11 @@ def sliced(status: DataFrame) -> DataFrame:
 
 
 def in_slice(keys: Sequence[str] = (VEHICLE,)) -> WindowSpec:
-    """The rows of one slice in time order. All windows of this shape share one shuffle and one sort."""
-    return Window.partitionBy(*keys, SLICE).orderBy(TIME)
+    """The rows of one slice in time order. All windows of this shape share one shuffle and one sort.
+
+    The slice comes first because Spark sorts on the leading bytes of the first key, and VINs share theirs.
+    """
+    return Window.partitionBy(SLICE, *keys).orderBy(TIME)
 
 
 def previous_known(name: str, order: WindowSpec) -> Column:

@@ -1,6 +1,7 @@
 """Loading landed polls into the snapshot table."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltrail.operators import polls
 from voltrail.sources.landing import quarantine
-from voltrail.sources.snapshots import append_snapshots, insert_missing, widen
+from voltrail.sources.snapshots import append_snapshots, insert_missing, widen, widen_table
 from voltrail.sources.workspace import stage
 
 logger = logging.getLogger(__name__)
@@ -28,9 +29,7 @@ def ingest_polls(deliveries: DataFrame, snapshot_table: str, quarantine_table: s
     Redelivered polls are appended again. Use `merge_polls` where a batch may be loaded twice.
     """
     records = stage_records(deliveries)
-    accepted, rejected = _set_rejects_aside(records, quarantine_table)
-    appended = append_snapshots(widen(polls.accepted_snapshots(records)), snapshot_table) if accepted else 0
-    return _reported(LoadResult(accepted, rejected, appended), snapshot_table)
+    return _load(records, polls.accepted_snapshots(records), append_snapshots, snapshot_table, quarantine_table)
 
 
 def merge_polls(deliveries: DataFrame, snapshot_table: str, quarantine_table: str) -> LoadResult:
@@ -40,13 +39,12 @@ def merge_polls(deliveries: DataFrame, snapshot_table: str, quarantine_table: st
 
 def merge_records(records: DataFrame, snapshot_table: str, quarantine_table: str) -> LoadResult:
     """`merge_polls` for records that are already parsed."""
-    accepted, rejected = _set_rejects_aside(records, quarantine_table)
-    appended = insert_missing(widen(polls.first_delivered_snapshots(records)), snapshot_table) if accepted else 0
-    return _reported(LoadResult(accepted, rejected, appended), snapshot_table)
+    return _load(records, polls.first_delivered_snapshots(records), insert_missing, snapshot_table, quarantine_table)
 
 
 def merge_history(history: DataFrame, snapshot_table: str) -> int:
     """Insert snapshots that were stored elsewhere, each once, and return their number. Safe to run again."""
+    widen_table(history.sparkSession, snapshot_table)
     return insert_missing(widen(history).distinct(), snapshot_table)
 
 
@@ -55,13 +53,19 @@ def stage_records(deliveries: DataFrame) -> DataFrame:
     return stage(polls.poll_records(deliveries))
 
 
-def _set_rejects_aside(records: DataFrame, quarantine_table: str) -> tuple[int, int]:
+def _load(
+    records: DataFrame,
+    snapshots: DataFrame,
+    write: Callable[[DataFrame, str], int],
+    snapshot_table: str,
+    quarantine_table: str,
+) -> LoadResult:
     accepted, rejected = records.agg(F.count_if(polls.is_accepted()), F.count_if(polls.is_rejected())).first()
+    appended = 0
     if rejected:
         quarantine(polls.rejects(records), quarantine_table)
-    return accepted, rejected
-
-
-def _reported(result: LoadResult, snapshot_table: str) -> LoadResult:
-    logger.info("%s: %d records accepted, %d rejected, %d rows appended", snapshot_table, *result)
-    return result
+    if accepted:
+        widen_table(records.sparkSession, snapshot_table)
+        appended = write(widen(snapshots), snapshot_table)
+    logger.info("%s: %d records accepted, %d rejected, %d rows appended", snapshot_table, accepted, rejected, appended)
+    return LoadResult(accepted, rejected, appended)

@@ -12,7 +12,6 @@ from voltrail.operators.polls import accepted_snapshots
 from voltrail.operators.trips import trips, trips_and_sessions
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import VEHICLE
-from voltrail.sources.snapshots import read_snapshots
 from voltrail.sources.versioned import VersionedTable, by_month, read_current
 from voltrail.sources.workspace import stage
 

@@ -9,6 +9,14 @@ from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.snapshots import read_snapshots
 
 SNAPSHOT_VIEW = "vehicle_status"
+TRIPS_VIEW = "trips"
+SESSIONS_VIEW = "charging_sessions"
+
+
+def publish_view(rows: DataFrame, name: str) -> DataFrame:
+    """Make the rows available to the session's SQL under a name, and return them."""
+    rows.createOrReplaceTempView(name)
+    return rows
 
 
 def publish_views(spark: SparkSession, snapshot_table: str, settings: Settings = DEFAULTS) -> None:
@@ -16,11 +24,9 @@ def publish_views(spark: SparkSession, snapshot_table: str, settings: Settings =
 
     Nothing is stored: every read derives them from the snapshots, and a filter on the vehicle reaches the scan.
     """
-    status = read_snapshots(spark, snapshot_table)
-    status.createOrReplaceTempView(SNAPSHOT_VIEW)
-    history = sliced(status)
-    trips(history, settings).createOrReplaceTempView("trips")
-    charging_sessions(history, settings).createOrReplaceTempView("charging_sessions")
+    history = sliced(publish_view(read_snapshots(spark, snapshot_table), SNAPSHOT_VIEW))
+    publish_view(trips(history, settings), TRIPS_VIEW)
+    publish_view(charging_sessions(history, settings), SESSIONS_VIEW)
 
 
 def query_views(spark: SparkSession, sql: str) -> DataFrame:

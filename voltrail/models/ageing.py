@@ -121,7 +121,8 @@ def _habits(trips: DataFrame, sessions: DataFrame, settings: Settings) -> DataFr
         )
     )
     charged = sessions.where(F.col("kwh_added") > 0)
-    return driving.join(charged.groupBy(VEHICLE).agg(share(is_fast(settings), "kwh_added").alias("fast_share")), VEHICLE, "full")
+    charging = charged.groupBy(VEHICLE).agg(share(is_fast(settings), "kwh_added").alias("fast_share"))
+    return driving.join(charging, VEHICLE, "full")
 
 
 def _loss_per_km(model: LinearModel | None) -> Column:

@@ -1,7 +1,5 @@
 """Models of charging sessions: their type and their duration."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,23 +25,14 @@ MAX_SLOWDOWN = 10.0
 
 def infer_charging_type(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Label every session 'ac' or 'dc' by its peak power, or, where the car reports none, by its pace."""
-    features = [
+    levels = F.array(
         level("max_charging_power", 4),
         level(per_hour("kwh_added", "duration_minutes"), 4),
         level("duration_minutes", 2),
-    ]
-    rows = materialize(
-        sessions.select(
-            *SESSION_KEY,
-            split_by_label("charging_type", CURRENT_TYPES, "start_time", settings),
-            "charging_type",
-            "max_charging_power",
-            "kwh_added",
-            "duration_minutes",
-        )
     )
-    labelled = with_predicted_label(rows, features, "charging_type", CURRENT_TYPES, max_depth=3)
-    return labelled.select(*SESSION_KEY, "data_split", "charging_type", F.col("predicted").alias("predicted_type"))
+    split = split_by_label("charging_type", CURRENT_TYPES, "start_time", settings)
+    rows = sessions.select(*SESSION_KEY, split, "charging_type", levels.alias("levels"))
+    return with_predicted_label(rows, "charging_type", CURRENT_TYPES, "predicted_type", max_depth=3)
 
 
 def predict_charge_duration(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,7 +58,7 @@ def predict_charge_duration(sessions: DataFrame, settings: Settings = DEFAULTS)
     training = rows.where(is_training() & F.isnotnull("log_slowdown"))
     model = fit_huber(training, list(features), "log_slowdown", OUTLIER_LOG_ERROR, tolerance=1e-2)
     log_slowdown = model.prediction() if model else F.lit(None).cast("double")
-    predicted = F.col("minutes_at_peak_power") * F.exp(clamp(log_slowdown, -math.log(MAX_SLOWDOWN), math.log(MAX_SLOWDOWN)))
+    predicted = F.col("minutes_at_peak_power") * clamp(F.exp(log_slowdown), 1 / MAX_SLOWDOWN, MAX_SLOWDOWN)
     return rows.select(*SESSION_KEY, "data_split", "duration_minutes", predicted.alias("predicted_minutes"))
 
 

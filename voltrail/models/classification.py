@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltrail.functions import ColumnOrName, as_column
 from voltrail.models.holdout import data_split, is_training
 from voltrail.settings import Settings
-from voltrail.sources.workspace import materialize
+from voltrail.sources.workspace import materialize, stage
 
 MISSING_LEVEL = -1_000.0
 
@@ -26,24 +26,26 @@ def split_by_label(label: str, classes: Sequence[str], time: str, settings: Sett
     return F.when(F.col(label).isin(*classes), data_split(time, settings)).otherwise("unlabelled").alias("data_split")
 
 
-def with_predicted_label(
-    rows: DataFrame, features: Sequence[Column], label: str, classes: Sequence[str], max_depth: int
-) -> DataFrame:
-    """Learn from the training rows and add `predicted` to all rows. It is null if there is nothing to learn from.
+def with_predicted_label(rows: DataFrame, label: str, classes: Sequence[str], name: str, max_depth: int) -> DataFrame:
+    """Learn from the training rows, and replace the array of `levels` in all rows by a prediction called `name`.
 
-    Features should be levels. Rows with equal levels and label are then counted in one pass, and the tree's
-    many passes go over those few weighted rows. It sees the same class totals at every split either way.
+    Rows with equal levels and label are counted in one pass, and the tree's many passes go over those few
+    weighted rows. It sees the same class totals at every split either way. With nothing to learn from, the
+    predictions are null.
     """
-    levels = F.array(*features)
-    class_index = (F.array_position(F.lit(list(classes)), F.col(label)) - 1).cast("double")
-    examples = materialize(rows.where(is_training()).groupBy(levels.alias("levels"), class_index.alias("label")).count())
+    rows = stage(rows)
+    class_names = F.lit(list(classes))
+    class_index = (F.array_position(class_names, F.col(label)) - 1).cast("double")
+    examples = materialize(rows.where(is_training()).groupBy("levels", class_index.alias("label")).count())
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return rows.withColumn("predicted", F.lit(None if lowest is None else classes[int(lowest)]).cast("string"))
-
-    learner = DecisionTreeClassifier(
-        weightCol="count", maxDepth=max_depth, maxBins=128, seed=0, probabilityCol="", rawPredictionCol=""
-    )
-    tree = learner.fit(examples.withColumn("features", array_to_vector(F.col("levels"))))
-    scored = tree.transform(rows.withColumn("features", array_to_vector(levels)))
-    return scored.select(*rows.columns, F.get(F.lit(list(classes)), F.col("prediction").cast("int")).alias("predicted"))
+        scored = rows.withColumn("prediction", F.lit(lowest))
+    else:
+        learner = DecisionTreeClassifier(
+            weightCol="count", maxDepth=max_depth, maxBins=128, seed=0, probabilityCol="", rawPredictionCol=""
+        )
+        features = array_to_vector(F.col("levels"))
+        tree = learner.fit(examples.withColumn("features", features))
+        scored = tree.transform(rows.withColumn("features", features))
+    predicted = F.get(class_names, F.col("prediction").cast("int"))
+    return scored.select(*rows.drop("levels").columns, predicted.alias(name))

@@ -80,8 +80,8 @@ class _Problem:
     target: str
     count: int
     median: float
-    means: np.ndarray
-    scales: np.ndarray
+    means: Sequence[float]
+    scales: Sequence[float]
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], target: str) -> "_Problem | None":
@@ -94,13 +94,12 @@ class _Problem:
         if count == 0:
             return None
         scales = [1 / spread if spread > RANK_TOLERANCE * abs(mean) else 0.0 for mean, spread in zip(means, spreads)]
-        return cls(rows, features, target, count, float(median), np.array(means), np.array(scales))
+        return cls(rows, features, target, count, float(median), means, scales)
 
     def solve(self, weight: Column, loss: Column | None = None) -> tuple[LinearModel, float]:
         """The weighted least-squares line, and the sum of `loss`, from one pass over the rows."""
-        standardised = [
-            (F.col(name) - mean) * scale for name, mean, scale in zip(self.features, self.means.tolist(), self.scales.tolist())
-        ]
+        scalings = zip(self.features, self.means, self.scales)
+        standardised = [(F.col(name) - mean) * scale for name, mean, scale in scalings]
         terms = [F.lit(1.0), *standardised, F.col(self.target)]
         size = len(terms) - 1
         upper = [(i, j) for i in range(size) for j in range(i, size + 1)]
@@ -109,7 +108,8 @@ class _Problem:
             (F.lit(0.0) if loss is None else loss).alias("loss"),
             *(term.alias(f"term{i}") for i, term in enumerate(terms)),
         )
-        total_loss, *sums = design.selectExpr("sum(loss)", *(f"sum(weight * term{i} * term{j})" for i, j in upper)).first()
+        sums_of_products = [f"sum(weight * term{i} * term{j})" for i, j in upper]
+        total_loss, *sums = design.selectExpr("sum(loss)", *sums_of_products).first()
 
         products = np.zeros((size + 1, size + 1))
         for (i, j), value in zip(upper, sums):

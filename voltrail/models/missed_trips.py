@@ -71,9 +71,10 @@ def _outages(status: DataFrame, settings: Settings) -> DataFrame:
     by_odometer = F.col("later.mileage") - F.col("earlier.mileage")
     by_position = distance_m(F.col("earlier.position"), F.col("later.position")) / 1000 * DETOUR_FACTOR
     trusts_odometer = by_odometer.between(0, reachable_km)
+    trusts_position = by_position <= reachable_km
     return steps.withColumns(
         {
-            "driven_km": F.when(trusts_odometer, by_odometer).when(by_position <= reachable_km, by_position).otherwise(0.0),
+            "driven_km": F.when(trusts_odometer, by_odometer).when(trusts_position, by_position).otherwise(0.0),
             "evidence": F.when(trusts_odometer, "odometer").otherwise("position"),
             "silent_minutes": elapsed("earlier.time", "later.time", MINUTE),
         }

@@ -10,7 +10,7 @@ from voltrail.functions.geo import distance_m, has_position, position
 from voltrail.functions.numbers import clamp
 from voltrail.models.classification import level, split_by_label, with_predicted_label
 from voltrail.operators.polls import POLL_INTERVAL_MINUTES
-from voltrail.operators.signals import DRIVING, PARKED, charges
+from voltrail.operators.signals import DRIVING, ONLINE, PARKED, charges
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import COORDINATE, SNAPSHOT_KEY, TIME
 
@@ -26,20 +26,21 @@ def restore_vehicle_state(status: DataFrame, settings: Settings = DEFAULTS) -> D
     No state, of this or any other snapshot, is an input.
     """
     reading = F.struct(TIME, "soc", *COORDINATE)
-    rows = with_neighbours(
+    around = with_neighbours(
         sliced(status),
         before={"previous": reading, "previous_mileage": F.col("mileage")},
         after={"next": reading, "next_mileage": F.col("mileage")},
-    ).select("*", split_by_label("state", STATES, TIME, settings))
-    features = [
+    )
+    levels = F.array(
         level(charges()),
-        level(F.col("is_online") == "online"),
+        level(F.col("is_online") == ONLINE),
         level(has_position()),
         *_changes_towards("previous"),
         *_changes_towards("next"),
-    ]
-    labelled = with_predicted_label(rows, features, "state", STATES, max_depth=6)
-    return labelled.select(*SNAPSHOT_KEY, "data_split", "state", F.col("predicted").alias("predicted_state"))
+    )
+    split = split_by_label("state", STATES, TIME, settings)
+    rows = around.select(*SNAPSHOT_KEY, split, "state", levels.alias("levels"))
+    return with_predicted_label(rows, "state", STATES, "predicted_state", max_depth=6)
 
 
 def _changes_towards(side: str) -> list[Column]:

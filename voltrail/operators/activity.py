@@ -52,11 +52,14 @@ def rolling_daily_stats(trips: DataFrame, windows: Sequence[int] = (7, 30)) -> D
     def trailing(name: str, length: int) -> Column:
         return F.sum(name).over(Window.partitionBy(VEHICLE).orderBy("day_number").rangeBetween(1 - length, 0))
 
+    def efficiency(length: int) -> Column:
+        return per_100km(trailing("kwh", length), trailing("km", length))
+
     return days.select(
         VEHICLE,
         DATE,
         *(trailing("km", length).alias(f"km_{length}d") for length in windows),
-        *(per_100km(trailing("kwh", length), trailing("km", length)).alias(f"efficiency_{length}d") for length in windows),
+        *(efficiency(length).alias(f"efficiency_{length}d") for length in windows),
     )
 
 
@@ -123,5 +126,6 @@ def _with_idle_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         days.withColumn("covers_until", F.coalesce(F.date_sub(following, 1), DATE))
         .select(*keys, *amounts, F.posexplode(F.sequence(DATE, "covers_until")).alias("days_idle", DATE))
-        .select(*keys, DATE, *(F.when(F.col("days_idle") == 0, F.col(name)).otherwise(0).alias(name) for name in amounts))
+        .withColumns({name: F.when(F.col("days_idle") == 0, F.col(name)).otherwise(0) for name in amounts})
+        .select(*keys, DATE, *amounts)
     )

@@ -65,7 +65,8 @@ def recalibration_loss(status: DataFrame, settings: Settings = DEFAULTS) -> Data
 def battery_balance(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per vehicle and month, all rises and falls of the charge level, split by what the car was doing."""
     reading = F.struct(TIME, "soc", charges().alias("charges"), drives().alias("drives"))
-    steps = with_neighbours(sliced(status).where(F.col("soc").between(0, 100)), {"previous": reading}, keep_repeats=True)
+    history = sliced(status).where(F.col("soc").between(0, 100))
+    steps = with_neighbours(history, {"previous": reading}, keep_repeats=True)
     previous = F.col("previous")
     activity = (
         F.when(charges() | previous["charges"], "charging")

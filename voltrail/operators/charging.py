@@ -15,10 +15,10 @@ SOC_BAND_WIDTH = 5
 def charging_curve(status: DataFrame) -> DataFrame:
     """Power by charge level for AC and DC. Every vehicle weighs the same, however often it is polled."""
     band = F.least(F.floor(F.col("soc") / SOC_BAND_WIDTH) * SOC_BAND_WIDTH, F.lit(100 - SOC_BAND_WIDTH))
-    is_usable = F.col("charging_type").isin(*CURRENT_TYPES) & F.isnotnull("charging_power") & F.col("soc").between(0, 100)
+    is_usable = F.isnotnull("charging_power") & F.col("soc").between(0, 100)
     keys = ["charging_type", "soc_band"]
     per_vehicle = (
-        status.where(charges() & is_usable)
+        status.where(charges() & F.col("charging_type").isin(*CURRENT_TYPES) & is_usable)
         .select(*SNAPSHOT_KEY, "charging_type", band.cast("int").alias("soc_band"), "charging_power")
         .distinct()
         .groupBy(*keys, VEHICLE)

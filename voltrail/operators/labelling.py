@@ -32,7 +32,7 @@ def label_snapshots(status: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         .where(~F.col("is_repeat"))
         .withColumns({f"{kind}_number": runs.local_run(F.col(f"{kind}_opens")) for kind in (SEGMENT, CHARGE)})
     )
-    return local.join(_slice_numbering(history, settings), [VEHICLE, SLICE], "left").select(
+    return local.join(_slice_numbering(history, settings), [SLICE, VEHICLE], "left").select(
         *SNAPSHOT_KEY,
         _starts(SEGMENT).alias("is_segment_start"),
         _run_id(SEGMENT).alias("segment_id"),

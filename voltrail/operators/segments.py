@@ -21,7 +21,9 @@ SEGMENT = "segment"
 SEGMENT_KEY = [VEHICLE, "segment_id"]
 TRIP_KEY = [VEHICLE, "trip_id"]
 
-DRIVE_COLUMNS = ["start_time", "end_time", "duration_minutes", "distance_km", "start_soc", "end_soc", "avg_external_temp"]
+DRIVE_COLUMNS = [
+    "start_time", "end_time", "duration_minutes", "distance_km", "start_soc", "end_soc", "avg_external_temp"
+]
 ENDPOINT_COLUMNS = [f"{side}_{field}" for side in ("start", "end") for field in PLACE_FIELDS]
 ENERGY_COLUMNS = ["soc_drop", "trip_soc_drop", "trip_km", "trip_kwh", "kwh_consumed"]
 
@@ -88,7 +90,7 @@ def _with_endpoints(runs: DataFrame) -> DataFrame:
         "start": F.when(before["time"] <= F.col("previous_drive_end"), None).otherwise(before),
         "end": F.when(after["time"] >= F.col("next_drive_start"), None).otherwise(after),
     }
-    return runs.withColumns({f"{side}_{field}": place[field] for side, place in places.items() for field in PLACE_FIELDS})
+    return runs.withColumns({f"{side}_{field}": places[side][field] for side in places for field in PLACE_FIELDS})
 
 
 def _with_trip_ids(runs: DataFrame, settings: Settings) -> DataFrame:

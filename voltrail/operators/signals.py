@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 DRIVING = "ignition_on"
 PARKED = "parked"
 CHARGING = "charging"
+ONLINE = "online"
 OFFLINE = "offline"
 CURRENT_TYPES = ("ac", "dc")
 

@@ -21,8 +21,8 @@ MONTH_DAYS = 30
 
 def latest_status(status: DataFrame) -> DataFrame:
     """Each vehicle's newest snapshot, nulls and all. The result can be merged with further snapshots."""
-    newest = F.max_by(F.struct(*LATEST_COLUMNS), TIME)
-    return status.groupBy(VEHICLE).agg(newest.alias("newest")).select(VEHICLE, "newest.*")
+    newest = F.max_by(F.struct(*LATEST_COLUMNS), TIME).alias("newest")
+    return _contenders(status.select(VEHICLE, *LATEST_COLUMNS)).groupBy(VEHICLE).agg(newest).select(VEHICLE, "newest.*")
 
 
 def mark_fleet_latest(latest: DataFrame) -> DataFrame:
@@ -83,8 +83,9 @@ def estimated_range(latest: DataFrame, trips: DataFrame, settings: Settings = DE
 
 def landing_page(status: DataFrame, trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vehicle's last known readings, of any age, with its range, parking place and recent totals."""
-    parking = F.struct(*(F.col(name) for name in (TIME, *COORDINATE, "city")))
-    last_known = status.groupBy(VEHICLE).agg(
+    parking = F.struct(TIME, *COORDINATE, "city")
+    contenders = _contenders(status.select(VEHICLE, *LATEST_COLUMNS, "city"), F.isnull("soc"), has_position())
+    last_known = contenders.groupBy(VEHICLE).agg(
         F.max(TIME).alias("last_seen"),
         *(_newest(F.col(name), F.isnotnull(name)).alias(name) for name in ("soc", "is_online", "is_charging")),
         _newest(parking, (F.col("state") == PARKED) & has_position()).alias("parking"),
@@ -102,6 +103,16 @@ def landing_page(status: DataFrame, trips: DataFrame, settings: Settings = DEFAU
     )
 
 
+def _contenders(status: DataFrame, *distinctions: Column) -> DataFrame:
+    """Each vehicle's newest snapshot for every combination of texts and `distinctions`, which are few.
+
+    Picking a text in an aggregate makes Spark sort all rows first. With the texts as keys it can hash them.
+    """
+    texts = [name for name, kind in status.dtypes if kind == "string"]
+    numbers = [F.max_by(name, TIME).alias(name) for name in status.columns if name not in texts]
+    return status.groupBy(*texts, *distinctions).agg(*numbers).select(status.columns)
+
+
 def _newest(value: Column, among: Column) -> Column:
     return F.max_by(value, F.when(among, F.col(TIME)))
 

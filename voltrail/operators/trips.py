@@ -112,10 +112,10 @@ def roll_up(runs: DataFrame, settings: Settings, with_charges: bool = True) -> D
         total(F.when(~is_segment(), F.col("duration_minutes"))).alias("charging_duration_minutes"),
         F.sort_array(F.collect_list(F.when(~is_segment(), charge))).alias("charges"),
     )
-    unaccounted = F.col("total_duration_minutes") - F.col("driving_duration_minutes") - F.col("charging_duration_minutes")
+    busy_minutes = F.col("driving_duration_minutes") + F.col("charging_duration_minutes")
     return rolled_up.withColumns(
         {
-            "parked_duration_minutes": F.greatest(unaccounted, F.lit(0)),
+            "parked_duration_minutes": F.greatest(F.col("total_duration_minutes") - busy_minutes, F.lit(0)),
             "charge_sessions": F.when(F.size("charges") > 0, F.col("charges")),
         }
     ).drop("charges")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltrail.jobs.views import SESSIONS_VIEW, publish_view
 from voltrail.models import charging as charging_models
 from voltrail.operators import charging, costs, places, sessions
 from voltrail.settings import DEFAULTS, Settings
@@ -9,19 +10,19 @@ from voltrail.sources.tables import read_status, read_table
 
 
 def charging_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every charging session, with the energy it added, its peak power, its type and its place."""
-    return sessions.charging_sessions(read_status(spark, data_dir), settings)
+    """Every charging session with its energy, peak power, type and place, published as a view of this name."""
+    return publish_view(_sessions(spark, data_dir, settings), SESSIONS_VIEW)
 
 
 def classify_charging(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every session as fast or slow, beside the type that the car reported."""
-    return sessions.classify_charging(charging_sessions(spark, data_dir, settings), settings)
+    return sessions.classify_charging(_sessions(spark, data_dir, settings), settings)
 
 
 def charging_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each vehicle's charging costs per month, at home and on the road."""
     chargers, rates = (read_table(spark, data_dir, name) for name in ("home_chargers", "electricity_rates"))
-    return costs.charging_cost(charging_sessions(spark, data_dir, settings), chargers, rates)
+    return costs.charging_cost(_sessions(spark, data_dir, settings), chargers, rates)
 
 
 def charging_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +32,23 @@ def charging_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_charging_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fleet's hourly demand for energy, and the most cars charging at once."""
-    return charging.fleet_charging_load(charging_sessions(spark, data_dir, settings))
+    return charging.fleet_charging_load(_sessions(spark, data_dir, settings))
 
 
 def charging_sites(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The physical site behind every located session, and how widely it is shared."""
-    return places.charging_sites(charging_sessions(spark, data_dir, settings))
+    return places.charging_sites(_sessions(spark, data_dir, settings))
 
 
 def infer_charging_type(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn to tell AC from DC, to label the sessions of cars that report no usable type."""
-    return charging_models.infer_charging_type(charging_sessions(spark, data_dir, settings), settings)
+    return charging_models.infer_charging_type(_sessions(spark, data_dir, settings), settings)
 
 
 def predict_charge_duration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn how long a charge takes from its start level, its target level and the power available."""
-    return charging_models.predict_charge_duration(charging_sessions(spark, data_dir, settings), settings)
+    return charging_models.predict_charge_duration(_sessions(spark, data_dir, settings), settings)
+
+
+def _sessions(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return sessions.charging_sessions(read_status(spark, data_dir), settings)

@@ -34,8 +34,8 @@ VEHICLE_SUMMARY_SQL = """
 
 
 def trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every trip, with its distance, energy, places, time budget, and lists of drives and charges."""
-    return trip_operators.trips(read_status(spark, data_dir), settings)
+    """Every trip with its distance, energy, places, drives and charges, published as a view of this name."""
+    return views.publish_view(trip_operators.trips(read_status(spark, data_dir), settings), views.TRIPS_VIEW)
 
 
 def driving_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,7 +56,7 @@ def segment_energy(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def trip_charges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The charging sessions that start during a trip, with that trip."""
-    return trip_operators.trip_charges(trips(spark, data_dir, settings))
+    return trip_operators.trip_charges(trip_operators.trips(read_status(spark, data_dir), settings))
 
 
 def carry_location_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,10 +42,12 @@ def create_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evolve_status_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append snapshots with addresses to a table stored without them, and read old and new as one."""
+    """Add the address columns to a table stored without them, append newer snapshots, and read all as one."""
     table = new_folder(spark, "snapshots")
-    snapshots.append_snapshots(read_table(spark, data_dir, "status_archive"), table, BASE_STATUS_SCHEMA)
-    snapshots.append_snapshots(snapshots.widen(read_status(spark, data_dir)), table)
+    snapshots.create_table(spark, table, BASE_STATUS_SCHEMA)
+    snapshots.append_snapshots(read_table(spark, data_dir, "status_archive"), table)
+    snapshots.widen_table(spark, table)
+    snapshots.append_snapshots(read_status(spark, data_dir), table)
     return snapshots.read_snapshots(spark, table).select(STATUS_COLUMNS)
 
 

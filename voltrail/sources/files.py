@@ -1,12 +1,10 @@
 """The few file operations that table handling needs, on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
-
+import json
+import uuid
+from typing import Any
 
-def _resolve(spark: SparkSession, location: str):
-    """The Hadoop file system of a location, and its path there."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -15,12 +13,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -35,25 +27,35 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(file_system.listStatus(path)) if file_system.exists(path) else 0
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small text file."""
-    file_system, path = _resolve(spark, location)
+def read_version(spark: SparkSession, folder: str, version: int) -> Any:
+    """The content of one of a folder's numbered JSON files. They count from 1, so the newest is `count_entries`."""
+    file_system, path = _resolve(spark, _version_file(folder, version))
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
 
 
-def publish_text(spark: SparkSession, text: str, draft: str, location: str) -> None:
-    """Write a new file by way of a draft, so that readers see all of it or nothing. Never replaces a file."""
-    file_system, draft_path = _resolve(spark, draft)
-    _, final_path = _resolve(spark, location)
-    stream = file_system.create(draft_path, False)
+def publish_version(spark: SparkSession, folder: str, version: int, content: Any) -> None:
+    """Add a numbered JSON file by way of a draft, so that readers see all of it or nothing. Never replaces one."""
+    file_system, draft = _resolve(spark, f"{folder}-draft-{uuid.uuid4().hex}")
+    _, final = _resolve(spark, _version_file(folder, version))
+    stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    file_system.mkdirs(final_path.getParent())
-    if file_system.exists(final_path) or not file_system.rename(draft_path, final_path):
-        raise FileExistsError(f"{location} was written by another job")
+    file_system.mkdirs(final.getParent())
+    if file_system.exists(final) or not file_system.rename(draft, final):
+        raise FileExistsError(f"version {version} in {folder} was written by another job")
+
+
+def _version_file(folder: str, version: int) -> str:
+    return f"{folder}/{version:09d}.json"
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a location, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,7 @@
 """What the poller and the lookup clients land, in batch or as a stream, and the quarantine for bad polls."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltrail.sources import files
 from voltrail.sources.schemas import DELIVERY_SCHEMA, ELEVATION_BATCH_SCHEMA, GEOCODER_RESPONSE_SCHEMA, REJECT_SCHEMA
@@ -47,8 +48,13 @@ def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine(rejects: DataFrame, location: str) -> None:
-    """Keep the rejected records that are not in the quarantine yet, so that a rerun adds none twice."""
+    """Keep the rejected records that are not in the quarantine yet, so that a rerun adds none twice.
+
+    Only the stored rejects from the same range of deliveries are compared.
+    """
     spark = rejects.sparkSession
     if files.exists(spark, location):
-        rejects = rejects.subtract(read_quarantine(spark, location))
+        delivery = F.col("delivery_id")
+        in_range = delivery.between(*rejects.agg(F.min(delivery), F.max(delivery)).first()) | delivery.isNull()
+        rejects = rejects.subtract(read_quarantine(spark, location).where(in_range))
     rejects.write.mode("append").parquet(location)

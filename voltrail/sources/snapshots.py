@@ -9,6 +9,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from voltrail.functions.clock import utc_date
 from voltrail.sources import files
 from voltrail.sources.schemas import SNAPSHOT_KEY, STATUS_COLUMNS, STATUS_DATE, STATUS_SCHEMA, TIME
+from voltrail.sources.workspace import stage
+
+SCHEMAS_FOLDER = "_schemas"
 
 
 class SchemaMismatch(ValueError):
@@ -44,18 +47,36 @@ def days_of(rows: DataFrame, time: str = TIME) -> list[str]:
     return sorted(day for (day,) in rows.select(utc_date(time).cast("string")).distinct().collect())
 
 
-def create_table(spark: SparkSession, location: str) -> None:
-    """Create an empty snapshot table, which can be read and followed at once."""
+def create_table(spark: SparkSession, location: str, schema: StructType = STATUS_SCHEMA) -> None:
+    """Create an empty snapshot table with a declared schema. It can be read and followed at once."""
     if files.count_entries(spark, location):
         raise FileExistsError(f"{location} is not empty")
-    files.make_folder(spark, location)
+    _declare(spark, location, schema)
+
+
+def table_schema(spark: SparkSession, location: str) -> StructType:
+    """The schema that a table declares, or the current one if it declares none."""
+    version = files.count_entries(spark, f"{location}/{SCHEMAS_FOLDER}")
+    if version == 0:
+        return STATUS_SCHEMA
+    return StructType.fromJson(files.read_version(spark, f"{location}/{SCHEMAS_FOLDER}", version))
+
 
+def widen_table(spark: SparkSession, location: str) -> list[str]:
+    """Add to a table the columns that it lacks, and return their names. No stored file is rewritten."""
+    declared = table_schema(spark, location)
+    missing = [field for field in STATUS_SCHEMA if field.name not in declared.fieldNames()]
+    if missing:
+        _declare(spark, location, StructType([*declared, *missing]))
+    return [field.name for field in missing]
 
-def append_snapshots(rows: DataFrame, location: str, schema: StructType = STATUS_SCHEMA) -> int:
-    """Append rows and return their number.
+
+def append_snapshots(rows: DataFrame, location: str) -> int:
+    """Append rows that match the table's schema, and return their number.
 
     Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
     """
+    schema = table_schema(rows.sparkSession, location)
     check_schema(rows, schema)
     written = Observation()
     (
@@ -72,20 +93,23 @@ def append_snapshots(rows: DataFrame, location: str, schema: StructType = STATUS
 def insert_missing(rows: DataFrame, location: str) -> int:
     """Append the rows whose vehicle and poll time the table lacks, and return their number.
 
-    `rows` must hold each key once. Only the days that they fall on are read from the table. A stopped run
-    can simply be repeated, since whatever it managed to write is no longer missing.
+    `rows` must hold each key once. Only the keys of the days that they fall on are read from the table, and a
+    small batch is checked without shuffling those. A stopped run can simply be repeated, since whatever it
+    managed to write is no longer missing.
     """
     spark = rows.sparkSession
     if files.exists(spark, location):
-        stored_keys = read_snapshots(spark, location, days_of(rows)).select(SNAPSHOT_KEY).distinct()
-        rows = rows.join(stored_keys, SNAPSHOT_KEY, "left_anti")
+        rows = stage(rows)
+        stored = read_snapshots(spark, location, days_of(rows)).select(SNAPSHOT_KEY)
+        present = stage(stored.join(rows, SNAPSHOT_KEY, "left_semi")).distinct()
+        rows = rows.join(present, SNAPSHOT_KEY, "left_anti")
     return append_snapshots(rows, location)
 
 
 def read_snapshots(spark: SparkSession, location: str, days: Collection[str] | None = None) -> DataFrame:
     """Scan the table, or only the given ISO dates, with the current schema and `status_date`.
 
-    Files from before the address columns read as null there, so widening a table rewrites nothing.
+    Files from before the address columns read as null there.
     """
     rows = spark.read.schema(STATUS_SCHEMA).parquet(location)
     if STATUS_DATE not in rows.columns:
@@ -102,3 +126,8 @@ def follow_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """The table as a stream of the rows appended to it."""
     schema = StructType([*STATUS_SCHEMA, StructField(STATUS_DATE, DateType())])
     return spark.readStream.schema(schema).parquet(location).select(STATUS_COLUMNS)
+
+
+def _declare(spark: SparkSession, location: str, schema: StructType) -> None:
+    folder = f"{location}/{SCHEMAS_FOLDER}"
+    files.publish_version(spark, folder, files.count_entries(spark, folder) + 1, schema.jsonValue())

@@ -4,12 +4,11 @@ Plain Parquet cannot be updated, and overwriting it in place loses rows if the j
 partitions are written to a new folder, and a small numbered file then says which folder holds each partition:
 
     <table>/data/<random name>/part=<partition>/*.parquet
-    <table>/versions/000000007.json
+    <table>/_versions/000000007.json
 
 Until that file appears, readers see the previous version whole. A table has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from typing import Any, NamedTuple
@@ -58,10 +57,11 @@ class VersionedTable:
         self._spark = spark
         self._location = location
         self._layout = layout
-        self.version = files.count_entries(spark, f"{location}/versions")
+        self._versions = f"{location}/_versions"
+        self.version = files.count_entries(spark, self._versions)
         self._state: dict[str, Any] = {"folders": {}, "properties": {}}
         if self.exists:
-            self._state = json.loads(files.read_text(spark, self._version_file(self.version)))
+            self._state = files.read_version(spark, self._versions, self.version)
             if layout and layout.description != self._state["layout"]:
                 raise ValueError(f"{location} is laid out by {self._state['layout']}, not by {layout.description}")
 
@@ -110,9 +110,8 @@ class VersionedTable:
         `properties` are recorded in the same step. `unstored` names columns that only serve the layout.
         """
         folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self._location}/{folder}"
         placed = rows.withColumn(PART, self._layout.partition).drop(*unstored)
-        placed.hint("rebalance", PART).write.partitionBy(PART).parquet(target)
+        placed.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self._location}/{folder}")
 
         folders = self._partition_folders(folder)
         if partitions is not None:
@@ -125,7 +124,7 @@ class VersionedTable:
             "folders": folders,
             "properties": {**self.properties, **(properties or {})},
         }
-        files.publish_text(self._spark, json.dumps(state), f"{target}/_draft", self._version_file(self.version + 1))
+        files.publish_version(self._spark, self._versions, self.version + 1, state)
         self.version += 1
         self._state = state
 
@@ -174,9 +173,6 @@ class VersionedTable:
         names = files.list_names(self._spark, f"{self._location}/{folder}")
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
-    def _version_file(self, version: int) -> str:
-        return f"{self._location}/versions/{version:09d}.json"
-
 
 def read_current(spark: SparkSession, location: str) -> DataFrame:
     """Scan the newest version of a table."""

@@ -165,7 +165,9 @@ def _renew_digests(
     return digests
 
 
-def _relink(spark: SparkSession, derivation: _Derivation, digests: VersionedTable, location: str, first_day: str) -> None:
+def _relink(
+    spark: SparkSession, derivation: _Derivation, digests: VersionedTable, location: str, first_day: str
+) -> None:
     """Renew the openings and results that digests from `first_day` on can affect. ISO dates order as text."""
     openings = VersionedTable(spark, f"{location}/_openings", by_month("opens"))
     results = VersionedTable(spark, location, by_month(SETTLED_AT))
