@@ -144,7 +144,7 @@ def test_medians_are_exact_although_few_values_stay_distinct(spark):
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
-    chain, star = list(range(60)), list(range(100, 140))
+    chain, star = list(range(-30_000, 0)), list(range(100, 140))
     edges = [*pairwise(chain), *((leaf, 100) for leaf in star), (200, 201), (201, 200), (300, 300)]
     members = defaultdict(list)
     for node, component in rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))):

@@ -72,8 +72,9 @@ def test_stream_equals_batch(spark, feed, start, batch_operator):
         waves[is_recent + (chance.random() < 0.2)].append(row)
     assert all(waves)
 
-    tables = [feed(start, wave) for wave in waves]
+    tables = [feed(start, wave) for wave in [[], *waves]]
 
+    assert tables[0].isEmpty() and tables[0].dtypes == tables[-1].dtypes
     assert_same_table(tables[-1], batch_operator(frame(spark, rows)))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.sources.workspace import materialize
+from voltrail.sources.workspace import materialize, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renamings.append(renaming)
         renamed = _rename(_rename(remaining, "a", renaming), "b", renaming).where(F.col("a") != F.col("b"))
         oriented = renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        remaining = materialize(oriented.distinct())
+        remaining = stage(oriented.distinct())
 
     labels = renamings.pop()
     while renamings:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from voltrail.distributed.slices import COPIES, SLICE, in_slice, next_known, previous_known
+from voltrail.distributed.slices import COPIES, SLICE, in_slice, next_known, previous_known, without_repeats
 from voltrail.functions.numbers import or_zero
 from voltrail.sources.schemas import TIME, VEHICLE
 
@@ -35,8 +35,7 @@ def with_neighbours(
         .select(*keys, SLICE, *(find(name, across).alias(f"{name}_beyond") for name, (_, find) in searches.items()))
     )
     if not keep_repeats:
-        is_repeat = F.lag(TIME).over(within).eqNullSafe(F.col(TIME))
-        rows = rows.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat"))
+        rows = without_repeats(rows, keys)
     return (
         rows.withColumns({name: find(name, within) for name, (_, find) in searches.items()})
         .join(beyond, [SLICE, *keys], "left")

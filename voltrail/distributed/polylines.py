@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from voltrail.distributed import max_group_rows
 from voltrail.distributed.runs import Measure
 from voltrail.functions.numbers import clamp, or_zero
-from voltrail.sources.workspace import materialize
+from voltrail.sources.workspace import materialize, stage
 
 POINT_COLUMNS = ["point_number", "latitude", "longitude"]
 PATH_TYPE = "array<struct<point_number bigint, latitude double, longitude double>>"
@@ -66,7 +66,7 @@ def _split_until_short(points: DataFrame, keys: Sequence[str], tolerance: float,
     while not pending.where(is_long).isEmpty():
         measured = materialize(_with_totals(pending.where(is_long), span_key, {"farthest": Measure(F.max, farthest)}))
         straight = measured.where(~is_bent & (point == start)).select(*keys, F.array(start, end).alias("span"))
-        pending = materialize(measured.where(is_bent).select(*keys, "chunk", point, F.inline(F.array_compact(halves))))
+        pending = stage(measured.where(is_bent).select(*keys, "chunk", point, F.inline(F.array_compact(halves))))
         spans += [straight, _gather(pending.where(~is_long), span_key).drop("start")]
     return reduce(DataFrame.unionByName, spans)
 

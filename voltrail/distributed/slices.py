@@ -86,17 +86,29 @@ def next_known(name: str, order: WindowSpec) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(order)
 
 
+def is_repeat(keys: Sequence[str] = (VEHICLE,)) -> Column:
+    """Whether a row is a copy of the one before it. Copies share their time, and so their slice."""
+    return F.lag(TIME).over(in_slice(keys)).eqNullSafe(F.col(TIME))
+
+
+def without_repeats(history: DataFrame, keys: Sequence[str] = (VEHICLE,)) -> DataFrame:
+    """Each snapshot once. Its `copies` no longer count all the stored rows."""
+    return history.withColumn("is_repeat", is_repeat(keys)).where(~F.col("is_repeat")).drop("is_repeat")
+
+
 def unfold_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row `copies` times, numbered from 0 in `copy_index`.
 
-    Large counts are dealt out to many tasks first. Where nothing was folded, Catalyst drops that branch.
+    Large counts are dealt out first, to a fixed number of tasks because their few rows look too small to adaptive
+    execution. Where nothing was folded, Catalyst drops that branch.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies, first = F.col(COPIES), F.col("first_copy")
     single = rows.where(copies == 1).withColumn("copy_index", F.lit(0).cast("long"))
     repeated = (
         rows.where(copies > 1)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK))))
-        .repartition(*SNAPSHOT_KEY, "first_copy")
+        .repartition(tasks, *SNAPSHOT_KEY, "first_copy")
         .withColumn("copy_index", F.explode(F.sequence(first, F.least(first + COPIES_PER_CHUNK, copies) - 1)))
         .drop("first_copy")
     )

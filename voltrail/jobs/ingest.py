@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.distributed.slices import sliced, without_repeats
 from voltrail.operators import polls
 from voltrail.sources.landing import quarantine
 from voltrail.sources.snapshots import append_snapshots, insert_missing, widen, widen_table
@@ -45,7 +46,7 @@ def merge_records(records: DataFrame, snapshot_table: str, quarantine_table: str
 def merge_history(history: DataFrame, snapshot_table: str) -> int:
     """Insert snapshots that were stored elsewhere, each once, and return their number. Safe to run again."""
     widen_table(history.sparkSession, snapshot_table)
-    return insert_missing(widen(history).distinct(), snapshot_table)
+    return insert_missing(widen(without_repeats(sliced(history))), snapshot_table)
 
 
 def stage_records(deliveries: DataFrame) -> DataFrame:

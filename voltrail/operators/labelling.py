@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.distributed import runs
-from voltrail.distributed.slices import SLICE, in_slice, sliced
+from voltrail.distributed.slices import SLICE, in_slice, is_repeat, sliced
 from voltrail.operators.segments import SEGMENT, describe_segments, is_segment, segment_rule
 from voltrail.operators.sessions import CHARGE
 from voltrail.operators.signals import charges, drives
@@ -19,13 +19,12 @@ def label_snapshots(status: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     Rows of a glitch or a blip carry the id that is missing from the summaries, and no trip.
     """
     history = sliced(status)
-    previous_time = F.lag(TIME).over(in_slice())
     local = (
         history.select(*SNAPSHOT_KEY, SLICE, drives().alias(SEGMENT), charges().alias(CHARGE))
         .withColumns(
             {
-                "heads_slice": previous_time.isNull(),
-                "is_repeat": previous_time.eqNullSafe(F.col(TIME)),
+                "heads_slice": F.lag(TIME).over(in_slice()).isNull(),
+                "is_repeat": is_repeat(),
                 **{f"{kind}_opens": runs.opens_in_slice(F.col(kind)) for kind in (SEGMENT, CHARGE)},
             }
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.distributed.neighbours import with_neighbours
-from voltrail.distributed.slices import COPIES, in_slice, sliced
+from voltrail.distributed.slices import COPIES, is_repeat, sliced
 from voltrail.functions.geo import has_position, has_real_position
 from voltrail.functions.numbers import or_zero
 from voltrail.sources.schemas import TIME, VEHICLE
@@ -24,7 +24,7 @@ def audit_status(status: DataFrame) -> DataFrame:
     history = sliced(status).withColumns(faults)
     rows = with_neighbours(history, {"previous_mileage": F.col("mileage")}, keep_repeats=True).withColumns(
         {
-            "is_original": ~F.lag(TIME).over(in_slice()).eqNullSafe(F.col(TIME)),
+            "is_original": ~is_repeat(),
             "odometer_rollbacks": F.col("mileage") < F.col("previous_mileage"),
         }
     )

@@ -94,6 +94,12 @@ class VersionedTable:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*folders)
 
+    def create(self, schema: StructType) -> None:
+        """Write the first version without any rows, so that the table can be read before it is filled."""
+        if self.exists:
+            raise FileExistsError(f"there is a table at {self._location} already")
+        self._publish(schema, folders={}, properties={})
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The sorted names of the partitions that the rows belong in."""
         return sorted(name for (name,) in rows.select(self._layout.partition).distinct().collect())
@@ -118,26 +124,18 @@ class VersionedTable:
             if strays := folders.keys() - set(partitions):
                 raise ValueError(f"some rows belong in partitions that are not being replaced: {sorted(strays)}")
             folders |= {name: kept for name, kept in self._state["folders"].items() if name not in partitions}
-        state = {
-            "layout": self._layout.description,
-            "schema": placed.drop(PART).schema.jsonValue(),
-            "folders": folders,
-            "properties": {**self.properties, **(properties or {})},
-        }
-        files.publish_version(self._spark, self._versions, self.version + 1, state)
-        self.version += 1
-        self._state = state
+        self._publish(placed.drop(PART).schema, folders, properties or {})
 
     def upsert(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows into the partitions they belong in. `resolve` reduces old and new rows to one per key."""
-        if not self.exists:
+        if not self.partitions:
             self.replace(resolve(changes))
         elif touched := self.partitions_of(changes):
             self.replace(resolve(self.read(touched).unionByName(changes)), touched)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Replace all stored rows that match a row of `groups` by `rows`, which may leave a group empty."""
-        if not self.exists:
+        if not self.partitions:
             self.replace(rows)
         elif touched := self.partitions_of(groups):
             others = self.read(touched).join(groups, groups.columns, "left_anti")
@@ -146,11 +144,8 @@ class VersionedTable:
     def revise_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """`replace_groups` for groups that span partitions: only those in which a row differs are rewritten.
 
-        `rows` must be distinct. They are read twice and should be staged.
+        `rows` must be distinct. They are read twice and should be materialized.
         """
-        if not self.exists:
-            self.replace(rows)
-            return
         both = self.read().join(groups, groups.columns, "left_semi").unionByName(rows)
         if touched := self.partitions_of(both.groupBy(rows.columns).count().where(F.col("count") == 1)):
             others = self.read(touched).join(groups, groups.columns, "left_anti")
@@ -168,6 +163,17 @@ class VersionedTable:
         }
         return sorted(f"{self._location}/{folder}" for folder in written - set(self._state["folders"].values()))
 
+    def _publish(self, schema: StructType, folders: Mapping[str, str], properties: Mapping[str, Any]) -> None:
+        state = {
+            "layout": self._layout.description,
+            "schema": schema.jsonValue(),
+            "folders": folders,
+            "properties": {**self.properties, **properties},
+        }
+        files.publish_version(self._spark, self._versions, self.version + 1, state)
+        self.version += 1
+        self._state = state
+
     def _partition_folders(self, folder: str) -> dict[str, str]:
         prefix = f"{PART}="
         names = files.list_names(self._spark, f"{self._location}/{folder}")

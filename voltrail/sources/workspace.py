@@ -28,7 +28,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, for results that are read repeatedly or built in a loop."""
+    """Compute rows once and cut their lineage, for results that are read repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -39,6 +39,9 @@ def stage(rows: DataFrame) -> DataFrame:
     Readers of a staged table scan only the columns they need, and the planner knows its real size. As the
     smaller side of a join it is broadcast only below Spark's threshold. Above it, both sides are plain
     shuffles, which is what adaptive execution needs in order to split a hot key.
+
+    A loop that joins its state with itself must stage it. A checkpoint inherits the planner's size estimate,
+    whose digits then multiply with every pass until planning takes hours.
     """
     spark = rows.sparkSession
     location = new_folder(spark, "stage")

@@ -47,7 +47,11 @@ def read_lookup_table(spark: SparkSession, location: str) -> DataFrame:
 def _keep_newest(
     rows: DataFrame, newest: Callable[[DataFrame], DataFrame], location: str, layout: Layout, interval: str | None
 ) -> StreamingQuery:
+    table = VersionedTable(rows.sparkSession, location, layout)
+    if not table.exists:
+        table.create(newest(rows).schema)
+
     def update(batch: DataFrame) -> None:
-        VersionedTable(batch.sparkSession, location, layout).upsert(materialize(newest(batch)), newest)
+        table.upsert(materialize(newest(batch)), newest)
 
     return update_after_each_batch(rows, location, interval, update)

@@ -21,13 +21,16 @@ def keep_hourly_activity(
     Exact distinct counts without a watermark would need every snapshot's key in the stream's state for ever.
     The snapshot table holds them anyway, so the touched hours are read from there.
     """
-    hour_start = period_start(TIME, HOUR)
+    snapshots, hour_start = follow_snapshots(spark, snapshot_table), period_start(TIME, HOUR)
+    table = VersionedTable(spark, location, by_month("hour_start"))
+    if not table.exists:
+        table.create(hourly_activity(snapshots).schema)
 
     def update(batch: DataFrame) -> None:
-        # One row per hour of the calendar at most, which is safe to broadcast.
-        hours = F.broadcast(materialize(batch.select(hour_start.alias("hour_start")).distinct()))
+        hours = materialize(batch.select(hour_start.alias("hour_start")).distinct())
         days = read_snapshots(spark, snapshot_table, days_of(hours, "hour_start"))
-        recounted = hourly_activity(days.join(hours, hour_start == F.col("hour_start"), "left_semi"))
-        VersionedTable(spark, location, by_month("hour_start")).replace_groups(hours, recounted)
+        # There is at most one row per hour of the calendar, which is safe to broadcast.
+        recounted = hourly_activity(days.join(F.broadcast(hours), hour_start == F.col("hour_start"), "left_semi"))
+        table.replace_groups(hours, recounted)
 
-    return update_after_each_batch(follow_snapshots(spark, snapshot_table), location, interval, update)
+    return update_after_each_batch(snapshots, location, interval, update)

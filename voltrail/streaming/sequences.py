@@ -28,12 +28,12 @@ from voltrail.jobs.publish import events_table
 from voltrail.operators import homes, outages
 from voltrail.operators.segments import segment_rule
 from voltrail.operators.sessions import session_columns, session_rule
-from voltrail.operators.trips import roll_up
+from voltrail.operators.trips import roll_up, trips
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import TIME, VEHICLE
 from voltrail.sources.snapshots import days_of, follow_snapshots, read_snapshots
 from voltrail.sources.versioned import UNDATED, VersionedTable, by_month
-from voltrail.sources.workspace import materialize, stage
+from voltrail.sources.workspace import materialize
 from voltrail.streaming.sinks import DEFAULT_INTERVAL, update_after_each_batch
 
 # The time from which on no snapshot can change a result row, or null while one still can. It picks the partition.
@@ -128,13 +128,16 @@ def keep_trips(
     touched vehicles are linked from all their digests, and the months in which that changes a trip are rewritten.
     """
     rules = [segment_rule(settings), session_rule(settings)]
+    table = events_table(spark, location)
+    if not table.exists:
+        table.create(trips(read_snapshots(spark, snapshot_table, days=[]), settings).schema)
 
     def update(batch: DataFrame) -> None:
         touched = _touched_days(batch)
         digests = _renew_digests(spark, partial(runs.cut_pieces, rules=rules), touched, snapshot_table, location)
-        vehicles = stage(touched.vehicle_days.select(VEHICLE).distinct())
+        vehicles = materialize(touched.vehicle_days.select(VEHICLE).distinct())
         pieces = digests.read().join(vehicles, VEHICLE, "left_semi")
-        events_table(spark, location).revise_groups(vehicles, stage(roll_up(runs.link_pieces(pieces, rules), settings)))
+        table.revise_groups(vehicles, materialize(roll_up(runs.link_pieces(pieces, rules), settings)))
 
     return update_after_each_batch(follow_snapshots(spark, snapshot_table), location, interval, update)
 
@@ -142,10 +145,16 @@ def keep_trips(
 def _keep_current(
     spark: SparkSession, derivation: _Derivation, snapshot_table: str, location: str, interval: str | None
 ) -> StreamingQuery:
+    results = VersionedTable(spark, location, by_month(SETTLED_AT))
+    openings = VersionedTable(spark, f"{location}/_openings", by_month("opens"))
+    if not results.exists:
+        nothing = sliced(read_snapshots(spark, snapshot_table, days=[]))
+        results.create(derivation.link(derivation.cut(nothing)).drop(SETTLED_AT).schema)
+
     def update(batch: DataFrame) -> None:
         touched = _touched_days(batch)
         digests = _renew_digests(spark, derivation.cut, touched, snapshot_table, location)
-        _relink(spark, derivation, digests, location, min(touched.days, default=UNDATED))
+        _relink(derivation, digests, openings, results, min(touched.days, default=UNDATED))
 
     return update_after_each_batch(follow_snapshots(spark, snapshot_table), location, interval, update)
 
@@ -166,11 +175,9 @@ def _renew_digests(
 
 
 def _relink(
-    spark: SparkSession, derivation: _Derivation, digests: VersionedTable, location: str, first_day: str
+    derivation: _Derivation, digests: VersionedTable, openings: VersionedTable, results: VersionedTable, first_day: str
 ) -> None:
     """Renew the openings and results that digests from `first_day` on can affect. ISO dates order as text."""
-    openings = VersionedTable(spark, f"{location}/_openings", by_month("opens"))
-    results = VersionedTable(spark, location, by_month(SETTLED_AT))
     since = max((month for month in openings.partitions if month <= first_day), default="")
     months = sorted(month for month in {*digests.partitions, *openings.partitions} if month >= since)
 
