@@ -28,6 +28,7 @@ ORDER_SENSITIVE = [
     "phantom_drain",
     "polling_outages",
     "recalibration_loss",
+    "repaired_trips",
     "route_climb",
     "trip_route_map",
     "trip_route_points",

@@ -21,7 +21,7 @@ from voltrail.sources.snapshots import append_snapshots, follow_snapshots, read_
 from voltrail.sources.versioned import VersionedTable, read_current
 from voltrail.streaming import current, sequences
 from voltrail.streaming.hourly import keep_hourly_activity
-from voltrail.streaming.ingest import stream_polls
+from voltrail.streaming.ingest import stream_merged_polls, stream_polls
 from voltrail.streaming.sinks import await_all
 
 
@@ -141,6 +141,25 @@ def test_polls_are_loaded_once_and_enriched_and_can_be_followed(spark, tmp_path)
     assert rows_of(read_snapshots(spark, table), "vehicle_id", "city", "country") == expected
     assert rows_of(landing.read_quarantine(spark, quarantine), "delivery_id") == [(1,), (11,)]
     assert rows_of(read_current(spark, latest), "hour_start", "snapshots") == [(at("08:00"), 2)]
+    with pytest.raises(ValueError, match="written by a stream"):
+        append_snapshots(frame(spark, [snapshot("09:00")]), table)
+
+
+def test_polls_can_be_merged_into_a_loaded_history_but_not_appended_to_it(spark, tmp_path):
+    source, table, quarantine = tmp_path / "landing", str(tmp_path / "snapshots"), str(tmp_path / "quarantine")
+    append_snapshots(frame(spark, [snapshot("08:00", mileage=1)]), table)
+    source.mkdir()
+    landed = landing.read_deliveries(spark, str(source), "text", streaming=True)
+    with pytest.raises(ValueError, match="would hide"):
+        stream_polls(landed, table, quarantine)
+
+    for name in ("first", "redelivered"):
+        # The second line is deliberately not JSON.
+        (source / name).write_text(poll(vehicle(odometer=2), vehicle("W", odometer=3)) + "\n<html>\n")
+        await_all([stream_merged_polls(landed, table, quarantine, interval=None)])
+
+    assert rows_of(read_snapshots(spark, table), "vehicle_id", "mileage") == [("V", 1), ("W", 3)]
+    assert rows_of(landing.read_quarantine(spark, quarantine), "payload") == [("<html>",)] * 2
 
 
 def test_lookup_table_goes_by_request_time_not_by_arrival(spark, tmp_path):

@@ -23,7 +23,7 @@ from voltrail.sources.schemas import HOME_CHARGER_SCHEMA
 from voltrail.sources.snapshots import follow_snapshots, read_snapshots
 from voltrail.sources.workspace import stage
 from voltrail.streaming import current, hourly, sequences
-from voltrail.streaming.ingest import stream_polls
+from voltrail.streaming.ingest import stream_merged_polls, stream_polls
 from voltrail.streaming.sinks import DEFAULT_INTERVAL, await_all
 
 OPTIONS = {
@@ -32,7 +32,7 @@ OPTIONS = {
     "data": {"help": "folder of the input tables"},
     "output": {"help": "new folder to write the result to as Parquet, instead of showing its first rows"},
     "source": {"help": "folder in which polls land"},
-    "source_format": {"choices": ["json", "parquet"], "help": "format of the landed files"},
+    "source_format": {"choices": ["json", "parquet", "text"], "help": "landed deliveries, or bare payloads as text"},
     "merge": {"action": "store_true", "help": "insert only the vehicle and poll times that the table lacks"},
     "snapshots": {"help": "the snapshot table"},
     "history": {"help": "older snapshots to merge in first"},
@@ -56,8 +56,8 @@ def query(spark: SparkSession, settings: Settings, name: str, data: str, output:
     plan = all_queries().get(name)
     if plan is None:
         raise SystemExit(f"there is no query called {name}; the list command shows them all")
-    is_adjusted = settings is not DEFAULTS and "settings" in inspect.signature(plan).parameters
-    _deliver(plan(spark, data, settings) if is_adjusted else plan(spark, data), output)
+    takes_settings = "settings" in inspect.signature(plan).parameters
+    _deliver(plan(spark, data, settings) if takes_settings else plan(spark, data), output)
 
 
 def sql(spark: SparkSession, settings: Settings, statement: str, snapshots: str, output: str | None = None) -> None:
@@ -135,6 +135,19 @@ def stream_ingest(
     await_all(stream_polls(deliveries, snapshots, quarantine, lookup, interval))
 
 
+def stream_merge(
+    spark: SparkSession,
+    source: str,
+    snapshots: str,
+    quarantine: str,
+    source_format: str = "json",
+    interval: str | None = DEFAULT_INTERVAL,
+) -> None:
+    """Merge polls into the snapshot table as they land, each vehicle and poll time once."""
+    deliveries = landing.read_deliveries(spark, source, source_format, streaming=True)
+    await_all([stream_merged_polls(deliveries, snapshots, quarantine, interval)])
+
+
 def stream_lookup(
     spark: SparkSession, elevations: str, addresses: str, target: str, interval: str | None = DEFAULT_INTERVAL
 ) -> None:
@@ -191,6 +204,7 @@ COMMANDS = [
     polls_to_trips,
     upsert_trips,
     stream_ingest,
+    stream_merge,
     stream_lookup,
     stream_status,
     stream_hourly,
@@ -215,7 +229,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(plan)}")
         return
     if "as_of" in options:
-        options["settings"] = _settings(options.pop("as_of"), options.pop("set"))
+        options["settings"] = Settings(as_of=options.pop("as_of") or DEFAULTS.as_of, **dict(options.pop("set")))
     command(SparkSession.getActiveSession() or build_session(), **options)
 
 
@@ -254,11 +268,6 @@ def _setting(text: str) -> tuple[str, float]:
     return name, types[name](value)
 
 
-def _settings(as_of: datetime | None, changes: Sequence[tuple[str, float]]) -> Settings:
-    values = dict(changes) | ({"as_of": as_of} if as_of else {})
-    return Settings(**values) if values else DEFAULTS
-
-
 def _lookup(spark: SparkSession, elevations: str, addresses: str) -> DataFrame:
     batches = landing.read_elevation_batches(spark, elevations)
     return stage(coordinate_enrichment(batches, landing.read_geocoder_responses(spark, addresses)))

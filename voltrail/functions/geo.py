@@ -33,6 +33,11 @@ def has_real_position(latitude: ColumnOrName = "latitude", longitude: ColumnOrNa
     return has_position(latitude, longitude) & ((as_column(latitude) != 0) | (as_column(longitude) != 0))
 
 
+def is_on_earth() -> Column:
+    """Whether a row's coordinates are within their ranges."""
+    return (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+
+
 def position(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
     """Two coordinates as one value."""
     return F.struct(as_column(latitude).alias("latitude"), as_column(longitude).alias("longitude"))

@@ -29,7 +29,7 @@ def backfill_candidates(status: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return incomplete_positions(status, settings).distinct()
 
 
-def hot_coordinates(status: DataFrame, settings: Settings = DEFAULTS, min_share: float = 0.002) -> DataFrame:
+def hot_coordinates(status: DataFrame, settings: Settings = DEFAULTS, min_share: float = 0.0015) -> DataFrame:
     """The coordinates that account for at least `min_share` of the incomplete snapshots.
 
     Counts are combined in each task before the shuffle, so the hotter a coordinate the less it costs. That

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voltrail.distributed import steps
 from voltrail.distributed.slices import sliced
-from voltrail.functions.geo import EARTH_RADIUS_M, distance_m, has_real_position, position
+from voltrail.functions.geo import EARTH_RADIUS_M, distance_m, has_position, has_real_position, position
 from voltrail.functions.numbers import clamp
 from voltrail.sources.schemas import COORDINATE, VEHICLE
 from voltrail.sources.workspace import stage
@@ -38,6 +38,46 @@ def with_at_home(rows: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def audit_home_chargers(chargers: DataFrame, sessions: DataFrame, status: DataFrame) -> DataFrame:
+    """Per vehicle id that owners entered, whether its chargers ever match a charge, and the likely mistake if not.
+
+    The `verdict` is the first that applies of 'in_use', 'wrong_case', 'unknown_vehicle', 'incomplete',
+    'swapped_coordinates' and 'unused'. With any but the first, all the car's charging is priced at the road rate.
+    """
+    swapped = chargers.withColumns({"latitude": F.col("longitude"), "longitude": F.col("latitude")})
+    as_entered = with_at_home(sessions, home_zones(chargers)).withColumnRenamed("at_home", "matches")
+    charges = (
+        with_at_home(as_entered, home_zones(swapped))
+        .groupBy(VEHICLE)
+        .agg(
+            F.count("*").alias("session_count"),
+            F.count_if("matches").alias("home_sessions"),
+            F.max("at_home").alias("matches_if_swapped"),
+        )
+    )
+    entered = (
+        chargers.distinct()
+        .groupBy(VEHICLE)
+        .agg(F.count("*").alias("chargers"), F.count_if(has_position() & F.isnotnull("radius_m")).alias("complete"))
+    )
+    vehicles = status.select(VEHICLE).distinct()
+    fleet = vehicles.groupBy(F.upper(VEHICLE).alias("vin")).agg(F.collect_set(VEHICLE).alias("ids"))
+    verdict = (
+        F.when(F.col("home_sessions") > 0, "in_use")
+        .when(~F.array_contains("ids", F.col(VEHICLE)), "wrong_case")
+        .when(F.isnull("ids"), "unknown_vehicle")
+        .when(F.col("complete") == 0, "incomplete")
+        .when(F.col("matches_if_swapped"), "swapped_coordinates")
+        .otherwise("unused")
+    )
+    return (
+        entered.join(charges, VEHICLE, "left")
+        .join(fleet, F.upper(VEHICLE) == F.col("vin"), "left")
+        .fillna(0)
+        .select(VEHICLE, "chargers", "session_count", "home_sessions", verdict.alias("verdict"))
+    )
+
+
 def home_events(status: DataFrame, chargers: DataFrame) -> DataFrame:
     """Each vehicle's arrivals at home and departures from it, which alternate."""
     return link_crossings(cut_crossings(status, home_zones(chargers)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.functions.clock import utc_date
 from voltrail.functions.geo import has_position, rounded_degrees
 from voltrail.functions.labels import UNKNOWN_COUNTRY, UNKNOWN_PLACE, non_empty
 from voltrail.functions.parsing import json_document, json_fields
@@ -18,6 +19,9 @@ ADDRESS_KEYS = {
 }
 ADDRESS_DEFAULTS = {name: UNKNOWN_COUNTRY if name == "country" else UNKNOWN_PLACE for name in ADDRESS_COLUMNS}
 
+# What parsed answers keep about the call that they came from.
+CALL_COLUMNS = ["requested_at", "status_code"]
+
 HTTP_OK = 200
 FIRST_HTTP_ERROR = 400
 ALTITUDE_DECIMALS = 2
@@ -35,7 +39,7 @@ def unpack_elevations(batches: DataFrame) -> DataFrame:
         .select("*", F.posexplode("locations").alias("location_index", "location"))
         .select(
             "request_id",
-            "requested_at",
+            *CALL_COLUMNS,
             "location_index",
             *(rounded_degrees(f"location.{name}").alias(name) for name in COORDINATE),
             F.bround(F.get("elevations", "location_index"), ALTITUDE_DECIMALS).alias("altitude"),
@@ -53,7 +57,7 @@ def parse_addresses(responses: DataFrame) -> DataFrame:
         responses.withColumn("address", json_document(body, f"address struct<{fields}>")["address"])
         .select(
             "response_id",
-            "requested_at",
+            *CALL_COLUMNS,
             *(rounded_degrees(name).alias(name) for name in COORDINATE),
             *(on_one_line(text).alias(name) for name, text in chosen.items()),
         )
@@ -99,6 +103,34 @@ def lookup_values(answers: DataFrame) -> DataFrame:
     return answers.select(*COORDINATE, *ENRICHMENT_COLUMNS)
 
 
+def service_report(batches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per service and day, the coordinates asked about and what came of them.
+
+    Each `timed_out`, was `refused` with an error status, was `resolved` at least in part, or got an `empty` answer.
+    """
+    has_address = F.coalesce(*map(resolved, ADDRESS_COLUMNS)).isNotNull()
+    services = [
+        ("elevation", unpack_elevations(batches), F.isnotnull("altitude")),
+        ("geocoder", parse_addresses(responses), has_address),
+    ]
+    day, status = utc_date("requested_at").alias("request_date"), F.col("status_code")
+    elevations, addresses = (
+        answers.select(F.lit(service).alias("service"), day, status, is_resolved.alias("is_resolved"))
+        for service, answers, is_resolved in services
+    )
+    return (
+        elevations.unionByName(addresses)
+        .groupBy("service", "request_date")
+        .agg(
+            F.count("*").alias("asked"),
+            F.count_if(status.isNull()).alias("timed_out"),
+            F.count_if(status >= FIRST_HTTP_ERROR).alias("refused"),
+            F.count_if("is_resolved").alias("resolved"),
+            F.count_if((status < FIRST_HTTP_ERROR) & ~F.col("is_resolved")).alias("empty"),
+        )
+    )
+
+
 def _dated(answers: DataFrame, columns: list[str], *tie_breakers: str) -> DataFrame:
     recency = F.struct("requested_at", *tie_breakers)
     recencies = [F.when(resolved(name).isNotNull(), recency).alias(f"{name}_recency") for name in columns]

@@ -5,21 +5,21 @@ from pyspark.sql import functions as F
 
 from voltrail.distributed.neighbours import with_neighbours
 from voltrail.distributed.slices import COPIES, is_repeat, sliced
-from voltrail.functions.geo import has_position, has_real_position
-from voltrail.functions.numbers import or_zero
-from voltrail.sources.schemas import TIME, VEHICLE
+from voltrail.functions.geo import has_position, has_real_position, is_on_earth
+from voltrail.functions.numbers import is_plausible_soc, or_zero
+from voltrail.operators.signals import DRIVING, OFFLINE, PARKED
+from voltrail.sources.schemas import COORDINATE, ENRICHMENT_COLUMNS, TIME, VEHICLE
 
 
 def audit_status(status: DataFrame) -> DataFrame:
     """Per vehicle, its distinct snapshots, their surplus copies, and how many of them show each fault."""
-    is_on_earth = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
     faults = {
         "null_states": F.isnull("state"),
         "overwritten_states": F.col("state") == F.col("address_state"),
         "null_socs": F.isnull("soc"),
         "invalid_socs": ~F.col("soc").between(0, 100),
         "half_positions": F.isnull("latitude") != F.isnull("longitude"),
-        "invalid_positions": has_position() & ~(has_real_position() & is_on_earth),
+        "invalid_positions": has_position() & ~(has_real_position() & is_on_earth()),
     }
     history = sliced(status).withColumns(faults)
     rows = with_neighbours(history, {"previous_mileage": F.col("mileage")}, keep_repeats=True).withColumns(
@@ -36,6 +36,35 @@ def audit_status(status: DataFrame) -> DataFrame:
     )
 
 
+def repair_readings(status: DataFrame) -> DataFrame:
+    """Each snapshot once, without the faults that distort trips. The rows are sliced, ready for any operator.
+
+    Impossible charge levels and positions become null, and so does a mileage that is 0 or lies outside two
+    neighbours that agree with each other. States are read whatever their case and padding. One that says nothing
+    about the car is replaced by the last that did, so that it neither splits a drive nor joins two.
+    """
+    state = F.lower(F.trim("state"))
+    is_located = has_real_position() & is_on_earth()
+    plausible = sliced(status).withColumns(
+        {
+            "soc": F.when(is_plausible_soc("soc"), F.col("soc")),
+            "mileage": F.when(F.col("mileage") > 0, F.col("mileage")),
+            "state": F.when(state.isin(DRIVING, PARKED, OFFLINE), state),
+            "is_charging": F.lower(F.trim("is_charging")),
+            COPIES: F.lit(1).cast("long"),
+            **{name: F.when(is_located, F.col(name)) for name in (*COORDINATE, *ENRICHMENT_COLUMNS)},
+        }
+    )
+    before = {f"previous_{name}": F.col(name) for name in ("mileage", "state", "is_charging")}
+    mileage, low, high = F.col("mileage"), F.col("previous_mileage"), F.col("next_mileage")
+    repairs = {
+        "mileage": F.when((low <= high) & ~mileage.between(low, high), None).otherwise(mileage),
+        "state": F.coalesce("state", "previous_state"),
+        "is_charging": F.coalesce("is_charging", "previous_is_charging"),
+    }
+    return with_neighbours(plausible, before, {"next_mileage": mileage}).withColumns(repairs).select(plausible.columns)
+
+
 def reconcile_odometer(status: DataFrame, trips: DataFrame) -> DataFrame:
     """Per vehicle, the distance on the odometer against that of its trips.
 

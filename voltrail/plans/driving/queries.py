@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.distributed.slices import sliced
 from voltrail.jobs import views
 from voltrail.models import missed_trips, states
-from voltrail.operators import fixes, labelling, segments
+from voltrail.operators import fixes, labelling, quality, segments
 from voltrail.operators import trips as trip_operators
 from voltrail.operators.segments import DRIVE_COLUMNS, ENDPOINT_COLUMNS, ENERGY_COLUMNS, SEGMENT_KEY
 from voltrail.settings import DEFAULTS, Settings
@@ -38,6 +38,12 @@ def trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) ->
     return views.publish_view(trip_operators.trips(read_status(spark, data_dir), settings), views.TRIPS_VIEW)
 
 
+def repaired_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The trips as they are once faulty odometer, charge, position and state readings are repaired."""
+    repaired = quality.repair_readings(read_status(spark, data_dir))
+    return trip_operators.trips(repaired, settings).drop(*trip_operators.TRIP_LISTS)
+
+
 def driving_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every continuous drive that covers some distance."""
     return segments.driving_segments(read_status(spark, data_dir), settings).select(*SEGMENT_KEY, *DRIVE_COLUMNS)

@@ -15,18 +15,22 @@ from voltrail.sources.workspace import new_folder, stage
 
 def unpack_elevations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The altitude of every location that was sent to the elevation service, null where the call failed."""
-    return lookups.unpack_elevations(read_table(spark, data_dir, "elevation_batches")).drop("requested_at")
+    return lookups.unpack_elevations(read_table(spark, data_dir, "elevation_batches")).drop(*lookups.CALL_COLUMNS)
 
 
 def parse_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned city, country, province, postcode and road in every geocoder answer."""
-    return lookups.parse_addresses(read_table(spark, data_dir, "geocoder_responses")).drop("requested_at")
+    return lookups.parse_addresses(read_table(spark, data_dir, "geocoder_responses")).drop(*lookups.CALL_COLUMNS)
 
 
 def coordinate_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lookup table, with the newest useful answers for each coordinate, and read it back."""
-    batches, responses = (read_table(spark, data_dir, name) for name in ("elevation_batches", "geocoder_responses"))
-    return stage(lookups.coordinate_enrichment(batches, responses))
+    return stage(lookups.coordinate_enrichment(*_answer_logs(spark, data_dir)))
+
+
+def lookup_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliable each lookup service was per day, which explains what the backfill leaves unresolved."""
+    return lookups.service_report(*_answer_logs(spark, data_dir))
 
 
 def backfill_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,3 +76,7 @@ def approx_hot_coordinates(spark: SparkSession, data_dir: str, settings: Setting
 def approx_lookup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct coordinates the fleet visits each day, and has visited so far."""
     return sketches.lookup_demand(read_status(spark, data_dir))
+
+
+def _answer_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "elevation_batches"), read_table(spark, data_dir, "geocoder_responses")

@@ -16,9 +16,6 @@ from voltrail.sources.tables import read_status, read_table, table_path
 from voltrail.sources.versioned import read_current
 from voltrail.sources.workspace import new_folder
 
-# The landed polls run on for two days after the stored history ends.
-AFTER_THE_POLLS = replace(DEFAULTS, as_of=DEFAULTS.as_of + timedelta(days=2))
-
 
 def poll_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed polls and vehicle records that fail validation, and list them with their reasons."""
@@ -59,11 +56,12 @@ def merge_polls_into_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read_snapshots(spark, warehouse.snapshots).select(STATUS_COLUMNS)
 
 
-def polls_to_trips(spark: SparkSession, data_dir: str, settings: Settings = AFTER_THE_POLLS) -> DataFrame:
-    """Run the whole chain from landed polls through the backfill to published trips, and list those."""
+def polls_to_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days_later: int = 2) -> DataFrame:
+    """Merge the polls that follow `as_of`, run the backfill some days later, and publish and list the trips."""
+    night = replace(settings, as_of=settings.as_of + timedelta(days=days_later))
     warehouse = _new_warehouse(spark)
     deliveries, lookup = read_table(spark, data_dir, "garage_polls"), coordinate_enrichment(spark, data_dir)
-    publish.polls_to_trips(spark, deliveries, lookup, warehouse, settings, history=read_status(spark, data_dir))
+    publish.polls_to_trips(spark, deliveries, lookup, warehouse, night, history=read_status(spark, data_dir))
     return read_current(spark, warehouse.trips).drop(*TRIP_LISTS)
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.operators import activity, outages, quality, sketches
+from voltrail.operators import activity, homes, outages, quality, sketches
+from voltrail.operators.sessions import charging_sessions
 from voltrail.operators.trips import driven_trips
 from voltrail.settings import DEFAULTS, Settings
-from voltrail.sources.tables import read_status
+from voltrail.sources.tables import read_status, read_table
 
 
 def audit_status_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +14,13 @@ def audit_status_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_status(read_status(spark, data_dir))
 
 
+def audit_home_chargers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which owners' home chargers never match a charge, and why, since their costs then come out too high."""
+    status = read_status(spark, data_dir)
+    chargers = read_table(spark, data_dir, "home_chargers")
+    return homes.audit_home_chargers(chargers, charging_sessions(status, settings), status)
+
+
 def odometer_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per vehicle, how much of the distance on its odometer its trips account for."""
     status = read_status(spark, data_dir)

@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Where the streaming file sink lists what it wrote. Once that list exists, Spark reads no other file of the table.
+SINK_LOG = "_spark_metadata"
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
@@ -21,14 +24,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many entries a folder has, without fetching each name from the JVM."""
-    file_system, path = _resolve(spark, folder)
-    return len(file_system.listStatus(path)) if file_system.exists(path) else 0
+def check_appendable(spark: SparkSession, location: str, by_file_sink: bool) -> None:
+    """Refuse to mix the streaming file sink with other writers, whose rows would silently go unread."""
+    has_log = exists(spark, f"{location}/{SINK_LOG}")
+    if has_log and not by_file_sink:
+        raise ValueError(f"{location} is written by a stream, and rows appended beside it would not be read")
+    if by_file_sink and not has_log and any(name[0] not in "_." for name in list_names(spark, location)):
+        raise ValueError(f"{location} holds rows that an appending stream would hide; merge into it instead")
+
+
+def newest_version(spark: SparkSession, folder: str) -> int:
+    """The number of the last of a folder's JSON files, which are numbered from 1 without gaps; 0 if it has none."""
+    file_system, pattern = _resolve(spark, f"{folder}/*.json")
+    return len(file_system.globStatus(pattern) or [])
 
 
 def read_version(spark: SparkSession, folder: str, version: int) -> Any:
-    """The content of one of a folder's numbered JSON files. They count from 1, so the newest is `count_entries`."""
+    """The content of one of a folder's numbered JSON files."""
     file_system, path = _resolve(spark, _version_file(folder, version))
     stream = file_system.open(path)
     try:

@@ -7,22 +7,26 @@ from voltrail.sources import files
 from voltrail.sources.schemas import DELIVERY_SCHEMA, ELEVATION_BATCH_SCHEMA, GEOCODER_RESPONSE_SCHEMA, REJECT_SCHEMA
 
 
-def _load(spark: SparkSession, location: str, schema: str, file_format: str, streaming: bool) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(schema).format(file_format).load(location)
-
-
 def read_deliveries(
     spark: SparkSession, location: str, file_format: str = "json", streaming: bool = False
 ) -> DataFrame:
-    """Landed polls, one delivery per JSON line or Parquet row, with the poll's raw text in `payload`.
+    """Landed polls, with each poll's raw text in `payload`.
 
-    A line that is itself damaged becomes a delivery whose payload is that line, so it reaches the quarantine.
+    In 'json' and 'parquet' files every line or row is a delivery. A JSON line that is itself damaged becomes the
+    payload of one, so that it reaches the quarantine. In 'text' files every line is a bare payload, which has no
+    garage, lands with its file, and is identified by a hash of both.
     """
-    if file_format != "json":
-        return _load(spark, location, DELIVERY_SCHEMA, file_format, streaming)
-    lines = _load(spark, location, f"{DELIVERY_SCHEMA}, _corrupt_record string", file_format, streaming)
-    return lines.selectExpr("delivery_id", "garage_id", "landed_at", "coalesce(payload, _corrupt_record) AS payload")
+    if file_format == "json":
+        lines = _load(spark, location, f"{DELIVERY_SCHEMA}, _corrupt_record string", file_format, streaming)
+        return lines.withColumn("payload", F.coalesce("payload", "_corrupt_record")).drop("_corrupt_record")
+    if file_format == "text":
+        return _load(spark, location, "payload string", file_format, streaming).select(
+            F.xxhash64("_metadata.file_path", "payload").alias("delivery_id"),
+            F.lit(None).cast("long").alias("garage_id"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            "payload",
+        )
+    return _load(spark, location, DELIVERY_SCHEMA, file_format, streaming)
 
 
 def land_deliveries(deliveries: DataFrame, location: str) -> None:
@@ -53,8 +57,14 @@ def quarantine(rejects: DataFrame, location: str) -> None:
     Only the stored rejects from the same range of deliveries are compared.
     """
     spark = rejects.sparkSession
+    files.check_appendable(spark, location, by_file_sink=False)
     if files.exists(spark, location):
         delivery = F.col("delivery_id")
         in_range = delivery.between(*rejects.agg(F.min(delivery), F.max(delivery)).first()) | delivery.isNull()
         rejects = rejects.subtract(read_quarantine(spark, location).where(in_range))
     rejects.write.mode("append").parquet(location)
+
+
+def _load(spark: SparkSession, location: str, schema: str, file_format: str, streaming: bool) -> DataFrame:
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(schema).format(file_format).load(location)

@@ -49,14 +49,14 @@ def days_of(rows: DataFrame, time: str = TIME) -> list[str]:
 
 def create_table(spark: SparkSession, location: str, schema: StructType = STATUS_SCHEMA) -> None:
     """Create an empty snapshot table with a declared schema. It can be read and followed at once."""
-    if files.count_entries(spark, location):
+    if files.list_names(spark, location):
         raise FileExistsError(f"{location} is not empty")
     _declare(spark, location, schema)
 
 
 def table_schema(spark: SparkSession, location: str) -> StructType:
     """The schema that a table declares, or the current one if it declares none."""
-    version = files.count_entries(spark, f"{location}/{SCHEMAS_FOLDER}")
+    version = files.newest_version(spark, f"{location}/{SCHEMAS_FOLDER}")
     if version == 0:
         return STATUS_SCHEMA
     return StructType.fromJson(files.read_version(spark, f"{location}/{SCHEMAS_FOLDER}", version))
@@ -78,6 +78,7 @@ def append_snapshots(rows: DataFrame, location: str) -> int:
     """
     schema = table_schema(rows.sparkSession, location)
     check_schema(rows, schema)
+    files.check_appendable(rows.sparkSession, location, by_file_sink=False)
     written = Observation()
     (
         with_status_date(rows.select(schema.fieldNames()))
@@ -130,4 +131,4 @@ def follow_snapshots(spark: SparkSession, location: str) -> DataFrame:
 
 def _declare(spark: SparkSession, location: str, schema: StructType) -> None:
     folder = f"{location}/{SCHEMAS_FOLDER}"
-    files.publish_version(spark, folder, files.count_entries(spark, folder) + 1, schema.jsonValue())
+    files.publish_version(spark, folder, files.newest_version(spark, folder) + 1, schema.jsonValue())

@@ -58,7 +58,7 @@ class VersionedTable:
         self._location = location
         self._layout = layout
         self._versions = f"{location}/_versions"
-        self.version = files.count_entries(spark, self._versions)
+        self.version = files.newest_version(spark, self._versions)
         self._state: dict[str, Any] = {"folders": {}, "properties": {}}
         if self.exists:
             self._state = files.read_version(spark, self._versions, self.version)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from voltrail.jobs.ingest import merge_polls
 from voltrail.operators import polls
 from voltrail.operators.enrichment import apply_lookup
+from voltrail.sources import files
 from voltrail.sources.schemas import STATUS_DATE
 from voltrail.sources.snapshots import widen, with_status_date
 from voltrail.sources.workspace import stage
-from voltrail.streaming.sinks import DEFAULT_INTERVAL, append_to
+from voltrail.streaming.sinks import DEFAULT_INTERVAL, append_to, update_after_each_batch
 
 
 def stream_polls(
@@ -22,7 +24,10 @@ def stream_polls(
 
     Each output has its own query and checkpoint, so a restart neither loses nor doubles a row in either. With a
     `lookup`, snapshots get the altitude and address that it knew at the start, without waiting for the night.
+    The stream must be the only writer that the two tables ever have.
     """
+    for table in (snapshot_table, quarantine_table):
+        files.check_appendable(deliveries.sparkSession, table, by_file_sink=True)
     records = polls.poll_records(deliveries)
     snapshots = widen(polls.accepted_snapshots(records))
     if lookup is not None:
@@ -31,3 +36,17 @@ def stream_polls(
         append_to(with_status_date(snapshots), snapshot_table, interval, partition_by=[STATUS_DATE]),
         append_to(polls.rejects(records), quarantine_table, interval),
     ]
+
+
+def stream_merged_polls(
+    deliveries: DataFrame, snapshot_table: str, quarantine_table: str, interval: str | None = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Start inserting the vehicle and poll times that the snapshot table lacks, batch by batch.
+
+    This costs a look at the stored keys, but drops redelivered polls and can go on from a bulk-loaded history.
+    """
+
+    def update(batch: DataFrame) -> None:
+        merge_polls(batch, snapshot_table, quarantine_table)
+
+    return update_after_each_batch(deliveries, snapshot_table, interval, update)

@@ -12,10 +12,7 @@ DEFAULT_INTERVAL = "5 minutes"
 def append_to(
     rows: DataFrame, location: str, interval: str | None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table, exactly once by way of the file sink's own log.
-
-    Spark reads such a table through that log, so batch jobs must not append to it as well.
-    """
+    """Append a stream to a Parquet table, exactly once by way of the file sink's own log."""
     return _writer(rows, location, interval).format("parquet").partitionBy(*partition_by).start(location)
 
 
