@@ -31,7 +31,7 @@ def specified(data_dir: str, name: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with UTC times."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     return _sorted(_plain(row) for row in table.select(columns or table.column_names).to_pylist())
 
 
@@ -43,14 +43,17 @@ def assert_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal column names, types and rows."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_arrow(actual), _as_arrow(expected)
     assert [_describe(field) for field in found.schema] == [_describe(field) for field in wanted.schema]
     assert_rows(rows_of(found), rows_of(wanted))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _describe(field: pa.Field) -> tuple[str, Any]:
     if pa.types.is_list(field.type):
         return field.name, [_describe(child) for child in field.type.value_type]

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives exactly the rows, columns and types of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import awkward_chargers, awkward_fleet, write_tables
@@ -48,16 +50,34 @@ def awkward_tables(spark, tmp_path_factory):
     )
 
 
+def run_selected_queries(request, spark, data_dir):
+    """The future result of each query whose test uses the requesting fixture. Small plans run well side by side."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def fleet_results(request, spark, small_fleet):
+    return run_selected_queries(request, spark, small_fleet)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_tables):
+    cramped = spark.newSession()
+    cramped.conf.set(MAX_GROUP_ROWS_SETTING, 60)
+    return run_selected_queries(request, cramped, awkward_tables)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql(spark, small_fleet, name):
+def test_query_matches_its_sql(fleet_results, small_fleet, name):
     expected = specified(small_fleet, name)
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, small_fleet), expected)
+    assert_same_table(fleet_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ORDER_SENSITIVE)
-def test_query_matches_its_sql_on_awkward_rows_in_tiny_slices(spark, awkward_tables, set_conf, name):
-    set_conf(MAX_GROUP_ROWS_SETTING, 60)
+def test_query_matches_its_sql_on_awkward_rows_in_tiny_slices(awkward_results, awkward_tables, name):
     expected = specified(awkward_tables, name)
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, awkward_tables), expected)
+    assert_same_table(awkward_results[name].result(), expected)

@@ -94,6 +94,17 @@ def test_sessions_follow_late_rows_and_leave_settled_months_alone(spark, tmp_pat
     assert sessions_after(snapshot("2024-01-05T08:10"), snapshot("00:00")) == [(4, 30), (5, 30)]
 
 
+def test_a_row_older_than_every_opening_still_renumbers_all_later_sessions(feed):
+    def short_charge(month):
+        return [charging(f"{month}-05T08:00"), charging(f"{month}-05T08:30"), snapshot(f"{month}-05T09:00")]
+
+    feed(sequences.keep_charging_sessions, [row for month in range(2, 8) for row in short_charge(f"2023-0{month}")])
+    feed(sequences.keep_charging_sessions, [snapshot("2023-03-05T08:10"), *short_charge("2023-09")])
+    sessions = feed(sequences.keep_charging_sessions, short_charge("2023-08"))
+    months = [(number, start.month) for number, start in rows_of(sessions, "session_id", "start_time")]
+    assert months == [(1, 2), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (9, 9)]
+
+
 def test_outages_open_grow_close_and_vanish(feed):
     def outages_after(*rows):
         return rows_of(feed(sequences.keep_polling_outages, rows))

@@ -154,7 +154,8 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that this version does not read, for a retention job to expire.
 
-        The library deletes nothing itself, as it cannot know who is still reading an older version.
+        Expire only those that were already listed before the longest running job began: it may be reading an older
+        version or about to publish a newer one. For that reason the library deletes nothing itself.
         """
         written = {
             folder

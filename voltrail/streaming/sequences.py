@@ -5,11 +5,11 @@ all. Nor are they derived again from the whole history. Two small tables lie bes
 
 - `_digests` holds the few rows to which each day of each vehicle reduces. A batch renews only those of the
   vehicles and days it touches, from the snapshot table that the stream follows.
-- `_openings` holds, for each month, one row per vehicle that stands for all its digests before that month.
+- `_openings` holds, for recent months, one row per vehicle that stands for all its digests before that month.
 
-Results are then linked from the opening of the earliest touched month onward. So the cost of a batch follows
-how late its rows are, not how long the history is. Every step overwrites what it derives, so a batch that is
-replayed after a stop repairs whatever was left half done.
+Results are then linked from the last opening before the batch's earliest row. So the cost of a batch follows
+how late its rows are, not how long the history is. Every step replaces what it derives, so a batch that is
+replayed after a stop repairs whatever was left half done. Other settings or chargers need a new result table.
 """
 
 from collections.abc import Callable
@@ -36,10 +36,13 @@ from voltrail.sources.versioned import UNDATED, VersionedTable, by_month
 from voltrail.sources.workspace import materialize
 from voltrail.streaming.sinks import DEFAULT_INTERVAL, update_after_each_batch
 
-# The time from which on no snapshot can change a result row, or null while one still can. It picks the partition.
+# No snapshot newer than this can change a result row; null for a row that is still open. It picks the partition.
 SETTLED_AT = "settled_at"
 DAY_START = "day_start"
 
+# A batch that spans more months than this writes openings only for the last ones, where late rows are likely.
+MAX_NEW_OPENINGS = 3
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -185,7 +188,7 @@ def _relink(
     if since:
         recent = recent.unionByName(openings.read([since]))
     if later_months := [month for month in months if month > since]:
-        starts = [F.lit(f"{month}T00:00:00Z").cast("timestamp") for month in later_months]
+        starts = [F.lit(f"{month}T00:00:00Z").cast("timestamp") for month in later_months[-MAX_NEW_OPENINGS:]]
         folded = [derivation.fold(recent.where(F.col(SLICE) < start)).withColumn("opens", start) for start in starts]
         openings.replace(reduce(DataFrame.unionByName, folded), later_months, unstored=["opens"])
     results.replace(derivation.link(recent), [*months, UNDATED], unstored=[SETTLED_AT])
