@@ -1,5 +1,7 @@
 """The chain from polls to published trips, updates to those trips, and the SQL views."""
 
+import shutil
+
 import pytest
 
 from tests.builders import ON, at, charging, deliveries, drive, frame, poll, snapshot, vehicle
@@ -79,8 +81,11 @@ def test_views_can_be_published_again_and_show_appended_rows(spark, tmp_path):
     views.publish_views(spark, table)
     assert tuple(views.query_views(spark, counts).first()) == (1, 0)
 
-    later = [charging("09:00"), charging("10:00"), *drive("2024-03-05T08:00", "2024-03-05T08:10")]
-    append_snapshots(frame(spark, later), table)
+    append_snapshots(frame(spark, [charging("09:00"), charging("10:00")]), table)
+    assert tuple(spark.sql(counts).first()) == (1, 1)
 
+    # Files that another application adds.
+    append_snapshots(frame(spark, drive("2024-03-05T08:00", "2024-03-05T08:10")), str(tmp_path / "elsewhere"))
+    shutil.copytree(tmp_path / "elsewhere", table, dirs_exist_ok=True)
     assert tuple(views.query_views(spark, counts).first()) == (2, 1)
     assert (len(spark.table("trips").columns), len(spark.table("charging_sessions").columns)) == (27, 14)

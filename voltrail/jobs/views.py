@@ -23,17 +23,20 @@ def publish_views(spark: SparkSession, snapshot_table: str, settings: Settings =
     """Create or replace the session's views `vehicle_status`, `trips` and `charging_sessions`.
 
     Nothing is stored: every read derives them from the snapshots, and a filter on the vehicle reaches the scan.
+    Rows that this application appends to the table show in the next read.
     """
-    history = sliced(publish_view(read_snapshots(spark, snapshot_table), SNAPSHOT_VIEW))
+    status = publish_view(read_snapshots(spark, snapshot_table), SNAPSHOT_VIEW)
+    # After a write Spark lists a table's files again only for cached plans. The views share this empty one's list.
+    status.limit(0).unpersist().persist()
+    history = sliced(status)
     publish_view(trips(history, settings), TRIPS_VIEW)
     publish_view(charging_sessions(history, settings), SESSIONS_VIEW)
 
 
 def query_views(spark: SparkSession, sql: str) -> DataFrame:
-    """Run SQL on the published views, including all rows appended to the snapshot table up to now.
+    """Run SQL on the published views, including the rows that other applications have appended up to now.
 
-    Spark remembers a table's list of files. The three views share that list, and it is renewed here. Clients
-    that send SQL directly get the same with `REFRESH TABLE vehicle_status`.
+    Clients that send SQL directly get the same with `REFRESH TABLE vehicle_status`.
     """
     spark.catalog.refreshTable(SNAPSHOT_VIEW)
     return spark.sql(sql)
