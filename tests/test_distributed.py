@@ -123,6 +123,20 @@ def test_no_slice_outgrows_the_limit_and_no_row_is_lost(spark, set_conf, monkeyp
     assert rows_of(slices.unfold_copies(history), *status.columns) == rows_of(status)
 
 
+def test_a_thin_probe_is_enough_to_split_a_stored_table(spark, tmp_path, set_conf):
+    set_conf(MAX_GROUP_ROWS_SETTING, 10_000)
+    thirds = spark.range(100_000).selectExpr(
+        "stack(3, 'dense', id * 100000, 'copied', 0L, string(id % 500), id * 1000000) AS (vehicle_id, micros)"
+    )
+    thirds.selectExpr("vehicle_id", "timestamp_micros(micros) AS ingestion_timestamp").write.parquet(f"{tmp_path}/t")
+
+    sizes = slices.sliced(spark.read.parquet(f"{tmp_path}/t")).groupBy("vehicle_id", slices.SLICE)
+    sizes = rows_of(sizes.agg(F.count("*").alias("rows"), F.sum(slices.COPIES).alias("stored")), "rows", "stored")
+
+    assert max(rows for rows, _ in sizes) <= 10_000
+    assert sum(stored for _, stored in sizes) == 300_000
+
+
 def test_medians_are_exact_although_few_values_stay_distinct(spark):
     chance = random.Random(0)
     groups = {size: [chance.lognormvariate(0, 2) for _ in range(size)] for size in (1, 2, 3, 10, 1_251, 120_000)}

@@ -43,6 +43,7 @@ OPTIONS = {
     "chargers": {"help": "the table of home chargers"},
     "warehouse": {"help": "folder of the snapshot, quarantine, enriched, trips and charging sessions tables"},
     "target": {"help": "the table to keep current"},
+    "buckets": {"type": int, "help": "parts of the table, fixed at its creation; a batch rewrites those it touches"},
     "interval": {
         "type": lambda text: None if text == "once" else text,
         "help": "time between batches, or 'once' to take what has landed and stop",
@@ -149,17 +150,28 @@ def stream_merge(
 
 
 def stream_lookup(
-    spark: SparkSession, elevations: str, addresses: str, target: str, interval: str | None = DEFAULT_INTERVAL
+    spark: SparkSession,
+    elevations: str,
+    addresses: str,
+    target: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    buckets: int = current.DEFAULT_BUCKETS,
 ) -> None:
     """Keep the lookup table current as answers land."""
     batches = landing.read_elevation_batches(spark, elevations, streaming=True)
     responses = landing.read_geocoder_responses(spark, addresses, streaming=True)
-    await_all([current.keep_lookup_table(batches, responses, target, interval)])
+    await_all([current.keep_lookup_table(batches, responses, target, interval, buckets)])
 
 
-def stream_status(spark: SparkSession, snapshots: str, target: str, interval: str | None = DEFAULT_INTERVAL) -> None:
+def stream_status(
+    spark: SparkSession,
+    snapshots: str,
+    target: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    buckets: int = current.DEFAULT_BUCKETS,
+) -> None:
     """Keep every vehicle's newest snapshot current."""
-    await_all([current.keep_latest_status(follow_snapshots(spark, snapshots), target, interval)])
+    await_all([current.keep_latest_status(follow_snapshots(spark, snapshots), target, interval, buckets)])
 
 
 def stream_hourly(spark: SparkSession, snapshots: str, target: str, interval: str | None = DEFAULT_INTERVAL) -> None:

@@ -9,7 +9,7 @@ from voltrail.models.consumption import MAX_PLAUSIBLE_KMH
 from voltrail.models.linear import LinearModel, fit_least_squares
 from voltrail.operators.sessions import is_fast
 from voltrail.settings import DEFAULTS, Settings
-from voltrail.sources.schemas import VEHICLE
+from voltrail.sources.schemas import TIME, VEHICLE
 from voltrail.sources.workspace import materialize
 
 # Batteries age least between these temperatures.
@@ -52,39 +52,46 @@ def degradation_model(estimates: DataFrame, horizon_km: int = 50_000) -> DataFra
 
 
 def forecast_battery_life(
+    status: DataFrame,
     estimates: DataFrame,
     trips: DataFrame,
     sessions: DataFrame,
     settings: Settings = DEFAULTS,
     usable_share: float = 0.7,
 ) -> DataFrame:
-    """When each measured battery will fall below `usable_share` of its nominal capacity, if used as it has been.
+    """When each battery will fall below `usable_share` of its nominal capacity, if used as it has been.
 
     The fleet shows how much capacity a kilometre costs, and how much more under fast charging and in harsh
-    weather. Each vehicle starts from its own measurements, steadied by the fleet's expectation where it has few,
-    and wears down at the rate of its own habits. `outlook` is 'forecast' where that gives a date, and otherwise
-    'worn_out', 'no_decline' (none is seen in the fleet), 'not_driven' or 'beyond_horizon'.
+    weather. Each vehicle starts from its own measurements, or from the fleet's expectation for its mileage as far as
+    it lacks them, and wears down at the rate of its own habits. `outlook` is 'forecast' where that gives a date, and
+    otherwise 'no_data', 'worn_out', 'no_decline' (none is seen in the fleet), 'not_driven' or 'beyond_horizon'.
     """
     exposures = {f"{stress}_km": F.col(stress) * F.col("mileage") for stress in STRESSES}
+    last_mileage = F.max_by("mileage", F.when(F.col("mileage") > 0, F.col(TIME)))
     vehicles = materialize(
-        measured_capacities(estimates)
+        status.groupBy(VEHICLE)
+        .agg(last_mileage.alias("last_mileage"))
+        .join(measured_capacities(estimates), VEHICLE, "left")
         .join(_habits(trips, sessions, settings), VEHICLE, "left")
-        .fillna(0.0, ["km_per_day", *STRESSES])
+        .fillna(0, ["sessions_used", "km_per_day", *STRESSES])
+        .withColumn("mileage", F.coalesce("mileage", "last_mileage"))
         .withColumns(exposures)
     )
-    model = _unique(fit_least_squares(vehicles, ["mileage", *exposures], "capacity_kwh"))
+    measured = vehicles.where(F.col("sessions_used") > 0)
+    model = _unique(fit_least_squares(measured, ["mileage", *exposures], "capacity_kwh"))
     if model is None or model.rows < MIN_VEHICLES_FOR_STRESSES:
-        model = _unique(fit_least_squares(vehicles, ["mileage"], "capacity_kwh"))
+        model = _unique(fit_least_squares(measured, ["mileage"], "capacity_kwh"))
 
     own_share = F.col("sessions_used") / (F.col("sessions_used") + PRIOR_SESSIONS)
     blended = own_share * F.col("capacity_kwh") + (1 - own_share) * _expected_capacity(model)
-    capacity = F.coalesce(blended, "capacity_kwh")
+    capacity = F.coalesce(blended, "capacity_kwh", _expected_capacity(model))
     loss_per_km = _loss_per_km(model)
     reserve_kwh = capacity - usable_share * settings.battery_kwh
     remaining_km = F.when(reserve_kwh <= 0, 0.0).when(loss_per_km > 0, F.try_divide(reserve_kwh, loss_per_km))
     remaining_days = F.try_divide(remaining_km, "km_per_day")
     outlook = (
-        F.when(reserve_kwh <= 0, "worn_out")
+        F.when(capacity.isNull(), "no_data")
+        .when(reserve_kwh <= 0, "worn_out")
         .when(remaining_km.isNull(), "no_decline")
         .when(remaining_days.isNull(), "not_driven")
         .when(remaining_days > MAX_FORECAST_DAYS, "beyond_horizon")

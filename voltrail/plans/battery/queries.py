@@ -39,4 +39,5 @@ def forecast_battery_life(spark: SparkSession, data_dir: str, settings: Settings
     """When each battery will fall below 70% of its capacity, given how its car is driven and charged."""
     history = sliced(read_status(spark, data_dir))
     trips, sessions = trips_and_sessions(history, settings, with_places=False)
-    return ageing.forecast_battery_life(battery.capacity_estimates(history, settings), trips, sessions, settings)
+    estimates = battery.capacity_estimates(history, settings)
+    return ageing.forecast_battery_life(history, estimates, trips, sessions, settings)
