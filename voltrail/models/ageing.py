@@ -77,11 +77,19 @@ def forecast_battery_life(
         .withColumn("mileage", F.coalesce("mileage", "last_mileage"))
         .withColumns(exposures)
     )
-    measured = vehicles.where(F.col("sessions_used") > 0)
-    model = _unique(fit_least_squares(measured, ["mileage", *exposures], "capacity_kwh"))
-    if model is None or model.rows < MIN_VEHICLES_FOR_STRESSES:
-        model = _unique(fit_least_squares(measured, ["mileage"], "capacity_kwh"))
+    model = _fit_wear(vehicles.where(F.col("sessions_used") > 0), list(exposures))
+    return _extrapolate(vehicles, model, settings, usable_share)
 
+
+def _fit_wear(measured: DataFrame, exposures: list[str]) -> LinearModel | None:
+    """Capacity by mileage, and by the kilometres under each stress if the fleet can tell their effects apart."""
+    with_stresses = _unique(fit_least_squares(measured, ["mileage", *exposures], "capacity_kwh"))
+    if with_stresses and with_stresses.rows >= MIN_VEHICLES_FOR_STRESSES:
+        return with_stresses
+    return _unique(fit_least_squares(measured, ["mileage"], "capacity_kwh"))
+
+
+def _extrapolate(vehicles: DataFrame, model: LinearModel | None, settings: Settings, usable_share: float) -> DataFrame:
     own_share = F.col("sessions_used") / (F.col("sessions_used") + PRIOR_SESSIONS)
     blended = own_share * F.col("capacity_kwh") + (1 - own_share) * _expected_capacity(model)
     capacity = F.coalesce(blended, "capacity_kwh", _expected_capacity(model))
