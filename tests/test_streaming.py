@@ -17,7 +17,7 @@ from voltrail.operators.lookups import coordinate_enrichment
 from voltrail.operators.outages import polling_outages
 from voltrail.operators.status import latest_status
 from voltrail.sources import files, landing, schemas
-from voltrail.sources.snapshots import append_snapshots, follow_snapshots, read_snapshots
+from voltrail.sources.snapshots import append_snapshots, create_table, follow_snapshots, read_snapshots
 from voltrail.sources.versioned import VersionedTable, read_current
 from voltrail.streaming import current, sequences
 from voltrail.streaming.hourly import keep_hourly_activity
@@ -105,6 +105,22 @@ def test_a_row_older_than_every_opening_still_renumbers_all_later_sessions(feed)
     assert months == [(1, 2), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (9, 9)]
 
 
+def test_a_stream_on_a_timer_keeps_running_from_an_empty_table_on(spark, tmp_path):
+    source, target = str(tmp_path / "snapshots"), str(tmp_path / "result")
+    create_table(spark, source)
+    query = sequences.keep_charging_sessions(spark, source, target, interval="200 milliseconds")
+    try:
+        for rows, minutes in [([charging("23:00"), charging("23:30")], 30), ([charging("2024-03-02T00:30")], 90)]:
+            append_snapshots(frame(spark, rows), source)
+            # The first wait may end with a batch that had already looked for files before these rows were added.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(read_current(spark, target), "duration_minutes") == [(minutes,)]
+        assert query.isActive
+    finally:
+        query.stop()
+
+
 def test_outages_open_grow_close_and_vanish(feed):
     def outages_after(*rows):
         return rows_of(feed(sequences.keep_polling_outages, rows))
