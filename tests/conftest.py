@@ -27,16 +27,23 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def sample_folder(name: str) -> str:
+    """One of the folders of sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
     """The folder of a sample fleet of about 40 cars."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_fleet() -> str:
     """The folder of a sample fleet of about 400 cars."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture

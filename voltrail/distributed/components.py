@@ -11,7 +11,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass each node takes the name of the neighbour, or itself, with the smallest hash, and the edges
     are renamed to match. The graph shrinks by a constant factor each time, so a chain of any length takes
-    logarithmically many passes. A component's label is one of its nodes.
+    logarithmically many passes. The first pass takes the smallest neighbour instead, which settles at once a
+    star around its smallest node. A component's label is one of its nodes.
     """
     remaining = materialize(edges.select("a", "b").distinct())
     renamings = []
@@ -30,11 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = F.array("a", "b")
+    priority = F.xxhash64(F.lit(seed), "candidate") if seed else F.col("candidate")
     return (
         edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
         .select("node", F.explode("ends").alias("candidate"))
         .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("component"))
+        .agg(F.min_by("candidate", priority).alias("component"))
     )
 
 

@@ -12,13 +12,13 @@ SINK_LOG = "_spark_metadata"
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
@@ -35,13 +35,13 @@ def check_appendable(spark: SparkSession, location: str, by_file_sink: bool) ->
 
 def newest_version(spark: SparkSession, folder: str) -> int:
     """The number of the last of a folder's JSON files, which are numbered from 1 without gaps; 0 if it has none."""
-    file_system, pattern = _resolve(spark, f"{folder}/*.json")
+    file_system, pattern = resolve(spark, f"{folder}/*.json")
     return len(file_system.globStatus(pattern) or [])
 
 
 def read_version(spark: SparkSession, folder: str, version: int) -> Any:
     """The content of one of a folder's numbered JSON files."""
-    file_system, path = _resolve(spark, _version_file(folder, version))
+    file_system, path = resolve(spark, _version_file(folder, version))
     stream = file_system.open(path)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -51,8 +51,8 @@ def read_version(spark: SparkSession, folder: str, version: int) -> Any:
 
 def publish_version(spark: SparkSession, folder: str, version: int, content: Any) -> None:
     """Add a numbered JSON file by way of a draft, so that readers see all of it or nothing. Never replaces one."""
-    file_system, draft = _resolve(spark, f"{folder}-draft-{uuid.uuid4().hex}")
-    _, final = _resolve(spark, _version_file(folder, version))
+    file_system, draft = resolve(spark, f"{folder}-draft-{uuid.uuid4().hex}")
+    _, final = resolve(spark, _version_file(folder, version))
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(content).encode())
@@ -67,7 +67,7 @@ def _version_file(folder: str, version: int) -> str:
     return f"{folder}/{version:09d}.json"
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system of a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,10 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltrail.sources.files import resolve
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,5 +53,31 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = new_folder(spark, "stage")
+    _staged_folders.get([]).append(location)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def stages_released(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that `stage` wrote during it. Nothing may read them afterwards."""
+    folders: list[str] = []
+    outer = _staged_folders.set(folders)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(outer)
+        for folder in folders:
+            file_system, path = resolve(spark, folder)
+            file_system.delete(path, True)
+
+
+@contextmanager
+def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as it ends, not at some later garbage collection."""
+    previous = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, previous)
