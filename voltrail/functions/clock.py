@@ -12,6 +12,7 @@ HOUR = 3_600
 DAY = 86_400
 
 MICROS_PER_SECOND = 1_000_000
+EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def elapsed(start: ColumnOrName, end: ColumnOrName, unit: int) -> Column:

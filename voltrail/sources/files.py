@@ -1,5 +1,6 @@
 """The few file operations that table handling needs, on any file system that Spark can read."""
 
+import bisect
 import json
 import uuid
 from typing import Any
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 # Where the streaming file sink lists what it wrote. Once that list exists, Spark reads no other file of the table.
 SINK_LOG = "_spark_metadata"
 
+# By default a file stream silently skips files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
@@ -35,8 +39,14 @@ def check_appendable(spark: SparkSession, location: str, by_file_sink: bool) ->
 
 def newest_version(spark: SparkSession, folder: str) -> int:
     """The number of the last of a folder's JSON files, which are numbered from 1 without gaps; 0 if it has none."""
-    file_system, pattern = resolve(spark, f"{folder}/*.json")
-    return len(file_system.globStatus(pattern) or [])
+
+    def is_missing(version: int) -> bool:
+        return not exists(spark, _version_file(folder, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect.bisect(range(1, beyond), False, lo=beyond // 2, key=is_missing)
 
 
 def read_version(spark: SparkSession, folder: str, version: int) -> Any:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.functions.clock import EXACT_TIME_FORMAT
 from voltrail.sources import files
 from voltrail.sources.schemas import DELIVERY_SCHEMA, ELEVATION_BATCH_SCHEMA, GEOCODER_RESPONSE_SCHEMA, REJECT_SCHEMA
 
@@ -31,7 +32,7 @@ def read_deliveries(
 
 def land_deliveries(deliveries: DataFrame, location: str) -> None:
     """Add deliveries to a landing folder as JSON lines, for instance to replay them from an archive."""
-    deliveries.write.mode("append").json(location, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    deliveries.write.mode("append").json(location, timestampFormat=EXACT_TIME_FORMAT)
 
 
 def read_elevation_batches(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
@@ -66,5 +67,5 @@ def quarantine(rejects: DataFrame, location: str) -> None:
 
 
 def _load(spark: SparkSession, location: str, schema: str, file_format: str, streaming: bool) -> DataFrame:
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**files.FILES_OF_ANY_AGE) if streaming else spark.read
     return reader.schema(schema).format(file_format).load(location)

@@ -126,7 +126,7 @@ def on_days(rows: DataFrame, days: Collection[str]) -> DataFrame:
 def follow_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """The table as a stream of the rows appended to it."""
     schema = StructType([*STATUS_SCHEMA, StructField(STATUS_DATE, DateType())])
-    return spark.readStream.schema(schema).parquet(location).select(STATUS_COLUMNS)
+    return spark.readStream.options(**files.FILES_OF_ANY_AGE).schema(schema).parquet(location).select(STATUS_COLUMNS)
 
 
 def _declare(spark: SparkSession, location: str, schema: StructType) -> None:
