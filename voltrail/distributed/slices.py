@@ -6,9 +6,7 @@ a row or two from each. A slice is normally a UTC day. Vehicles too crowded for
 seconds, and if even a second is too full, which takes copies of one row, their copies are folded into a count.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from voltrail.distributed import max_group_rows
 from voltrail.functions.clock import DAY, HOUR, MINUTE, SECOND, period_number, period_start
 from voltrail.sources.schemas import SNAPSHOT_KEY, TIME, VEHICLE
+from voltrail.sources.workspace import stage
 
 SLICE = "slice_start"
 COPIES = "copies"
@@ -25,44 +24,35 @@ UNSPLITTABLE = 0
 NARROWER = {DAY: HOUR, HOUR: MINUTE, MINUTE: SECOND, SECOND: UNSPLITTABLE}
 
 PROBES_PER_FULL_SLICE = 200
-MAX_NAMED_VEHICLES = 1_000
-STORED_BYTES_PER_ROW = 8
 COPIES_PER_CHUNK = 10_000
 
 
-class _Widths(NamedTuple):
-    """Slice widths in seconds: those of the crowded vehicles, and that of all others."""
-
-    crowded: dict[int, list[str]]
-    others: int
-
-    @property
-    def has_unsplittable(self) -> bool:
-        return UNSPLITTABLE in (*self.crowded, self.others)
-
-    def column(self) -> Column:
-        width = F.lit(self.others)
-        for seconds, vehicles in self.crowded.items():
-            width = F.when(F.col(VEHICLE).isin(vehicles), seconds).otherwise(width)
-        return width
-
-
 def sliced(status: DataFrame) -> DataFrame:
     """Add `slice_start`, and `copies`, the number of stored rows that each row stands for.
 
-    Repeated rows may or may not have been folded, so callers must allow for both. On a large table this runs
-    one quick job over the two key columns. Rows that are already sliced are returned as they are, which lets
-    several operators share that job.
+    Repeated rows may or may not have been folded, so callers must allow for both. This runs one quick job over
+    the two key columns. Rows that are already sliced are returned as they are, which lets several operators
+    share that job.
     """
     if SLICE in status.columns:
         return status
-    widths = _measure_widths(status)
     rows = status.withColumn(COPIES, F.lit(1).cast("long"))
-    if widths.has_unsplittable:
-        is_repetitive = widths.column() == UNSPLITTABLE
-        rows = rows.where(~is_repetitive).unionByName(_fold_copies(status.where(is_repetitive)))
-        widths = _measure_widths(rows)
-    return rows.withColumn(SLICE, period_start(TIME, F.greatest(widths.column(), F.lit(SECOND))))
+    if _full_periods(rows).isEmpty():
+        return rows.withColumn(SLICE, period_start(TIME, DAY))
+
+    widths = _narrowed_widths(rows)
+    repetitive = widths.where(F.col("width") == UNSPLITTABLE)
+    if not repetitive.isEmpty():
+        folded = _fold_copies(status.join(repetitive, VEHICLE, "left_semi"))
+        rows = rows.join(repetitive, VEHICLE, "left_anti").unionByName(folded)
+        widths = _narrowed_widths(rows)
+    width = F.greatest(F.coalesce("width", F.lit(DAY)), F.lit(SECOND))
+    return rows.join(widths, VEHICLE, "left").select(*status.columns, COPIES, period_start(TIME, width).alias(SLICE))
+
+
+def per_slice(history: DataFrame, per_vehicle: DataFrame) -> DataFrame:
+    """Repeat each vehicle's rows for each of its slices, so that they join on the partitioning of `in_slice`."""
+    return history.select(SLICE, VEHICLE).distinct().join(per_vehicle, VEHICLE)
 
 
 def in_slice(keys: Sequence[str] = (VEHICLE,)) -> WindowSpec:
@@ -120,39 +110,28 @@ def _fold_copies(status: DataFrame) -> DataFrame:
     return status.groupBy(SNAPSHOT_KEY).agg(F.count("*").alias(COPIES), *values)
 
 
-def _measure_widths(status: DataFrame) -> _Widths:
-    """Find the vehicles whose days are too full, the way a range partitioner would: from a thin probe.
+def _full_periods(status: DataFrame) -> DataFrame:
+    """Each vehicle's periods that are too full, and the `width` to try instead.
 
-    The probe only decides where histories are cut; every row is processed whatever it finds. If more vehicles
-    are crowded than can be named in a plan, the rest of the fleet gets the narrowest width any of them needs.
+    They are found the way a range partitioner would: from a thin probe. It only decides where histories are cut;
+    every row is processed whatever it finds.
     """
     limit = max_group_rows(status.sparkSession)
-    if _estimated_bytes(status) <= limit * STORED_BYTES_PER_ROW:
-        return _Widths({}, DAY)
-
     fraction = min(1.0, PROBES_PER_FULL_SLICE / limit)
     periods = [
         F.struct(period_number(TIME, width).alias("period"), F.lit(narrower).alias("width"))
         for width, narrower in NARROWER.items()
     ]
-    narrowest_first = (
+    return (
         status.select(SNAPSHOT_KEY)
         .sample(fraction, seed=0)
         .select(VEHICLE, F.inline(F.array(*periods)))
         .groupBy(VEHICLE, "width", "period")
         .count()
         .where(F.col("count") > limit * fraction)
-        .groupBy(VEHICLE)
-        .agg(F.min("width").alias("width"))
-        .orderBy("width", VEHICLE)
-        .take(MAX_NAMED_VEHICLES + 1)
     )
-    crowded = defaultdict(list)
-    for vehicle, width in narrowest_first[:MAX_NAMED_VEHICLES]:
-        crowded[width].append(vehicle)
-    return _Widths(crowded, narrowest_first[-1].width if len(narrowest_first) > MAX_NAMED_VEHICLES else DAY)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which for a stored table is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _narrowed_widths(status: DataFrame) -> DataFrame:
+    """The slice `width`, in seconds, of each vehicle whose days are too full."""
+    return stage(_full_periods(status).groupBy(VEHICLE).agg(F.min("width").alias("width")))
