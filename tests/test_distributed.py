@@ -1,5 +1,6 @@
 """The skew-proof building blocks against plain Python."""
 
+import math
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -20,7 +21,7 @@ from voltrail.distributed.medians import with_median_input
 from voltrail.distributed.neighbours import with_neighbours
 from voltrail.distributed.steps import find_steps
 from voltrail.operators.signals import drives
-from voltrail.sources.workspace import materialize
+from voltrail.sources.workspace import materialize, stage
 
 # Up to twenty vehicles whose snapshots are (hours since the last, state, mileage, copies).
 FLEETS = st.lists(
@@ -102,10 +103,8 @@ def test_runs_neighbours_and_steps_match_a_walk_through_each_history(spark, flee
     assert_rows(rows_of(changes.selectExpr("vehicle_id", "earlier.time AS a", "later.time AS b")), walked(plain_steps))
 
 
-@pytest.mark.parametrize("nameable_vehicles", [1_000, 1, 0])
-def test_no_slice_outgrows_the_limit_and_no_row_is_lost(spark, set_conf, monkeypatch, nameable_vehicles):
+def test_no_slice_outgrows_the_limit_and_no_row_is_lost(spark, set_conf, monkeypatch):
     set_conf(MAX_GROUP_ROWS_SETTING, 100)
-    monkeypatch.setattr(slices, "MAX_NAMED_VEHICLES", nameable_vehicles)
     monkeypatch.setattr(slices, "COPIES_PER_CHUNK", 64)
     fleet = {
         "quiet": polled_every(3_600, 48),
@@ -118,8 +117,7 @@ def test_no_slice_outgrows_the_limit_and_no_row_is_lost(spark, set_conf, monkeyp
 
     sizes = Counter(rows_of(history, "vehicle_id", slices.SLICE))
     assert max(sizes.values()) <= 100
-    if nameable_vehicles > len(fleet):
-        assert Counter(name for name, _ in sizes) == {"quiet": 2, "busy": 9, "burst": 50, "retried": 1}
+    assert Counter(name for name, _ in sizes) == {"quiet": 2, "busy": 9, "burst": 50, "retried": 1}
     assert rows_of(slices.unfold_copies(history), *status.columns) == rows_of(status)
 
 
@@ -137,6 +135,21 @@ def test_a_thin_probe_is_enough_to_split_a_stored_table(spark, tmp_path, set_con
     assert sum(stored for _, stored in sizes) == 300_000
 
 
+def test_many_crowded_vehicles_leave_the_slices_of_the_others_alone(spark, set_conf):
+    set_conf(MAX_GROUP_ROWS_SETTING, 30)
+    crowded = spark.range(1_500 * 40).selectExpr("string(id div 40) AS vehicle_id", "id % 40 AS seconds")
+    fleet = crowded.union(spark.range(24).selectExpr("'quiet'", "id * 3600"))
+    history = slices.sliced(fleet.selectExpr("vehicle_id", "timestamp_seconds(seconds) AS ingestion_timestamp"))
+    counts = dict(history.groupBy("vehicle_id").agg(F.count_distinct(slices.SLICE)).collect())
+    assert counts.pop("quiet") == 1 and set(counts.values()) == {40}
+
+
+def test_copies_are_folded_however_well_they_compress(spark, tmp_path):
+    copies = spark.range(10_000_000).selectExpr("'V' AS vehicle_id", "timestamp_seconds(0) AS ingestion_timestamp")
+    copies.write.parquet(f"{tmp_path}/t")
+    assert rows_of(slices.sliced(spark.read.parquet(f"{tmp_path}/t")), slices.COPIES) == [(10_000_000,)]
+
+
 def test_medians_are_exact_although_few_values_stay_distinct(spark):
     chance = random.Random(0)
     groups = {size: [chance.lognormvariate(0, 2) for _ in range(size)] for size in (1, 2, 3, 10, 1_251, 120_000)}
@@ -187,3 +200,38 @@ def test_simplified_paths_match_the_textbook_algorithm(spark, set_conf, max_grou
 
     kept = [(name, index + 1, *path[index]) for name, path in paths.items() for index in douglas_peucker(path, 0.5)]
     assert_rows(rows_of(polylines.simplify(materialize(points), ["name"], 0.5)), kept)
+
+
+STOPS = [(0.0, 0.0), (0.0, 3.0), (4.0, 1.0)]
+
+
+@pytest.mark.parametrize("max_group_rows", [1_000_000, 3_000], ids=["in tasks", "long paths on Spark"])
+def test_paths_that_repeat_themselves_match_the_textbook_algorithm(spark, set_conf, monkeypatch, max_group_rows):
+    set_conf(MAX_GROUP_ROWS_SETTING, max_group_rows)
+    monkeypatch.setattr(polylines, "MIN_PEELED_POINTS", 100)
+    chance = random.Random(4)
+    paths = {
+        "laps": STOPS * 200,
+        "laps with waits": [stop for stop in STOPS * 70 for _ in range(chance.randint(1, 5))],
+        "narrowing zigzag": [(step / 50, (-1) ** step * (700.0 - step) / 100) for step in range(600)],
+        "spiral": [(step / 50 * math.cos(step / 3), step / 50 * math.sin(step / 3)) for step in range(600)],
+        "circle": [(9 * math.cos(step / 96), 9 * math.sin(step / 96)) for step in range(600)],
+    }
+    rows = [(name, index + 1, *point) for name, path in paths.items() for index, point in enumerate(path)]
+    points = spark.createDataFrame(rows, "name string, point_number long, latitude double, longitude double")
+
+    kept = [(name, index + 1, *path[index]) for name, path in paths.items() for index in douglas_peucker(path, 0.5)]
+    assert_rows(rows_of(polylines.simplify(materialize(points), ["name"], 0.5)), kept)
+
+
+def test_a_very_long_shuttle_route_takes_few_rounds(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(polylines, "stage", lambda rows: staged.append(rows) or stage(rows))
+    stop = F.lit([list(stop) for stop in STOPS])[(F.col("id") % 3).cast("int")]
+    points = spark.range(1, 200_001).select(F.lit("shuttle"), "id", stop[0], stop[1])
+
+    kept = polylines.simplify(points.toDF("name", *polylines.POINT_COLUMNS), ["name"], 0.5)
+
+    assert kept.count() == 200_000
+    # A round stages three tables and settles 33,333 points, until fewer than 100,000 are left.
+    assert len(staged) == 1 + 3 * 4

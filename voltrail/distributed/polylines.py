@@ -1,12 +1,17 @@
 """Ramer-Douglas-Peucker simplification of many paths of any length.
 
-A span is the stretch between two kept points. Spans that are too long for one task are split by Spark
-aggregations. All others, which normally means every path, are finished with numpy, many at a time.
+A span is the stretch between two kept points. Spans that fit into a task, which normally means every path, are
+finished with numpy, many at a time. Longer ones are first cut by rounds of Spark jobs.
+
+On a route that repeats itself, each split only peels a point or two off one end. Both levels cope with that in the
+same way: a stretch that is not being split is replaced by its outline, the corners of its convex hull. No point of the
+stretch is farther from any segment than one of those, so splitting can go on for as long as no corner is the farthest.
 """
 
 import sys
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +22,19 @@ from pyspark.sql import functions as F
 from voltrail.distributed import max_group_rows
 from voltrail.distributed.runs import Measure
 from voltrail.functions.numbers import clamp, or_zero
-from voltrail.sources.workspace import materialize, stage
+from voltrail.sources.workspace import stage
 
 POINT_COLUMNS = ["point_number", "latitude", "longitude"]
 PATH_TYPE = "array<struct<point_number bigint, latitude double, longitude double>>"
 DISTANCE_DECIMALS = 9
 
-# This is the library's only Python code that runs on executors. Sending it along spares installing it there.
+# An outline with more corners than this gives way to the bounding box.
+MAX_CORNERS = 64
+# A span of this many points is peeled if it was split within such a part of its length from an end.
+MIN_PEELED_POINTS = 512
+PEELED_PART = 8
+
+# This code runs on executors. Sending it along spares installing it there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -33,7 +44,7 @@ def simplify(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFr
     Paths are numbered consecutively in `point_number`. Of equally distant points the earliest is kept.
     `points` are read several times and should be materialized.
     """
-    limit = max(max_group_rows(points.sparkSession) // 10, 2)
+    limit = max(max_group_rows(points.sparkSession) // 10, 3)
     points = points.select(*keys, F.struct(*POINT_COLUMNS).alias("point"))
     long_paths = points.where(F.col("point.point_number") == limit + 1).select(*keys)
     if long_paths.isEmpty():
@@ -48,26 +59,57 @@ def _gather(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _split_until_short(points: DataFrame, keys: Sequence[str], tolerance: float, limit: int) -> DataFrame:
-    """Cut long paths into spans of at most `limit` points. Neighbouring spans share the point between them."""
-    point, start, end, pivot = F.col("point"), F.col("start"), F.col("end"), F.col("farthest.point")
-    number, pivot_number = point["point_number"], pivot["point_number"]
-    span_key = [*keys, "start"]
+    """Cut long paths into spans of at most `limit` points. Neighbouring spans share the point between them.
+
+    In each round a task gets three chunks of a span in full: its first, its last and that of its farthest point. Of the
+    others it gets the outlines. It makes all the splits that fall into the three, which leaves at most two long spans.
+    """
+    point, start, end = F.col("point"), F.col("start"), F.col("end")
+    span_key, number = [*keys, "start"], point["point_number"]
     is_long = end["point_number"] - start["point_number"] >= limit
     is_bent = F.col("farthest.offset") > tolerance
     farthest = F.struct(_offset(point, start, end).alias("offset"), (-number).alias("earliest"), point)
-    halves = F.array(
-        F.when(number <= pivot_number, F.struct(start, pivot.alias("end"))),
-        F.when(number >= pivot_number, F.struct(pivot.alias("start"), end)),
-    )
 
-    chunked = points.withColumn("chunk", F.floor(number / limit))
-    pending = materialize(_with_totals(chunked, keys, {"start": Measure(F.min, point), "end": Measure(F.max, point)}))
+    def chunk_of(some_point: Column) -> Column:
+        return F.floor(some_point["point_number"] / (limit // 3))
+
+    is_whole = F.col("chunk").isin(chunk_of(start), chunk_of(end), chunk_of(F.col("farthest.point")))
+    lists = {"whole": True, "outlined": False}
+
+    @F.arrow_udf(PATH_TYPE)
+    def outline(chunks: pa.Array) -> pa.Array:
+        return _paths([_outlined_chunk(chunk.values) for chunk in chunks])
+
+    @F.arrow_udf(PATH_TYPE)
+    def split(whole: pa.Array, outlined: pa.Array, pivots: pa.Array) -> pa.Array:
+        return _paths([_split_outlined(*span, tolerance) for span in zip(whole, outlined, pivots)])
+
+    chunked = points.withColumn("chunk", chunk_of(point))
+    pending = stage(_with_totals(chunked, keys, {"start": Measure(F.min, point), "end": Measure(F.max, point)}))
     spans = []
     while not pending.where(is_long).isEmpty():
-        measured = materialize(_with_totals(pending.where(is_long), span_key, {"farthest": Measure(F.max, farthest)}))
+        measured = stage(_with_totals(pending.where(is_long), span_key, {"farthest": Measure(F.max, farthest)}))
         straight = measured.where(~is_bent & (point == start)).select(*keys, F.array(start, end).alias("span"))
-        pending = stage(measured.where(is_bent).select(*keys, "chunk", point, F.inline(F.array_compact(halves))))
-        spans += [straight, _gather(pending.where(~is_long), span_key).drop("start")]
+        bent = measured.where(is_bent)
+        cuts = stage(
+            bent.groupBy(*span_key, "chunk", F.col("farthest.point.point_number").alias("pivot"))
+            .agg(*(F.collect_list(F.when(is_whole == whole, point)).alias(name) for name, whole in lists.items()))
+            .withColumn("outlined", outline("outlined"))
+            .groupBy(*span_key, "pivot")
+            .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
+            .select(*span_key, F.explode(split(*lists, "pivot")).alias("new_start"))
+            .withColumn("new_end", F.lead("new_start").over(Window.partitionBy(*span_key).orderBy("new_start")))
+            .dropna(subset="new_end")
+        )
+        # A new span is finished unless it passes over a chunk, which may have been an outline.
+        chunks = F.sequence(chunk_of(F.col("new_start")), chunk_of(F.col("new_end")))
+        finished = cuts.where(F.size(chunks) <= 2).select(*keys, F.array("new_start", "new_end").alias("span"))
+        pending = stage(
+            bent.join(cuts.where(F.size(chunks) > 2).withColumn("chunk", F.explode(chunks)), [*span_key, "chunk"])
+            .where(number.between(F.col("new_start.point_number"), F.col("new_end.point_number")))
+            .select(*keys, "chunk", point, F.col("new_start").alias("start"), F.col("new_end").alias("end"))
+        )
+        spans += [straight, finished, _gather(pending.where(~is_long), span_key).drop("start")]
     return reduce(DataFrame.unionByName, spans)
 
 
@@ -94,17 +136,46 @@ def _finish(spans: DataFrame, keys: Sequence[str], tolerance: float) -> DataFram
     def thin(batch: pa.Array) -> pa.Array:
         points = batch.flatten()
         bounds = np.concatenate(([0], np.cumsum(batch.value_lengths().to_numpy())))
-        plane = np.column_stack([points.field(axis).to_numpy() for axis in ("longitude", "latitude")])
-        kept = _defining_points(plane, bounds, tolerance)
+        is_kept, is_corner = np.zeros((2, len(points)), dtype=bool)
+        is_kept[bounds[:-1]] = is_kept[bounds[1:] - 1] = True
+        kept = _split_spans(_plane(points), is_kept, is_corner, tolerance)
         return pa.ListArray.from_arrays(np.searchsorted(kept, bounds).astype(np.int32), points.take(kept))
 
     return spans.select(*keys, F.inline_outer(thin("span")))
 
 
-def _defining_points(plane: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
-    """The indexes of the points to keep, for spans laid end to end. Each pass splits all open spans at once."""
-    is_kept = np.zeros(len(plane), dtype=bool)
-    is_kept[bounds[:-1]] = is_kept[bounds[1:] - 1] = True
+def _plane(points: pa.StructArray) -> np.ndarray:
+    return np.column_stack([points.field(axis).to_numpy() for axis in ("longitude", "latitude")])
+
+
+def _paths(paths: list[pa.StructArray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, paths)], dtype=np.int32), pa.concat_arrays(paths))
+
+
+def _outlined_chunk(points: pa.StructArray) -> pa.StructArray:
+    """The corners of a chunk's outline, under the number of one of its points."""
+    if not len(points):
+        return points
+    longitudes, latitudes = _outline(_plane(points)).T
+    numbers = np.full(len(latitudes), points.field("point_number")[0].as_py())
+    return pa.StructArray.from_arrays([numbers, latitudes, longitudes], fields=list(points.type))
+
+
+def _split_outlined(whole: pa.Scalar, corners: pa.Scalar, pivot: pa.Scalar, tolerance: float) -> pa.StructArray:
+    """The points of one span that can be seen to be kept, given some of its chunks and the outlines of the rest."""
+    points = pa.concat_arrays([whole.values, corners.values.cast(whole.values.type)])
+    order = np.argsort(points.field("point_number").to_numpy())
+    points = points.take(order)
+    is_kept = points.field("point_number").to_numpy() == pivot.as_py()
+    is_kept[[0, -1]] = True
+    return points.take(_split_spans(_plane(points), is_kept, order >= len(whole), tolerance))
+
+
+def _split_spans(plane: np.ndarray, is_kept: np.ndarray, is_corner: np.ndarray, tolerance: float) -> np.ndarray:
+    """The indexes of the points to keep, starting from those that are. Each pass splits all open spans at once.
+
+    A span whose farthest point is the corner of an outline is left as it is.
+    """
     undecided = np.flatnonzero(~is_kept)
     while undecided.size:
         kept = np.flatnonzero(is_kept)
@@ -112,14 +183,55 @@ def _defining_points(plane: np.ndarray, bounds: np.ndarray, tolerance: float) ->
         offsets = _offsets(plane[undecided], plane[kept[span - 1]], plane[kept[span]])
         peaks = np.zeros(len(kept))
         np.maximum.at(peaks, span, offsets)
-        is_bent = peaks[span] > tolerance
-        at_peak = np.flatnonzero(is_bent & (offsets == peaks[span]))
-        _, earliest = np.unique(span[at_peak], return_index=True)
-        is_kept[undecided[at_peak[earliest]]] = True
-        undecided = undecided[is_bent & ~is_kept[undecided]]
+        at_peak = np.flatnonzero((offsets == peaks[span]) & (offsets > tolerance))
+        earliest = at_peak[np.diff(span[at_peak], prepend=0) > 0]
+        splits = earliest[~is_corner[undecided[earliest]]]
+        firsts, pivots, lasts = kept[span[splits] - 1], undecided[splits], kept[span[splits]]
+        is_kept[pivots] = True
+
+        lengths = lasts - firsts
+        is_lopsided = np.minimum(pivots - firsts, lasts - pivots) < lengths // PEELED_PART
+        for which in np.flatnonzero(is_lopsided & (lengths >= MIN_PEELED_POINTS)):
+            stretch = slice(firsts[which], lasts[which] + 1)
+            _peel(plane[stretch], is_kept[stretch], is_corner[stretch], tolerance)
+
+        was_split = np.zeros(len(kept), dtype=bool)
+        was_split[span[splits]] = True
+        undecided = undecided[was_split[span] & ~is_kept[undecided]]
     return np.flatnonzero(is_kept)
 
 
+def _peel(plane: np.ndarray, is_kept: np.ndarray, is_corner: np.ndarray, tolerance: float) -> None:
+    """Make all the splits near the two ends of a stretch, with an outline in place of its middle."""
+    reach = len(plane) // PEELED_PART + 1
+    corners = _outline(plane[reach:-reach])
+
+    def around(middle: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.concatenate([values[:reach], middle, values[-reach:]])
+
+    marks = np.ones(len(corners), dtype=bool)
+    is_kept_now = around(~marks, is_kept)
+    _split_spans(around(corners, plane), is_kept_now, around(marks, is_corner), tolerance)
+    is_kept[:reach], is_kept[-reach:] = is_kept_now[:reach], is_kept_now[-reach:]
+
+
+def _outline(plane: np.ndarray) -> np.ndarray:
+    """The corners of the convex hull, by the quickhull method, or of the bounding box if the hull has too many."""
+    points = plane[:, 0] + 1j * plane[:, 1]
+    corners = [points.min(), points.max()]
+    edges = [(*corners, points), (*corners[::-1], points)]
+    while edges and len(corners) <= MAX_CORNERS:
+        start, end, candidates = edges.pop()
+        relative, direction = candidates - start, end - start
+        outside = relative.imag * direction.real - relative.real * direction.imag
+        if outside.max() > 0:
+            corners.append(candidates[outside.argmax()])
+            edges += [(start, corners[-1], candidates[outside > 0]), (corners[-1], end, candidates[outside > 0])]
+    if edges:
+        return np.array(list(product(*zip(plane.min(axis=0), plane.max(axis=0)))))
+    return np.column_stack([np.real(corners), np.imag(corners)])
+
+
 def _offsets(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """`_offset` for arrays of points."""
     relative, direction = points - starts, ends - starts
