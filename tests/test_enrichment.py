@@ -1,5 +1,6 @@
 """Lookup answers and the backfill. All answers are made up for these tests, many of them deliberately broken."""
 
+import json
 import random
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -60,6 +61,29 @@ def test_coordinates_round_like_decimals_with_halves_away_from_zero(spark):
         assert repr(found) == repr(float(Decimal(repr(value)).quantize(Decimal("0.00001"), ROUND_HALF_UP)) + 0.0)
 
 
+def test_elevations_round_by_their_exact_binary_value(spark):
+    values = [2.675, 2.665, 0.125, 0.005, -0.005, 1e22, *(step / 1000 for step in range(-2_005, 4_000_000, 1_730))]
+    batch = elevation_batch(1, [(1.0, 1.0)] * len(values), values)
+    unpacked = lookups.unpack_elevations(frame(spark, [batch], ELEVATION_BATCH_SCHEMA))
+    assert rows_of(unpacked, "location_index", "altitude") == [*enumerate(round(value, 2) for value in values)]
+
+
+def test_only_a_whole_answer_with_real_objects_gives_elevations(spark):
+    good = '{"results": [{"elevation": 5}]}'
+    bodies = [good + '],"x":[1', good + '],"complete":true} junk', json.dumps({"results": ['{"elevation": 5}']})]
+    batches = [elevation_batch(number, [(1.0, 1.0)], body) for number, body in enumerate(bodies)]
+    unpacked = lookups.unpack_elevations(frame(spark, batches, ELEVATION_BATCH_SCHEMA))
+    assert rows_of(unpacked, "altitude") == [(None,)] * len(bodies)
+
+
+def test_numbers_in_an_address_keep_their_own_text(spark):
+    numbers = ["12345678.0", "12.50", "-0", "1E+3", "007", "1."]
+    bodies = ['{"rank": [1, 2.0], "address": {"road": "\\"7\\", 8.0}", "postcode": %s }}' % text for text in numbers]
+    found = addresses_of(spark, [geocoder_response(*response) for response in enumerate(bodies)])
+    assert [address[3:] for address in found[:4]] == [(text, '"7", 8.0}') for text in numbers[:4]]
+    assert found[4:] == [UNRESOLVED] * 2
+
+
 def test_elevations_pair_with_locations_by_position(spark):
     three = [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0)]
     batches = [

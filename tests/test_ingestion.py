@@ -1,5 +1,6 @@
 """Parsing polls and loading them. All payloads are made up for these tests, many of them deliberately broken."""
 
+import json
 from datetime import date
 
 import pytest
@@ -63,11 +64,17 @@ def test_anything_but_one_complete_object_is_unparsable(spark):
         *(None, "", " \n", "null", "7", '"text"', "<html></html>"),
         *(GOOD[:-1], GOOD[:20], GOOD + "}", GOOD + "]", GOOD + " x", GOOD + GOOD, f"{GOOD},{GOOD}", f"[{GOOD}]"),
         GOOD.replace('"', "'"),
+        *(GOOD + '],"x":[1', GOOD + '],"complete":true} junk', '{}],"documents":[{},' + GOOD, GOOD + ",{}]} junk"),
         *('{"vehicles": {}}', '{"vehicles": "[]"}', '{"vehicles": ""}', '{"vehicles": 0}', '{"vehicles": false}'),
     ]
     assert outcomes(spark, payloads) == ["unparsable"] * len(payloads)
 
 
+def test_a_string_that_holds_an_encoded_vehicle_is_not_an_object(spark):
+    encoded = poll(json.dumps(vehicle()), vehicle('a "quoted" \\ name'))
+    assert outcomes(spark, [encoded, encoded.replace('\\"', "\\u0022")]) == ["no_vin", "accepted"] * 2
+
+
 def test_a_garage_without_vehicles_is_not_an_error(spark):
     assert outcomes(spark, ["{}", '{"vehicles": null}', f" {poll(polled_at='never')}\n"]) == ["empty"] * 3
 

@@ -32,6 +32,11 @@ def one_decimal(value: ColumnOrName) -> Column:
     return F.bround(denoised(value), 1)
 
 
+def nearest_decimal(value: ColumnOrName, decimals: int) -> Column:
+    """The value rounded by its exact binary value, so that only true halves go to even: 2.675 gives 2.67."""
+    return F.replace(F.format_number(value, decimals), F.lit(",")).try_cast("double")
+
+
 def band_start(value: ColumnOrName, width: int) -> Column:
     """The largest multiple of `width` that is not above the value."""
     return F.floor(denoised(value) / width) * width

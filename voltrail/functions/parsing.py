@@ -1,5 +1,7 @@
 """Strict parsing of the text that outside services send. Bad input gives null and never fails a job."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "_malformed",
 }
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:"|u0022|\\)'
+
 # An ISO 8601 date and time with an offset, with separators and without.
 ISO_EXTENDED = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 ISO_BASIC_PREFIX = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
@@ -24,18 +30,43 @@ def json_fields(text: ColumnOrName, fields: str) -> Column:
 def json_document(text: ColumnOrName, fields: str) -> Column:
     """The declared fields of a text that is exactly one complete JSON object of that shape; otherwise null.
 
-    `from_json` stops reading at the object's closing brace and would accept anything after it. Inside a
-    wrapper, it has to read past the text to reach the final marker.
+    `from_json` stops reading at the object's closing brace and would accept anything after it. So the text is read as
+    the middle one of three elements, between two seals. They hold its own hash, which it cannot imitate.
+    """
+
+    def unwrap(seal: Column) -> Column:
+        sealing = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"documents":['), F.concat_ws(",", sealing, text, sealing), F.lit("]}"))
+        parsed = json_fields(wrapped, f"documents array<struct<{fields}, _seal string>>, _malformed string")
+
+        def only_document(wrapper: Column) -> Column:
+            seals = wrapper["documents"]["_seal"]
+            is_sealed = (F.size(seals) == 3) & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
+            return F.when(is_sealed & wrapper["_malformed"].isNull(), F.get(wrapper["documents"], 1))
+
+        return _computed_once(parsed, only_document)
+
+    return _computed_once(F.sha1(text), unwrap)
+
+
+def json_objects(elements: ColumnOrName, text: ColumnOrName, key: str, fields: str) -> Column:
+    """The declared fields of each element of a list, or null for one that is not an object.
+
+    `elements` is the list at `key` in the document `text`, read as `array<string>`. That makes a string with encoded
+    JSON in it look like an object. But all its quotes were escaped, so it has none left once the escapes are blanked
+    out.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    parsed = json_fields(wrapped, f"documents array<struct<{fields}>>, complete boolean, _malformed string")
+    blanked = F.when(as_column(text).contains("\\"), F.regexp_replace(text, ESCAPED_QUOTE_OR_BACKSLASH, "_"))
+
+    def parse(element: Column, without_escapes: Column) -> Column:
+        return json_fields(F.when(F.coalesce(without_escapes, element).contains('"'), element), fields)
 
-    def only_document(wrapper: Column) -> Column:
-        is_sound = wrapper["complete"] & wrapper["_malformed"].isNull() & (F.size(wrapper["documents"]) == 1)
-        return F.when(is_sound, F.get(wrapper["documents"], 0))
+    return F.zip_with(elements, F.coalesce(json_fields(blanked, f"{key} array<string>")[key], F.array()), parse)
 
-    # Passing the result through a lambda keeps Catalyst from parsing once per field.
-    return F.get(F.transform(F.array(parsed), only_document), 0)
+
+def numbers_as_text(text: ColumnOrName) -> Column:
+    """A JSON text with its numbers in quotes. Reading a number as a string would otherwise reformat it."""
+    return F.regexp_replace(text, rf'\G((?:{JSON_STRING}|[^"0-9-]++)*+)({JSON_NUMBER})(?=\s*+[,}}\]])', '$1"$2"')
 
 
 def iso_instant(text: ColumnOrName) -> Column:
@@ -43,3 +74,8 @@ def iso_instant(text: ColumnOrName) -> Column:
     extended = F.regexp_replace(as_column(text), ISO_BASIC_PREFIX, "$1-$2-$3T$4:$5:$6")
     with_seconds = F.regexp_replace(extended, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
     return F.when(extended.rlike(ISO_EXTENDED), F.translate(with_seconds, ",", ".").try_cast("timestamp_ltz"))
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass a value through a lambda, which keeps Catalyst from computing it again for each of its uses."""
+    return F.get(F.transform(F.array(value), use), 0)

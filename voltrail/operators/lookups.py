@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from voltrail.functions.clock import utc_date
 from voltrail.functions.geo import has_position, rounded_degrees
 from voltrail.functions.labels import UNKNOWN_COUNTRY, UNKNOWN_PLACE, non_empty
-from voltrail.functions.parsing import json_document, json_fields
+from voltrail.functions.numbers import nearest_decimal
+from voltrail.functions.parsing import json_document, json_objects, numbers_as_text
 from voltrail.sources.schemas import ADDRESS_COLUMNS, COORDINATE, ENRICHMENT_COLUMNS
 
 # The geocoder's keys that can supply each address column, best first.
@@ -30,10 +31,8 @@ ALTITUDE_DECIMALS = 2
 def unpack_elevations(batches: DataFrame) -> DataFrame:
     """One row per requested location, with the altitude at the same position in the answer, or null."""
     body = F.when(F.col("status_code") < FIRST_HTTP_ERROR, F.col("body"))
-    elevations = F.transform(
-        json_document(body, "results array<string>")["results"],
-        lambda result: json_fields(result, "elevation double")["elevation"],
-    )
+    results = json_document(body, "results array<string>")["results"]
+    elevations = json_objects(results, body, "results", "elevation double")["elevation"]
     return (
         batches.withColumn("elevations", elevations)
         .select("*", F.posexplode("locations").alias("location_index", "location"))
@@ -42,7 +41,7 @@ def unpack_elevations(batches: DataFrame) -> DataFrame:
             *CALL_COLUMNS,
             "location_index",
             *(rounded_degrees(f"location.{name}").alias(name) for name in COORDINATE),
-            F.bround(F.get("elevations", "location_index"), ALTITUDE_DECIMALS).alias("altitude"),
+            nearest_decimal(F.get("elevations", "location_index"), ALTITUDE_DECIMALS).alias("altitude"),
         )
     )
 
@@ -50,11 +49,12 @@ def unpack_elevations(batches: DataFrame) -> DataFrame:
 def parse_addresses(responses: DataFrame) -> DataFrame:
     """One cleaned address per geocoder answer. Whatever a failed or partial answer lacks gets its default."""
     fields = ", ".join(f"{key} string" for keys in ADDRESS_KEYS.values() for key in keys)
-    body = F.when(F.col("status_code") == HTTP_OK, F.col("body"))
+    body = F.when(F.col("status_code") == HTTP_OK, numbers_as_text("body"))
     chosen = {name: F.coalesce(*(non_empty(f"address.{key}") for key in keys)) for name, keys in ADDRESS_KEYS.items()}
     chosen["country"] = F.upper(chosen["country"])
     return (
-        responses.withColumn("address", json_document(body, f"address struct<{fields}>")["address"])
+        responses.withColumn("body", body)
+        .withColumn("address", json_document("body", f"address struct<{fields}>")["address"])
         .select(
             "response_id",
             *CALL_COLUMNS,

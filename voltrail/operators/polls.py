@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltrail.functions.clock import MINUTE, elapsed, utc_date
 from voltrail.functions.labels import non_empty
-from voltrail.functions.parsing import iso_instant, json_document, json_fields
+from voltrail.functions.parsing import iso_instant, json_document, json_objects
 from voltrail.sources.schemas import POLLED_COLUMNS, SNAPSHOT_KEY, TIME, VEHICLE
 
 POLL_FIELDS = "polled_at string, vehicles array<string>"
@@ -51,7 +51,7 @@ def poll_records(deliveries: DataFrame) -> DataFrame:
         .when(non_empty("state").isNull(), "no_state")
         .otherwise(ACCEPTED)
     )
-    vehicles = F.transform("poll.vehicles", lambda text: json_fields(text, VEHICLE_FIELDS))
+    vehicles = json_objects("poll.vehicles", "payload", "vehicles", VEHICLE_FIELDS)
     return (
         deliveries.withColumn("poll", json_document("payload", POLL_FIELDS))
         .withColumns({"is_unparsable": is_unparsable, TIME: iso_instant("poll.polled_at")})

@@ -9,5 +9,6 @@ WITH requested AS (
 SELECT request_id, location_index,
        round(place.latitude, 5) AS latitude,
        round(place.longitude, 5) AS longitude,
-       round_even(try_cast((answer -> ('$.results[' || location_index || '].elevation'))::TEXT AS DOUBLE), 2) AS altitude
+       printf('%.2f', try_cast((answer -> ('$.results[' || location_index || '].elevation'))::TEXT AS DOUBLE))::DOUBLE
+           AS altitude
 FROM requested
