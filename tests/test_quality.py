@@ -1,5 +1,7 @@
 """Repairing readings and auditing home chargers. The faults here are made up for the tests."""
 
+import pytest
+
 from tests.builders import ON, as_vehicles, charging, frame, snapshot
 from tests.comparison import rows_of
 from voltrail import charging_sessions, trips
@@ -24,6 +26,21 @@ def test_repair_takes_invented_distance_and_lost_states_out_of_trips(spark):
     assert rows_of(found, "vehicle_id", "distance_km") == sorted((name, 10) for name in [*histories, "joined"])
 
 
+@pytest.mark.parametrize("parked_mileage", [530, None])
+def test_overwritten_parking_does_not_join_two_drives(spark, parked_mileage):
+    morning = [snapshot("08:00", ON, mileage=500), snapshot("08:30", ON, mileage=528)]
+    parked = [snapshot(f"{hour:02}:00", "North", "A", mileage=parked_mileage) for hour in range(9, 18)]
+    evening = [snapshot("18:00", ON, mileage=532), snapshot("18:30", ON, mileage=560)]
+    found = trips(repair_readings(frame(spark, morning + parked + evening)))
+    assert rows_of(found, "trip_id", "driving_duration_minutes") == [(1, 30), (2, 30)]
+
+
+def test_a_moving_position_shows_driving_where_the_odometer_is_slow_to_follow(spark):
+    rows = [snapshot("08:00", ON, "A"), snapshot("08:30", "North", "B"), snapshot("09:00", ON, "C")]
+    rows = [{**row, "mileage": km} for row, km in zip(rows, (500, 500, 560))]
+    assert rows_of(trips(repair_readings(frame(spark, rows))), "driving_duration_minutes") == [(60,)]
+
+
 def test_each_kind_of_mistake_in_a_home_charger_is_named(spark):
     home = {"latitude": 48.0, "longitude": 2.0, "radius_m": 50.0}
     entered = {

@@ -43,6 +43,11 @@ def with_neighbours(
     )
 
 
+def dated_value(value: Column) -> Column:
+    """A reading as a struct of its `time` and `value`, so that a neighbour knows its age. Null stays null."""
+    return F.when(value.isNotNull(), F.struct(F.col(TIME).alias("time"), value.alias("value")))
+
+
 def with_rows_before(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `rows_before`: how many stored rows of the same keys come earlier, copies included."""
     earlier = (Window.unboundedPreceding, -1)

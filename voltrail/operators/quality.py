@@ -1,15 +1,21 @@
 """How far the stored snapshots, and the trips derived from them, can be trusted."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.distributed.neighbours import with_neighbours
+from voltrail.distributed.neighbours import dated_value, with_neighbours
 from voltrail.distributed.slices import COPIES, is_repeat, sliced
-from voltrail.functions.geo import has_position, has_real_position, is_on_earth
+from voltrail.functions.clock import HOUR, elapsed
+from voltrail.functions.geo import distance_m, has_position, has_real_position, is_on_earth, position
 from voltrail.functions.numbers import is_plausible_soc, or_zero
 from voltrail.operators.signals import DRIVING, OFFLINE, PARKED
 from voltrail.sources.schemas import COORDINATE, ENRICHMENT_COLUMNS, TIME, VEHICLE
 
+# Between two readings, a car that averages less than this was standing, whatever its sensors drifted by.
+MIN_MOVING_KMH = 3
+
 
 def audit_status(status: DataFrame) -> DataFrame:
     """Per vehicle, its distinct snapshots, their surplus copies, and how many of them show each fault."""
@@ -39,9 +45,10 @@ def audit_status(status: DataFrame) -> DataFrame:
 def repair_readings(status: DataFrame) -> DataFrame:
     """Each snapshot once, without the faults that distort trips. The rows are sliced, ready for any operator.
 
-    Impossible charge levels and positions become null, and so does a mileage that is 0 or lies outside two
-    neighbours that agree with each other. States are read whatever their case and padding. One that says nothing
-    about the car is replaced by the last that did, so that it neither splits a drive nor joins two.
+    Impossible charge levels and positions become null, and so does a mileage that is 0 or lies outside two neighbours
+    that agree with each other. States are read whatever their case and padding. One that says nothing about the car
+    becomes driving if the odometer or the position moves both up to that snapshot and on from it, and otherwise
+    parked. So it neither splits a drive nor joins two.
     """
     state = F.lower(F.trim("state"))
     is_located = has_real_position() & is_on_earth()
@@ -55,14 +62,26 @@ def repair_readings(status: DataFrame) -> DataFrame:
             **{name: F.when(is_located, F.col(name)) for name in (*COORDINATE, *ENRICHMENT_COLUMNS)},
         }
     )
-    before = {f"previous_{name}": F.col(name) for name in ("mileage", "state", "is_charging")}
-    mileage, low, high = F.col("mileage"), F.col("previous_mileage"), F.col("next_mileage")
+    mileage, low, high = F.col("mileage"), F.col("previous_odometer.value"), F.col("next_odometer.value")
+    sensors = {"odometer": dated_value(mileage), "place": dated_value(F.when(has_position(), position()))}
+    before, after = ({f"{side}_{name}": value for name, value in sensors.items()} for side in ("previous", "next"))
+
+    def is_moving(sensor: str, km_between: Callable[[Column, Column], Column]) -> Column:
+        earlier, own, later = F.col(f"previous_{sensor}"), sensors[sensor], F.col(f"next_{sensor}")
+        arriving, leaving = (
+            km_between(start["value"], end["value"]) >= MIN_MOVING_KMH * elapsed(start["time"], end["time"], HOUR)
+            for start, end in ((earlier, F.coalesce(own, later)), (F.coalesce(own, earlier), later))
+        )
+        return arriving & leaving
+
+    moves = is_moving("odometer", lambda a, b: b - a) | is_moving("place", lambda a, b: distance_m(a, b) / 1000)
     repairs = {
         "mileage": F.when((low <= high) & ~mileage.between(low, high), None).otherwise(mileage),
-        "state": F.coalesce("state", "previous_state"),
+        "state": F.coalesce("state", F.when(moves, DRIVING).otherwise(PARKED)),
         "is_charging": F.coalesce("is_charging", "previous_is_charging"),
     }
-    return with_neighbours(plausible, before, {"next_mileage": mileage}).withColumns(repairs).select(plausible.columns)
+    around = with_neighbours(plausible, {**before, "previous_is_charging": F.col("is_charging")}, after)
+    return around.withColumns(repairs).select(plausible.columns)
 
 
 def reconcile_odometer(status: DataFrame, trips: DataFrame) -> DataFrame:

@@ -10,15 +10,37 @@ WITH plausible AS (
                struct_pack(latitude, longitude, altitude, city, country), NULL
            ))
     FROM (SELECT DISTINCT * FROM vehicle_status)
-), repaired AS MATERIALIZED (
-    SELECT * REPLACE (
-        CASE WHEN lag(mileage IGNORE NULLS) OVER history BETWEEN mileage + 1 AND lead(mileage IGNORE NULLS) OVER history
-               OR lead(mileage IGNORE NULLS) OVER history BETWEEN lag(mileage IGNORE NULLS) OVER history AND mileage - 1
-             THEN NULL ELSE mileage END AS mileage,
-        last_value(state IGNORE NULLS) OVER history AS state,
-        last_value(is_charging IGNORE NULLS) OVER history AS is_charging
-    )
+), sensed AS (
+    SELECT *, if(mileage IS NULL, NULL, {micros: epoch_us(ingestion_timestamp), km: mileage}) AS odometer,
+           if(latitude IS NULL, NULL, struct_pack(micros := epoch_us(ingestion_timestamp), latitude, longitude)) AS place
     FROM plausible
+), around AS (
+    SELECT *, lag(odometer IGNORE NULLS) OVER history AS odometer_before, lag(place IGNORE NULLS) OVER history AS place_before,
+           lead(odometer IGNORE NULLS) OVER history AS odometer_after, lead(place IGNORE NULLS) OVER history AS place_after,
+           last_value(is_charging IGNORE NULLS) OVER history AS last_is_charging
+    FROM sensed
     WINDOW history AS (PARTITION BY vehicle_id ORDER BY ingestion_timestamp)
+), legs AS (
+    SELECT vehicle_id, ingestion_timestamp,
+           unnest([odometer_before, coalesce(odometer, odometer_before)]) AS low,
+           unnest([coalesce(odometer, odometer_after), odometer_after]) AS high,
+           unnest([place_before, coalesce(place, place_before)]) AS here,
+           unnest([coalesce(place, place_after), place_after]) AS there
+    FROM around
+    WHERE state IS NULL
+), movement AS (
+    SELECT vehicle_id, ingestion_timestamp,
+           count(*) FILTER (high.km - low.km >= 3 * ((high.micros - low.micros) / 3600000000)) = 2
+           OR count(*) FILTER (${great_circle_metres} / 1000 >= 3 * ((there.micros - here.micros) / 3600000000)) = 2 AS moves
+    FROM legs
+    GROUP BY ALL
+), repaired AS MATERIALIZED (
+    SELECT around.* REPLACE (
+        if(odometer_before.km <= odometer_after.km AND mileage NOT BETWEEN odometer_before.km AND odometer_after.km,
+           NULL, mileage) AS mileage,
+        coalesce(state, if(moves, 'ignition_on', 'parked')) AS state,
+        last_is_charging AS is_charging
+    )
+    FROM around LEFT JOIN movement USING (vehicle_id, ingestion_timestamp)
 )
 SELECT * EXCLUDE (segments, charge_sessions) FROM (WITH vehicle_status AS (FROM repaired) FROM (${trips}))
