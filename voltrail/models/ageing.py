@@ -1,12 +1,12 @@
 """How batteries lose capacity, and when each will have lost too much."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltrail.functions.clock import DAY, elapsed, utc_date
+from voltrail.functions.clock import DAY, HOUR, elapsed, period_number, utc_date
 from voltrail.functions.numbers import per_hour
 from voltrail.models.consumption import MAX_PLAUSIBLE_KMH
-from voltrail.models.linear import LinearModel, fit_least_squares
+from voltrail.models.linear import LinearModel, fit_least_squares, fit_ridge
 from voltrail.operators.sessions import is_fast
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import TIME, VEHICLE
@@ -15,9 +15,9 @@ from voltrail.sources.workspace import materialize
 # Batteries age least between these temperatures.
 MILD_CELSIUS = (5, 25)
 
-# Stresses that may speed up the loss per kilometre. Their effects are only learned from a fleet of some size.
+# Stresses that may speed up the loss per kilometre. Before any evidence, they add nothing give or take this much.
 STRESSES = ["fast_share", "harsh_weather_share"]
-MIN_VEHICLES_FOR_STRESSES = 100
+LIKELY_STRESS_KWH_PER_KM = 0.5 / 10_000
 
 # The fleet's expectation for a battery counts as much as this many of its own measurements.
 PRIOR_SESSIONS = 2
@@ -61,39 +61,52 @@ def forecast_battery_life(
 ) -> DataFrame:
     """When each battery will fall below `usable_share` of its nominal capacity, if used as it has been.
 
-    The fleet shows how much capacity a kilometre costs, and how much more under fast charging and in harsh
-    weather. Each vehicle starts from its own measurements, or from the fleet's expectation for its mileage as far as
-    it lacks them, and wears down at the rate of its own habits. `outlook` is 'forecast' where that gives a date, and
-    otherwise 'no_data', 'worn_out', 'no_decline' (none is seen in the fleet), 'not_driven' or 'beyond_horizon'.
+    The fleet shows how much capacity a kilometre costs, and how much more under fast charging and in harsh weather.
+    Each vehicle starts from its own measurements, or from the fleet's expectation for its mileage as far as it lacks
+    them. It is aged to its present `mileage`, and goes on wearing down at the pace of its odometer. `outlook` is
+    'forecast' where that gives a date, and otherwise 'no_data', 'worn_out', 'no_decline' (none is seen in the fleet),
+    'not_driven' or 'beyond_horizon'. The last is over a century away, and has `remaining_days` but no date.
     """
     exposures = {f"{stress}_km": F.col(stress) * F.col("mileage") for stress in STRESSES}
-    last_mileage = F.max_by("mileage", F.when(F.col("mileage") > 0, F.col(TIME)))
     vehicles = materialize(
-        status.groupBy(VEHICLE)
-        .agg(last_mileage.alias("last_mileage"))
+        _odometers(status)
         .join(measured_capacities(estimates), VEHICLE, "left")
         .join(_habits(trips, sessions, settings), VEHICLE, "left")
+        .withColumn("km_per_day", F.coalesce("odometer_km_per_day", "trip_km_per_day"))
         .fillna(0, ["sessions_used", "km_per_day", *STRESSES])
         .withColumn("mileage", F.coalesce("mileage", "last_mileage"))
         .withColumns(exposures)
     )
-    model = _fit_wear(vehicles.where(F.col("sessions_used") > 0), list(exposures))
+    measured, doubted = vehicles.where(F.col("sessions_used") > 0), dict.fromkeys(exposures, LIKELY_STRESS_KWH_PER_KM)
+    model = _unique(fit_ridge(measured, ["mileage", *exposures], "capacity_kwh", doubted))
     return _extrapolate(vehicles, model, settings, usable_share)
 
 
-def _fit_wear(measured: DataFrame, exposures: list[str]) -> LinearModel | None:
-    """Capacity by mileage, and by the kilometres under each stress if the fleet can tell their effects apart."""
-    with_stresses = _unique(fit_least_squares(measured, ["mileage", *exposures], "capacity_kwh"))
-    if with_stresses and with_stresses.rows >= MIN_VEHICLES_FOR_STRESSES:
-        return with_stresses
-    return _unique(fit_least_squares(measured, ["mileage"], "capacity_kwh"))
+def _odometers(status: DataFrame) -> DataFrame:
+    """Each vehicle's last mileage and its daily distance.
+
+    A day's median reading ignores stray values, and a step between days that no car could drive is left out.
+    """
+    mileage = F.when(F.col("mileage") > 0, F.col("mileage"))
+    by_time = Window.partitionBy(VEHICLE).orderBy("seconds")
+    km, seconds = F.col("step_km"), F.col("step_seconds")
+    is_possible = km.between(0, seconds / HOUR * MAX_PLAUSIBLE_KMH)
+    km_per_day = F.try_divide(F.sum(F.when(is_possible, km)), F.sum(F.when(is_possible, seconds))) * DAY
+    return (
+        status.groupBy(VEHICLE, period_number(TIME, DAY))
+        .agg(F.median(mileage).alias("km"), F.avg(F.when(mileage.isNotNull(), F.unix_seconds(TIME))).alias("seconds"))
+        .withColumns({f"step_{name}": F.col(name) - F.lag(name).over(by_time) for name in ("km", "seconds")})
+        .groupBy(VEHICLE)
+        .agg(F.max_by("km", "seconds").cast("long").alias("last_mileage"), km_per_day.alias("odometer_km_per_day"))
+    )
 
 
 def _extrapolate(vehicles: DataFrame, model: LinearModel | None, settings: Settings, usable_share: float) -> DataFrame:
     own_share = F.col("sessions_used") / (F.col("sessions_used") + PRIOR_SESSIONS)
     blended = own_share * F.col("capacity_kwh") + (1 - own_share) * _expected_capacity(model)
-    capacity = F.coalesce(blended, "capacity_kwh", _expected_capacity(model))
-    loss_per_km = _loss_per_km(model)
+    loss_per_km, mileage = _loss_per_km(model), F.greatest("mileage", "last_mileage")
+    lost_since = F.greatest(loss_per_km * (mileage - F.col("mileage")), F.lit(0.0))
+    capacity = F.coalesce(blended, "capacity_kwh", _expected_capacity(model)) - lost_since
     reserve_kwh = capacity - usable_share * settings.battery_kwh
     remaining_km = F.when(reserve_kwh <= 0, 0.0).when(loss_per_km > 0, F.try_divide(reserve_kwh, loss_per_km))
     remaining_days = F.try_divide(remaining_km, "km_per_day")
@@ -109,19 +122,23 @@ def _extrapolate(vehicles: DataFrame, model: LinearModel | None, settings: Setti
     return vehicles.select(
         VEHICLE,
         "sessions_used",
-        "mileage",
+        mileage.alias("mileage"),
         capacity.alias("capacity_kwh"),
         "km_per_day",
         *STRESSES,
         (loss_per_km * 10_000).alias("kwh_lost_per_10000km"),
         remaining_km.alias("remaining_km"),
+        remaining_days.alias("remaining_days"),
         F.when(outlook == "forecast", end_of_life).alias("end_of_life_date"),
         outlook.alias("outlook"),
     )
 
 
 def _habits(trips: DataFrame, sessions: DataFrame, settings: Settings) -> DataFrame:
-    """Each vehicle's daily distance, and the shares of its distance and its charged energy under stress."""
+    """The shares of each vehicle's distance and charged energy under stress, and the daily distance of its trips.
+
+    Trips miss some driving, so that distance only stands in while the odometer has been seen on a single day.
+    """
 
     def share(condition: Column, amount: str) -> Column:
         return F.try_divide(F.sum(F.when(condition, F.col(amount))), F.sum(amount))
@@ -131,7 +148,7 @@ def _habits(trips: DataFrame, sessions: DataFrame, settings: Settings) -> DataFr
         trips.where(per_hour("distance_km", "driving_duration_minutes") <= MAX_PLAUSIBLE_KMH)
         .groupBy(VEHICLE)
         .agg(
-            (F.sum("distance_km") / days).alias("km_per_day"),
+            (F.sum("distance_km") / days).alias("trip_km_per_day"),
             share(~F.col("avg_external_temp").between(*MILD_CELSIUS), "distance_km").alias("harsh_weather_share"),
         )
     )

@@ -1,6 +1,5 @@
 """Linear models fitted from sums of products, which Spark aggregates without a shuffle of the rows."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,8 +7,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-logger = logging.getLogger(__name__)
-
 # Relative spreads and eigenvalues below this are rounding noise.
 RANK_TOLERANCE = 1e-11
 
@@ -34,6 +31,24 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) ->
     return problem.solve(F.lit(1.0))[0] if problem else None
 
 
+def fit_ridge(
+    rows: DataFrame, features: Sequence[str], target: str, likely_sizes: Mapping[str, float]
+) -> LinearModel | None:
+    """Least squares that doubts some slopes, which are expected to be 0 give or take their `likely_sizes`.
+
+    The penalty is the scatter that a plain fit leaves, so the fewer or noisier the rows, the nearer to 0 those slopes
+    stay. With no more rows than slopes the scatter is unknown, and they are 0.
+    """
+    problem = _Problem.of(rows, features, target)
+    if problem is None:
+        return None
+    plain, _ = problem.solve(F.lit(1.0))
+    (squares,) = rows.agg(F.sum((F.col(target) - plain.prediction()) ** 2)).first()
+    spare_rows = problem.count - 1 - np.count_nonzero(problem.scales)
+    variance = squares / spare_rows if spare_rows > 0 else np.inf
+    return problem.solve(F.lit(1.0), penalties={name: variance / size**2 for name, size in likely_sizes.items()})[0]
+
+
 def fit_huber(
     rows: DataFrame,
     features: Sequence[str],
@@ -41,7 +56,6 @@ def fit_huber(
     threshold: float,
     weight: Column | None = None,
     tolerance: float = 1e-7,
-    max_passes: int = 500,
 ) -> LinearModel | None:
     """Minimise the Huber loss by reweighted least squares, until a pass gains less than a relative `tolerance`.
 
@@ -54,15 +68,15 @@ def fit_huber(
     weight = F.lit(1.0) if weight is None else weight
     # Starting from the median keeps wild values from ever having much pull.
     prediction, previous_loss = F.lit(problem.median), np.inf
-    for _ in range(max_passes):
+    while True:
         residual = F.col(target) - prediction
         damping = threshold / F.greatest(F.abs(residual), F.lit(threshold))
         model, loss = problem.solve(weight * damping, weight * huber_loss(residual, threshold))
+        if not np.isfinite(loss):
+            raise ArithmeticError(f"the loss of {target} is not a finite number")
         if previous_loss - loss <= tolerance * loss:
             return model
         prediction, previous_loss = model.prediction(), loss
-    logger.warning("the fit of %s was still improving after %d passes", target, max_passes)
-    return model
 
 
 def huber_loss(residual: Column, threshold: float) -> Column:
@@ -96,8 +110,10 @@ class _Problem:
         scales = [1 / spread if spread > RANK_TOLERANCE * abs(mean) else 0.0 for mean, spread in zip(means, spreads)]
         return cls(rows, features, target, count, float(median), means, scales)
 
-    def solve(self, weight: Column, loss: Column | None = None) -> tuple[LinearModel, float]:
-        """The weighted least-squares line, and the sum of `loss`, from one pass over the rows."""
+    def solve(
+        self, weight: Column, loss: Column | None = None, penalties: Mapping[str, float] | None = None
+    ) -> tuple[LinearModel, float]:
+        """The weighted least-squares line and the sum of `loss`, from one pass. `penalties` weigh squared slopes."""
         scalings = zip(self.features, self.means, self.scales)
         standardised = [(F.col(name) - mean) * scale for name, mean, scale in scalings]
         terms = [F.lit(1.0), *standardised, F.col(self.target)]
@@ -114,6 +130,12 @@ class _Problem:
         products = np.zeros((size + 1, size + 1))
         for (i, j), value in zip(upper, sums):
             products[i, j] = products[j, i] = value
+        for name, penalty in (penalties or {}).items():
+            i = 1 + self.features.index(name)
+            diagonal = products[i, i] + penalty * self.scales[i - 1] ** 2 if self.scales[i - 1] else np.inf
+            # Dividing the equation by its diagonal keeps it in scale with the others, however large the penalty.
+            products[i] *= self.count / diagonal
+            products[i, i] = self.count
         solution, _, rank, _ = np.linalg.lstsq(products[:size, :size], products[:size, size], rcond=RANK_TOLERANCE)
         slopes = solution[1:] * self.scales
         intercept = float(solution[0] - slopes @ self.means)

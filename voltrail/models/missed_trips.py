@@ -1,8 +1,9 @@
 """Reconstructing what a vehicle did while it was not reporting."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltrail.distributed.neighbours import dated_value, with_neighbours
 from voltrail.distributed.slices import sliced
 from voltrail.distributed.steps import find_steps
 from voltrail.functions.clock import DAY, HOUR, MINUTE, SECOND, elapsed, second_of_day, shifted
@@ -57,25 +58,42 @@ def reconstruct_missed_trips(
 
 
 def _outages(status: DataFrame, settings: Settings) -> DataFrame:
-    """The long steps between informative snapshots, with `driven_km` and the `evidence` for it."""
+    """The long steps between informative snapshots, with `soc_rise`, and `driven_km` and the `evidence` for it.
+
+    Each sensor is read where it last had a value before the outage and first has one after it. Several outages
+    between the same two readings share the change by their lengths, and so does a long time of blind polling.
+    """
     readings = {
         "mileage": F.when(F.col("mileage") > 0, F.col("mileage")),
         "soc": F.when(is_plausible_soc("soc"), F.col("soc")),
         "position": F.when(has_real_position(), position()),
     }
-    history = sliced(status).withColumns({**readings, "drives": drives(), "charges": charges()})
-    informative = history.dropna(how="all", subset=list(readings))
-    steps = find_steps(informative, [*readings, "city", "drives", "charges"], is_outage(settings))
-
-    reachable_km = elapsed("earlier.time", "later.time", HOUR) * MAX_PLAUSIBLE_KMH
-    by_odometer = F.col("later.mileage") - F.col("earlier.mileage")
-    by_position = distance_m(F.col("earlier.position"), F.col("later.position")) / 1000 * DETOUR_FACTOR
-    trusts_odometer = by_odometer.between(0, reachable_km)
-    trusts_position = by_position <= reachable_km
-    return steps.withColumns(
+    dated = {name: dated_value(value) for name, value in readings.items()}
+    history = sliced(status).withColumns({**dated, "drives": drives(), "charges": charges()})
+    before, after = ({f"{side}_{name}": F.col(name) for name in readings} for side in ("last", "next"))
+    around = with_neighbours(history.dropna(how="all", subset=list(readings)), before, after, keep_repeats=True)
+    nearest = {name: F.coalesce(own, name) for name, own in (before | after).items()}
+    steps = find_steps(around.withColumns(nearest), [*nearest, "city", "drives", "charges"], is_outage(settings))
+
+    first = {name: F.col("earlier")[f"last_{name}"] for name in readings}
+    second = {name: F.col("later")[f"next_{name}"] for name in readings}
+    hours = {name: elapsed(first[name]["time"], second[name]["time"], HOUR) for name in readings}
+    silent_hours = elapsed("earlier.time", "later.time", HOUR)
+
+    def share(name: str) -> Column:
+        all_silent_hours = F.sum(silent_hours).over(Window.partitionBy(VEHICLE, first[name]["time"]))
+        return silent_hours / F.greatest(all_silent_hours, hours[name] - 2 * settings.outage_hours)
+
+    by_odometer = second["mileage"]["value"] - first["mileage"]["value"]
+    by_position = distance_m(first["position"]["value"], second["position"]["value"]) / 1000 * DETOUR_FACTOR
+    trusts_odometer = by_odometer.between(0, hours["mileage"] * MAX_PLAUSIBLE_KMH)
+    trusts_position = by_position <= hours["position"] * MAX_PLAUSIBLE_KMH
+    driven_km = F.when(trusts_odometer, by_odometer * share("mileage"))
+    return steps.repartition(VEHICLE).withColumns(
         {
-            "driven_km": F.when(trusts_odometer, by_odometer).when(trusts_position, by_position).otherwise(0.0),
+            "driven_km": driven_km.when(trusts_position, by_position * share("position")).otherwise(0.0),
             "evidence": F.when(trusts_odometer, "odometer").otherwise("position"),
+            "soc_rise": (second["soc"]["value"] - first["soc"]["value"]) * share("soc"),
             "silent_minutes": elapsed("earlier.time", "later.time", MINUTE),
         }
     )
@@ -124,7 +142,7 @@ def _hidden_drive() -> Column:
 
 
 def _hidden_charge(settings: Settings) -> Column:
-    kwh = soc_to_kwh(F.col("later.soc") - F.col("earlier.soc"), settings.battery_kwh) + F.col("driven_kwh")
+    kwh = soc_to_kwh("soc_rise", settings.battery_kwh) + F.col("driven_kwh")
     # The driving's energy is only an estimate, so the surplus has to stand out from its error too.
     least_kwh = soc_to_kwh(F.lit(settings.min_soc_drop), settings.battery_kwh) + F.col("driven_kwh") / 5
     event = _event(
