@@ -6,9 +6,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, snapshot, write_tables
+from tests.builders import ON, at, frame, snapshot, write_tables
+from tests.comparison import rows_of
 from voltrail import charging_sessions, read_snapshots, trips
-from voltrail.operators import logs
+from voltrail.operators import logs, routes
 from voltrail.operators.enrichment import apply_lookup
 from voltrail.plans.catalog import all_queries
 from voltrail.sources.schemas import COORDINATE, ENRICHMENT_COLUMNS
@@ -17,6 +18,7 @@ from voltrail.sources.tables import read_status
 from voltrail.sources.workspace import stage
 
 QUERIES = all_queries()
+ROW_PER_EVENT = ["trip_timeline", "day_timeline", "segment_details", "trip_charges", "trip_charging_stops"]
 
 
 @pytest.fixture
@@ -38,7 +40,7 @@ def shuffles(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["trips", "charging_sessions", "trip_timeline", "trip_log", "rolling_daily_stats", "phantom_drain"]
+    "name", ["trips", "charging_sessions", "trip_log", "rolling_daily_stats", "phantom_drain", *ROW_PER_EVENT]
 )
 def test_snapshots_are_scanned_and_shuffled_once_and_never_by_whole_vehicle(spark, small_fleet, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_fleet))
@@ -47,7 +49,7 @@ def test_snapshots_are_scanned_and_shuffled_once_and_never_by_whole_vehicle(spar
     assert not re.search("Join|Cartesian|Python", plan)
 
 
-@pytest.mark.parametrize("name", ["carry_location_fixes", "audit_status_quality", "label_snapshots"])
+@pytest.mark.parametrize("name", ["carry_location_fixes", "audit_status_quality", "label_snapshots", "home_events"])
 def test_slices_are_linked_without_shuffling_the_snapshots_again(spark, small_fleet, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_fleet))
     from_the_join_to_the_scan = plan[plan.index("Join") : plan.index("FileScan")]
@@ -55,6 +57,30 @@ def test_slices_are_linked_without_shuffling_the_snapshots_again(spark, small_fl
     assert "Union" not in plan
 
 
+@pytest.mark.parametrize("name", [*ROW_PER_EVENT, "origin_destination_flows"])
+def test_no_list_is_built_only_to_be_taken_apart(spark, small_fleet, plan_of, name):
+    assert "collect_list" not in plan_of(QUERIES[name](spark, small_fleet))
+
+
+def test_home_events_never_shuffle_by_place(spark, small_fleet, plan_of):
+    plan = plan_of(QUERIES["home_events"](spark, small_fleet))
+    assert not any("band" in keys or "latitude" in keys for keys in shuffles(plan))
+    assert shuffles(plan[: plan.index("FileScan")]).count(["slice_start", "vehicle_id"]) == 1
+
+
+@pytest.mark.parametrize(("name", "scans"), [("latest_status", 0), ("monthly_vehicle_statement", 1)])
+def test_what_one_pass_found_is_not_sought_again(spark, small_fleet, plan_of, name, scans):
+    assert plan_of(QUERIES[name](spark, small_fleet)).count("vehicle_status.parquet") == scans
+
+
+def test_the_route_of_one_trip_opens_only_its_days(spark, tmp_path, plan_of):
+    times = ["07:29", "07:30", "23:50", "2024-03-02T00:20", "2024-03-02T00:21", "2024-03-03T00:00"]
+    append_snapshots(frame(spark, [snapshot(time, place="A") for time in times] + [snapshot("09:00")]), str(tmp_path))
+    route = routes.positions_around(read_snapshots(spark, str(tmp_path)), "V", at("08:00"), at("23:50"))
+    assert re.search(r"PartitionFilters: \[[^]]*<= 2024-03-02.*EqualTo\(vehicle_id,V\)", plan_of(route))
+    assert rows_of(route, "ingestion_timestamp") == [(at(time),) for time in times[1:4]]
+
+
 def test_unused_trip_columns_are_not_read(spark, small_fleet, plan_of):
     (read_schema,) = re.findall("ReadSchema: (.*)", plan_of(QUERIES["daily_distance"](spark, small_fleet)))
     assert re.findall(r"(\w+):", read_schema) == ["ingestion_timestamp", "vehicle_id", "mileage", "state"]
@@ -79,12 +105,30 @@ def test_reading_some_days_prunes_the_other_folders(spark, tmp_path, plan_of):
     )
 
 
-def test_the_lookup_join_splits_a_hot_place_and_spreads_unlocated_rows(spark, plan_of, set_conf):
+@pytest.fixture
+def skew_in_kilobytes(set_conf):
+    """Have adaptive execution treat small tables as it would large ones."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1.5)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+
+
+def test_the_route_join_splits_a_crowded_day(spark, skew_in_kilobytes):
+    rows = [
+        snapshot(at("00:00") + timedelta(seconds=step), ON, "A", vehicle_id=name, mileage=step)
+        for step in range(3_000)
+        for name in ("pool", str(step % 100), str(step % 100 + 100))
+    ]
+    status = stage(frame(spark, rows).repartition(16))
+    traced = routes.trace_routes(status, trips(status)).withColumn("task", F.spark_partition_id())
+    per_task = traced.toArrow().to_pandas().groupby("task").size()
+    assert per_task.sum() == 9_000 and per_task.max() < 2_000
+
+
+def test_the_lookup_join_splits_a_hot_place_and_spreads_unlocated_rows(spark, skew_in_kilobytes):
     latitudes = [[0.0, None, step / 1_000][step % 3] for step in range(9_000)]
     rows = [
         snapshot(at("00:00") + timedelta(seconds=step), latitude=latitude, longitude=0.0)

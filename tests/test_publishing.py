@@ -1,13 +1,15 @@
 """The chain from polls to published trips, updates to those trips, and the SQL views."""
 
 import shutil
+from datetime import date
 
 import pytest
 
-from tests.builders import ON, at, charging, deliveries, drive, frame, poll, snapshot, vehicle
+from tests.builders import ON, as_vehicles, at, charging, deliveries, drive, frame, poll, snapshot, vehicle
 from tests.comparison import rows_of
 from voltrail import Settings
 from voltrail.jobs import ingest, publish, views
+from voltrail.jobs.dashboard import Dashboard, publish_dashboard
 from voltrail.sources.landing import read_quarantine
 from voltrail.sources.schemas import DELIVERY_SCHEMA
 from voltrail.sources.snapshots import append_snapshots, read_snapshots
@@ -65,7 +67,7 @@ def test_chain_survives_a_stop_and_its_trips_can_be_updated(spark, tmp_path, mon
 def test_a_late_poll_can_remove_the_only_trip(spark, tmp_path):
     warehouse = publish.Warehouse.under(str(tmp_path))
     append_snapshots(frame(spark, drive("08:00", "08:10")), warehouse.snapshots)
-    publish.publish_tables(read_snapshots(spark, warehouse.snapshots), warehouse.trips, warehouse.charging_sessions)
+    publish.publish_tables(spark, warehouse)
 
     changes = publish.upsert_trips(polled(spark, ("08:05", vehicle())), warehouse)
 
@@ -73,6 +75,38 @@ def test_a_late_poll_can_remove_the_only_trip(spark, tmp_path):
     assert read_current(spark, warehouse.trips).isEmpty()
 
 
+def test_polls_and_backfills_reach_the_sessions_too(spark, tmp_path):
+    warehouse, here = publish.Warehouse.under(str(tmp_path)), {"latitude": 48.0, "longitude": 2.0}
+    append_snapshots(frame(spark, [charging("07:00", **here), charging("07:30")]), warehouse.snapshots)
+    publish.publish_tables(spark, warehouse)
+    lookup = frame(spark, [{**here, "city": "A"}], LOOKUP_SCHEMA)
+
+    publish.upsert_trips(polled(spark, ("08:00", vehicle(charging={"state": "charging"}))), warehouse)
+    changes = publish.propagate_backfill(spark, lookup, warehouse, NEXT_DAY)
+
+    assert rows_of(changes, "place_type", "item_id", "old_city", "new_city") == [("session", 1, None, "A")]
+    assert rows_of(read_current(spark, warehouse.charging_sessions), "duration_minutes", "city") == [(60, "A")]
+    assert publish.propagate_backfill(spark, lookup, warehouse, NEXT_DAY).isEmpty()
+
+
+def test_dashboard_lookups_give_the_rows_of_their_query_from_one_partition(spark, tmp_path):
+    days = [*drive("08:00", "08:10", place="A"), *drive("2024-04-02T08:00", "2024-04-02T08:10", km=20, place="B")]
+    status = frame(spark, as_vehicles({name: [*days, charging("09:00"), charging("10:00")] for name in "abcdV"}))
+    publish_dashboard(status, str(tmp_path))
+    dashboard = Dashboard(spark, str(tmp_path))
+
+    lookups = dashboard.route("V", 2), dashboard.calendar("V", 2024, 3), dashboard.timeline("V", date(2024, 3, 1))
+    route, calendar, timeline = lookups
+    assert rows_of(route, "point_number", "latitude") == [(1, 48.3), (2, 48.3), (3, 48.3)]
+    assert calendar.count() == 2 * 31
+    assert rows_of(calendar.dropna(), "activity_date", "amount", "intensity") == [(date(2024, 3, 1), 10, 0.5)]
+    assert [event.event_type for event in timeline.collect()] == ["segment", "charge"]
+    assert [len(lookup.inputFiles()) for lookup in lookups] == [1, 1, 1]
+
+    unknown = dashboard.route("v", 1), dashboard.calendar("V", 2023, 3), dashboard.timeline("V", date(2024, 3, 2))
+    assert all(lookup.isEmpty() for lookup in unknown)
+
+
 def test_views_can_be_published_again_and_show_appended_rows(spark, tmp_path):
     table = str(tmp_path / "snapshots")
     counts = "SELECT (SELECT count(*) FROM trips), (SELECT count(*) FROM charging_sessions)"

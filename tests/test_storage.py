@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, snapshot
 from tests.comparison import assert_same_table, rows_of
-from voltrail.sources import snapshots, workspace
+from voltrail.sources import files, snapshots, workspace
 from voltrail.sources.schemas import ADDRESS_COLUMNS, BASE_STATUS_SCHEMA, STATUS_COLUMNS
-from voltrail.sources.versioned import VersionedTable, by_day, by_hash, read_current
+from voltrail.sources.versioned import KEEP_VERSIONS_SETTING, VersionedTable, by_day, by_hash, read_current
 
 
 @pytest.fixture
@@ -107,14 +107,43 @@ def test_a_second_writer_and_a_changed_layout_are_refused(spark, location):
     assert keys_in(spark, location) == ["a"]
 
 
-def test_revising_a_group_rewrites_only_the_partitions_that_differ(spark, location):
+def test_revising_rows_rewrites_only_the_partitions_that_differ(spark, location):
     table = VersionedTable(spark, location, by_day("time"))
     table.replace(events(spark, ("a", 1), ("a", 2), ("b", 2)))
-    table.revise_groups(events(spark, ("a", 1)).select("key"), events(spark, ("a", 1), ("a", 3)))
+    stale = table.read_placed(table.partitions).where("key = 'a'")
+    assert table.revise(stale, events(spark, ("a", 1), ("a", 3)), ["key", "time"]) == ["2024-03-02", "2024-03-03"]
     assert_same_table(table.read(), events(spark, ("a", 1), ("b", 2), ("a", 3)))
     assert [folder[-10:] for folder in table.superseded_folders()] == ["2024-03-02"]
 
 
+def test_a_writer_expires_its_own_old_versions_on_request_and_no_others(spark, location, set_conf):
+    VersionedTable(spark, location, by_day("time")).replace(events(spark, ("from an earlier run", 1)))
+    set_conf(KEEP_VERSIONS_SETTING, 2)
+    table = VersionedTable(spark, location, by_day("time"))
+    table.replace(events(spark, ("a", 1), ("lasting", 2)))
+    for key in "bcd":
+        previous_reader = table.read()
+        table.replace(events(spark, (key, 1)), ["2024-03-01"])
+
+    assert keys_in(spark, location) == ["d", "lasting"]
+    assert previous_reader.count() == 2
+    assert rows_of(spark.read.parquet(*table.superseded_folders()), "key") == [("c",), ("from an earlier run",)]
+
+
+def test_the_newest_version_is_found_without_a_listing(spark, location):
+    for version in range(1, 20):
+        assert files.newest_version(spark, location) == version - 1
+        files.publish_version(spark, location, version, {})
+
+
+def test_only_what_was_staged_within_a_block_is_released(spark):
+    lasting = workspace.stage(events(spark, ("a", 1)))
+    with workspace.stages_released(spark):
+        written = workspace.stage(lasting).inputFiles()
+    assert written and not any(files.exists(spark, file) for file in written)
+    assert lasting.count() == 1
+
+
 def test_an_emptied_table_keeps_its_schema(spark, location):
     with pytest.raises(FileNotFoundError):
         read_current(spark, location)

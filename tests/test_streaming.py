@@ -1,6 +1,8 @@
 """Streams end up with what the batch operators give, whatever arrives late, twice, or after a restart."""
 
+import os
 import random
+import time
 from functools import partial
 from pathlib import Path
 
@@ -19,10 +21,19 @@ from voltrail.operators.status import latest_status
 from voltrail.sources import files, landing, schemas
 from voltrail.sources.snapshots import append_snapshots, create_table, follow_snapshots, read_snapshots
 from voltrail.sources.versioned import VersionedTable, read_current
+from voltrail.sources.workspace import shared_folder
 from voltrail.streaming import current, sequences
 from voltrail.streaming.hourly import keep_hourly_activity
 from voltrail.streaming.ingest import stream_merged_polls, stream_polls
-from voltrail.streaming.sinks import await_all
+from voltrail.streaming.sinks import append_to, await_all
+
+
+def back_date_new_files(folder, known):
+    """Make the files that are not yet `known` look a month old, as if they had been spooled elsewhere."""
+    found = {file for file in Path(folder).rglob("part-*") if file.is_file()}
+    for file in found - known if known else ():
+        os.utime(file, (time.time() - 30 * 86_400,) * 2)
+    known |= found
 
 
 def chargers(spark):
@@ -89,7 +100,7 @@ def test_sessions_follow_late_rows_and_leave_settled_months_alone(spark, tmp_pat
     assert sessions_after(charging("00:30")) == [(1, 30), (3, 90)]
     assert sessions_after(charging("01:00"), snapshot("02:00")) == [(1, 30), (3, 120)]
     superseded = VersionedTable(spark, str(tmp_path / "result")).superseded_folders()
-    assert not any(folder.endswith("2024-01-01") for folder in superseded)
+    assert not any("part=2024-01" in folder for folder in superseded)
 
     assert sessions_after(snapshot("2024-01-05T08:10"), snapshot("00:00")) == [(4, 30), (5, 30)]
 
@@ -210,3 +221,49 @@ def test_lookup_table_goes_by_request_time_not_by_arrival(spark, tmp_path):
         (1.0, 5.0, "Unknown", "Unknown"),
         (48.0, 20.0, "New", "Only"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("follow", "land", "row", "schema"),
+    [
+        (follow_snapshots, append_snapshots, snapshot("08:00"), schemas.STATUS_SCHEMA),
+        (
+            partial(landing.read_deliveries, streaming=True),
+            landing.land_deliveries,
+            builders.deliveries([poll()])[0],
+            schemas.DELIVERY_SCHEMA,
+        ),
+        (
+            partial(landing.read_geocoder_responses, streaming=True),
+            lambda rows, folder: rows.write.mode("append").parquet(folder),
+            builders.geocoder_response(1, {}),
+            schemas.GEOCODER_RESPONSE_SCHEMA,
+        ),
+    ],
+    ids=["snapshots", "polls", "answers"],
+)
+def test_a_file_that_is_a_month_old_is_loaded_exactly_once(spark, tmp_path, follow, land, row, schema):
+    source, target, known = str(tmp_path / "source"), str(tmp_path / "target"), set()
+    for rows in ([row], [row], []):
+        land(frame(spark, rows, schema), source)
+        back_date_new_files(source, known)
+        await_all([append_to(follow(spark, source), target, interval=None)])
+    assert spark.read.parquet(target).count() == 2
+
+
+def test_a_small_batch_of_answers_leaves_the_large_lookup_table_alone(spark, tmp_path):
+    elevations, addresses, table = (str(tmp_path / name) for name in ("elevations", "addresses", "lookup"))
+    frame(spark, [], schemas.ELEVATION_BATCH_SCHEMA).write.parquet(elevations)
+    batches = landing.read_elevation_batches(spark, elevations, streaming=True)
+    staged_before = files.list_names(spark, shared_folder(spark))
+
+    for numbers in (range(5_000), range(4_950, 5_050), range(5_050, 5_150)):
+        answers = [builders.geocoder_response(numbers[0], {"city": str(numbers[0])}, (n / 100, 2.0)) for n in numbers]
+        frame(spark, answers, schemas.GEOCODER_RESPONSE_SCHEMA).write.mode("append").parquet(addresses)
+        responses = landing.read_geocoder_responses(spark, addresses, streaming=True)
+        await_all([current.keep_lookup_table(batches, responses, table, interval=None)])
+
+    assert spark.read.parquet(*VersionedTable(spark, table).superseded_folders()).count() == 100
+    cities = current.read_lookup_table(spark, table).groupBy("city").count()
+    assert rows_of(cities) == [("0", 4_950), ("4950", 100), ("5050", 100)]
+    assert set(files.list_names(spark, shared_folder(spark))) <= set(staged_before)

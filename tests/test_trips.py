@@ -8,7 +8,8 @@ from tests.builders import ON, as_vehicles, at, charging, drive, frame, snapshot
 from tests.comparison import assert_rows, assert_same_table, rows_of
 from voltrail import Settings, charging_sessions, driving_segments, trips
 from voltrail.operators import activity, efficiency, logs, routes, timelines
-from voltrail.operators.trips import CHARGING_COLUMNS, driven_trips, trip_charges
+from voltrail.operators.events import trip_charges
+from voltrail.operators.trips import CHARGING_COLUMNS, driven_trips
 from voltrail.sources.workspace import materialize
 
 # A drive from A to B, a fast charge, on to C, and after a long stop back to A.

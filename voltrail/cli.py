@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.jobs import backfill as backfill_job
 from voltrail.jobs import ingest as ingest_job
 from voltrail.jobs import publish as publish_job
-from voltrail.jobs import views
+from voltrail.jobs import dashboard, views
 from voltrail.operators.lookups import coordinate_enrichment
 from voltrail.plans.catalog import all_queries
 from voltrail.session import build_session
@@ -42,8 +42,8 @@ OPTIONS = {
     "enriched": {"help": "the enriched snapshot table"},
     "chargers": {"help": "the table of home chargers"},
     "warehouse": {"help": "folder of the snapshot, quarantine, enriched, trips and charging sessions tables"},
-    "target": {"help": "the table to keep current"},
-    "buckets": {"type": int, "help": "parts of the table, fixed at its creation; a batch rewrites those it touches"},
+    "target": {"help": "where to keep the result"},
+    "buckets": {"type": int, "help": "parts that the vehicles are spread over, fixed when the table is created"},
     "interval": {
         "type": lambda text: None if text == "once" else text,
         "help": "time between batches, or 'once' to take what has landed and stop",
@@ -113,11 +113,26 @@ def upsert_trips(
     source_format: str = "json",
     output: str | None = None,
 ) -> None:
-    """Merge landed polls, update the published trips, and report how they changed."""
+    """Merge landed polls, update the published trips and sessions, and report how the trips changed."""
     deliveries = landing.read_deliveries(spark, source, source_format)
     _deliver(publish_job.upsert_trips(deliveries, publish_job.Warehouse.under(warehouse), settings), output)
 
 
+def propagate_backfill(
+    spark: SparkSession, settings: Settings, elevations: str, addresses: str, warehouse: str, output: str | None = None
+) -> None:
+    """Run the backfill, update the published trips and sessions, and report the places that changed."""
+    lookup, tables = _lookup(spark, elevations, addresses), publish_job.Warehouse.under(warehouse)
+    _deliver(publish_job.propagate_backfill(spark, lookup, tables, settings), output)
+
+
+def publish_dashboard(
+    spark: SparkSession, settings: Settings, snapshots: str, target: str, buckets: int = dashboard.DEFAULT_ROUTE_BUCKETS
+) -> None:
+    """Publish trips, sessions, routes, calendars and timelines, laid out for lookups."""
+    dashboard.publish_dashboard(read_snapshots(spark, snapshots), target, settings, buckets)
+
+
 def stream_ingest(
     spark: SparkSession,
     source: str,
@@ -150,17 +165,12 @@ def stream_merge(
 
 
 def stream_lookup(
-    spark: SparkSession,
-    elevations: str,
-    addresses: str,
-    target: str,
-    interval: str | None = DEFAULT_INTERVAL,
-    buckets: int = current.DEFAULT_BUCKETS,
+    spark: SparkSession, elevations: str, addresses: str, target: str, interval: str | None = DEFAULT_INTERVAL
 ) -> None:
     """Keep the lookup table current as answers land."""
     batches = landing.read_elevation_batches(spark, elevations, streaming=True)
     responses = landing.read_geocoder_responses(spark, addresses, streaming=True)
-    await_all([current.keep_lookup_table(batches, responses, target, interval, buckets)])
+    await_all([current.keep_lookup_table(batches, responses, target, interval)])
 
 
 def stream_status(
@@ -215,6 +225,8 @@ COMMANDS = [
     backfill,
     polls_to_trips,
     upsert_trips,
+    propagate_backfill,
+    publish_dashboard,
     stream_ingest,
     stream_merge,
     stream_lookup,
@@ -227,7 +239,7 @@ COMMANDS = [
 ]
 
 # These change stored rows according to their age, so they must be told what time it is.
-NEED_AS_OF = (backfill, polls_to_trips)
+NEED_AS_OF = (backfill, polls_to_trips, propagate_backfill)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

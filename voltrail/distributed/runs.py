@@ -135,7 +135,9 @@ def number_pieces(pieces: DataFrame) -> DataFrame:
         "next_slice": F.lead(SLICE).over(order),
     }
     if "landmark_before" in pieces.columns:
-        links["landmark_before"] = F.coalesce("landmark_before", previous_known("last_landmark_of_slice", order))
+        earlier_landmark = previous_known("last_landmark_of_slice", order)
+        links["last_landmark"] = F.coalesce("last_landmark_of_slice", earlier_landmark)
+        links["landmark_before"] = F.coalesce("landmark_before", earlier_landmark)
         links["landmark_after"] = F.coalesce("landmark_after", next_known("first_landmark_of_slice", order))
     # Partitioning by the vehicle alone also serves whatever is later worked out per vehicle from its runs.
     linked = pieces.repartition(VEHICLE).withColumns(links)
@@ -144,39 +146,51 @@ def number_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def merge_pieces(numbered: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
-    """One row per run. Nothing after its `next_slice` can change it; that is null for a vehicle's last run."""
-    figures = [*_run_figures(rules), F.max_by("next_slice", SLICE).alias("next_slice")]
+    """One row per run. Nothing after its `next_slice` can change it; that is null for a vehicle's last run.
+
+    It also keeps how its last piece ends, which is what `as_pieces` needs.
+    """
+    of_last_piece = ["next_slice", SLICE, "ends_outside"]
+    figures = _run_figures(rules)
     if _landmark(rules) is not None:
+        of_last_piece.append("last_landmark")
         figures += [
             first(F.col("landmark_before")).alias("landmark_before"),
             last(F.col("landmark_after")).alias("landmark_after"),
         ]
-    return numbered.groupBy(RUN_KEY).agg(*figures)
+    return numbered.groupBy(RUN_KEY).agg(*figures, *(F.max_by(name, SLICE).alias(name) for name in of_last_piece))
 
 
 def kept_runs(runs: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
-    """The runs that have rows and pass their rule's test."""
-    return runs.where(F.isnotnull("start_time") & _is_kept(rules))
+    """The runs that `is_reported` holds for."""
+    return runs.where(is_reported(rules))
+
+
+def is_reported(rules: Sequence[RunRule]) -> Column:
+    """Whether a run has rows and passes its rule's test."""
+    return F.isnotnull("start_time") & _is_kept(rules)
 
 
 def fold_pieces(pieces: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
     """One piece per vehicle and kind that can stand in for all `pieces` when later slices are numbered.
 
-    It holds the last run, which may still go on, and that run's number. Rules must not have landmarks.
+    It holds the last run, which may still go on, and that run's number.
     """
-    last_run = F.max("run_id").over(Window.partitionBy(VEHICLE, "kind"))
-    return (
-        number_pieces(pieces)
-        .withColumn("last_run", last_run)
-        .where(F.col("run_id") == F.col("last_run"))
-        .groupBy(VEHICLE, "kind", F.col("run_id").alias("local_run"))
-        .agg(
-            F.max(SLICE).alias(SLICE),
-            F.lit(False).alias("begins_inside"),
-            F.max_by("ends_outside", SLICE).alias("ends_outside"),
-            *_run_figures(rules),
-        )
-    )
+    return as_pieces(merge_pieces(number_pieces(pieces), rules).where(F.isnull("next_slice")), rules)
+
+
+def as_pieces(runs: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
+    """Whole runs as pieces that later slices can follow. They must include the last run of each vehicle and kind."""
+    landmarks = []
+    if _landmark(rules) is not None:
+        landmarks = [
+            "landmark_before",
+            "landmark_after",
+            F.when(F.lit(False), F.col("last_landmark")).alias("first_landmark_of_slice"),
+            F.when(F.isnull("next_slice"), F.col("last_landmark")).alias("last_landmark_of_slice"),
+        ]
+    place = [SLICE, VEHICLE, "kind", F.col("run_id").alias("local_run"), F.lit(False).alias("begins_inside")]
+    return runs.select(*place, "ends_outside", "start_time", "end_time", *_measures(rules), *landmarks)
 
 
 def _member_rows(history: DataFrame, rules: Sequence[RunRule]) -> DataFrame:

@@ -39,6 +39,10 @@ class EnrichedSnapshots:
         taken_in = self.table.properties.get(ROWS_PER_DAY, {})
         self.grown_days = {day for day, rows in self.rows_per_day.items() if taken_in.get(day) != rows}
 
+    def editions(self) -> dict[str, list]:
+        """For each day, a value that changes whenever its rows do."""
+        return {day: [rows, self.table.folder_of(day)] for day, rows in self.rows_per_day.items()}
+
     def read(self, days: set[str] | None = None) -> DataFrame:
         """The rows of the given ISO dates, or of all."""
         enriched_days = set(self.table.partitions)

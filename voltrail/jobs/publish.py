@@ -1,19 +1,23 @@
 """Publishing trips and charging sessions as tables, and the whole chain that leads up to them."""
 
+from copy import copy
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltrail.distributed.slices import sliced
 from voltrail.jobs import ingest
 from voltrail.jobs.backfill import EnrichedSnapshots, run_backfill
-from voltrail.operators.changes import trip_changes
-from voltrail.operators.polls import accepted_snapshots
-from voltrail.operators.trips import trips, trips_and_sessions
+from voltrail.jobs.derived import DerivedTables, trips_derivation
+from voltrail.operators.changes import place_changes, places, trip_changes
 from voltrail.settings import DEFAULTS, Settings
-from voltrail.sources.schemas import VEHICLE
-from voltrail.sources.versioned import VersionedTable, by_month, read_current
-from voltrail.sources.workspace import stage
+
+
+class Revision(NamedTuple):
+    """The rewritten part of a table, as it was and as it is. It holds every row that changed."""
+
+    old: DataFrame
+    new: DataFrame
 
 
 @dataclass(frozen=True)
@@ -49,36 +53,35 @@ def polls_to_trips(
         ingest.merge_history(history, warehouse.snapshots)
     ingest.merge_polls(deliveries, warehouse.snapshots, warehouse.quarantine)
     run_backfill(spark, warehouse.snapshots, lookup, warehouse.enriched, settings)
-    publish_tables(read_current(spark, warehouse.enriched), warehouse.trips, warehouse.charging_sessions, settings)
+    publish_tables(spark, warehouse, settings)
 
 
-def publish_tables(status: DataFrame, trips_table: str, sessions_table: str, settings: Settings = DEFAULTS) -> None:
-    """Replace both tables by what the snapshots now give."""
-    trip_rows, session_rows = trips_and_sessions(status, settings)
-    events_table(status.sparkSession, trips_table).replace(trip_rows)
-    events_table(status.sparkSession, sessions_table).replace(session_rows)
+def publish_tables(spark: SparkSession, warehouse: Warehouse, settings: Settings = DEFAULTS) -> list[Revision]:
+    """Bring the trips and the charging sessions up to date with the enriched snapshots, and return both revisions.
+
+    Only the days that gained rows or were enriched since the last finished run are read.
+    """
+    snapshots = EnrichedSnapshots(spark, warehouse.snapshots, warehouse.enriched)
+    tables = DerivedTables(spark, trips_derivation(warehouse.trips, warehouse.charging_sessions, settings))
+    editions, published = snapshots.editions(), tables.progress.get("editions", {})
+    before, rewritten = [copy(table) for table in tables.results], [[], []]
+    if days := {day for day, edition in editions.items() if published.get(day) != edition}:
+        rewritten = tables.update(snapshots.read(days), days, progress={"editions": editions})
+    return [Revision(old.read(days), new.read(days)) for old, new, days in zip(before, tables.results, rewritten)]
 
 
 def upsert_trips(deliveries: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge polls into the snapshot table, update the published trips, and return how they changed.
+    """Merge polls into the snapshot table, update the published trips and sessions, and return how the trips changed.
 
-    Only the vehicles in the polls are worked out again, and only months in which a trip differs are rewritten.
-    A vehicle counts even if its polls were all stored already, so a run that stopped after the merge is
-    completed by the next.
+    A run that stopped after the merge is completed by the next.
     """
-    spark = deliveries.sparkSession
-    records = ingest.stage_records(deliveries)
-    ingest.merge_records(records, warehouse.snapshots, warehouse.quarantine)
-    polled = stage(accepted_snapshots(records).select(VEHICLE).distinct())
-
-    status = EnrichedSnapshots(spark, warehouse.snapshots, warehouse.enriched).read()
-    table = events_table(spark, warehouse.trips)
-    old = table.read().join(polled, VEHICLE, "left_semi")
-    new = stage(trips(sliced(status).join(polled, VEHICLE, "left_semi"), settings))
-    table.revise_groups(polled, new)
-    return trip_changes(old, new)
-
-
-def events_table(spark: SparkSession, location: str) -> VersionedTable:
-    """A table of trips or sessions, which is partitioned by the month they start in."""
-    return VersionedTable(spark, location, by_month("start_time"))
+    ingest.merge_polls(deliveries, warehouse.snapshots, warehouse.quarantine)
+    trips, _ = publish_tables(deliveries.sparkSession, warehouse, settings)
+    return trip_changes(trips.old, trips.new)
+
+
+def propagate_backfill(spark: SparkSession, lookup: DataFrame, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Run the backfill, carry its values into the published trips and sessions, and return the places that changed."""
+    run_backfill(spark, warehouse.snapshots, lookup, warehouse.enriched, settings)
+    trips, sessions = publish_tables(spark, warehouse, settings)
+    return place_changes(places(trips.old, sessions.old), places(trips.new, sessions.new))

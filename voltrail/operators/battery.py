@@ -16,12 +16,14 @@ from voltrail.operators.signals import charges, drives, rests
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import TIME, VEHICLE
 
+REST = "rest"
 
-def phantom_drain(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The charge lost over each long rest. A rest whose odometer moves hides a drive and is left out."""
-    hours = elapsed("start_time", "end_time", HOUR)
-    rule = RunRule(
-        kind="rest",
+
+def rest_rule(settings: Settings) -> RunRule:
+    """A long time parked and not charging. A rest whose odometer moves hides a drive and is left out."""
+    is_long = elapsed("start_time", "end_time", HOUR) >= settings.min_rest_hours
+    return RunRule(
+        kind=REST,
         inside=rests(),
         measures={
             "start_soc": Measure(first, "soc"),
@@ -29,10 +31,19 @@ def phantom_drain(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
             "min_mileage": Measure(F.min, "mileage"),
             "max_mileage": Measure(F.max, "mileage"),
         },
-        keep=(hours >= settings.min_rest_hours) & (F.col("min_mileage") == F.col("max_mileage")),
+        keep=is_long & (F.col("min_mileage") == F.col("max_mileage")),
     )
-    soc_lost = F.col("start_soc") - F.col("end_soc")
-    return find_runs(sliced(status), rule).select(
+
+
+def phantom_drain(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The charge lost over each long rest."""
+    return rest_losses(find_runs(sliced(status), rest_rule(settings)), settings)
+
+
+def rest_losses(runs: DataFrame, settings: Settings) -> DataFrame:
+    """`phantom_drain` for the rests among runs that have been found already."""
+    hours, soc_lost = elapsed("start_time", "end_time", HOUR), F.col("start_soc") - F.col("end_soc")
+    return runs.where(F.col("kind") == REST).select(
         VEHICLE,
         "start_time",
         "end_time",

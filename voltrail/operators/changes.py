@@ -1,25 +1,55 @@
-"""What new and late snapshots do to trips that were already published."""
+"""What new, late and enriched snapshots do to trips and sessions that were already published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.sources.schemas import VEHICLE
 
 COMPARED_COLUMNS = ["trip_id", "end_time", "distance_km", "segment_count"]
+PLACE_KEY = [VEHICLE, "place_type", "item_id"]
+PLACE_COLUMNS = ["city", "country", "altitude"]
 
 
 def trip_changes(old_trips: DataFrame, new_trips: DataFrame) -> DataFrame:
     """The trips to 'insert', 'delete' or 'update'. They are matched by their start, since ids can shift."""
     key = [VEHICLE, "start_time"]
-    old = old_trips.select(*key, F.struct(*COMPARED_COLUMNS).alias("old"))
-    new = new_trips.select(*key, F.struct(*COMPARED_COLUMNS).alias("new"))
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return (
-        old.join(new, key, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            *key,
-            change_type.alias("change_type"),
-            *(F.col(side)[name].alias(f"{side}_{name}") for name in COMPARED_COLUMNS for side in ("old", "new")),
-        )
+    differences = _differences(old_trips, new_trips, key, COMPARED_COLUMNS)
+    return differences.select(*key, change_type.alias("change_type"), *_side_by_side(COMPARED_COLUMNS))
+
+
+def places(trips: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every place that the two tables name: the ends of trips and of their drives, their charges, and the sessions."""
+
+    def place(place_type: str, item: Column, id_field: str, side: str = "") -> Column:
+        fields = {name: item[f"{side}_{name}" if side else name] for name in PLACE_COLUMNS}
+        fields |= {} if side else {"altitude": F.lit(None).cast("double")}
+        key = F.lit(place_type).alias("place_type"), item[id_field].alias("item_id")
+        return F.struct(*key, *(value.alias(name) for name, value in fields.items()))
+
+    def ends(kind: str, item: Column) -> Column:
+        return F.array(*(place(f"{kind}_{side}", item, f"{kind}_id", side) for side in ("start", "end")))
+
+    on_trip = F.concat(
+        ends("trip", F.struct(*trips.columns)),
+        F.flatten(F.transform("segments", lambda segment: ends("segment", segment))),
+        F.transform(F.coalesce("charge_sessions", F.array()), lambda stop: place("trip_charge", stop, "session_id")),
     )
+    of_sessions = sessions.select(VEHICLE, place("session", F.struct(*sessions.columns), "session_id").alias("place"))
+    return trips.select(VEHICLE, F.inline(on_trip)).union(of_sessions.select(VEHICLE, "place.*"))
+
+
+def place_changes(old_places: DataFrame, new_places: DataFrame) -> DataFrame:
+    """The `places` whose city, country or altitude differs. Filling a null is a difference."""
+    differences = _differences(old_places, new_places, PLACE_KEY, PLACE_COLUMNS)
+    return differences.select(*PLACE_KEY, *_side_by_side(PLACE_COLUMNS))
+
+
+def _differences(old_rows: DataFrame, new_rows: DataFrame, key: list[str], compared: list[str]) -> DataFrame:
+    old = old_rows.select(*key, F.struct(*compared).alias("old"))
+    new = new_rows.select(*key, F.struct(*compared).alias("new"))
+    return old.join(new, key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def _side_by_side(compared: list[str]) -> list[Column]:
+    return [F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in ("old", "new")]

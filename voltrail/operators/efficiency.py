@@ -146,6 +146,6 @@ def origin_destination_flows(trips: DataFrame) -> DataFrame:
             F.sum("distance_km").alias("distance_km"),
             F.median("total_duration_minutes").alias("median_minutes"),
             per_100km(F.sum("kwh_consumed"), F.sum("distance_km")).alias("kwh_per_100km"),
-            F.count("charge_sessions").alias("trips_with_charge"),
+            F.count_if(F.col("charging_duration_minutes") > 0).alias("trips_with_charge"),
         )
     )

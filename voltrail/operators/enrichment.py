@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.clock import utc_date
@@ -12,6 +12,7 @@ from voltrail.functions.numbers import total
 from voltrail.operators.lookups import resolved
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import ADDRESS_COLUMNS, COORDINATE, ENRICHMENT_COLUMNS, SNAPSHOT_KEY, STATUS_DATE, TIME
+from voltrail.sources.workspace import stage
 
 
 def is_settled(settings: Settings) -> Column:
@@ -61,16 +62,17 @@ def apply_lookup(snapshots: DataFrame, lookup: DataFrame, only_if: Column | None
 
 
 def backfill_effects(status: DataFrame, lookup: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """What a backfill would do, per candidate coordinate and day, from a single scan of the snapshots.
+    """What a backfill would do, per candidate coordinate and day.
 
-    Snapshots are first counted by place, day and stored values, so a busy place is a few rows by the join.
+    The candidates come from a scan that skips complete rows. While they are few, Spark drops all other places before
+    the shuffle. Snapshots are first counted by place, day and stored values, so a busy place is a few rows by the
+    join.
     """
     stored = (
         status.where(has_position() & is_settled(settings))
         .groupBy(*_rounded_coordinate(), utc_date(TIME).alias(STATUS_DATE), *ENRICHMENT_COLUMNS)
         .agg(F.count("*").alias("snapshots"))
-        .withColumn("is_candidate", F.max(_is_incomplete()).over(Window.partitionBy(*COORDINATE)))
-        .where("is_candidate")
+        .join(stage(backfill_candidates(status, settings)), COORDINATE, "left_semi")
     )
     changes = reduce(operator.or_, (~_merged(name).eqNullSafe(F.col(name)) for name in ENRICHMENT_COLUMNS))
     stays_incomplete = reduce(operator.or_, (_merged(name).isNull() for name in ENRICHMENT_COLUMNS))

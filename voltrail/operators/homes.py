@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.distributed import steps
-from voltrail.distributed.slices import sliced
+from voltrail.distributed.slices import SLICE, per_slice, sliced
 from voltrail.functions.geo import EARTH_RADIUS_M, distance_m, has_position, has_real_position, position
 from voltrail.functions.numbers import clamp
 from voltrail.sources.schemas import COORDINATE, VEHICLE
@@ -30,12 +30,8 @@ def home_zones(chargers: DataFrame) -> DataFrame:
 
 def with_at_home(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add `at_home` to rows with a vehicle and a position. It is false where the position is missing."""
-    in_any_circle = F.exists("chargers", lambda charger: distance_m(position(), charger) <= charger["radius_m"])
-    return (
-        rows.withColumn("band", _band(F.lit(0)))
-        .join(zones, [VEHICLE, "band"], "left")
-        .select(*rows.columns, F.coalesce(in_any_circle, F.lit(False)).alias("at_home"))
-    )
+    banded = rows.withColumn("band", _band(F.lit(0)))
+    return banded.join(zones, [VEHICLE, "band"], "left").select(*rows.columns, _is_at_home().alias("at_home"))
 
 
 def audit_home_chargers(chargers: DataFrame, sessions: DataFrame, status: DataFrame) -> DataFrame:
@@ -84,9 +80,16 @@ def home_events(status: DataFrame, chargers: DataFrame) -> DataFrame:
 
 
 def cut_crossings(status: DataFrame, zones: DataFrame) -> DataFrame:
-    """The half of `home_events` that looks at one day of one vehicle at a time."""
-    located = with_at_home(sliced(status).where(has_real_position()), zones)
-    return steps.cut_steps(located, ["soc", "at_home"], _crosses())
+    """The half of `home_events` that looks at one day of one vehicle at a time.
+
+    The zones are brought to each slice, so the snapshots are shuffled once, and never by a busy depot.
+    """
+    history = sliced(status).where(has_real_position())
+    nearby = per_slice(history, zones).withColumnsRenamed({SLICE: "zone_slice", VEHICLE: "owner"})
+    matches = [F.col(SLICE) == F.col("zone_slice"), F.col(VEHICLE) == F.col("owner")]
+    # As a difference, the band is tested within the join but does not become a key of its shuffle.
+    located = history.join(nearby, [*matches, _band(F.lit(0)) - F.col("band") == 0], "left")
+    return steps.cut_steps(located.withColumn("at_home", _is_at_home()), ["soc", "at_home"], _crosses())
 
 
 def link_crossings(cut: DataFrame) -> DataFrame:
@@ -99,6 +102,11 @@ def link_crossings(cut: DataFrame) -> DataFrame:
     )
 
 
+def _is_at_home() -> Column:
+    in_any_circle = F.exists("chargers", lambda charger: distance_m(position(), charger) <= charger["radius_m"])
+    return F.coalesce(in_any_circle, F.lit(False))
+
+
 def _crosses() -> Column:
     return F.col("earlier.at_home") != F.col("later.at_home")
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from voltrail.functions.clock import clock_text, date_text
 from voltrail.functions.labels import place_label, short_place_label
 from voltrail.functions.numbers import one_decimal, or_zero, per_100km, per_hour
+from voltrail.operators.events import trip_events
 from voltrail.operators.segments import SEGMENT_KEY, TRIP_KEY
 from voltrail.operators.sessions import SESSION_KEY
-from voltrail.operators.trips import listed_events
 from voltrail.sources.schemas import VEHICLE
 
 RECENT_LIMIT = 100
@@ -80,9 +80,10 @@ def trip_detail(trips: DataFrame, vehicle_id: str, trip_id: int) -> DataFrame:
     return trip_details(trips.where((F.col(VEHICLE) == vehicle_id) & (F.col("trip_id") == trip_id)))
 
 
-def segment_details(trips: DataFrame) -> DataFrame:
-    """The figures shown for each drive of a trip. A missing altitude, temperature or speed shows as 0."""
-    return trips.select(*TRIP_KEY, "is_consumption_estimated", F.inline(listed_events("segments"))).select(
+def segment_details(rows: DataFrame) -> DataFrame:
+    """The figures shown for each drive among events or trips. A missing altitude, temperature or speed shows as 0."""
+    drives = trip_events(rows).where(F.isnotnull("segment"))
+    return drives.select(*TRIP_KEY, "is_consumption_estimated", "segment.*").select(
         *SEGMENT_KEY,
         "trip_id",
         place_label("start_city", "start_country").alias("origin"),

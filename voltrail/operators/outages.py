@@ -14,30 +14,43 @@ from voltrail.sources.workspace import materialize
 
 def polling_outages(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every long silence of a vehicle. One that lasts up to the fleet's newest poll has no `resumed_at`."""
-    return link_silences(materialize(cut_silences(status, settings)), settings)
+    cut = materialize(cut_silences(status, settings))
+    ongoing = ongoing_silences(last_sightings(cut), settings)
+    return link_silences(cut, settings).unionByName(ongoing)
 
 
 def cut_silences(status: DataFrame, settings: Settings) -> DataFrame:
-    """The half of `polling_outages` that looks at one day of one vehicle at a time."""
+    """The part of `polling_outages` that looks at one day of one vehicle at a time."""
     return steps.cut_steps(sliced(status), [], is_outage(settings))
 
 
 def link_silences(cut: DataFrame, settings: Settings) -> DataFrame:
-    """The half of `polling_outages` that joins the days up. It reads `cut` three times."""
-    ended = steps.link_steps(cut, is_outage(settings)).select(
+    """The part of `polling_outages` that joins the days up, and gives the outages that have ended."""
+    return steps.link_steps(cut, is_outage(settings)).select(
         VEHICLE,
         F.col("earlier.time").alias("last_seen"),
         F.col("later.time").alias("resumed_at"),
         whole_minutes("earlier.time", "later.time").alias("silent_minutes"),
     )
-    ongoing = (
-        cut.groupBy(VEHICLE)
-        .agg(F.max("later.time").alias("last_seen"))
-        .withColumn("fleet_last_seen", cut.agg(F.max("later.time")).scalar())
+
+
+def last_sightings(cut: DataFrame) -> DataFrame:
+    """When each vehicle was `last_seen`."""
+    return cut.groupBy(VEHICLE).agg(F.max("later.time").alias("last_seen"))
+
+
+def ongoing_silences(sightings: DataFrame, settings: Settings) -> DataFrame:
+    """The outages that last up to the newest of the fleet's `last_sightings`."""
+    return (
+        sightings.withColumn("fleet_last_seen", sightings.agg(F.max("last_seen")).scalar())
         .where(is_outage(settings, "last_seen", "fleet_last_seen"))
-        .select(VEHICLE, "last_seen", whole_minutes("last_seen", "fleet_last_seen").alias("silent_minutes"))
+        .select(
+            VEHICLE,
+            "last_seen",
+            F.lit(None).cast("timestamp").alias("resumed_at"),
+            whole_minutes("last_seen", "fleet_last_seen").alias("silent_minutes"),
+        )
     )
-    return ended.unionByName(ongoing, allowMissingColumns=True)
 
 
 def is_outage(settings: Settings, start: ColumnOrName = "earlier.time", end: ColumnOrName = "later.time") -> Column:

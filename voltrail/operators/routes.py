@@ -1,5 +1,7 @@
 """The routes of all trips, traced from the positions around them."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from voltrail.functions.geo import distance_m, has_position, has_real_position,
 from voltrail.functions.numbers import total
 from voltrail.operators.segments import TRIP_KEY
 from voltrail.settings import DEFAULTS, Settings
-from voltrail.sources.schemas import COORDINATE, TIME, VEHICLE
+from voltrail.sources.schemas import COORDINATE, STATUS_DATE, TIME, VEHICLE
 from voltrail.sources.workspace import materialize, stage
 
 POINT_FIELDS = [*COORDINATE, "altitude"]
@@ -48,6 +50,20 @@ def trace_routes(status: DataFrame, trips: DataFrame, settings: Settings = DEFAU
     return traced.unionByName(_straight_lines(trips.join(traced.select(TRIP_KEY).distinct(), TRIP_KEY, "left_anti")))
 
 
+def positions_around(
+    status: DataFrame, vehicle_id: str, start: datetime, end: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The positions of one trip in order, from `read_snapshots`, for a trip whose route is not published yet.
+
+    Only the folders of its days are opened, and the vehicle and the times are filters of the scan.
+    """
+    pad = timedelta(minutes=settings.route_pad_minutes)
+    opens, closes = start.astimezone(UTC) - pad, end.astimezone(UTC) + pad
+    is_near = F.col(STATUS_DATE).between(opens.date(), closes.date()) & F.col(TIME).between(opens, closes)
+    nearby = status.where((F.col(VEHICLE) == vehicle_id) & is_near & has_position())
+    return nearby.select(TIME, *POINT_FIELDS).orderBy(TIME)
+
+
 def route_points(traced: DataFrame) -> DataFrame:
     """One row per point, numbered from 1 along each route. Repeated snapshots give repeated points."""
     return unfold_copies(with_rows_before(traced, TRIP_KEY)).select(

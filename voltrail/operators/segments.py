@@ -61,6 +61,23 @@ def is_segment() -> Column:
     return F.col("kind") == SEGMENT
 
 
+def opens_trip(settings: Settings) -> Column:
+    """Whether a described run is the first drive of a trip."""
+    follows_long_stop = whole_minutes("previous_drive_end", "drive_start") > settings.trip_gap_minutes
+    return is_segment() & (F.isnull("previous_drive_end") | follows_long_stop)
+
+
+def start_fix() -> Column:
+    """The fix that a described drive starts from: the last before it, unless another drive lies between the two."""
+    before = F.col("landmark_before")
+    return F.when(before["time"] <= F.col("previous_drive_end"), None).otherwise(before)
+
+
+def run_order(*keys: str) -> WindowSpec:
+    """By start, a drive before a charge that starts at the same instant."""
+    return Window.partitionBy(*keys).orderBy("start_time", F.desc("kind"))
+
+
 def describe_segments(runs: DataFrame, settings: Settings) -> DataFrame:
     """Add to the runs everything that is known about a segment."""
     soc_drop = F.col("start_soc") - F.col("end_soc")
@@ -76,8 +93,8 @@ def describe_segments(runs: DataFrame, settings: Settings) -> DataFrame:
         }
     ).withColumns(
         {
-            "previous_drive_end": previous_known("drive_end", _run_order(VEHICLE)),
-            "next_drive_start": next_known("drive_start", _run_order(VEHICLE)),
+            "previous_drive_end": previous_known("drive_end", run_order(VEHICLE)),
+            "next_drive_start": next_known("drive_start", run_order(VEHICLE)),
         }
     )
     return _with_energy(_with_trip_ids(_with_endpoints(measured), settings), settings)
@@ -85,20 +102,15 @@ def describe_segments(runs: DataFrame, settings: Settings) -> DataFrame:
 
 def _with_endpoints(runs: DataFrame) -> DataFrame:
     """Take each end's place from the nearest fix, unless another drive lies between the two."""
-    before, after = F.col("landmark_before"), F.col("landmark_after")
-    places = {
-        "start": F.when(before["time"] <= F.col("previous_drive_end"), None).otherwise(before),
-        "end": F.when(after["time"] >= F.col("next_drive_start"), None).otherwise(after),
-    }
+    after = F.col("landmark_after")
+    places = {"start": start_fix(), "end": F.when(after["time"] >= F.col("next_drive_start"), None).otherwise(after)}
     return runs.withColumns({f"{side}_{field}": places[side][field] for side in places for field in PLACE_FIELDS})
 
 
 def _with_trip_ids(runs: DataFrame, settings: Settings) -> DataFrame:
     """Number the trips from 1. A charge gets the number of the last trip that started at or before it."""
-    follows_long_stop = whole_minutes("previous_drive_end", "drive_start") > settings.trip_gap_minutes
-    opens_trip = is_segment() & (F.isnull("previous_drive_end") | follows_long_stop)
-    so_far = _run_order(VEHICLE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return runs.withColumn("trip_id", F.count_if(opens_trip).over(so_far))
+    so_far = run_order(VEHICLE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return runs.withColumn("trip_id", F.count_if(opens_trip(settings)).over(so_far))
 
 
 def _with_energy(runs: DataFrame, settings: Settings) -> DataFrame:
@@ -107,7 +119,7 @@ def _with_energy(runs: DataFrame, settings: Settings) -> DataFrame:
     A trip falls back on the assumed consumption, and a segment on that of its trip. Since the two rules can
     mix within a trip, its segments need not add up to it.
     """
-    whole_trip = _run_order(*TRIP_KEY).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_trip = run_order(*TRIP_KEY).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def measured_kwh(drop: str) -> Column:
         return F.when(F.col(drop) >= settings.min_soc_drop, soc_to_kwh(drop, settings.battery_kwh))
@@ -119,14 +131,10 @@ def _with_energy(runs: DataFrame, settings: Settings) -> DataFrame:
             {
                 "trip_soc_drop": F.sum("soc_drop").over(whole_trip),
                 "trip_km": F.sum("distance_km").over(whole_trip),
+                "trip_start": F.min("drive_start").over(whole_trip),
                 "trip_end": F.max("drive_end").over(whole_trip),
             }
         )
         .withColumn("trip_kwh", measured_kwh("trip_soc_drop").otherwise(assumed_kwh))
         .withColumn("kwh_consumed", measured_kwh("soc_drop").otherwise(share_of_trip))
     )
-
-
-def _run_order(*keys: str) -> WindowSpec:
-    """By start, a drive before a charge that starts at the same instant."""
-    return Window.partitionBy(*keys).orderBy("start_time", F.desc("kind"))

@@ -59,7 +59,12 @@ def charging_sessions(status: DataFrame, settings: Settings = DEFAULTS) -> DataF
     Sessions are numbered per vehicle before blips are dropped, so the ids have holes. The energy follows the
     reported charge level and can be negative or null.
     """
-    return find_runs(sliced(status), session_rule(settings)).select(VEHICLE, *session_columns(settings))
+    return sessions_among(find_runs(sliced(status), session_rule(settings)), settings)
+
+
+def sessions_among(runs: DataFrame, settings: Settings) -> DataFrame:
+    """`charging_sessions` for the charges among runs that have been found already."""
+    return runs.where(F.col("kind") == CHARGE).select(VEHICLE, *session_columns(settings))
 
 
 def is_fast(settings: Settings) -> Column:

@@ -12,6 +12,7 @@ from voltrail.functions.numbers import or_zero, per_100km, soc_to_kwh
 from voltrail.operators.signals import PARKED
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import COORDINATE, TIME, VEHICLE
+from voltrail.sources.workspace import materialize
 
 LATEST_COLUMNS = [TIME, "soc", "mileage", "external_temperature", *COORDINATE, "is_charging", "is_online", "state"]
 
@@ -27,6 +28,7 @@ def latest_status(status: DataFrame) -> DataFrame:
 
 def mark_fleet_latest(latest: DataFrame) -> DataFrame:
     """Add `is_fleet_latest`, true for the one newest row. Ties go to the smallest vehicle id."""
+    latest = materialize(latest)
     newest_vehicle = latest.orderBy(F.desc(TIME), VEHICLE).limit(1).select(VEHICLE).scalar()
     return latest.withColumn("is_fleet_latest", F.col(VEHICLE) == newest_vehicle)
 

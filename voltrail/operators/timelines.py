@@ -2,76 +2,56 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.functions.clock import MINUTE, elapsed, utc_date
 from voltrail.functions.labels import place_label
+from voltrail.operators.events import event_field, in_event_order, trip_events
 from voltrail.operators.segments import SEGMENT, TRIP_KEY
 from voltrail.operators.sessions import CHARGE
-from voltrail.operators.trips import listed_events
 from voltrail.settings import DEFAULTS, Settings
-from voltrail.sources.schemas import VEHICLE
+from voltrail.sources.schemas import COORDINATE, VEHICLE
 
 
-def trip_timeline(trips: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each trip's drives and the charges made on the way."""
-    events = F.concat(
-        F.transform(listed_events("segments"), _drive_event),
-        F.transform(listed_events("charge_sessions"), _charge_event),
-    )
-    return _in_sequence(trips.select(*TRIP_KEY, F.explode(events).alias("event")), TRIP_KEY, settings)
+def trip_timeline(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each trip's drives and the charges made on the way. `rows` are events or trips."""
+    return _in_sequence(trip_events(rows), TRIP_KEY, settings)
+
 
+def day_timeline(rows: DataFrame, sessions: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each vehicle's days: all drives of the trips that start on a day, and all charges that start on it.
 
-def day_timeline(trips: DataFrame, sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each vehicle's days: all drives of the trips that start on a day, and all charges that start on it."""
-    day = utc_date("start_time").alias("activity_date")
-    drives = trips.select(VEHICLE, day, F.explode(F.transform(listed_events("segments"), _drive_event)).alias("event"))
-    charges = sessions.select(VEHICLE, day, _charge_event(F.struct(*sessions.columns)).alias("event"))
-    return _in_sequence(drives.unionByName(charges), [VEHICLE, "activity_date"], settings)
+    `rows` are events, or else trips, which need the `sessions` since they list only the charges on the way.
+    """
+    if sessions is not None:
+        drives = trip_events(rows).where(F.isnotnull("segment")).drop("charge")
+        charges = sessions.select(VEHICLE, F.struct(*sessions.drop(VEHICLE, *COORDINATE).columns).alias("charge"))
+        rows = drives.unionByName(charges, allowMissingColumns=True)
+    dated = rows.withColumn("activity_date", utc_date(F.coalesce("charge.start_time", "trip_start")))
+    return _in_sequence(dated, [VEHICLE, "activity_date"], settings)
 
 
 def _in_sequence(events: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
     """Number each timeline's events. The gap is tested exactly but reported in whole minutes."""
-    event = F.col("event")
-    order = Window.partitionBy(*keys).orderBy(event["start_time"], event["event_type"] == CHARGE)
-    numbered = events.withColumns(
-        {"event_number": F.row_number().over(order), "next_start": F.lead(event["start_time"]).over(order)}
-    )
-    gap = elapsed(event["end_time"], "next_start", MINUTE)
-    return numbered.select(
-        *keys,
-        "event_number",
-        "event.*",
-        F.when(gap > settings.parked_gap_minutes, F.floor(gap)).alias("parked_minutes_after"),
-        F.isnull("next_start").alias("is_last"),
-    )
+    order, is_drive = in_event_order(*keys), F.isnotnull("segment")
+    next_start = F.lead(event_field("start_time")).over(order)
+    gap = elapsed(event_field("end_time"), next_start, MINUTE)
 
+    def place(side: str) -> Column:
+        of_drive = place_label(f"segment.{side}_city", f"segment.{side}_country")
+        return F.when(is_drive, of_drive).otherwise(place_label("charge.city", "charge.country")).alias(f"{side}_place")
 
-def _drive_event(segment: Column) -> Column:
-    return F.struct(
-        F.lit(SEGMENT).alias("event_type"),
-        segment["segment_id"].alias("event_id"),
-        *_timing(segment),
-        segment["distance_km"].alias("distance_km"),
-        segment["kwh_consumed"].alias("kwh"),
-        place_label(segment["start_city"], segment["start_country"]).alias("start_place"),
-        place_label(segment["end_city"], segment["end_country"]).alias("end_place"),
-    )
-
-
-def _charge_event(session: Column) -> Column:
-    place = place_label(session["city"], session["country"])
-    return F.struct(
-        F.lit(CHARGE).alias("event_type"),
-        session["session_id"].alias("event_id"),
-        *_timing(session),
-        F.lit(None).cast("long").alias("distance_km"),
-        session["kwh_added"].alias("kwh"),
-        place.alias("start_place"),
-        place.alias("end_place"),
+    return events.select(
+        *keys,
+        F.row_number().over(order).alias("event_number"),
+        F.when(is_drive, SEGMENT).otherwise(CHARGE).alias("event_type"),
+        F.coalesce("segment.segment_id", "charge.session_id").alias("event_id"),
+        *(event_field(name).alias(name) for name in ("start_time", "end_time", "duration_minutes")),
+        "segment.distance_km",
+        F.coalesce("segment.kwh_consumed", "charge.kwh_added").alias("kwh"),
+        place("start"),
+        place("end"),
+        F.when(gap > settings.parked_gap_minutes, F.floor(gap)).alias("parked_minutes_after"),
+        next_start.isNull().alias("is_last"),
     )
-
-
-def _timing(event: Column) -> list[Column]:
-    return [event[name].alias(name) for name in ("start_time", "end_time", "duration_minutes")]

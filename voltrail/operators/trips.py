@@ -1,5 +1,7 @@
 """Trips: drives with only short stops between them, and the charges made on the way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,8 @@ from voltrail.distributed.slices import sliced
 from voltrail.functions.clock import whole_minutes
 from voltrail.functions.numbers import total
 from voltrail.operators.segments import TRIP_KEY, describe_segments, is_segment, segment_rule
-from voltrail.operators.sessions import session_columns, session_rule
+from voltrail.operators.sessions import session_columns, session_rule, sessions_among
 from voltrail.settings import DEFAULTS, Settings
-from voltrail.sources.schemas import VEHICLE
 from voltrail.sources.workspace import materialize
 
 TRIP_LISTS = ["segments", "charge_sessions"]
@@ -59,12 +60,14 @@ def trips(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     time, so the plan has one large shuffle, one small one and no join. A charge belongs to the trip during
     which it starts and counts in full. `charge_sessions` is null for a trip without any.
     """
-    return roll_up(find_runs(sliced(status), segment_rule(settings), session_rule(settings)), settings)
+    runs = find_runs(sliced(status), segment_rule(settings), session_rule(settings))
+    return roll_up(describe_segments(runs, settings), settings)
 
 
 def driven_trips(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """`trips` without the three columns about charging, which saves looking for the charges."""
-    return roll_up(find_runs(sliced(status), segment_rule(settings)), settings, with_charges=False)
+    runs = find_runs(sliced(status), segment_rule(settings))
+    return roll_up(describe_segments(runs, settings), settings, with_charges=False)
 
 
 def trips_and_sessions(
@@ -75,42 +78,24 @@ def trips_and_sessions(
     Without `with_places` that pass is lighter, and the places of trips and segments are null.
     """
     runs = materialize(find_runs(sliced(status), segment_rule(settings, with_places), session_rule(settings)))
-    return roll_up(runs, settings), runs.where(~is_segment()).select(VEHICLE, *session_columns(settings))
-
-
-def listed_events(column: str) -> Column:
-    """The usable elements of one of a trip's lists. A null list has none, and an element needs a start."""
-    return F.filter(F.coalesce(column, F.array()), lambda event: event["start_time"].isNotNull())
-
-
-def trip_charges(trip_rows: DataFrame) -> DataFrame:
-    """One row per charge on the way, numbered within its trip."""
-    charge = F.col("charge")
-    return trip_rows.select("*", F.posexplode(listed_events("charge_sessions")).alias("position", "charge")).select(
-        VEHICLE,
-        "charge.session_id",
-        "trip_id",
-        (F.col("position") + 1).alias("charge_number"),
-        "charge.start_time",
-        "charge.end_time",
-        "charge.duration_minutes",
-        "charge.kwh_added",
-        (charge["end_time"] > F.col("end_time")).alias("outlasts_trip"),
-    )
+    return roll_up(describe_segments(runs, settings), settings), sessions_among(runs, settings)
+
+
+def listed_charge(settings: Settings) -> Column:
+    """A charge as a trip lists it."""
+    return F.struct(*session_columns(settings)).dropFields("latitude", "longitude")
 
 
-def roll_up(runs: DataFrame, settings: Settings, with_charges: bool = True) -> DataFrame:
-    """The trips that the runs of whole vehicles make up."""
-    on_the_way = describe_segments(runs, settings).where(F.col("start_time") <= F.col("trip_end"))
-    by_trip = on_the_way.groupBy(TRIP_KEY)
+def roll_up(described: DataFrame, settings: Settings, with_charges: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """The trips that the runs from `describe_segments` make up. Columns to `keep` must be the same within a trip."""
+    by_trip = described.where(F.col("start_time") <= F.col("trip_end")).groupBy(*TRIP_KEY, *keep)
     if not with_charges:
         return by_trip.agg(*_driving_figures(settings))
 
-    charge = F.struct(*session_columns(settings)).dropFields("latitude", "longitude")
     rolled_up = by_trip.agg(
         *_driving_figures(settings),
         total(F.when(~is_segment(), F.col("duration_minutes"))).alias("charging_duration_minutes"),
-        F.sort_array(F.collect_list(F.when(~is_segment(), charge))).alias("charges"),
+        F.sort_array(F.collect_list(F.when(~is_segment(), listed_charge(settings)))).alias("charges"),
     )
     busy_minutes = F.col("driving_duration_minutes") + F.col("charging_duration_minutes")
     return rolled_up.withColumns(

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltrail.distributed.runs import find_runs
 from voltrail.distributed.slices import sliced
 from voltrail.models import profiles
 from voltrail.operators import activity, battery, costs, status
-from voltrail.operators.sessions import charging_sessions
-from voltrail.operators.trips import driven_trips, trips_and_sessions
+from voltrail.operators.segments import describe_segments, is_segment, segment_rule
+from voltrail.operators.sessions import charging_sessions, session_rule, sessions_among
+from voltrail.operators.trips import driven_trips, roll_up, trips_and_sessions
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.tables import read_status, read_table
+from voltrail.sources.workspace import materialize
 
 
 def daily_distance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,12 +48,13 @@ def rolling_daily_stats(spark: SparkSession, data_dir: str, settings: Settings =
 def monthly_vehicle_statement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vehicle's monthly driving, charging, cost and standing losses."""
     history = sliced(read_status(spark, data_dir))
-    trips, sessions = trips_and_sessions(history, settings, with_places=False)
+    rules = segment_rule(settings, with_places=False), session_rule(settings), battery.rest_rule(settings)
+    runs = materialize(find_runs(history, *rules))
     chargers, rates = (read_table(spark, data_dir, name) for name in ("home_chargers", "electricity_rates"))
     return costs.monthly_statement(
-        trips,
-        costs.charging_cost(sessions, chargers, rates),
-        battery.phantom_drain(history, settings),
+        roll_up(describe_segments(runs.where(is_segment()), settings), settings, with_charges=False),
+        costs.charging_cost(sessions_among(runs, settings), chargers, rates),
+        battery.rest_losses(runs, settings),
         battery.recalibration_loss(history, settings),
     )
 

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltrail.jobs.dashboard import Dashboard, publish_dashboard
 from voltrail.operators import logs, status, timelines
+from voltrail.operators.events import vehicle_events
 from voltrail.operators.sessions import charging_sessions
-from voltrail.operators.trips import TRIP_LISTS, driven_trips, trips, trips_and_sessions
+from voltrail.operators.trips import TRIP_LISTS, driven_trips, trips
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.tables import read_status
+from voltrail.sources.workspace import new_folder
 
 
 def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,7 @@ def trip_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def segment_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The efficiency, speed, climb and place labels of every drive of every trip."""
-    return logs.segment_details(driven_trips(read_status(spark, data_dir), settings))
+    return logs.segment_details(vehicle_events(read_status(spark, data_dir), settings, with_charges=False))
 
 
 def charging_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,9 +71,16 @@ def charging_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def trip_timeline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every trip as a sequence of drives and charges, with the parked gaps between them."""
-    return timelines.trip_timeline(trips(read_status(spark, data_dir), settings), settings)
+    return timelines.trip_timeline(vehicle_events(read_status(spark, data_dir), settings), settings)
 
 
 def day_timeline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every vehicle's days as sequences of drives and charges, with the parked gaps between them."""
-    return timelines.day_timeline(*trips_and_sessions(read_status(spark, data_dir), settings), settings)
+    return timelines.day_timeline(vehicle_events(read_status(spark, data_dir), settings), settings=settings)
+
+
+def publish_dashboard_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish trips, sessions, routes, calendars and timelines for lookups, and count what they hold per day."""
+    folder = new_folder(spark, "dashboard")
+    publish_dashboard(read_status(spark, data_dir), folder, settings)
+    return Dashboard(spark, folder).daily_contents()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.distributed.slices import sliced
 from voltrail.jobs import views
 from voltrail.models import missed_trips, states
-from voltrail.operators import fixes, labelling, quality, segments
+from voltrail.operators import events, fixes, labelling, quality, segments
 from voltrail.operators import trips as trip_operators
 from voltrail.operators.segments import DRIVE_COLUMNS, ENDPOINT_COLUMNS, ENERGY_COLUMNS, SEGMENT_KEY
 from voltrail.settings import DEFAULTS, Settings
@@ -62,7 +62,12 @@ def segment_energy(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def trip_charges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The charging sessions that start during a trip, with that trip."""
-    return trip_operators.trip_charges(trip_operators.trips(read_status(spark, data_dir), settings))
+    return events.trip_charges(events.vehicle_events(read_status(spark, data_dir), settings))
+
+
+def trip_charging_stops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every charging stop on a trip: its place, type, power and levels, and the distance before and after it."""
+    return events.charging_stops(events.vehicle_events(read_status(spark, data_dir), settings))
 
 
 def carry_location_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltrail.jobs import publish
 from voltrail.jobs.backfill import read_reports, run_backfill
 from voltrail.operators import enrichment, lookups, places, sketches
 from voltrail.settings import DEFAULTS, Settings
@@ -62,6 +63,14 @@ def backfill_over_nights(spark: SparkSession, data_dir: str, settings: Settings
     return read_reports(spark, enriched_table)
 
 
+def propagate_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish trips and sessions, carry one night's backfill into them, and list every place that it changed."""
+    tables = publish.Warehouse.under(new_folder(spark, "warehouse"))
+    warehouse = replace(tables, snapshots=table_path(data_dir, "vehicle_status"))
+    publish.publish_tables(spark, warehouse, settings)
+    return publish.propagate_backfill(spark, coordinate_enrichment(spark, data_dir), warehouse, settings)
+
+
 def nearest_known_address(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A city and altitude for each coordinate the geocoder never resolved, from the nearest one that it did."""
     candidates = backfill_candidates(spark, data_dir, settings)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltrail.jobs import ingest, publish
 from voltrail.operators import polls
-from voltrail.operators.trips import TRIP_LISTS, trips
+from voltrail.operators.trips import TRIP_LISTS
 from voltrail.plans.enrichment.queries import coordinate_enrichment
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources import landing, snapshots
@@ -69,8 +69,7 @@ def upsert_trip_changes(spark: SparkSession, data_dir: str, settings: Settings =
     """Publish the history's trips, update them with the landed polls, and list what that changed."""
     warehouse = _new_warehouse(spark)
     ingest.merge_history(read_status(spark, data_dir), warehouse.snapshots)
-    old_trips = trips(snapshots.read_snapshots(spark, warehouse.snapshots), settings)
-    publish.events_table(spark, warehouse.trips).replace(old_trips)
+    publish.publish_tables(spark, warehouse, settings)
     return publish.upsert_trips(read_table(spark, data_dir, "garage_polls"), warehouse, settings)
 
 

@@ -10,30 +10,39 @@ Until that file appears, readers see the previous version whole. A table has one
 """
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltrail.functions.clock import utc_date, utc_month
+from voltrail.functions.clock import EXACT_TIME_FORMAT, utc_date, utc_month
 from voltrail.sources import files
 
 PART = "part"
 UNDATED = "undated"
 
+# If set, a writer removes the folders that it wrote itself once that many versions, at least 2, do without them.
+KEEP_VERSIONS_SETTING = "spark.voltrail.keepVersions"
+
 
 class Layout(NamedTuple):
-    """How a table is partitioned: a description, stored to catch changes, and each row's partition name."""
+    """How a table is stored: a description, kept to catch changes, each row's partition name, and their order."""
 
     description: str
     partition: Column
+    order: tuple[str, ...] = ()
 
 
 def by_day(time: str) -> Layout:
-    """One partition per UTC day, named by its ISO date."""
-    return Layout(f"day of {time}", utc_date(time).cast("string"))
+    """One partition per UTC day, named by its ISO date, and one for the rows without a time."""
+    return Layout(f"day of {time}", F.coalesce(utc_date(time).cast("string"), F.lit(UNDATED)))
+
+
+def by_value(expression: str) -> Layout:
+    """One partition for each value of an SQL expression."""
+    return Layout(f"value of {expression}", F.expr(expression).cast("string"))
 
 
 def by_month(time: str) -> Layout:
@@ -60,6 +69,8 @@ class VersionedTable:
         self._versions = f"{location}/_versions"
         self.version = files.newest_version(spark, self._versions)
         self._state: dict[str, Any] = {"folders": {}, "properties": {}}
+        # For each folder that this object wrote, the last version that reads it.
+        self._last_read_by: dict[str, int] = {}
         if self.exists:
             self._state = files.read_version(spark, self._versions, self.version)
             if layout and layout.description != self._state["layout"]:
@@ -80,6 +91,10 @@ class VersionedTable:
         """What writers recorded together with their rows."""
         return self._state["properties"]
 
+    def folder_of(self, partition: str) -> str | None:
+        """Where a partition lies within the table. That changes each time it is written."""
+        return self._state["folders"].get(partition)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Scan the table, or some of its partitions."""
         if not self.exists:
@@ -94,6 +109,12 @@ class VersionedTable:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*folders)
 
+    def read_placed(self, partitions: Collection[str]) -> DataFrame:
+        """Scan some partitions, with each row's partition name in `part`."""
+        if self._state["folders"].keys().isdisjoint(partitions):
+            return self.read([]).withColumn(PART, F.lit(UNDATED))
+        return self.read(partitions).withColumn(PART, F.regexp_extract("_metadata.file_path", f".*/{PART}=([^/]*)", 1))
+
     def create(self, schema: StructType) -> None:
         """Write the first version without any rows, so that the table can be read before it is filled."""
         if self.exists:
@@ -115,16 +136,7 @@ class VersionedTable:
 
         `properties` are recorded in the same step. `unstored` names columns that only serve the layout.
         """
-        folder = f"data/{uuid.uuid4().hex}"
-        placed = rows.withColumn(PART, self._layout.partition).drop(*unstored)
-        placed.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self._location}/{folder}")
-
-        folders = self._partition_folders(folder)
-        if partitions is not None:
-            if strays := folders.keys() - set(partitions):
-                raise ValueError(f"some rows belong in partitions that are not being replaced: {sorted(strays)}")
-            folders |= {name: kept for name, kept in self._state["folders"].items() if name not in partitions}
-        self._publish(placed.drop(PART).schema, folders, properties or {})
+        self._write(rows.withColumn(PART, self._layout.partition).drop(*unstored), partitions, properties or {})
 
     def upsert(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows into the partitions they belong in. `resolve` reduces old and new rows to one per key."""
@@ -141,21 +153,27 @@ class VersionedTable:
             others = self.read(touched).join(groups, groups.columns, "left_anti")
             self.replace(rows.unionByName(others), touched)
 
-    def revise_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """`replace_groups` for groups that span partitions: only those in which a row differs are rewritten.
+    def revise(
+        self, stale: DataFrame, rows: DataFrame, keys: Sequence[str], unstored: Collection[str] = ()
+    ) -> list[str]:
+        """Replace the `stale` rows, which come from `read_placed`, by `rows`. Return the partitions that were
+        rewritten.
 
-        `rows` must be distinct. They are read twice and should be materialized.
+        Those are only the ones in which a row differs. `keys` tell rows apart. `rows` are read twice and should be
+        staged.
         """
-        both = self.read().join(groups, groups.columns, "left_semi").unionByName(rows)
-        if touched := self.partitions_of(both.groupBy(rows.columns).count().where(F.col("count") == 1)):
-            others = self.read(touched).join(groups, groups.columns, "left_anti")
-            self.replace(rows.where(self._layout.partition.isin(touched)).unionByName(others), touched)
+        placed = rows.withColumn(PART, self._layout.partition)
+        changes = differing_groups(stale, placed.drop(*unstored), [PART])
+        if touched := sorted(name for (name,) in changes.collect()):
+            others = self.read_placed(touched).join(stale.where(F.col(PART).isin(touched)), list(keys), "left_anti")
+            self._write(placed.drop(*unstored).where(F.col(PART).isin(touched)).unionByName(others), touched, {})
+        return touched
 
     def superseded_folders(self) -> list[str]:
         """The folders that this version does not read, for a retention job to expire.
 
         Expire only those that were already listed before the longest running job began: it may be reading an older
-        version or about to publish a newer one. For that reason the library deletes nothing itself.
+        version or about to publish a newer one. The library never deletes what an earlier run wrote.
         """
         written = {
             folder
@@ -164,6 +182,19 @@ class VersionedTable:
         }
         return sorted(f"{self._location}/{folder}" for folder in written - set(self._state["folders"].values()))
 
+    def _write(self, placed: DataFrame, partitions: Collection[str] | None, properties: Mapping[str, Any]) -> None:
+        folder = f"data/{uuid.uuid4().hex}"
+        ordered = placed.hint("rebalance", PART).sortWithinPartitions(PART, *self._layout.order)
+        ordered.write.partitionBy(PART).parquet(f"{self._location}/{folder}")
+
+        folders = self._partition_folders(folder)
+        self._last_read_by |= dict.fromkeys(folders.values(), self.version)
+        if partitions is not None:
+            if strays := folders.keys() - set(partitions):
+                raise ValueError(f"some rows belong in partitions that are not being replaced: {sorted(strays)}")
+            folders |= {name: kept for name, kept in self._state["folders"].items() if name not in partitions}
+        self._publish(placed.drop(PART).schema, folders, properties)
+
     def _publish(self, schema: StructType, folders: Mapping[str, str], properties: Mapping[str, Any]) -> None:
         state = {
             "layout": self._layout.description,
@@ -174,6 +205,16 @@ class VersionedTable:
         files.publish_version(self._spark, self._versions, self.version + 1, state)
         self.version += 1
         self._state = state
+        self._expire_own_folders()
+
+    def _expire_own_folders(self) -> None:
+        self._last_read_by |= dict.fromkeys(self._last_read_by.keys() & self._state["folders"].values(), self.version)
+        kept_versions = max(2, float(self._spark.conf.get(KEEP_VERSIONS_SETTING, "inf")))
+        for folder, version in list(self._last_read_by.items()):
+            if version <= self.version - kept_versions:
+                file_system, path = files.resolve(self._spark, f"{self._location}/{folder}")
+                file_system.delete(path, True)
+                del self._last_read_by[folder]
 
     def _partition_folders(self, folder: str) -> dict[str, str]:
         prefix = f"{PART}="
@@ -184,3 +225,11 @@ class VersionedTable:
 def read_current(spark: SparkSession, location: str) -> DataFrame:
     """Scan the newest version of a table."""
     return VersionedTable(spark, location).read()
+
+
+def differing_groups(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups whose rows differ between two tables. Only sums of row hashes are shuffled."""
+    # As JSON, a null cannot be mistaken for one in the next column.
+    row_hash = F.xxhash64(F.to_json(F.struct(*new.columns), {"timestampFormat": EXACT_TIME_FORMAT})).cast("decimal(20)")
+    signed = old.select(*keys, (-row_hash).alias("hash")).union(new.select(*keys, row_hash))
+    return signed.groupBy(*keys).agg(F.sum("hash").alias("balance")).where(F.col("balance") != 0).drop("balance")

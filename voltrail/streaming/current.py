@@ -1,57 +1,70 @@
 """Tables that hold the newest of something per key.
 
 Newest goes by event time and picking it is associative, so the stored table is all the state there is: late,
-repeated and replayed rows merge into it without harm. A batch is reduced first and rewrites only the buckets
-that its keys fall in.
+repeated and replayed rows merge into it without harm.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltrail.operators import lookups
 from voltrail.operators.status import latest_status
-from voltrail.sources.schemas import COORDINATE, VEHICLE
-from voltrail.sources.versioned import Layout, VersionedTable, by_hash, read_current
-from voltrail.sources.workspace import materialize
+from voltrail.sources.schemas import VEHICLE
+from voltrail.sources.versioned import VersionedTable, by_hash, by_value, read_current
+from voltrail.sources.workspace import stage
 from voltrail.streaming.sinks import DEFAULT_INTERVAL, update_after_each_batch
 
 DEFAULT_BUCKETS = 16
 
+# The property that lists the rows in each layer of the lookup table, and how many times the next layer's that must be.
+LAYER_ROWS = "layer_rows"
+LAYER_RATIO = 4
+
 
 def keep_latest_status(
     snapshots: DataFrame, location: str, interval: str | None = DEFAULT_INTERVAL, buckets: int = DEFAULT_BUCKETS
 ) -> StreamingQuery:
-    """Start keeping each vehicle's newest snapshot in a table. Vehicles that fall silent stay."""
-    return _keep_newest(snapshots, latest_status, location, by_hash(buckets, VEHICLE), interval)
+    """Start keeping each vehicle's newest snapshot in a table. Vehicles that fall silent stay.
 
+    A batch is reduced first and rewrites only the buckets that its vehicles fall in.
+    """
+    table = VersionedTable(snapshots.sparkSession, location, by_hash(buckets, VEHICLE))
+    if not table.exists:
+        table.create(latest_status(snapshots).schema)
 
-def keep_lookup_table(
-    elevation_batches: DataFrame,
-    geocoder_responses: DataFrame,
-    location: str,
-    interval: str | None = DEFAULT_INTERVAL,
-    buckets: int = DEFAULT_BUCKETS,
-) -> StreamingQuery:
-    """Start merging the streams of both services' answers into one lookup row per coordinate."""
-    answers = lookups.dated_answers(elevation_batches, geocoder_responses)
-    return _keep_newest(answers, lookups.newest_answers, location, by_hash(buckets, *COORDINATE), interval)
+    def update(batch: DataFrame) -> None:
+        table.upsert(stage(latest_status(batch)), latest_status)
 
+    return update_after_each_batch(snapshots, location, interval, update)
 
-def read_lookup_table(spark: SparkSession, location: str) -> DataFrame:
-    """The current content of the table that `keep_lookup_table` maintains."""
-    return lookups.lookup_values(read_current(spark, location))
 
-
-def _keep_newest(
-    rows: DataFrame, newest: Callable[[DataFrame], DataFrame], location: str, layout: Layout, interval: str | None
+def keep_lookup_table(
+    elevation_batches: DataFrame, geocoder_responses: DataFrame, location: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    table = VersionedTable(rows.sparkSession, location, layout)
+    """Start merging the streams of both services' answers into one lookup row per coordinate.
+
+    The table only grows, and a batch's coordinates are scattered all over it. So it is kept as a few layers, each much
+    smaller than the one below. A batch becomes the top layer, and swallows those that are not much larger than itself.
+    A row is thus rewritten a logarithmic number of times. `read_lookup_table` merges the layers.
+    """
+    answers = lookups.dated_answers(elevation_batches, geocoder_responses)
+    table = VersionedTable(answers.sparkSession, location, by_value("layer"))
     if not table.exists:
-        table.create(newest(rows).schema)
+        table.create(lookups.newest_answers(answers).schema)
 
     def update(batch: DataFrame) -> None:
-        table.upsert(materialize(newest(batch)), newest)
+        reduced, sizes = stage(lookups.newest_answers(batch)), list(table.properties.get(LAYER_ROWS, []))
+        rows, layers = reduced.count(), [str(len(sizes))]
+        while sizes and sizes[-1] <= LAYER_RATIO * rows:
+            rows += sizes.pop()
+            layers.append(str(len(sizes)))
+        merged = lookups.newest_answers(table.read(layers).unionByName(reduced)).withColumn("layer", F.lit(len(sizes)))
+        table.replace(merged, layers, {LAYER_ROWS: [*sizes, rows]}, unstored=["layer"])
 
-    return update_after_each_batch(rows, location, interval, update)
+    return update_after_each_batch(answers, location, interval, update)
+
+
+def read_lookup_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current content of the table that `keep_lookup_table` maintains."""
+    return lookups.lookup_values(lookups.newest_answers(read_current(spark, location)))

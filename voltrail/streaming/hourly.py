@@ -9,7 +9,7 @@ from voltrail.operators.activity import hourly_activity
 from voltrail.sources.schemas import TIME
 from voltrail.sources.snapshots import days_of, follow_snapshots, read_snapshots
 from voltrail.sources.versioned import VersionedTable, by_month
-from voltrail.sources.workspace import materialize
+from voltrail.sources.workspace import stage
 from voltrail.streaming.sinks import DEFAULT_INTERVAL, update_after_each_batch
 
 
@@ -27,7 +27,7 @@ def keep_hourly_activity(
         table.create(hourly_activity(snapshots).schema)
 
     def update(batch: DataFrame) -> None:
-        hours = materialize(batch.select(hour_start.alias("hour_start")).distinct())
+        hours = stage(batch.select(hour_start.alias("hour_start")).distinct())
         days = read_snapshots(spark, snapshot_table, days_of(hours, "hour_start"))
         # There is at most one row per hour of the calendar, which is safe to broadcast.
         recounted = hourly_activity(days.join(F.broadcast(hours), hour_start == F.col("hour_start"), "left_semi"))

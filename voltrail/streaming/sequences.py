@@ -1,71 +1,35 @@
-"""Tables that depend on the order of a vehicle's snapshots: sessions, home events, outages and trips.
+"""Streams that keep trips, sessions, home events and outages current, however late a snapshot arrives.
 
-A late snapshot can extend, split, renumber or remove earlier results, so they cannot be emitted once and for
-all. Nor are they derived again from the whole history. Two small tables lie beside the result:
-
-- `_digests` holds the few rows to which each day of each vehicle reduces. A batch renews only those of the
-  vehicles and days it touches, from the snapshot table that the stream follows.
-- `_openings` holds, for recent months, one row per vehicle that stands for all its digests before that month.
-
-Results are then linked from the last opening before the batch's earliest row. So the cost of a batch follows
-how late its rows are, not how long the history is. Every step replaces what it derives, so a batch that is
-replayed after a stop repairs whatever was left half done. Other settings or chargers need a new result table.
+A batch only says which vehicles gained rows on which days. Those days are read from the snapshot table that the stream
+follows, and `jobs.derived` does the rest. A batch that is replayed after a stop repairs whatever was left half done.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltrail.distributed import runs, steps
-from voltrail.distributed.slices import SLICE, sliced
-from voltrail.functions.clock import DAY, period_start
-from voltrail.jobs.publish import events_table
-from voltrail.operators import homes, outages
-from voltrail.operators.segments import segment_rule
-from voltrail.operators.sessions import session_columns, session_rule
-from voltrail.operators.trips import roll_up, trips
+from voltrail.jobs import derived
+from voltrail.operators.open_trips import SETTLED_AT
+from voltrail.operators.outages import ongoing_silences
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import TIME, VEHICLE
-from voltrail.sources.snapshots import days_of, follow_snapshots, read_snapshots
-from voltrail.sources.versioned import UNDATED, VersionedTable, by_month
-from voltrail.sources.workspace import materialize
+from voltrail.sources.snapshots import follow_snapshots, read_snapshots
+from voltrail.sources.versioned import UNDATED
+from voltrail.sources.workspace import stage
 from voltrail.streaming.sinks import DEFAULT_INTERVAL, update_after_each_batch
 
-# No snapshot newer than this can change a result row; null for a row that is still open. It picks the partition.
-SETTLED_AT = "settled_at"
-DAY_START = "day_start"
-
-# A batch that spans more months than this writes openings only for the last ones, where late rows are likely.
-MAX_NEW_OPENINGS = 3
-
-Transform = Callable[[DataFrame], DataFrame]
-
-
-class _Touched(NamedTuple):
-    """The vehicles and days that a batch has rows for, and those days as ISO dates."""
-
-    vehicle_days: DataFrame
-    days: list[str]
-
-
-@dataclass(frozen=True)
-class _Derivation:
-    """A batch operator in its parts.
 
-    Attributes:
-        cut: Reduces sliced snapshots to digests, each day on its own.
-        link: Turns digests into results with `settled_at`.
-        fold: Reduces a vehicle's digests to one that leads to the same later results.
-    """
-
-    cut: Transform
-    link: Transform
-    fold: Transform
+def keep_trips(
+    spark: SparkSession,
+    snapshot_table: str,
+    location: str,
+    settings: Settings = DEFAULTS,
+    interval: str | None = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Start keeping the trips current, including those under way."""
+    return _keep_current(spark, derived.trips_derivation(location, None, settings), snapshot_table, interval)
 
 
 def keep_charging_sessions(
@@ -76,14 +40,7 @@ def keep_charging_sessions(
     interval: str | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Start keeping the charging sessions current. A charge under way is shown as far as it is known."""
-    rules = [session_rule(settings)]
-
-    def link(pieces: DataFrame) -> DataFrame:
-        sessions = runs.link_pieces(pieces, rules)
-        return sessions.select(VEHICLE, *session_columns(settings), F.col("next_slice").alias(SETTLED_AT))
-
-    derivation = _Derivation(partial(runs.cut_pieces, rules=rules), link, partial(runs.fold_pieces, rules=rules))
-    return _keep_current(spark, derivation, snapshot_table, location, interval)
+    return _keep_current(spark, derived.sessions_derivation(location, settings), snapshot_table, interval)
 
 
 def keep_home_events(
@@ -94,12 +51,7 @@ def keep_home_events(
     interval: str | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Start keeping the arrivals at and departures from home current, for chargers that do not change."""
-
-    def link(cut: DataFrame) -> DataFrame:
-        return homes.link_crossings(cut).withColumn(SETTLED_AT, F.col("event_time"))
-
-    derivation = _Derivation(partial(homes.cut_crossings, zones=homes.home_zones(chargers)), link, steps.fold_steps)
-    return _keep_current(spark, derivation, snapshot_table, location, interval)
+    return _keep_current(spark, derived.home_events_derivation(location, chargers), snapshot_table, interval)
 
 
 def keep_polling_outages(
@@ -110,85 +62,26 @@ def keep_polling_outages(
     interval: str | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Start keeping the outages current. Ongoing ones grow with every batch, whichever vehicles it holds."""
-
-    def link(cut: DataFrame) -> DataFrame:
-        return outages.link_silences(cut, settings).withColumn(SETTLED_AT, F.col("resumed_at"))
-
-    derivation = _Derivation(partial(outages.cut_silences, settings=settings), link, steps.fold_steps)
-    return _keep_current(spark, derivation, snapshot_table, location, interval)
-
-
-def keep_trips(
-    spark: SparkSession,
-    snapshot_table: str,
-    location: str,
-    settings: Settings = DEFAULTS,
-    interval: str | None = DEFAULT_INTERVAL,
-) -> StreamingQuery:
-    """Start keeping the trips current, including those under way.
-
-    No month of trips is ever closed, since a trip can take its destination from a fix at any later time. So the
-    touched vehicles are linked from all their digests, and the months in which that changes a trip are rewritten.
-    """
-    rules = [segment_rule(settings), session_rule(settings)]
-    table = events_table(spark, location)
-    if not table.exists:
-        table.create(trips(read_snapshots(spark, snapshot_table, days=[]), settings).schema)
+    tables = derived.DerivedTables(spark, derived.outages_derivation(location, settings))
+    outages, sightings = tables.results
 
     def update(batch: DataFrame) -> None:
-        touched = _touched_days(batch)
-        digests = _renew_digests(spark, partial(runs.cut_pieces, rules=rules), touched, snapshot_table, location)
-        vehicles = materialize(touched.vehicle_days.select(VEHICLE).distinct())
-        pieces = digests.read().join(vehicles, VEHICLE, "left_semi")
-        table.revise_groups(vehicles, materialize(roll_up(runs.link_pieces(pieces, rules), settings)))
+        _take_in(spark, tables, snapshot_table, batch)
+        ongoing = ongoing_silences(sightings.read(), settings).withColumn(SETTLED_AT, F.col("resumed_at"))
+        outages.replace(ongoing, [UNDATED], unstored=[SETTLED_AT])
 
     return update_after_each_batch(follow_snapshots(spark, snapshot_table), location, interval, update)
 
 
 def _keep_current(
-    spark: SparkSession, derivation: _Derivation, snapshot_table: str, location: str, interval: str | None
+    spark: SparkSession, derivation: derived.Derivation, snapshot_table: str, interval: str | None
 ) -> StreamingQuery:
-    results = VersionedTable(spark, location, by_month(SETTLED_AT))
-    openings = VersionedTable(spark, f"{location}/_openings", by_month("opens"))
-    if not results.exists:
-        nothing = sliced(read_snapshots(spark, snapshot_table, days=[]))
-        results.create(derivation.link(derivation.cut(nothing)).drop(SETTLED_AT).schema)
-
-    def update(batch: DataFrame) -> None:
-        touched = _touched_days(batch)
-        digests = _renew_digests(spark, derivation.cut, touched, snapshot_table, location)
-        _relink(derivation, digests, openings, results, min(touched.days, default=UNDATED))
-
+    update = partial(_take_in, spark, derived.DerivedTables(spark, derivation), snapshot_table)
+    location = derivation.outputs[0].location
     return update_after_each_batch(follow_snapshots(spark, snapshot_table), location, interval, update)
 
 
-def _touched_days(batch: DataFrame) -> _Touched:
-    vehicle_days = materialize(batch.select(VEHICLE, period_start(TIME, DAY).alias(DAY_START)).distinct())
-    return _Touched(vehicle_days, days_of(vehicle_days, DAY_START))
-
-
-def _renew_digests(
-    spark: SparkSession, cut: Transform, touched: _Touched, snapshot_table: str, location: str
-) -> VersionedTable:
-    history = sliced(read_snapshots(spark, snapshot_table, touched.days)).withColumn(DAY_START, period_start(TIME, DAY))
-    renewed = cut(history.join(touched.vehicle_days, [VEHICLE, DAY_START], "left_semi"))
-    digests = VersionedTable(spark, f"{location}/_digests", by_month(DAY_START))
-    digests.replace_groups(touched.vehicle_days, renewed.withColumn(DAY_START, period_start(SLICE, DAY)))
-    return digests
-
-
-def _relink(
-    derivation: _Derivation, digests: VersionedTable, openings: VersionedTable, results: VersionedTable, first_day: str
-) -> None:
-    """Renew the openings and results that digests from `first_day` on can affect. ISO dates order as text."""
-    since = max((month for month in openings.partitions if month <= first_day), default="")
-    months = sorted(month for month in {*digests.partitions, *openings.partitions} if month >= since)
-
-    recent = digests.read(months).drop(DAY_START)
-    if since:
-        recent = recent.unionByName(openings.read([since]))
-    if later_months := [month for month in months if month > since]:
-        starts = [F.lit(f"{month}T00:00:00Z").cast("timestamp") for month in later_months[-MAX_NEW_OPENINGS:]]
-        folded = [derivation.fold(recent.where(F.col(SLICE) < start)).withColumn("opens", start) for start in starts]
-        openings.replace(reduce(DataFrame.unionByName, folded), later_months, unstored=["opens"])
-    results.replace(derivation.link(recent), [*months, UNDATED], unstored=[SETTLED_AT])
+def _take_in(spark: SparkSession, tables: derived.DerivedTables, snapshot_table: str, batch: DataFrame) -> None:
+    vehicle_days = stage(batch.select(VEHICLE, derived.day_of(TIME).alias(derived.DAY)).distinct())
+    days = [day for (day,) in vehicle_days.select(derived.DAY).distinct().collect()]
+    tables.update(read_snapshots(spark, snapshot_table, days), days, vehicle_days)

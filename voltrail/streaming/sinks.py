@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from voltrail.sources.workspace import stages_released
+
 # How often a stream looks for new data. With an interval of None it takes what there is and then stops.
 DEFAULT_INTERVAL = "5 minutes"
 
@@ -19,8 +21,16 @@ def append_to(
 def update_after_each_batch(
     rows: DataFrame, location: str, interval: str | None, update: Callable[[DataFrame], None]
 ) -> StreamingQuery:
-    """Call `update` with every batch. After a stop the last batch may come again, which must do no harm."""
-    return _writer(rows, location, interval).foreachBatch(lambda batch, _: update(batch)).start()
+    """Call `update` with every batch. After a stop the last batch may come again, which must do no harm.
+
+    What a batch stages is removed when it ends.
+    """
+
+    def run(batch: DataFrame, _: int) -> None:
+        with stages_released(batch.sparkSession):
+            update(batch)
+
+    return _writer(rows, location, interval).foreachBatch(run).start()
 
 
 def await_all(queries: Sequence[StreamingQuery], poll_seconds: int = 5) -> None:
