@@ -1,5 +1,8 @@
 """An exact Jaccard self-join on word shingles, by the size-aware method of Deng, Tao and Li (SIGMOD 2018).
 
+A set cannot link if too many of its shingles are in no other set. For most sets a third of the postings proves that,
+and only the remaining ones are worked on in full. No link is lost by this.
+
 Each set's shingles are ordered from rare to frequent. Two sets that overlap enough have their first common shingle,
 and their first two, in a short prefix of both. Candidates are found in one of two ways:
 
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from voltrail.llm.frames import document_key, filter_by_keys, named
 from voltrail.llm.links import compare_blocks, label_groups
 from voltrail.llm.shingles import describe_set, shared_tokens
-from voltrail.sources.workspace import stage
+from voltrail.sources.workspace import shuffle_files_released, stage
 
 # The boundary is sought up to this size. Beyond it a block's subsets would not fit into one row.
 MAX_SMALL_SIZE = 256
@@ -54,6 +57,11 @@ class JaccardJoin:
         """The threshold as a fraction, so that a similarity right at it is decided in integers."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
+    @property
+    def screened_share(self) -> float:
+        """A share of the hash space in which nearly every original text has more shingles than a link may lack."""
+        return min(1.0, 1.4 * (1 - self.threshold) + 0.01)
+
 
 def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """For each row of `doc_id` and `text`: `doc_id`, `n_shingles`, `component_id`, `n_links` and `text_hash`.
@@ -63,8 +71,8 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     is linked with its copies. A text without words, null included, has no shingles and no links. A row without an
     id takes no part either, and its `component_id` is null.
     """
-    described = docs.select(*named(document_key()), describe_set("text", join.shingle_words).alias("set"))
-    rows = stage(described.select(*document_key(), "set.*"))
+    description = describe_set("text", join.shingle_words, join.screened_share).alias("set")
+    rows = stage(docs.select(*named(document_key()), description).select(*document_key(), "set.*"))
     takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     sets = stage(
         rows.where(takes_part)
@@ -72,19 +80,22 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
         .agg(
             F.count("*").alias("copies"),
             F.min("doc_id").alias("first_id"),
-            *(F.any_value(name).alias(name) for name in ("size", "probes")),
+            F.min_by("text_hash", "doc_id").alias("text_hash"),
+            *(F.any_value(name).alias(name) for name in ("size", "in_share", "probes")),
         )
     )
 
-    tokens = shared_tokens(docs.where(F.col("doc_id").isNotNull()), sets, join.shingle_words)
-    members = stage(_linkable_sets(tokens, sets, join.ratio))
+    with shuffle_files_released(docs.sparkSession):
+        suspects = stage(_suspects(docs.where(F.col("doc_id").isNotNull()), sets, join))
+        their_texts = filter_by_keys(docs, suspects.withColumnRenamed("first_id", "doc_id"), document_key())
+        members = stage(_linkable_sets(shared_tokens(their_texts, suspects, join.shingle_words), suspects, join.ratio))
     boundary = cheapest_boundary(members) if join.size_boundary is None else join.size_boundary
     blocks = stage(_blocks(members, boundary, join))
     summaries = compare_blocks(
         blocks, _candidates(blocks, join.ratio), lambda left, right: _are_similar(left, right, join.ratio)
     )
 
-    groups = label_groups(sets, summaries).select("node", "component_id", "n_links")
+    groups = stage(label_groups(sets, summaries).where(F.col("n_links") > 0).select("node", "component_id", "n_links"))
     return rows.join(groups, takes_part & (F.col("set_id") == F.col("node")), "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -129,6 +140,14 @@ def _share_of_size(share: Fraction) -> Column:
     return F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
 
 
+def _suspects(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The sets that may have a link. Any other has, within the screened share alone, too many shingles of its own."""
+    tokens = shared_tokens(docs, sets, join.shingle_words, join.screened_share)
+    shared = tokens.groupBy(F.col("set_id").alias("node")).agg(F.sum("weight").alias("shared"))
+    own = F.col("in_share") - F.zeroifnull("shared")
+    return sets.join(shared, "node", "left").where(F.col("size") - own >= _share_of_size(join.ratio))
+
+
 def _linkable_sets(tokens: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The sets that share enough shingles to have a link, with their tokens from rare to frequent.
 

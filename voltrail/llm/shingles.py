@@ -7,6 +7,7 @@ Shingles that have the very same holders are then folded into one *token*, whose
 copies that share 500 shingles with nobody else have one token in common. Overlaps are sums of weights, exactly.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,35 +54,43 @@ class ShingleSets:
         self.ids = np.zeros(len(texts), np.uint64)
         np.add.at(self.ids, self.owners, self.shingles)
 
+    def in_share(self, share: float) -> np.ndarray:
+        """The positions of the shingles whose hashes lie in the lowest share of all possible ones."""
+        return np.flatnonzero(self.shingles >> 32 < round(share * 2**32))
 
-def describe_set(text: Column | str, shingle_words: int) -> Column:
-    """A struct of the `set_id` and `size` of a text's set, and a few of its shingles as `probes`."""
+
+def describe_set(text: Column | str, shingle_words: int, share: float) -> Column:
+    """A struct of the `set_id` and `size` of a text's set, its shingles `in_share`, and a few of them as `probes`."""
 
     def describe(texts: Texts) -> pa.Array:
         sets = ShingleSets(texts, shingle_words)
         probed = np.flatnonzero(mix(sets.shingles + sets.ids[sets.owners]) % PROBE_INTERVAL == 0)
         offsets = np.searchsorted(sets.owners[probed], np.arange(len(texts) + 1))
         probes = list_array(offsets, sets.shingles[probed].view(np.int64))
-        return struct_array(set_id=sets.ids.view(np.int64), size=sets.sizes, probes=probes)
+        in_share = np.bincount(sets.owners[sets.in_share(share)], minlength=len(texts))
+        return struct_array(set_id=sets.ids.view(np.int64), size=sets.sizes, in_share=in_share, probes=probes)
 
-    return map_texts(text, describe, "set_id long, size long, probes array<long>")
+    return map_texts(text, describe, "set_id long, size long, in_share long, probes array<long>")
 
 
-def shared_tokens(docs: DataFrame, sets: DataFrame, shingle_words: int) -> DataFrame:
+def shared_tokens(docs: DataFrame, sets: DataFrame, shingle_words: int, share: float = 1.0) -> DataFrame:
     """The tokens of each set that another set may hold too: `set_id`, `token`, its `frequency` and its `weight`.
 
-    `sets` has the `size` and `probes` of each distinct set of `docs`. A token's weight can come in several rows,
-    which add up. Postings meet in buckets by shingle. Those of a hot shingle are dealt out by set instead: it is
-    a token of its own, and its frequency, which only serves to order tokens, is estimated from the probes.
+    Only the shingles in a `share` of the hash space are looked at, the same for all sets. `sets` has the `size` and
+    `probes` of each distinct set of `docs`. A token's weight can come in several rows, which add up. Postings meet in
+    buckets by shingle. Those of a hot shingle are dealt out by set instead: it is a token of its own, and its
+    frequency, which only serves to order tokens, is estimated from the probes.
     """
     postings, probes = sets.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.sum(F.size("probes")))).first()
-    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, -(-postings // POSTINGS_PER_BUCKET))
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(share * postings / POSTINGS_PER_BUCKET))
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(sets, probes))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_blocks(batch["text"].unique()):
-                yield _packed_postings(ShingleSets(texts, shingle_words), buckets, hot.value[0])
+                found = ShingleSets(texts, shingle_words)
+                wanted = found.in_share(share)
+                yield _packed_postings(found.shingles[wanted], found.ids[found.owners[wanted]], buckets, hot.value[0])
 
     def fold(key: tuple[pa.Scalar, ...], packs: pa.Table) -> pa.Table:
         shingles, holders = (_unpacked(packs[name]) for name in ("shingles", "holders"))
@@ -104,12 +113,11 @@ def _hot_shingles(sets: DataFrame, probes: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[order], found["count"].to_numpy()[order] * PROBE_INTERVAL
 
 
-def _packed_postings(sets: ShingleSets, buckets: int, hot_shingles: np.ndarray) -> pa.RecordBatch:
+def _packed_postings(shingles: np.ndarray, holders: np.ndarray, buckets: int, hot: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket that gets postings. Those of hot shingles go to a second range of buckets."""
-    holders = sets.ids[sets.owners]
-    targets = sets.shingles % np.uint64(buckets)
-    hot = positions_in(sets.shingles, hot_shingles)
-    targets[hot] = holders[hot] % np.uint64(buckets) + np.uint64(buckets)
+    targets = shingles % np.uint64(buckets)
+    salted = positions_in(shingles, hot)
+    targets[salted] = holders[salted] % np.uint64(buckets) + np.uint64(buckets)
 
     order = np.argsort(targets.astype(np.min_scalar_type(2 * buckets)), kind="stable")
     firsts = np.flatnonzero(starts_run(targets[order]))
@@ -117,7 +125,7 @@ def _packed_postings(sets: ShingleSets, buckets: int, hot_shingles: np.ndarray)
     return pa.record_batch(
         {
             "bucket": targets[order[firsts]].view(np.int64),
-            "shingles": binary_array(offsets, sets.shingles[order]),
+            "shingles": binary_array(offsets, shingles[order]),
             "holders": binary_array(offsets, holders[order]),
         }
     )
