@@ -36,12 +36,14 @@ def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column], into
 
     `keys` maps key columns of `results` to expressions on `rows`. Null keys match each other.
     """
-    aliases = {name: unused_name() for name in keys}
+    aliases, own = ({name: unused_name() for name in keys} for _ in range(2))
     packed = into or unused_name()
     values = F.struct(*(name for name in results.columns if name not in keys)).alias(packed)
     right = results.select(*(F.col(name).alias(alias) for name, alias in aliases.items()), values)
-    matches = [keys[name].eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    joined = rows.join(right, matches, "left").drop(*aliases.values())
+    # With the keys computed first, a text that is only needed for its hash stays out of the shuffle.
+    left = rows.withColumns({own[name]: key for name, key in keys.items()})
+    matches = [F.col(own[name]).eqNullSafe(F.col(aliases[name])) for name in keys]
+    joined = left.join(right, matches, "left").drop(*aliases.values(), *own.values())
     return joined if into else _unpack(joined, packed)
 
 
