@@ -40,13 +40,13 @@ def test_shortages_go_to_siblings_before_ancestors(spark, mixture, expected):
     assert [budgets[leaf[2]] for leaf in LEAVES] == expected
 
 
-@pytest.mark.parametrize("range_documents", [5, 10_000])
-def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, range_documents):
+@pytest.mark.parametrize("count", [900, 20_000])
+def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, count):
     rng = random.Random(1)
     langs, sources = ["en", "en", "de", None], ["hot"] * 6 + ["a", "b", "rare", None]
-    rows = [(i, "w " * rng.randint(0, 40), rng.choice(langs), rng.choice(sources)) for i in range(900)]
+    rows = [(i, "w " * rng.randint(0, 40), rng.choice(langs), rng.choice(sources)) for i in range(count)]
     docs = spark.createDataFrame(rows, DOCUMENTS)
-    mixture = Mixture({("web",): 4}, {"rare": "books"}, max_epochs=3, seed=5, range_documents=range_documents)
+    mixture = Mixture({("web",): 4}, {"rare": "books"}, max_epochs=3, seed=5)
     plan = plan_mixture(docs, mixture)
 
     left = {(leaf.lang, leaf.source): leaf.budget for leaf in plan.collect()}

@@ -29,7 +29,7 @@ class Mixture:
     `weights` maps paths such as `("web",)`, `("web", "en")` or `("web", "en", "news")` to a weight among siblings. A
     node that is not named weighs 1, and one of weight 0 is left out. `domains` maps sources to domains; the others are
     in `default_domain`. The budget is `total_tokens`, or else `corpus_share` times the tokens of the input. No
-    document is used more than `max_epochs` times. `range_documents` is about how many documents a task sorts.
+    document is used more than `max_epochs` times.
     """
 
     weights: Mapping[tuple[str | None, ...], float] = field(default_factory=dict)
@@ -39,7 +39,6 @@ class Mixture:
     corpus_share: float = 1.0
     max_epochs: int = 1
     seed: int = 0
-    range_documents: int = 10_000
 
     def __post_init__(self) -> None:
         if self.max_epochs < 1 or min([self.corpus_share, self.total_tokens or 0, *self.weights.values()]) < 0:
@@ -137,7 +136,7 @@ def _share_among_siblings(nodes: DataFrame, path: list[str]) -> DataFrame:
 def _cuts(rows: DataFrame, leaves: DataFrame, mixture: Mixture) -> DataFrame:
     """For each leaf, the place in its unfinished epoch at which its `remainder` of tokens is reached."""
     in_range = [*LEVELS, "range"]
-    ranges = F.ceil(F.col("documents") / mixture.range_documents)
+    ranges = F.ceil(F.sqrt("documents"))
     placed = (
         attach(rows, leaves, _keys(LEVELS))
         .where(F.col("remainder").isNotNull())
