@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltrail.jobs import backfill as backfill_job
 from voltrail.jobs import ingest as ingest_job
 from voltrail.jobs import publish as publish_job
-from voltrail.jobs import dashboard, views
+from voltrail.jobs import compaction, dashboard, views
 from voltrail.operators.lookups import coordinate_enrichment
 from voltrail.plans.catalog import all_queries
 from voltrail.session import build_session
@@ -44,6 +44,7 @@ OPTIONS = {
     "warehouse": {"help": "folder of the snapshot, quarantine, enriched, trips and charging sessions tables"},
     "target": {"help": "where to keep the result"},
     "buckets": {"type": int, "help": "parts that the vehicles are spread over, fixed when the table is created"},
+    "file_rows": {"type": int, "help": "the most rows that one file gets"},
     "interval": {
         "type": lambda text: None if text == "once" else text,
         "help": "time between batches, or 'once' to take what has landed and stop",
@@ -76,6 +77,17 @@ def ingest(
     print(json.dumps(result._asdict()))
 
 
+def compact(
+    spark: SparkSession,
+    settings: Settings,
+    snapshots: str,
+    file_rows: int = compaction.DEFAULT_FILE_ROWS,
+    output: str | None = None,
+) -> None:
+    """Rewrite the settled days of the snapshot table into few files without copies, and report on each."""
+    _deliver(compaction.compact_snapshots(spark, snapshots, settings, file_rows), output)
+
+
 def backfill(
     spark: SparkSession, settings: Settings, snapshots: str, elevations: str, addresses: str, enriched: str
 ) -> None:
@@ -222,6 +234,7 @@ COMMANDS = [
     query,
     sql,
     ingest,
+    compact,
     backfill,
     polls_to_trips,
     upsert_trips,
@@ -239,7 +252,7 @@ COMMANDS = [
 ]
 
 # These change stored rows according to their age, so they must be told what time it is.
-NEED_AS_OF = (backfill, polls_to_trips, propagate_backfill)
+NEED_AS_OF = (compact, backfill, polls_to_trips, propagate_backfill)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voltrail.operators import enrichment
 from voltrail.settings import Settings
 from voltrail.sources.schemas import COORDINATE, ENRICHMENT_COLUMNS, SNAPSHOT_KEY, STATUS_COLUMNS, STATUS_DATE, TIME
-from voltrail.sources.snapshots import on_days, read_snapshots
+from voltrail.sources.snapshots import compacted_days, on_days, read_snapshots
 from voltrail.sources.versioned import VersionedTable, by_day
 from voltrail.sources.workspace import materialize, stage
 
@@ -35,13 +35,15 @@ class EnrichedSnapshots:
     def __init__(self, spark: SparkSession, snapshot_table: str, enriched_table: str) -> None:
         self.table = VersionedTable(spark, enriched_table, by_day(TIME))
         self._stored = read_snapshots(spark, snapshot_table)
-        self.rows_per_day = _count_rows_per_day(self._stored)
+        # A count alone would miss late rows that make up for the copies which compaction dropped.
+        compacted, counts = compacted_days(spark, snapshot_table), _count_rows_per_day(self._stored)
+        self.rows_per_day = {day: [rows, compacted.folder_of(day)] for day, rows in counts.items()}
         taken_in = self.table.properties.get(ROWS_PER_DAY, {})
         self.grown_days = {day for day, rows in self.rows_per_day.items() if taken_in.get(day) != rows}
 
     def editions(self) -> dict[str, list]:
         """For each day, a value that changes whenever its rows do."""
-        return {day: [rows, self.table.folder_of(day)] for day, rows in self.rows_per_day.items()}
+        return {day: [*rows, self.table.folder_of(day)] for day, rows in self.rows_per_day.items()}
 
     def read(self, days: set[str] | None = None) -> DataFrame:
         """The rows of the given ISO dates, or of all."""

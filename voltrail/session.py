@@ -1,6 +1,7 @@
 """A Spark session tuned for the jobs. The library gives the same results on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Get or create a session. Leave `master` unset under spark-submit, which supplies it."""
     builder = SparkSession.builder.appName("voltrail").config(map={**RECOMMENDED_CONF, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one of Spark's settings for the length of a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)

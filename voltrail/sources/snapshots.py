@@ -1,17 +1,23 @@
-"""The snapshot table: append-only Parquet, partitioned by the UTC date of the poll."""
+"""The snapshot table: append-only Parquet, partitioned by the UTC date of the poll.
+
+Days that have been compacted lie in a versioned table within it, which names the appended files that it replaces.
+"""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from voltrail.functions.clock import utc_date
 from voltrail.sources import files
 from voltrail.sources.schemas import SNAPSHOT_KEY, STATUS_COLUMNS, STATUS_DATE, STATUS_SCHEMA, TIME
+from voltrail.sources.versioned import VersionedTable, by_day
 from voltrail.sources.workspace import stage
 
 SCHEMAS_FOLDER = "_schemas"
+COMPACTED_FOLDER = "_compacted"
+REPLACED_FILES = "replaced_files"
 
 
 class SchemaMismatch(ValueError):
@@ -112,10 +118,28 @@ def read_snapshots(spark: SparkSession, location: str, days: Collection[str] | N
 
     Files from before the address columns read as null there.
     """
+    rows, compacted = read_appended(spark, location), compacted_days(spark, location)
+    if replaced := compacted.properties.get(REPLACED_FILES):
+        rows = rows.where(~is_in_files(replaced))
+    if days is not None:
+        rows = on_days(rows, days)
+    return rows.unionByName(with_status_date(compacted.read(days))) if compacted.exists else rows
+
+
+def read_appended(spark: SparkSession, location: str) -> DataFrame:
+    """Scan the files that were appended to the table, including any that compaction has replaced."""
     rows = spark.read.schema(STATUS_SCHEMA).parquet(location)
-    if STATUS_DATE not in rows.columns:
-        rows = with_status_date(rows)
-    return rows if days is None else on_days(rows, days)
+    return rows if STATUS_DATE in rows.columns else with_status_date(rows)
+
+
+def is_in_files(paths: Collection[str]) -> Column:
+    """Whether an appended row is from one of these files of the table. Spark tests that before it opens any."""
+    return F.expr(f"substring_index(_metadata.file_path, '/', -2) IN ({', '.join(map(repr, ['', *paths]))})")
+
+
+def compacted_days(spark: SparkSession, location: str) -> VersionedTable:
+    """The compacted part of the table, in which each file is sorted by vehicle and time."""
+    return VersionedTable(spark, f"{location}/{COMPACTED_FOLDER}", by_day(TIME)._replace(order=tuple(SNAPSHOT_KEY)))
 
 
 def on_days(rows: DataFrame, days: Collection[str]) -> DataFrame:

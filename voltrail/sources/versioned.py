@@ -156,17 +156,15 @@ class VersionedTable:
     def revise(
         self, stale: DataFrame, rows: DataFrame, keys: Sequence[str], unstored: Collection[str] = ()
     ) -> list[str]:
-        """Replace the `stale` rows, which come from `read_placed`, by `rows`. Return the partitions that were
-        rewritten.
+        """Replace the `stale` rows, which come from `read_placed`, by `rows`.
 
-        Those are only the ones in which a row differs. `keys` tell rows apart. `rows` are read twice and should be
-        staged.
+        Only the partitions in which a row differs are rewritten, and they are returned. `keys` tell rows apart. `rows`
+        are read twice and should be staged.
         """
-        placed = rows.withColumn(PART, self._layout.partition)
-        changes = differing_groups(stale, placed.drop(*unstored), [PART])
-        if touched := sorted(name for (name,) in changes.collect()):
+        placed = rows.withColumn(PART, self._layout.partition).drop(*unstored)
+        if touched := sorted(name for (name,) in differing_groups(stale, placed, [PART]).collect()):
             others = self.read_placed(touched).join(stale.where(F.col(PART).isin(touched)), list(keys), "left_anti")
-            self._write(placed.drop(*unstored).where(F.col(PART).isin(touched)).unionByName(others), touched, {})
+            self._write(placed.where(F.col(PART).isin(touched)).unionByName(others), touched, {})
         return touched
 
     def superseded_folders(self) -> list[str]:

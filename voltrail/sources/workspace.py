@@ -3,11 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltrail.session import with_setting
 from voltrail.sources.files import resolve
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -72,12 +73,6 @@ def stages_released(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-@contextmanager
-def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+def shuffle_files_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each write in the block as it ends, not at some later garbage collection."""
-    previous = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, previous)
+    return with_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
