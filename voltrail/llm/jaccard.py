@@ -16,23 +16,26 @@ The lists hold blocks of like sets rather than sets, and a candidate is a pair o
 gives all of its overlaps, so thousands of near copies are compared without a row for each pair.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltrail.llm.frames import document_key, filter_by_keys, named
 from voltrail.llm.links import compare_blocks, label_groups
 from voltrail.llm.shingles import describe_set, shared_tokens
-from voltrail.sources.workspace import shuffle_files_released, stage
+from voltrail.sources.workspace import materialize, shuffle_files_released, stage
 
 # The boundary is sought up to this size. Beyond it a block's subsets would not fit into one row.
 MAX_SMALL_SIZE = 256
 # A set takes up at least this much of a block, which bounds the number of its members and so the matrices.
-MIN_SET_LOAD = 256
+MIN_SET_LOAD = 512
+LOTS_PER_BLOCK = 16
 MATRIX_COLUMNS = 1024
 
 
@@ -90,7 +93,7 @@ def jaccard_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
         their_texts = filter_by_keys(docs, suspects.withColumnRenamed("first_id", "doc_id"), document_key())
         members = stage(_linkable_sets(shared_tokens(their_texts, suspects, join.shingle_words), suspects, join.ratio))
     boundary = cheapest_boundary(members) if join.size_boundary is None else join.size_boundary
-    blocks = stage(_blocks(members, boundary, join))
+    blocks = materialize(_blocks(members, boundary, join))
     summaries = compare_blocks(
         blocks, _candidates(blocks, join.ratio), lambda left, right: _are_similar(left, right, join.ratio)
     )
@@ -164,7 +167,7 @@ def _linkable_sets(tokens: DataFrame, sets: DataFrame, ratio: Fraction) -> DataF
         tokens.withColumnRenamed("set_id", "node")
         .repartition("node")
         .groupBy("node", "token", "frequency")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").cast("int").alias("weight"))
         .withColumn("tail", F.sum("weight").over(to_the_end))
         .join(sets.select("node", "size", "copies"), "node")
         .groupBy("node", "size", "copies")
@@ -182,14 +185,14 @@ def _linkable_sets(tokens: DataFrame, sets: DataFrame, ratio: Fraction) -> DataF
 def _blocks(members: DataFrame, boundary: int, join: JaccardJoin) -> DataFrame:
     """Gather like sets into blocks, each with the `probes` that it looks up and the `entries` that it is listed under.
 
-    A family that is too large for a block is split by the last token of the prefix, and further by hash.
+    A family is dealt out over as many blocks as it fills. What is dealt are its branches, the sets whose prefixes end
+    alike, so that chance members of a family stay with their own copies. A large branch is dealt in several lots.
     """
-    load = F.greatest(F.size("tokens"), F.lit(MIN_SET_LOAD))
-    loads = members.groupBy("family", "branch").agg(F.sum(load).alias("load"))
-    crowded = loads.groupBy("family").agg(F.sum("load").alias("load")).where(F.col("load") > join.block_tokens)
-    splits = loads.join(crowded, "family", "left_semi")
-    part = F.pmod("node", F.ceil(F.col("load") / join.block_tokens))
-    block = F.when(F.col("load").isNull(), F.col("family")).otherwise(F.xxhash64("family", "branch", part))
+    load = F.sum(F.greatest(F.size("tokens"), F.lit(MIN_SET_LOAD))) / join.block_tokens
+    parts = members.groupBy("family").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
+    lots = members.groupBy("family", "branch").agg(F.ceil(load * LOTS_PER_BLOCK).alias("lots"))
+    splits = stage(lots.join(parts, "family"))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("branch", F.pmod("node", "lots")), "parts"))
 
     # The larger set of a pair looks the smaller one up. They overlap in a larger share of the smaller one.
     as_larger, as_smaller = _share_of_size(join.ratio), _share_of_size(2 * join.ratio / (1 + join.ratio))
@@ -251,26 +254,23 @@ def _candidates(blocks: DataFrame, ratio: Fraction) -> DataFrame:
 
 def _are_similar(left: pa.StructArray, right: pa.StructArray, ratio: Fraction) -> np.ndarray:
     """Which sets of one block link with which of another. Overlaps are products over the tokens that both have."""
-    left_tokens, right_tokens = (side.field("token").flatten().to_numpy() for side in (left, right))
-    left_rows, right_rows = (side.field("token").value_parent_indices().to_numpy() for side in (left, right))
-    weights = left.field("weight").flatten().to_numpy()
-    common = np.intersect1d(left_tokens, right_tokens)
-
+    of_left, of_right = (side.field("token").flatten().unique() for side in (left, right))
+    common = of_left.filter(pc.is_in(of_left, of_right))
     overlaps = np.zeros((len(left), len(right)))
-    for start in range(0, len(common), MATRIX_COLUMNS):
-        columns = common[start : start + MATRIX_COLUMNS]
-        weighted = _matrix(len(left), columns, left_rows, left_tokens, weights)
-        overlaps += weighted @ _matrix(len(right), columns, right_rows, right_tokens, np.ones(len(right_rows))).T
+    for weights, held in zip(_weight_matrices(left, common), _weight_matrices(right, common)):
+        overlaps += weights @ np.sign(held).T
 
     size_sums = np.add.outer(left.field("size").to_numpy(), right.field("size").to_numpy())
     return overlaps * (ratio.numerator + ratio.denominator) >= size_sums * ratio.numerator
 
 
-def _matrix(height: int, columns: np.ndarray, rows: np.ndarray, tokens: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A dense matrix of the values whose tokens are among the sorted `columns`."""
-    near = np.flatnonzero((tokens >= columns[0]) & (tokens <= columns[-1]))
-    places = np.searchsorted(columns, tokens[near])
-    is_column = columns[places] == tokens[near]
-    matrix = np.zeros((height, len(columns)))
-    matrix[rows[near[is_column]], places[is_column]] = values[near[is_column]]
-    return matrix
+def _weight_matrices(members: pa.StructArray, tokens: pa.Array) -> Iterator[np.ndarray]:
+    """The weight that each member has of each token, for `MATRIX_COLUMNS` of the tokens at a time."""
+    rows = members.field("token").value_parent_indices().to_numpy()
+    columns = pc.index_in(members.field("token").flatten(), tokens).fill_null(-1).to_numpy()
+    weights = members.field("weight").flatten().to_numpy()
+    for start in range(0, len(tokens), MATRIX_COLUMNS):
+        matrix = np.zeros((len(members), min(MATRIX_COLUMNS, len(tokens) - start)))
+        inside = np.flatnonzero((columns >= start) & (columns < start + MATRIX_COLUMNS))
+        matrix[rows[inside], columns[inside] - start] = weights[inside]
+        yield matrix

@@ -36,7 +36,8 @@ def compare_blocks(
             yield pa.record_batch(list(np.hstack(found)), names=SUMMARY_FIELDS)
 
     def members(side: str) -> DataFrame:
-        return blocks.select(F.col("block").alias(side), F.col("members").alias(f"{side}_members"))
+        # Near copies compress so well that their size on disk must not be taken as leave to broadcast them.
+        return blocks.select(F.col("block").alias(side), F.col("members").alias(f"{side}_members")).hint("merge")
 
     with_left = pairs.join(members("left"), "left")
     is_one_block = F.col("left") == F.col("right")

@@ -86,10 +86,12 @@ def shared_tokens(docs: DataFrame, sets: DataFrame, shingle_words: int, share: f
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(sets, probes))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
-            for texts in text_blocks(batch["text"].unique()):
+            for texts in text_blocks(batch["text"]):
                 found = ShingleSets(texts, shingle_words)
                 wanted = found.in_share(share)
+                wanted = wanted[_first_sightings(found.ids, sent)[found.owners[wanted]]]
                 yield _packed_postings(found.shingles[wanted], found.ids[found.owners[wanted]], buckets, hot.value[0])
 
     def fold(key: tuple[pa.Scalar, ...], packs: pa.Table) -> pa.Table:
@@ -113,6 +115,15 @@ def _hot_shingles(sets: DataFrame, probes: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[order], found["count"].to_numpy()[order] * PROBE_INTERVAL
 
 
+def _first_sightings(set_ids: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Whether each set is new to the task, which thus sends a set once however many copies it reads."""
+    is_new = np.zeros(len(set_ids), bool)
+    for position, set_id in enumerate(set_ids.tolist()):
+        is_new[position] = set_id not in seen
+        seen.add(set_id)
+    return is_new
+
+
 def _packed_postings(shingles: np.ndarray, holders: np.ndarray, buckets: int, hot: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket that gets postings. Those of hot shingles go to a second range of buckets."""
     targets = shingles % np.uint64(buckets)
