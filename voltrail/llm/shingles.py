@@ -28,7 +28,7 @@ from voltrail.llm.arrays import (
 )
 from voltrail.llm.text import Texts, Tokens, map_texts, struct_array, text_blocks
 
-POSTINGS_PER_BUCKET = 2_000_000
+POSTINGS_PER_BUCKET = 1_000_000
 # One posting in this many is looked at to find the shingles whose lists must be split. Results do not depend on it.
 PROBE_INTERVAL = 256
 MIN_HOT_PROBES = 32
