@@ -36,7 +36,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert [after["line_dedup"][i].text for i in (0, 1, 600)] == [clean[0] + footer, clean[1], ""]
     assert all(row.n_chars == len(row.text) for row in after["line_dedup"].values())
     assert after["jaccard_join"].keys() == {*clean, 600}
-    assert len(after["source_mixing"].keys() - {600}) in (160, 161)
+    assert after["source_mixing"].keys() < clean.keys() and len(after["source_mixing"]) in (160, 161)
     assert after["sentencepiece"].keys() == after["source_mixing"].keys()
     decoded = docs.select("doc_id", queries.house_tokenizer(spark).decode("ids")).collect()
     assert all(text == after["source_mixing"][doc_id].text for doc_id, text in decoded)

@@ -57,7 +57,7 @@ def test_each_leaf_gives_the_shortest_prefix_of_its_epochs(spark, count):
         if left[doc.lang, doc.source] > 0:
             left[doc.lang, doc.source] -= len(doc.text) // 2
             expected.append(doc)
-    assert bag(select_mixture(docs, plan, mixture).where("text != ''")) == bag(expected)
+    assert bag(select_mixture(docs, plan, mixture)) == bag(expected)
     assert {doc.epoch for doc in expected} == {0, 1, 2}
 
 

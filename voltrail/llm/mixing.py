@@ -53,10 +53,10 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     `docs` has `doc_id`, `lang` and `source`. `tokens` gives a row's number of tokens, by default the words of its
     `text`. A leaf's selection is the shortest prefix of its epochs that reaches its budget, so it is over by less than
     one document. A null language or source is a node like any other. Null and empty texts, like null or negative
-    counts, have no tokens and come along where they fall. Rows of one leaf with the same id, null included, share
+    counts, have no tokens and are never chosen. Rows of one leaf with the same id, null included, share
     their place in the order and are chosen together.
     """
-    return select_mixture(docs, plan_mixture(docs, mixture, tokens), mixture)
+    return select_mixture(docs, plan_mixture(docs, mixture, tokens), mixture, tokens)
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
@@ -76,13 +76,14 @@ def plan_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = None
     return stage(attach(budgets.drop("remainder"), cuts, _keys(LEVELS)))
 
 
-def select_mixture(docs: DataFrame, plan: DataFrame, mixture: Mixture) -> DataFrame:
+def select_mixture(docs: DataFrame, plan: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """The rows that a plan chooses, once for each `epoch`."""
     packed = unused_name()
     leaf = F.col(packed)
     in_last_epoch = F.coalesce(_place(leaf["full_epochs"], mixture) <= leaf["cut"], F.lit(False))
     epochs = leaf["full_epochs"] + in_last_epoch.cast("int")
-    planned = attach(docs, plan.select(*LEVELS, "full_epochs", "cut"), _leaf(mixture), into=packed)
+    has_tokens = F.col("text").rlike(r"\S") if tokens is None else tokens.cast("long") > 0
+    planned = attach(docs.where(has_tokens), plan.select(*LEVELS, "full_epochs", "cut"), _leaf(mixture), into=packed)
     return planned.where(epochs > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1))).drop(packed)
 
 
