@@ -11,6 +11,7 @@ every border, and the work of any exact join approaches the square of a label's
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,25 +95,32 @@ def _placements(nodes: DataFrame, join: RangeJoin) -> DataFrame:
     radius = math.sqrt(max(0.0, 2 - 2 * join.min_cosine))
 
     @F.arrow_udf("array<struct<cell: long, is_guest: boolean>>")
-    def place(vectors: pa.Array, cell_counts: pa.Array) -> pa.Array:
-        shapes = np.column_stack([cell_counts.to_numpy(), vectors.value_lengths().to_numpy()])
-        found = []
-        for shape in np.unique(shapes, axis=0):
-            chosen = np.flatnonzero((shapes == shape).all(axis=1))
-            points = _unit(_matrix(vectors.take(chosen)))
-            homes, goes_to = cells_of(points, _fitted_pivots(pivots.value, *shape), radius)
-            point, cell = np.nonzero(goes_to)
-            found.append(np.stack([chosen[point], cell, cell != homes[point]]))
-        found = np.hstack(found)
-        row, cell, is_guest = found[:, np.argsort(found[0], kind="stable")]
-        offsets = np.searchsorted(row, np.arange(len(vectors) + 1))
-        return list_array(offsets, struct_array(cell=cell, is_guest=is_guest.astype(bool)))
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for vectors, cell_counts in batches:
+            for start in range(0, len(vectors), join.block_vectors):
+                some = slice(start, start + join.block_vectors)
+                yield _cell_lists(vectors[some], cell_counts[some], pivots.value, radius)
 
     cell_count = F.least(F.ceil(F.count("*") / join.cell_vectors), F.lit(len(drawn)))
     spaces = nodes.groupBy(*SPACE).agg(cell_count.alias("cells"))
     return nodes.join(spaces, SPACE).select(*SPACE, "node", "copies", "vector", F.inline(place("vector", "cells")))
 
 
+def _cell_lists(vectors: pa.Array, cell_counts: pa.Array, drawn: list[np.ndarray], radius: float) -> pa.Array:
+    """The cells that each vector goes to. Those with equally many cells and dimensions are placed together."""
+    shapes = np.column_stack([cell_counts.to_numpy(), vectors.value_lengths().to_numpy()])
+    parts = []
+    for shape in np.unique(shapes, axis=0):
+        chosen = np.flatnonzero((shapes == shape).all(axis=1))
+        homes, goes_to = cells_of(_unit(_matrix(vectors.take(chosen))), _fitted_pivots(drawn, *shape), radius)
+        point, cell = np.nonzero(goes_to)
+        parts.append(np.stack([chosen[point], cell, cell != homes[point]]))
+    found = np.hstack(parts)
+    row, cell, is_guest = found[:, np.argsort(found[0], kind="stable")]
+    offsets = np.searchsorted(row, np.arange(len(vectors) + 1))
+    return list_array(offsets, struct_array(cell=cell, is_guest=is_guest.astype(bool)))
+
+
 def _blocks(placements: DataFrame, join: RangeJoin) -> DataFrame:
     """The residents and the guests of each cell, in blocks."""
     placements = stage(placements)
