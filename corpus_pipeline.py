@@ -4,15 +4,18 @@ Each stage takes `(spark, docs, sf_dir)`, where `docs` is what the stage before
 the corpus tables. All stages but the last return the columns of their input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail import build_session
 from voltrail.llm import queries
 from voltrail.llm.jaccard import drop_near_duplicates
 from voltrail.llm.line_dedup import dedup_lines
 from voltrail.llm.mixing import mix_sources
 from voltrail.llm.quality_rules import judge_quality
-from voltrail.sources.workspace import stage
+from voltrail.sources.workspace import new_folder, stages_released
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +59,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read back."""
-    docs = queries.read_corpus_table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read back.
+
+    The results stay there for inspection. Whatever else a stage needed is removed as soon as it ends.
+    """
+    docs, folder = queries.read_corpus_table(spark, sf_dir), new_folder(spark, "corpus")
+    for name, apply in STAGES:
+        with stages_released(spark):
+            apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("--data", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="new folder to write the token ids to as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole `row`, where its results cannot replace anything."""
     return docs.select(*needed, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
