@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.llm.arrays import list_array
+from voltrail.llm.frames import with_group_figure
 from voltrail.llm.links import compare_blocks, label_groups
 from voltrail.llm.text import struct_array
 from voltrail.sources.workspace import stage
@@ -34,7 +35,7 @@ class RangeJoin:
     """Vectors link at a cosine of `min_cosine` or more. The other fields affect only the cost.
 
     A label gets a pivot for every `cell_vectors` of its distinct vectors, up to `max_pivots`, which is also how many
-    vectors the driver holds. `block_vectors` is about how many vectors a block has.
+    vectors are collected. `block_vectors` is about how many vectors a block has.
     """
 
     min_cosine: float = 0.93
@@ -102,8 +103,8 @@ def _placements(nodes: DataFrame, join: RangeJoin) -> DataFrame:
                 yield _cell_lists(vectors[some], cell_counts[some], pivots.value, radius)
 
     cell_count = F.least(F.ceil(F.count("*") / join.cell_vectors), F.lit(len(drawn)))
-    spaces = nodes.groupBy(*SPACE).agg(cell_count.alias("cells"))
-    return nodes.join(spaces, SPACE).select(*SPACE, "node", "copies", "vector", F.inline(place("vector", "cells")))
+    counted = with_group_figure(nodes, SPACE, cell_count.alias("cells"))
+    return counted.select(*SPACE, "node", "copies", "vector", F.inline(place("vector", "cells")))
 
 
 def _cell_lists(vectors: pa.Array, cell_counts: pa.Array, drawn: list[np.ndarray], radius: float) -> pa.Array:
@@ -123,11 +124,9 @@ def _cell_lists(vectors: pa.Array, cell_counts: pa.Array, drawn: list[np.ndarray
 
 def _blocks(placements: DataFrame, join: RangeJoin) -> DataFrame:
     """The residents and the guests of each cell, in blocks."""
-    placements = stage(placements)
     side = [*SPACE, "cell", "is_guest"]
-    sizes = placements.groupBy(*side).agg(F.ceil(F.count("*") / join.block_vectors).alias("parts"))
     return (
-        placements.join(sizes, side)
+        with_group_figure(stage(placements), side, F.ceil(F.count("*") / join.block_vectors).alias("parts"))
         .groupBy(*side, F.pmod(F.xxhash64("node"), "parts").alias("part"))
         .agg(F.collect_list(F.struct("node", "copies", "vector")).alias("members"))
         .select(F.struct(*side, "part").alias("block"), "members")

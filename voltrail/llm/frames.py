@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.sources.workspace import stage
+
 # A hash table of this many pairs of numbers takes under 100 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -47,6 +49,11 @@ def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column], into
     return joined if into else _unpack(joined, packed)
 
 
+def with_group_figure(rows: DataFrame, keys: list[str], figure: Column) -> DataFrame:
+    """Add an aggregate of each group to its rows. Unlike a window, this lets adaptive execution split a hot group."""
+    return rows.join(stage(rows.groupBy(*keys).agg(figure)), keys)
+
+
 def filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Mapping[str, Column], keep: bool = True) -> DataFrame:
     """The rows whose keys, as in `attach`, are listed; or with `keep=False` the others. A null key is never listed.
 

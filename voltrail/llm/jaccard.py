@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltrail.llm.frames import document_key, filter_by_keys, named
+from voltrail.llm.frames import document_key, filter_by_keys, named, with_group_figure
 from voltrail.llm.links import compare_blocks, label_groups
 from voltrail.llm.shingles import describe_set, shared_tokens
 from voltrail.sources.workspace import materialize, shuffle_files_released, stage
@@ -117,8 +117,8 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     groups = jaccard_groups(docs, join).where(F.col("n_links") > 0)
     key = F.struct(*document_key())
     linked = stage(groups.groupBy(*document_key(), "component_id").agg(F.count("*").alias("rows")))
-    firsts = linked.groupBy("component_id").agg(F.min(key).alias("first"))
-    verdicts = linked.join(firsts, "component_id").withColumn("stays", key == F.col("first"))
+    with_first = with_group_figure(linked, ["component_id"], F.min(key).alias("first"))
+    verdicts = with_first.withColumn("stays", key == F.col("first"))
     exceptions = stage(verdicts.where(~F.col("stays") | (F.col("rows") > 1)).select(*document_key(), "stays"))
 
     untouched = filter_by_keys(docs, exceptions, document_key(), keep=False)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.distributed.components import connected_components
+from voltrail.llm.frames import with_group_figure
 from voltrail.sources.workspace import stage
 
 SUMMARY_FIELDS = ["node", "leader", "n_links"]
@@ -57,9 +58,8 @@ def label_groups(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     edges = summaries.where(F.col("node") != F.col("leader")).select("node", "leader").toDF("a", "b")
     links = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = stage(connected_components(edges).join(links, "node").join(nodes.select("node", "first_id"), "node"))
-    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = linked.join(names, "component").select("node", "component_id", "n_links")
-    return nodes.join(labels, "node", "left").withColumns(
+    labels = with_group_figure(linked, ["component"], F.min("first_id").alias("component_id"))
+    return nodes.join(labels.select("node", "component_id", "n_links"), "node", "left").withColumns(
         {
             "component_id": F.coalesce("component_id", "first_id"),
             "n_links": F.zeroifnull("n_links") + F.col("copies") - 1,

@@ -4,7 +4,7 @@ It minimises the non-negative unbiased risk of Kiryo et al. (2017). The share of
 that risk needs, comes from the best-bin estimate of Garg et al. (2021).
 
 Each text falls into one cell of a fixed grid of measures. The numbers of trusted and of unlabelled texts per cell
-are all that the risk depends on. So the fit covers every row, without a sample, and the driver gets at most one
+are all that the risk depends on. So the fit covers every row, without a sample, and collects at most one
 row per cell (300,000) however large the corpus is.
 """
 

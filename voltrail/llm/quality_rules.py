@@ -3,7 +3,7 @@ via Importance Resampling", 2023), on top of fixed rules for length and repetiti
 
 Words, runs of punctuation and pairs of them are hashed into a fixed number of buckets. One multinomial over the
 buckets is counted on trusted text and one on the raw corpus, each on all of it. Tasks add up their own counts, so
-no text is shuffled, and what reaches the driver and is broadcast has one number per bucket.
+no text is shuffled, and what is collected and broadcast has one number per bucket.
 """
 
 from collections.abc import Iterator
