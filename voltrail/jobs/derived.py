@@ -10,17 +10,20 @@ An update digests the changed days again. A vehicle whose digests differ is link
 the first difference, and only the days of a result table in which a row then differs are rewritten. So the cost follows
 how many vehicles changed and how late, not how long the history is.
 
-The digests are written last. An update that stops half-way therefore finds the same differences again, and finishes
+The digests are published last. An update that stops half-way therefore finds the same differences again, and finishes
 the work. Other settings or chargers need new tables.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
+from copy import copy
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial, reduce
-from itertools import groupby
+from functools import partial
 from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +123,23 @@ def outages_derivation(location: str, settings: Settings) -> Derivation:
     return Derivation(partial(outages.cut_silences, settings=settings), steps.fold_steps, [ended, sightings])
 
 
+class _Change(NamedTuple):
+    """What an update works from.
+
+    Attributes:
+        days: The days that were digested again, and `digests` all that those days now have.
+        resumed: The vehicles whose digests differ, each with the date of the opening to resume from, `since`.
+        starts: The distinct values of `since`.
+        openings: The openings as they were before the update.
+    """
+
+    days: set[str]
+    digests: DataFrame
+    resumed: DataFrame
+    starts: set[str]
+    openings: VersionedTable
+
+
 class DerivedTables:
     """The `results` of a derivation, which are created empty if need be, and the state that lets them be updated."""
 
@@ -160,57 +180,58 @@ class DerivedTables:
             changed = differing_groups(outdated, renewed, [VEHICLE, DAY]).groupBy(VEHICLE).agg(F.min(DAY).alias(DAY))
             usable = F.filter(F.lit([FROM_THE_START, *self._openings.partitions]), lambda opens: opens <= F.col(DAY))
             resumed = stage(changed.select(VEHICLE, F.array_max(usable).alias("since")))
-            rewritten = self._relink(resumed, of_the_days, days)
-            self._digests.replace(of_the_days, days, progress)
-            self._move_openings_on()
-        return rewritten
-
-    def _relink(self, resumed: DataFrame, of_the_days: DataFrame, days: Collection[str]) -> list[list[str]]:
-        """Renew the results and later openings of each `resumed` vehicle from the opening that it has in `since`."""
-        starts = sorted(since for (since,) in resumed.select("since").distinct().collect())
-        if not starts:
-            return [[] for _ in self.results]
-
-        def from_the_earliest(table: VersionedTable) -> set[str]:
-            return {name for name in table.partitions if name >= starts[0]}
-
-        def of_resumed(rows: DataFrame, condition: Column) -> DataFrame:
-            return rows.join(resumed, VEHICLE).where(condition)
-
-        day, since = F.col(DAY), F.col("since")
-        digests = self._digests.read(from_the_earliest(self._digests) - set(days)).unionByName(of_the_days)
-        pieces = of_resumed(digests, day >= since).unionByName(of_resumed(self._openings.read(starts), day == since))
-
-        rewritten = []
-        for output, table in zip(self._derivation.outputs, self.results):
-            stale = of_resumed(table.read_placed(from_the_earliest(table)), F.col(PART) >= since)
-            rewritten.append(table.revise(stale, stage(output.link(pieces)), output.keys, unstored=[SETTLED_AT]))
-
-        if later := sorted(from_the_earliest(self._openings) - {starts[0]}):
-            valid = self._openings.read(later).join(resumed, VEHICLE, "left").where(since.isNull() | (day <= since))
-            self._openings.replace(self._fold_at(pieces, later).unionByName(valid.drop("since")), later)
-        return rewritten
-
-    def _move_openings_on(self) -> None:
-        """Fold the whole fleet for each date that has become an opening, from the opening before it."""
-        present, wanted = self._openings.partitions, opening_dates(self._digests.partitions)
+            starts = {since for (since,) in resumed.select("since").distinct().collect()}
+            change = _Change(set(days), of_the_days, resumed, starts, copy(self._openings))
+
+            # The tables do not depend on each other, so their jobs run side by side.
+            with ThreadPoolExecutor() as pool:
+
+                def start(step: Callable, *arguments: Any) -> Future:
+                    return pool.submit(copy_context().run, inheritable_thread_target(self._spark)(step), *arguments)
+
+                relinked = [start(self._relink, change, *each) for each in zip(self._derivation.outputs, self.results)]
+                reopened = start(self._renew_openings, change)
+                self._digests.replace(of_the_days, days, progress, publish_after=[*relinked, reopened])
+        return [step.result() for step in relinked]
+
+    def _relink(self, change: _Change, output: Output, table: VersionedTable) -> list[str]:
+        """Renew each resumed vehicle's results from its opening on."""
+        if not change.starts:
+            return []
+        pieces = self._pieces(change, change.starts).join(change.resumed, VEHICLE).where(_is_needed())
+        recent = table.read_placed([name for name in table.partitions if name >= min(change.starts)])
+        stale = recent.join(change.resumed, VEHICLE).where(F.col(PART) >= F.col("since"))
+        return table.revise(stale, stage(output.link(pieces)), output.keys, unstored=[SETTLED_AT])
+
+    def _renew_openings(self, change: _Change) -> None:
+        """Fold the resumed vehicles at their later openings, and the whole fleet at dates that become openings."""
+        present, wanted = set(change.openings.partitions), opening_dates(change.days.union(self._digests.partitions))
         bases = {
-            opens: max((earlier for earlier in present if earlier < opens), default=FROM_THE_START)
-            for opens in sorted(wanted - set(present))
+            opens: max(earlier for earlier in (FROM_THE_START, *present) if earlier <= opens)
+            for opens in wanted
+            if opens not in present or any(start < opens for start in change.starts)
         }
-        folded = []
-        for base, dates in groupby(bases, key=bases.get):
-            dates = list(dates)
-            digests = self._digests.read([day for day in self._digests.partitions if base <= day < dates[-1]])
-            folded.append(self._fold_at(digests.unionByName(self._openings.read([base])), dates))
-        if folded:
-            self._openings.replace(reduce(DataFrame.unionByName, folded), wanted ^ set(present))
-
-    def _fold_at(self, pieces: DataFrame, dates: list[str]) -> DataFrame:
-        """The openings for several dates at once. A vehicle's past before each is folded as a vehicle of its own."""
-        before_each = pieces.withColumn("opens", F.explode(F.lit(dates))).where(F.col(DAY) < F.col("opens"))
+        if not bases:
+            return
+
+        targets = F.map_from_arrays(F.lit([*bases]), F.lit([*bases.values()]))
+        before_each = (
+            self._pieces(change, change.starts.union(bases.values()))
+            .join(change.resumed, VEHICLE, "left")
+            .select("*", F.explode(targets).alias("opens", "base"))
+            .withColumn("since", F.least("since", "base"))
+            .where(_is_needed() & (F.col("is_opening") | (F.col(DAY) < F.col("opens"))))
+        )
+        # A vehicle's past before each date is folded as a vehicle of its own. Folding an opening leaves it as it is.
         folded = self._derivation.fold(before_each.withColumn(VEHICLE, F.struct(VEHICLE, "opens")))
-        return folded.withColumns({DAY: F.col(VEHICLE)["opens"], VEHICLE: F.col(VEHICLE)[VEHICLE]})
+        dated = folded.withColumns({DAY: F.col(VEHICLE)["opens"], VEHICLE: F.col(VEHICLE)[VEHICLE]})
+        self._openings.replace(dated, bases.keys() | (present - wanted))
+
+    def _pieces(self, change: _Change, starts: set[str]) -> DataFrame:
+        """The openings at these dates, and all digests from the first of them on, as they are after the change."""
+        unchanged = self._digests.read({day for day in self._digests.partitions if day >= min(starts)} - change.days)
+        digests = unchanged.unionByName(change.digests).withColumn("is_opening", F.lit(False))
+        return digests.unionByName(change.openings.read(starts).withColumn("is_opening", F.lit(True)))
 
     def _create_tables(self) -> None:
         nothing = sliced(self._spark.createDataFrame([], STATUS_SCHEMA).limit(0))
@@ -226,9 +247,14 @@ def day_of(time: str) -> Column:
     return utc_date(time).cast("string")
 
 
-def opening_dates(days: Sequence[str]) -> set[str]:
+def opening_dates(days: Collection[str]) -> set[str]:
     """The starts of the last day, week and month but one that have rows. They suit rows that are less or more late."""
     dates = [date.fromisoformat(day) for day in days]
     periods = dates, [day - timedelta(day.weekday()) for day in dates], [day.replace(day=1) for day in dates]
     starts = (start for starts in periods for start in sorted(set(starts))[-2:-1])
     return {start.isoformat() for start in starts if start > min(dates)}
+
+
+def _is_needed() -> Column:
+    """Whether a piece is part of the past that is resumed `since` some date: the opening then, or a later digest."""
+    return F.when(F.col("is_opening"), F.col(DAY) == F.col("since")).otherwise(F.col(DAY) >= F.col("since"))

@@ -11,6 +11,7 @@ Until that file appears, readers see the previous version whole. A table has one
 
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import Future
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,12 +132,18 @@ class VersionedTable:
         partitions: Collection[str] | None = None,
         properties: Mapping[str, Any] | None = None,
         unstored: Collection[str] = (),
+        publish_after: Collection[Future] = (),
     ) -> None:
         """Make `rows` the content of the given partitions, or of the whole table, in one step.
 
-        `properties` are recorded in the same step. `unstored` names columns that only serve the layout.
+        `properties` are recorded in the same step. `unstored` names columns that only serve the layout. The rows are
+        written at once, but that step waits for the work in `publish_after` to succeed.
         """
-        self._write(rows.withColumn(PART, self._layout.partition).drop(*unstored), partitions, properties or {})
+        placed = rows.withColumn(PART, self._layout.partition).drop(*unstored)
+        folders = self._write(placed, partitions)
+        for work in publish_after:
+            work.result()
+        self._publish(placed.drop(PART).schema, folders, properties or {})
 
     def upsert(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows into the partitions they belong in. `resolve` reduces old and new rows to one per key."""
@@ -164,7 +171,8 @@ class VersionedTable:
         placed = rows.withColumn(PART, self._layout.partition).drop(*unstored)
         if touched := sorted(name for (name,) in differing_groups(stale, placed, [PART]).collect()):
             others = self.read_placed(touched).join(stale.where(F.col(PART).isin(touched)), list(keys), "left_anti")
-            self._write(placed.where(F.col(PART).isin(touched)).unionByName(others), touched, {})
+            folders = self._write(placed.where(F.col(PART).isin(touched)).unionByName(others), touched)
+            self._publish(placed.drop(PART).schema, folders, properties={})
         return touched
 
     def superseded_folders(self) -> list[str]:
@@ -180,7 +188,8 @@ class VersionedTable:
         }
         return sorted(f"{self._location}/{folder}" for folder in written - set(self._state["folders"].values()))
 
-    def _write(self, placed: DataFrame, partitions: Collection[str] | None, properties: Mapping[str, Any]) -> None:
+    def _write(self, placed: DataFrame, partitions: Collection[str] | None) -> dict[str, str]:
+        """Write the rows, and return the folders of a version in which they replace those partitions."""
         folder = f"data/{uuid.uuid4().hex}"
         ordered = placed.hint("rebalance", PART).sortWithinPartitions(PART, *self._layout.order)
         ordered.write.partitionBy(PART).parquet(f"{self._location}/{folder}")
@@ -191,7 +200,7 @@ class VersionedTable:
             if strays := folders.keys() - set(partitions):
                 raise ValueError(f"some rows belong in partitions that are not being replaced: {sorted(strays)}")
             folders |= {name: kept for name, kept in self._state["folders"].items() if name not in partitions}
-        self._publish(placed.drop(PART).schema, folders, properties)
+        return folders
 
     def _publish(self, schema: StructType, folders: Mapping[str, str], properties: Mapping[str, Any]) -> None:
         state = {
