@@ -6,13 +6,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ON, at, frame, snapshot, write_tables
+from tests.builders import ON, PLACES, at, frame, snapshot, write_tables
 from tests.comparison import rows_of
 from voltrail import charging_sessions, read_snapshots, trips
-from voltrail.operators import logs, routes
+from voltrail.distributed import MAX_GROUP_ROWS_SETTING
+from voltrail.operators import homes, logs, routes
 from voltrail.operators.enrichment import apply_lookup
 from voltrail.plans.catalog import all_queries
-from voltrail.sources.schemas import COORDINATE, ENRICHMENT_COLUMNS
+from voltrail.sources.schemas import COORDINATE, ENRICHMENT_COLUMNS, HOME_CHARGER_SCHEMA
 from voltrail.sources.snapshots import append_snapshots
 from voltrail.sources.tables import read_status
 from voltrail.sources.workspace import stage
@@ -128,6 +129,22 @@ def test_the_route_join_splits_a_crowded_day(spark, skew_in_kilobytes):
     assert per_task.sum() == 9_000 and per_task.max() < 2_000
 
 
+def test_a_pool_car_at_its_depot_is_spread_over_tasks_without_adaptive_execution(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", False)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(MAX_GROUP_ROWS_SETTING, 100)
+    in_and_out = [
+        snapshot(at("00:00") + timedelta(seconds=step), latitude=48.0, longitude=2.0 + step % 2 / 100)
+        for step in range(3_000)
+    ]
+    depot = frame(spark, [{"vehicle_id": "V", **PLACES["A"], "radius_m": 50.0}], HOME_CHARGER_SCHEMA)
+
+    cut = homes.cut_crossings(frame(spark, in_and_out), homes.home_zones(depot))
+    per_task = cut.select(F.spark_partition_id().alias("task")).toArrow().to_pandas().groupby("task").size()
+
+    assert per_task.sum() == 3_000 and per_task.max() < 1_000
+
+
 def test_the_lookup_join_splits_a_hot_place_and_spreads_unlocated_rows(spark, skew_in_kilobytes):
     latitudes = [[0.0, None, step / 1_000][step % 3] for step in range(9_000)]
     rows = [
