@@ -146,11 +146,10 @@ def find_matches(texts: Texts, index: SimpleNamespace, scan: LicenseScan) -> pa.
 
 
 def align(template: np.ndarray, text: np.ndarray) -> Alignment:
-    """The best local alignment (Smith-Waterman) within a band: template word `i` may meet text words `i` to `i +
-    extra`.
+    """The best local alignment (Smith-Waterman) within a band.
 
-    `extra` is how much longer the text is. Each row holds only the band, so the same column of the row above is the
-    diagonal neighbour. Gaps along a row are a running maximum.
+    Template word `i` may meet the text words from `i` on, as many more as the text is longer. Each row holds only the
+    band, so the same column of the row above is the diagonal neighbour. Gaps along a row are a running maximum.
     """
     width = len(text) - len(template) + 1
     is_match = sliding_window_view(text, width) == template[:, None]

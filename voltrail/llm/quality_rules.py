@@ -1,5 +1,4 @@
-"""Quality filtering by a hashed n-gram likelihood ratio (after Xie et al., "Data Selection for Language Models
-via Importance Resampling", 2023), on top of fixed rules for length and repetition.
+"""Quality filtering by a hashed n-gram likelihood ratio (Xie et al., 2023), and rules for length and repetition.
 
 Words, runs of punctuation and pairs of them are hashed into a fixed number of buckets. One multinomial over the
 buckets is counted on trusted text and one on the raw corpus, each on all of it. Tasks add up their own counts, so
