@@ -28,6 +28,9 @@ from voltrail.sources.workspace import new_folder, stage
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
+# An executor and its Python worker each hold a batch several times over, outside the heap. Spark's default is 64 MB.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 # The house recipe: four fifths of the corpus, half of each domain in English, and the curated sources twice if need be.
 DOMAIN_WEIGHTS = {"web": 6, "reference": 3, "books": 1}
 DOMAIN_SOURCES = {"reference": ["src12", "src13", "src14", "src15", "src16"], "books": ["src17", "src18", "src19"]}
@@ -41,7 +44,8 @@ TRAINING_MIXTURE = Mixture(
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Scan one table of the corpus."""
+    """Scan one table of the corpus. Unless the session has a batch size of its own, it gets one that suits text."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
     return spark.read.parquet(table_path(data_dir, name))
 
 

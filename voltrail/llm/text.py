@@ -127,14 +127,12 @@ def text_blocks(strings: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[T
         yield Texts.of([text or b"" for text in strings[first:end].cast(pa.large_binary()).to_pylist()])
 
 
-def map_texts(
-    text: Column | str, compute: Callable[[Texts], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
-) -> Column:
+def map_texts(text: Column | str, compute: Callable[[Texts], pa.Array], result_type: str) -> Column:
     """The column of what `compute` returns for each text, a block at a time."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for strings in batches:
-            yield from map(compute, text_blocks(strings, block_bytes))
+            yield from map(compute, text_blocks(strings))
 
     # The mark keeps the optimiser from copying the call into every filter and field that uses its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(text)

@@ -27,7 +27,6 @@ from voltrail.llm.arrays import GOLDEN, binary_array, list_array, offsets_of
 from voltrail.llm.piece_model import NEVER, SPACE_MARK, compile_model
 from voltrail.llm.text import Texts, map_texts, struct_array
 
-BLOCK_BYTES = 2 << 20
 VERDICT_BITS = 21
 # With fewer chunks left than this, a numpy step costs more than going through their bytes one by one.
 MIN_CHUNKS_IN_STEP = 48
@@ -49,7 +48,7 @@ class PieceTokenizer:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without begin and end ids. A null or empty text has none."""
         tables = self._tables
-        return map_texts(text, lambda texts: encode(texts, tables.value), "array<int>", BLOCK_BYTES)
+        return map_texts(text, lambda texts: encode(texts, tables.value), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids; empty for a null list. Null ids are skipped, and an unknown id is an error."""
@@ -68,7 +67,7 @@ class PieceTokenizer:
             ids = encode(texts, tables.value)
             return struct_array(ids=ids, decoded=decode(ids, tables.value))
 
-        return map_texts(text, run, "ids array<int>, decoded string", BLOCK_BYTES)
+        return map_texts(text, run, "ids array<int>, decoded string")
 
 
 def encode(texts: Texts, tables: SimpleNamespace) -> pa.ListArray:
