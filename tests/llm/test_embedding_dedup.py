@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import bag, groups_by_brute_force, specified_rows, with_extras
 from voltrail.llm import queries
-from voltrail.llm.embedding_dedup import RangeJoin, cells_of, embedding_groups
+from voltrail.llm.embedding_dedup import SPACE, RangeJoin, cells_of, draw_pivots, embedding_groups
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
@@ -24,7 +24,13 @@ def brute_force(rows, min_cosine):
 
 @pytest.mark.parametrize(
     "join",
-    [RangeJoin(), RangeJoin(cell_vectors=12), RangeJoin(0.99, 5, 7, 6), RangeJoin(min_cosine=-0.2, cell_vectors=40)],
+    [
+        RangeJoin(),
+        RangeJoin(cell_vectors=12),
+        RangeJoin(0.99, 5, 7, 6),
+        RangeJoin(min_cosine=-0.2, cell_vectors=40),
+        RangeJoin(cell_vectors=30, block_vectors=2),
+    ],
 )
 def test_groups_equal_brute_force_however_the_space_is_cut(spark, join):
     rng = np.random.default_rng(join.cell_vectors)
@@ -50,6 +56,27 @@ def test_vectors_far_from_a_border_are_not_replicated():
     assert 1 < goes_to.sum(axis=1).mean() < 1.3
 
 
+def test_each_label_is_cut_by_pivots_of_its_own(spark):
+    rng = np.random.default_rng(0)
+    topics = np.eye(3)[:, None] + rng.normal(scale=0.05, size=(3, 2000, 3))
+    topics /= np.linalg.norm(topics, axis=2, keepdims=True)
+    rows = [(label, 3, vector.tolist()) for label, topic in enumerate(topics) for vector in topic]
+    vectors = spark.createDataFrame(rows, "label int, dimensions int, vector array<double>")
+    sizes = vectors.groupBy(*SPACE).count().withColumnRenamed("count", "n_vectors")
+
+    drawn = draw_pivots(vectors, sizes, RangeJoin(cell_vectors=50, max_pivots=30)).collect()
+    for label, topic in enumerate(topics):
+        pivots = np.array([row.vector for row in drawn if row.label == label])
+        homes, _ = cells_of(topic, pivots, radius=0.001)
+        assert len(pivots) == 30 and np.bincount(homes).max() < len(topic) / 5
+
+
+def test_a_signed_zero_makes_no_other_vector(spark):
+    rows = [(1, [1.0, -0.0], 0), (2, [1.0, 0.0], 0), (3, [1.0, -0.0], 1)]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert bag(embedding_groups(spark.createDataFrame(rows, SCHEMA))) == expected
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 

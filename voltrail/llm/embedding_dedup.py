@@ -1,41 +1,45 @@
 """Near-duplicate embeddings, by an exact metric range join.
 
-On the unit sphere a cosine threshold is a Euclidean radius. Pivots cut each label's vectors into Voronoi cells. By the
-triangle inequality, a vector can have a partner in another cell only if it lies within the radius of the border with
-that cell, and only then is it sent there as a guest. Each two cells exchange guests in one direction, so every pair
-meets exactly once, and the cells are joined independently.
+On the unit sphere a cosine threshold is a Euclidean radius. Pivots, drawn from each label's own vectors, cut the label
+into Voronoi cells. By the triangle inequality, a vector can have a partner in another cell only if it lies within the
+radius of the border with that cell, and only then is it sent there as a guest. Each two cells exchange guests in one
+direction, so every pair meets exactly once, and the cells are joined independently.
 
-Equal vectors are joined as one, and a crowded cell is cut into blocks, so no task gets more than two blocks at a time.
+Equal vectors are joined as one, and a crowded label or cell is dealt out over as many tasks as it fills. Pivots travel
+with the vectors that need them, so nothing is collected, however many labels there are.
 Pivots prune well where the vectors have few intrinsic dimensions. Where they are spread evenly over many, most lie near
 every border, and the work of any exact join approaches the square of a label's size.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.llm.arrays import list_array
-from voltrail.llm.frames import with_group_figure
-from voltrail.llm.links import compare_blocks, label_groups
-from voltrail.llm.text import struct_array
-from voltrail.sources.workspace import stage
+from voltrail.llm.arrays import list_array, offsets_of
+from voltrail.llm.links import SUMMARY_FIELDS, SUMMARY_TYPE, label_groups, summarise
+from voltrail.sources.workspace import shuffle_files_released, stage
 
 # Added to the radius, so that rounding can only send a guest too many.
 SLACK = 1e-6
 SPACE = ["label", "dimensions"]
+CELL = [*SPACE, "cell"]
+# A task gets about this many blocks of vectors, and works on one at a time.
+BLOCKS_PER_LOT = 8
+# About this many vectors compete for the place of each pivot, so that hardly any place stays empty.
+DRAWS_PER_PIVOT = 8
 
 
 @dataclass(frozen=True)
 class RangeJoin:
     """Vectors link at a cosine of `min_cosine` or more. The other fields affect only the cost.
 
-    A label gets a pivot for every `cell_vectors` of its distinct vectors, up to `max_pivots`, which is also how many
-    vectors are collected. `block_vectors` is about how many vectors a block has.
+    A label gets a pivot for every `cell_vectors` of its distinct vectors, up to `max_pivots`. `block_vectors` is
+    about how many vectors each side of a matrix product has.
     """
 
     min_cosine: float = 0.93
@@ -57,15 +61,14 @@ def embedding_groups(embeddings: DataFrame, join: RangeJoin = RangeJoin()) -> Da
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda part: part != 0)
     rows = embeddings.select("vec_id", "label", F.when(is_usable, F.col("embedding")).alias("vector"))
 
-    copies = F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
-    distinct = rows.dropna().groupBy("label", "vector").agg(*copies)
-    nodes = stage(distinct.withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("vector")}))
-    blocks = stage(_blocks(_placements(nodes, join), join))
-    summaries = compare_blocks(blocks, _block_pairs(blocks), lambda *sides: _cosines(*sides) >= join.min_cosine)
+    with shuffle_files_released(embeddings.sparkSession):
+        placed = _placed(rows.dropna().withColumn("dimensions", F.size("vector")), join)
+        nodes = stage(placed.withColumns({"node": F.monotonically_increasing_id(), "fingerprint": _fingerprint()}))
+    linked = label_groups(nodes, _join_cells(nodes, join)).where(F.col("n_links") > 0)
 
-    groups = stage(label_groups(nodes, summaries).select("label", "vector", "n_links", "component_id"))
+    groups = stage(linked.select("label", "fingerprint", "n_links", "component_id"))
     component = F.coalesce("component_id", "vec_id")
-    return rows.join(groups, ["label", "vector"], "left").select(
+    return rows.withColumn("fingerprint", _fingerprint()).join(groups, ["label", "fingerprint"], "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -89,62 +92,108 @@ def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.
     return homes, (steps == 0) | near_border & ((steps > 0) == (steps % 2 == 1))
 
 
-def _placements(nodes: DataFrame, join: RangeJoin) -> DataFrame:
-    """Each node once for every `cell` that it goes to, and whether it `is_guest` there."""
-    drawn = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(join.max_pivots).collect()
-    pivots = nodes.sparkSession.sparkContext.broadcast([np.array(row.vector, np.float64) for row in drawn])
-    radius = math.sqrt(max(0.0, 2 - 2 * join.min_cosine))
-
-    @F.arrow_udf("array<struct<cell: long, is_guest: boolean>>")
-    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for vectors, cell_counts in batches:
-            for start in range(0, len(vectors), join.block_vectors):
-                some = slice(start, start + join.block_vectors)
-                yield _cell_lists(vectors[some], cell_counts[some], pivots.value, radius)
-
-    cell_count = F.least(F.ceil(F.count("*") / join.cell_vectors), F.lit(len(drawn)))
-    counted = with_group_figure(nodes, SPACE, cell_count.alias("cells"))
-    return counted.select(*SPACE, "node", "copies", "vector", F.inline(place("vector", "cells")))
-
-
-def _cell_lists(vectors: pa.Array, cell_counts: pa.Array, drawn: list[np.ndarray], radius: float) -> pa.Array:
-    """The cells that each vector goes to. Those with equally many cells and dimensions are placed together."""
-    shapes = np.column_stack([cell_counts.to_numpy(), vectors.value_lengths().to_numpy()])
-    parts = []
-    for shape in np.unique(shapes, axis=0):
-        chosen = np.flatnonzero((shapes == shape).all(axis=1))
-        homes, goes_to = cells_of(_unit(_matrix(vectors.take(chosen))), _fitted_pivots(drawn, *shape), radius)
-        point, cell = np.nonzero(goes_to)
-        parts.append(np.stack([chosen[point], cell, cell != homes[point]]))
-    found = np.hstack(parts)
-    row, cell, is_guest = found[:, np.argsort(found[0], kind="stable")]
-    offsets = np.searchsorted(row, np.arange(len(vectors) + 1))
-    return list_array(offsets, struct_array(cell=cell, is_guest=is_guest.astype(bool)))
-
-
-def _blocks(placements: DataFrame, join: RangeJoin) -> DataFrame:
-    """The residents and the guests of each cell, in blocks."""
-    side = [*SPACE, "cell", "is_guest"]
+def draw_pivots(vectors: DataFrame, sizes: DataFrame, join: RangeJoin) -> DataFrame:
+    """Some of each label's vectors, chosen by hash, each with a `place` that orders them. `sizes` has `n_vectors`."""
+    places = F.least(F.ceil(F.col("n_vectors") / join.cell_vectors), F.lit(join.max_pivots))
+    draw = F.pmod(F.xxhash64("vector"), "n_vectors")
     return (
-        with_group_figure(stage(placements), side, F.ceil(F.count("*") / join.block_vectors).alias("parts"))
-        .groupBy(*side, F.pmod(F.xxhash64("node"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("node", "copies", "vector")).alias("members"))
-        .select(F.struct(*side, "part").alias("block"), "members")
+        vectors.join(sizes, SPACE)
+        .where(draw < DRAWS_PER_PIVOT * places)
+        .groupBy(*SPACE, "n_vectors", F.pmod(draw, places).alias("place"))
+        .agg(F.min_by("vector", F.xxhash64("vector")).alias("vector"))
     )
 
 
-def _block_pairs(blocks: DataFrame) -> DataFrame:
-    """Within each cell, residents with residents and residents with guests."""
-    cell = [f"block.{name}" for name in (*SPACE, "cell")]
-    left, right = (blocks.select(*cell, F.col("block").alias(side)) for side in ("left", "right"))
-    pairs = left.where(~F.col("left.is_guest")).join(right, [*SPACE, "cell"])
-    return pairs.where(F.col("right.is_guest") | (F.col("left.part") <= F.col("right.part"))).select("left", "right")
+def _fingerprint() -> Column:
+    """128 bits that stand for a vector, so that results find their rows without moving it."""
+    halves = (F.xxhash64(F.lit(seed), "vector") for seed in range(2))
+    return F.when(F.col("vector").isNotNull(), F.array(*halves))
+
+
+def _lots(vectors: Column, join: RangeJoin) -> Column:
+    return F.ceil(vectors / (BLOCKS_PER_LOT * join.block_vectors))
+
+
+def _below(count: Column) -> Column:
+    """The whole numbers from 0 up to a count, which may be 0."""
+    return F.slice(F.sequence(F.lit(0), count), 1, count.cast("int"))
+
+
+def _placed(vectors: DataFrame, join: RangeJoin) -> DataFrame:
+    """Each distinct vector with its `copies`, their `first_id`, its `home` and all `cells` that it goes to."""
+    sizes = stage(vectors.groupBy(*SPACE).agg(F.count_distinct(F.xxhash64("vector")).alias("n_vectors")))
+    lots = _lots(F.col("n_vectors"), join)
+    distinct = vectors.groupBy(*SPACE, "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    dealt = distinct.join(sizes, SPACE).withColumn("lot", F.pmod(F.xxhash64("vector"), lots)).drop("n_vectors")
+
+    # Every lot gets all pivots of its label. They are few until then, so they are spread over tasks on request.
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    drawn = stage(draw_pivots(vectors, sizes, join)).repartition(tasks, *SPACE, "place")
+    pivots = drawn.withColumn("lot", F.explode(_below(lots)))
+
+    def place(lot: pa.Table, its_pivots: pa.Table) -> pa.Table:
+        homes, cells = _place_lot(lot["vector"].combine_chunks(), its_pivots.sort_by("place")["vector"], join)
+        return lot.append_column("home", homes).append_column("cells", cells)
+
+    schema = dealt.withColumns({"home": F.col("lot"), "cells": F.array("lot")}).schema
+    return dealt.groupBy(*SPACE, "lot").cogroup(pivots.groupBy(*SPACE, "lot")).applyInArrow(place, schema).drop("lot")
+
+
+def _place_lot(vectors: pa.ListArray, pivots: pa.ChunkedArray, join: RangeJoin) -> tuple[pa.ChunkedArray, ...]:
+    """The home and the cells of each vector. A label for which no pivot was drawn is one cell."""
+    radius = math.sqrt(max(0.0, 2 - 2 * join.min_cosine))
+    homes, cells = [], []
+    for block in _in_blocks(vectors, join):
+        centres = _unit(_matrix(pivots.combine_chunks() if len(pivots) else block[:1]))
+        home, goes_to = cells_of(_unit(_matrix(block)), centres, radius)
+        homes.append(pa.array(home))
+        cells.append(list_array(offsets_of(goes_to.sum(axis=1)), np.nonzero(goes_to)[1]))
+    return pa.chunked_array(homes, pa.int64()), pa.chunked_array(cells, pa.list_(pa.int64()))
+
+
+def _join_cells(nodes: DataFrame, join: RangeJoin) -> DataFrame:
+    """The summaries of all links. A block's own pairs are compared where it meets the first lot."""
+
+    def compare(key: tuple[pa.Scalar, ...], meeting: pa.Table) -> pa.Table:
+        members = meeting.select(["node", "copies", "vector", "is_host"]).to_struct_array().combine_chunks()
+        is_host = members.field("is_host")
+        hosts, visitors = members.filter(is_host), members.filter(pc.invert(is_host))
+        pairs = [[hosts, block] for block in _in_blocks(visitors, join)] + [[hosts]] * (key[-1].as_py() == 0)
+
+        found = [np.empty((len(SUMMARY_FIELDS), 0), np.int64)]
+        if len(hosts):
+            found += [summarise(_cosines(sides[0], sides[-1]) >= join.min_cosine, sides) for sides in pairs]
+        return pa.table(list(np.hstack(found)), names=SUMMARY_FIELDS)
+
+    return _meetings(nodes, join).groupBy(*CELL, "block", "lot").applyInArrow(compare, SUMMARY_TYPE)
+
+
+def _meetings(nodes: DataFrame, join: RangeJoin) -> DataFrame:
+    """Each node once for every meeting of a `block` and a `lot` that it takes part in, and whether it `is_host` there.
+
+    A cell's residents are dealt into blocks. Each block is host to the cell's guests and to the residents of the later
+    blocks, which come in lots. An ordinary cell has one block and one lot.
+    """
+    members = nodes.withColumn("cell", F.explode("cells"))
+    is_resident = F.col("cell") == F.col("home")
+    counts = members.groupBy(*CELL).agg(F.count("*").alias("members"), F.count_if(is_resident).alias("residents"))
+    shapes = stage(counts.where((F.col("members") > 1) & (F.col("residents") > 0)))
+    blocks, lots = F.ceil(F.col("residents") / join.block_vectors), _lots(F.col("members"), join)
+    own_block, own_lot = F.pmod(F.xxhash64("node"), blocks), F.pmod(F.xxhash64("cell", "node"), lots)
+
+    def seat(block: Column, lot: Column, is_host: bool) -> Column:
+        return F.struct(block.alias("block"), lot.alias("lot"), F.lit(is_host).alias("is_host"))
+
+    hosted, visited = F.when(is_resident, lots).otherwise(0), F.when(is_resident, own_block).otherwise(blocks)
+    seats = F.concat(
+        F.transform(_below(hosted), lambda lot: seat(own_block, lot, True)),
+        F.transform(_below(visited), lambda block: seat(block, own_lot, False)),
+    )
+    return members.join(shapes, CELL).select(*CELL, "node", "copies", "vector", F.inline(seats))
 
 
-def _fitted_pivots(drawn: list[np.ndarray], count: int, dimensions: int) -> np.ndarray:
-    """The first pivots, repeated or cut to a length. Any directions give the right result, so all labels share them."""
-    pivots = np.stack([np.resize(pivot, dimensions) for pivot in drawn[:count]])
-    return _unit(np.where(pivots.any(axis=1, keepdims=True), pivots, 1.0))
+def _in_blocks(values: pa.Array, join: RangeJoin) -> list[pa.Array]:
+    return [values[start : start + join.block_vectors] for start in range(0, len(values), join.block_vectors)]
 
 
 def _cosines(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:

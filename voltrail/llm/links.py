@@ -17,6 +17,7 @@ from voltrail.llm.frames import with_group_figure
 from voltrail.sources.workspace import stage
 
 SUMMARY_FIELDS = ["node", "leader", "n_links"]
+SUMMARY_TYPE = ", ".join(f"{name} long" for name in SUMMARY_FIELDS)
 
 
 def compare_blocks(
@@ -33,7 +34,7 @@ def compare_blocks(
             found = [np.empty((len(SUMMARY_FIELDS), 0), np.int64)]
             for left, right in zip(batch["left"], batch["right"]):
                 sides = [side.values for side in (left, right) if side.is_valid]
-                found.append(_summarise(are_linked(sides[0], sides[-1]), sides))
+                found.append(summarise(are_linked(sides[0], sides[-1]), sides))
             yield pa.record_batch(list(np.hstack(found)), names=SUMMARY_FIELDS)
 
     def members(side: str) -> DataFrame:
@@ -45,7 +46,7 @@ def compare_blocks(
     sides = with_left.join(members("right"), "right").select(
         F.col("left_members").alias("left"), F.when(~is_one_block, F.col("right_members")).alias("right")
     )
-    return sides.mapInArrow(compare, ", ".join(f"{name} long" for name in SUMMARY_FIELDS))
+    return sides.mapInArrow(compare, SUMMARY_TYPE)
 
 
 def label_groups(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def label_groups(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(linked: np.ndarray, sides: list[pa.StructArray]) -> np.ndarray:
+def summarise(linked: np.ndarray, sides: list[pa.StructArray]) -> np.ndarray:
     """The summary rows, as columns, of a link matrix between two blocks or within one."""
     nodes, copies = ([side.field(name).to_numpy() for side in sides] for name in ("node", "copies"))
     if len(sides) == 1:
