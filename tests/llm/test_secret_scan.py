@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import regex
+
 from tests.llm.corpora import ODD_TEXTS, bag, documents, with_extras
 from voltrail.llm import queries
 from voltrail.llm.secret_scan import BOUNDARY, PATTERNS, SECRET, scan_secrets
@@ -15,6 +17,7 @@ FRAGMENTS = [
     *(ACCESS_ID, ACCESS_ID[:-1], RANDOM_KEY, HEX, HEX[:23], f'token = "{HEX}"', "PassWord:'made-up'"),
     *("token:", "api_key="),
     *("secret=short", "pwd=none", "user=nobody", "host: db.invalid", "https://example.invalid/a", "192.0.2.1:80"),
+    *("db://nobody:none@db.invalid", "db://", ":none@", "Authorization: Bearer made-up-0"),
     *(" ", " ", " ", "\n", "\n\n", "\n[other]\n", "é🙂", "ſecret=made-up", "z" * 25),
 ]
 
@@ -23,7 +26,7 @@ def brute_force(text, reach=200):
     found = sorted(
         (match.start(), order, match.end(), pattern)
         for order, pattern in enumerate(PATTERNS)
-        for match in re.finditer(pattern.regex, text or "", re.ASCII)
+        for match in regex.finditer(pattern.regex, text or "", regex.ASCII)
         if len(match[pattern.value_group]) >= pattern.min_value
     )
     boundaries = [start for start, _, _, pattern in found if pattern.role == BOUNDARY]
@@ -77,6 +80,25 @@ def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
     ]
 
 
+def test_a_connection_url_is_taken_apart_and_a_header_needs_its_endpoint(spark):
+    full, without_user = "postgres://nobody:made:up@db.invalid:5432/a", "redis://:none@[::1]"
+    header = "Authorization: Bearer made-up-0"
+    assert spans_of(
+        spark,
+        full,
+        without_user,
+        f'curl -H "{header}" https://example.invalid',
+        header,
+        "https://example.invalid:8080/a:b@c ssh://nobody@example.invalid mailto:nobody@example.invalid",
+    ) == [
+        [("url_user", "nobody"), ("url_password", "made:up"), ("url_host", "db.invalid:5432")],
+        [("url_password", "none"), ("url_host", "[::1]")],
+        [("authorization", header), ("url", "https://example.invalid")],
+        [],
+        [],
+    ]
+
+
 def test_base_matches_stand_alone_and_a_failed_one_uses_up_its_text(spark):
     assert spans_of(spark, f'🙂 TOKEN" : "{HEX}"', "token:token:made-up", f"{HEX[:24]} {HEX[:23]}") == [
         [("assign", f'TOKEN" : "{HEX}'), ("hex", HEX)],

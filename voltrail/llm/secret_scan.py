@@ -3,7 +3,8 @@
 A credential has up to three parts: an access identifier, a secret and an endpoint. *Base* patterns are telling enough
 to be reported alone. *Weak* ones, such as a user name or a host, are everywhere, and are reported only near a
 complementary part: a secret near an identifier or an endpoint, or either of those near a secret. Near means in the
-same scope, which is a paragraph or a section of a configuration file, and within a number of characters.
+same scope, which is a paragraph or a section of a configuration file, and within a number of characters. A connection
+URL that holds a password is taken apart into all three.
 
 Only positions are shuffled, never text, and the results do not repeat the secrets.
 """
@@ -40,6 +41,11 @@ def assignment(names: str, value: str) -> str:
 # At least 32 base64 digits, among them a capital and a figure.
 RANDOM_KEY = r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*+[A-Z])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]++={0,2}"
 
+# What a URL allows in a user name and in a password (RFC 3986). Looking behind needs a bound on their lengths.
+URL_USER, URL_PASSWORD = r"[\w.~%!$&*+,;=-]", r"[\w.~%!$&*+,;=:-]"
+AFTER_URL_USER = rf"(?<=:)(?<=://{URL_USER}{{0,256}}:)"
+AFTER_URL_PASSWORD = rf"(?<=@)(?<=://{URL_USER}{{0,256}}:{URL_PASSWORD}{{1,256}}@)"
+
 # Matches that start together are listed in this order.
 PATTERNS = [
     Pattern("assign", SECRET, True, rf"(?i)(password|passwd|secret|token|api_?key){ASSIGNED}({VALUE}+)", 2, 6),
@@ -47,6 +53,10 @@ PATTERNS = [
     Pattern("hex", SECRET, True, r"[0-9a-f]{24,}"),
     Pattern("weak_assign", SECRET, False, assignment("pwd|pass|passphrase|pin|access_key", VALUE + "{4,}")),
     Pattern("random_key", SECRET, False, RANDOM_KEY),
+    Pattern("authorization", SECRET, False, assignment("authorization", rf"(?:bearer|basic)\x20++{VALUE}{{8,}}")),
+    Pattern("url_password", SECRET, False, rf"{AFTER_URL_USER}{URL_PASSWORD}++(?=@)"),
+    Pattern("url_user", IDENTIFIER, False, rf"(?<=://){URL_USER}++(?=:{URL_PASSWORD}++@)"),
+    Pattern("url_host", ENDPOINT, False, rf"{AFTER_URL_PASSWORD}[\w.:\[\]-]++"),
     Pattern("account", IDENTIFIER, False, assignment("user(?:_?name)?|login|(?:client|key|app)_?id", r"[\w.@-]{2,}")),
     Pattern("url", ENDPOINT, False, r"(?i)(?<![a-z])[a-z][a-z0-9+]{1,15}://[^\s\"'<>]++"),
     Pattern("host", ENDPOINT, False, assignment("host(?:name)?|server|endpoint", "[a-z0-9][a-z0-9.:-]*+(?!/)")),
