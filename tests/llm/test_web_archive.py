@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -88,6 +89,42 @@ def test_a_damaged_file_is_an_error(spark, tmp_path, content):
         warc.read_warc_files(spark, str(tmp_path)).collect()
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [record(b"WARC-Type: resource\r\n", bytes(17 << 20)), *RECORDS]
+    rows = [(whole[:10], whole[10:-4]) for whole in records]
+    table = spark.createDataFrame(rows, "head binary, payload binary").coalesce(1)
+    warc.write_warc_files(table, f"{tmp_path}/files", compress=True, file_records=4)
+
+    files, members = sorted((tmp_path / "files").glob("part-*.warc.gz")), []
+    for rest in (file.read_bytes() for file in files):
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    assert len(files) == 2 and [*filter(None, members)] == records
+    assert warc.read_warc_files(spark, f"{tmp_path}/files").count() == len(records)
+
+
+def test_salvage_keeps_the_records_before_the_damage_and_reports_it(spark, tmp_path):
+    members = [*map(gzip.compress, RECORDS)]
+    files = {
+        "sound": (b"".join(members), len(RECORDS)),
+        "cut": (b"".join(RECORDS[:3])[:-9], 2),
+        "cut_gzip": (members[0] + members[1][:40], 1),
+        "garbled_gzip": (members[0] + members[1][:10] + b"\xff" * 40, 1),
+        "trailing_junk": (members[0] + b"junk", 1),
+        "endless": (b"WARC/1.1\r\nContent-Length: 999999999999999999\r\n\r\nshort", 0),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+
+    rows = warc.read_warc_files(spark, str(tmp_path), salvage=True).orderBy("position").collect()
+    for name, (_, sound) in files.items():
+        found = [row.damage is None and row.head + row.payload for row in rows if row.file.endswith(f"/{name}")]
+        assert found == [whole[:-4] for whole in RECORDS[:sound]] + [False] * (name != "sound")
+
+
 @pytest.mark.parametrize("damage", [lambda rows: rows.limit(0), lambda rows: rows.withColumn("payload", F.lit(b"x"))])
 def test_a_missing_or_changed_payload_is_an_error(spark, tmp_path, damage):
     archive_pages(spark.createDataFrame([(1, "a", "page")], PAGES), f"{tmp_path}/sound", CRAWLED_AT)

@@ -7,6 +7,7 @@ records, the HTTP header. `payload` is the rest of the block.
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
@@ -15,13 +16,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.sources.files import list_names, resolve
+
 LINE_END = "\r\n"
 RECORD_END = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
+# A gzip member ends with its unpacked size, whose last byte is this one up to 16 MB.
+GZIP_END = b"\0"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The digits that `conv` uses for base 32, and those of RFC 4648.
 CONV_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BATCH_BYTES = 8 << 20
+RECORD_TYPE = "file string, position long, head binary, payload binary, damage string"
+RECORD_SCHEMA = pa.schema(
+    {"file": pa.string(), "position": pa.int64(), "head": pa.binary(), "payload": pa.binary(), "damage": pa.string()}
+)
+
+
+class DamagedRecord(ValueError):
+    """Bytes that are not a whole WARC record."""
 
 
 def base32_sha1(data: Column) -> Column:
@@ -67,29 +80,47 @@ def header_field(head: Column, name: str) -> Column:
     return F.get(F.regexp_extract_all(header, F.lit(rf"(?i)\r\n{name}:[ \t]*([^\r]*)"), 1), 0)
 
 
-def write_warc_files(records: DataFrame, folder: str, compress: bool = False) -> None:
-    """Write one WARC file per partition into a new folder, with `compress` as one gzip stream each.
+def write_warc_files(records: DataFrame, folder: str, compress: bool = False, file_records: int = 10_000) -> None:
+    """Write `.warc` files, or with `compress` `.warc.gz` files, of up to `file_records` records into a new folder.
 
-    Spark's text writer passes the bytes through unchanged, and commits the files of each task once however often it
-    runs.
+    Each record is a gzip member of its own, as the standard advises, so that replay tools can seek to it. Spark's text
+    writer passes the bytes through unchanged, and commits the files of each task once however often it runs.
     """
-    lines = records.select(F.concat("head", "payload").cast("string"))
-    lines.write.text(folder, compression="gzip" if compress else "none", lineSep=RECORD_END.decode())
+    spark, record = records.sparkSession, F.concat("head", F.coalesce("payload", F.lit(b"")))
+    line, line_end = (F.arrow_udf(_gzip_lines, "binary")(record), GZIP_END) if compress else (record, RECORD_END)
+    writer = records.select(line.cast("string")).write.option("maxRecordsPerFile", file_records)
+    writer.text(folder, compression="none", lineSep=line_end.decode())
+
+    for name in (name for name in list_names(spark, folder) if name.endswith(".txt")):
+        file_system, written = resolve(spark, f"{folder}/{name}")
+        _, named = resolve(spark, f"{folder}/{name.removesuffix('.txt')}{'.warc.gz' if compress else '.warc'}")
+        if not file_system.rename(written, named):
+            raise OSError(f"{folder}/{name} could not be given its extension")
 
 
-def read_warc_files(spark: SparkSession, location: str) -> DataFrame:
+def read_warc_files(spark: SparkSession, location: str, salvage: bool = False) -> DataFrame:
     """The records of plain or gzipped WARC files: `file`, `position` from 0, `head` and `payload`.
 
-    A task holds one file as it is stored and unpacks it piecemeal. A damaged or cut file is an error.
+    A task holds one file as it is stored, which Spark allows up to 2 GB, and unpacks it piecemeal. A damaged or cut
+    file is an error. With `salvage` it gives its records up to that point instead, and then a row without head and
+    payload whose `damage` says what is wrong. That column is null for sound records.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                yield from _record_batches(path, content.as_py())
+                yield from _record_batches(path, content.as_buffer(), salvage)
 
     files = spark.read.format("binaryFile").load(location).select("path", "content")
-    return files.mapInArrow(parse, "file string, position long, head binary, payload binary")
+    records = files.mapInArrow(parse, RECORD_TYPE)
+    return records if salvage else records.drop("damage")
+
+
+def _gzip_lines(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member less its `GZIP_END`. One that ends otherwise is followed by an empty member."""
+    members = (gzip.compress(record + RECORD_END, compresslevel=6, mtime=0) for record in records.to_pylist())
+    ended = (member if member.endswith(GZIP_END) else member + gzip.compress(b"", mtime=0) for member in members)
+    return pa.array((member.removesuffix(GZIP_END) for member in ended), pa.binary())
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
@@ -97,27 +128,42 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
     return F.concat_ws(LINE_END, F.lit(first_line), *lines, F.lit(LINE_END))
 
 
-def _record_batches(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(GZIP_MAGIC) else io.BytesIO(content)
-    rows, size = [], 0
-    for position, (head, payload) in enumerate(_records(stream, path)):
-        rows.append({"file": path, "position": position, "head": head, "payload": payload})
-        size += len(head) + len(payload)
-        if size >= BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows)
-            rows, size = [], 0
+def _record_batches(path: str, content: pa.Buffer, salvage: bool) -> Iterator[pa.RecordBatch]:
+    stored = io.BufferedReader(pa.BufferReader(content))
+    stream = gzip.open(stored) if stored.peek().startswith(GZIP_MAGIC) else stored
+    rows, size, position = [], 0, 0
+    try:
+        for head, payload in _records(stream):
+            rows.append({"file": path, "position": position, "head": head, "payload": payload})
+            size, position = size + len(head) + len(payload), position + 1
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
+                rows, size = [], 0
+    except (DamagedRecord, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        if not salvage:
+            raise ValueError(f"{path} has a damaged record at position {position}: {damage}") from damage
+        rows.append({"file": path, "position": position, "damage": str(damage)})
     if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+        yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
+
+
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """Read in pieces, so that a damaged length claims no more memory than the file has bytes."""
+    pieces = []
+    while piece := stream.read(min(length, BATCH_BYTES)):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
 
 
-def _records(stream: BinaryIO, path: str) -> Iterator[tuple[bytes, bytes]]:
+def _records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
     while header := stream.readline():
         while not header.endswith(RECORD_END) and header.startswith(b"WARC/") and (line := stream.readline()):
             header += line
-        length = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d+)", header)
-        block = stream.read(int(length[1])) if length else b""
+        length = re.search(rb"(?i)\r\nContent-Length:[ \t]*0*(\d{1,20})", header)
+        block = _read_up_to(stream, int(length[1])) if length else b""
         if not length or stream.read(len(RECORD_END)) != RECORD_END:
-            raise ValueError(f"{path} has a damaged record that starts with {header[:80]!r}")
+            raise DamagedRecord(f"no whole record starts with {header[:80]!r}")
 
         is_http = re.search(rb"(?i)\r\nContent-Type:[ \t]*application/http", header)
         http_end = re.search(rb"\r?\n\r?\n|\Z", block).end() if is_http else 0
