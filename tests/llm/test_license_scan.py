@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_extras
-from voltrail.llm import queries
+from voltrail.llm import license_templates, queries
 from voltrail.llm.license_scan import GAP_COST, MATCH_SCORE, MISMATCH_SCORE, align, scan_licenses, winnow
-from voltrail.llm.license_templates import APACHE_HEADER, MIT, Template, standard_templates
+from voltrail.llm.license_templates import APACHE_HEADER, MIT, Template, read_templates, standard_templates
 
 WORDS = st.lists(st.integers(1, 4), min_size=1, max_size=14)
 
@@ -57,6 +57,31 @@ def test_layout_does_not_count_and_edits_lower_the_coverage(spark):
     assert fragment == []
 
 
+def test_an_added_clause_hides_neither_the_licence_nor_a_notice_within_it(spark):
+    rng, words = random.Random(4), MIT.split()
+    before, after = " ".join(words[:80]), " ".join(words[80:])
+    clause = f"{prose(rng, 60)} or under the GNU General Public License, version 2 {prose(rng, 60)}"
+    texts = f"{before} {clause} {after}", f"{after} {clause} {before}", f"{before} {prose(rng, 1100)} {after}"
+    (whole, notice), (only_notice,), too_far_apart = matches_of(spark, *texts)
+    assert (whole.license, whole.start, whole.end, whole.coverage) == ("MIT", 0, len(texts[0]) - 1, 1)
+    assert notice.license == only_notice.license == "GPL-2.0" and too_far_apart == []
+
+
+def test_long_templates_from_a_folder_are_found_with_clauses_added_and_struck_out(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    wordings = {"Made-Up-1.0": prose(rng, 5000), "Made-Up-2.0": prose(rng, 5000)}
+    for name, wording in wordings.items():
+        (tmp_path / f"{name}.txt").write_text(wording)
+    words = wordings["Made-Up-2.0"].split()
+    changed = " ".join([*words[:1500], prose(rng, 300), *words[1500:2500], *words[3500:]])
+
+    ((match,),) = matches_of(spark, changed, templates=read_templates(spark, str(tmp_path)))
+    assert match.license == "Made-Up-2.0" and match.coverage == pytest.approx(0.8, abs=0.005)
+    monkeypatch.setattr(license_templates, "MAX_TEMPLATE_BYTES", 1000)
+    with pytest.raises(ValueError, match="more than 1000 bytes"):
+        read_templates(spark, str(tmp_path))
+
+
 def test_a_notice_must_be_there_word_for_word(spark):
     texts = "under the Apache License, Version 1.1", "Some rights reserved", "All rights", "reserved", *ODD_TEXTS
     assert matches_of(spark, *texts) == [[]] * len(texts)

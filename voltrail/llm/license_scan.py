@@ -2,12 +2,17 @@
 
 The templates' fingerprints form an inverted index, which every word n-gram of a text is looked up in. Hits of one
 template at about the same offset make a candidate. A banded local alignment around that offset then says which of the
-template's words are really there, and where. Only the templates are broadcast, and nothing is shuffled.
+template's words are really there, and where. A clause that was added or struck out shifts the rest beyond the band, so
+alignments that follow each other in both text and template are chained. Only the templates are broadcast, and nothing
+is shuffled.
 """
 
+import math
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -23,6 +28,10 @@ from voltrail.llm.text import PUNCTUATION, WHITESPACE, Texts, Tokens, all_but, b
 # Case, punctuation and layout do not count, so that comment marks and line breaks make no difference.
 LETTERS_AND_DIGITS = byte_classes(all_but(WHITESPACE + PUNCTUATION))
 MATCH_SCORE, MISMATCH_SCORE, GAP_COST = 2, -1, 1
+# So many hits at one offset are aligned even if they could only be one passage of a match.
+MIN_PASSAGE_HITS = 5
+# Scattered hits are aligned only if there is one for every so many words needed. A match has about nine times as many.
+WORDS_PER_HIT = 64
 MATCH_TYPE = "struct<license: string, form: string, start: long, end: long, matched_words: long, coverage: double>"
 MATCH_ARROW_TYPE = pa.struct(
     {
@@ -42,7 +51,9 @@ class LicenseScan:
 
     A match has at least `min_coverage` of its template's words, and all of them if the template has fewer than
     `exact_below_words`, since there one word makes another licence. Any `gram_words + window - 1` words in a row of a
-    template are sure to hit a fingerprint. An alignment may stray `band` words from the offsets of its hits.
+    template are sure to hit a fingerprint. An alignment may stray `band` words from the offsets of its hits, and
+    go on for `reach` words beyond them. A match may be made of passages that each match `exact_below_words` words, with
+    up to `max_insertion` other words between two of them.
     """
 
     min_coverage: float = 0.6
@@ -50,15 +61,46 @@ class LicenseScan:
     gram_words: int = 3
     window: int = 4
     band: int = 32
+    reach: int = 256
+    max_insertion: int = 1000
+
+
+class Seed(NamedTuple):
+    """Hits that lie together: the template's `words` around them, and how many hits there are at each of `offsets`."""
+
+    words: slice
+    offsets: Counter
 
 
 class Alignment(NamedTuple):
-    """A local alignment with the words from `first` up to `end` of a text, of which `matched` are the template's."""
+    """A local alignment with the words from `first` up to `end` of a text, of which `matched` are the template's.
+
+    In a chain, `insertions` are the stretches of the text between its passages, each as first word and end.
+    """
 
     score: int
     matched: int
     first: int
     end: int
+    template_first: int
+    template_end: int
+    insertions: tuple[tuple[int, int], ...] = ()
+
+    def followed_by(self, later: "Alignment", cost: int) -> "Alignment":
+        """The chain of both. Words that both lay claim to count once."""
+        overlap = max(0, self.end - later.first, self.template_end - later.template_first)
+        return self._replace(
+            score=self.score + later.score - MATCH_SCORE * overlap - cost,
+            matched=self.matched + later.matched - overlap,
+            end=later.end,
+            template_end=later.template_end,
+            insertions=(*self.insertions, (self.end, later.first)),
+        )
+
+    def words(self) -> np.ndarray:
+        """The positions of the text's words that its passages take up."""
+        inserted = [word for first, end in self.insertions for word in range(first, end)]
+        return np.setdiff1d(np.arange(self.first, self.end), inserted, assume_unique=True)
 
 
 class Candidate(NamedTuple):
@@ -79,7 +121,8 @@ def scan_licenses(
 
     `start` and `end` count code points from 0, `end` exclusive. `coverage` is the share of the template's words that
     were matched. Of overlapping matches the best aligned stays; a tie goes to the higher coverage, then to the earlier
-    template. A null or empty text has no matches. The templates default to `standard_templates`.
+    template. A match that lies between two passages of another does not overlap it. A null or empty text has no
+    matches. The templates default to `standard_templates`.
     """
     index = docs.sparkSession.sparkContext.broadcast(
         build_index(standard_templates() if templates is None else templates, scan)
@@ -120,19 +163,23 @@ def find_matches(texts: Texts, index: SimpleNamespace, scan: LicenseScan) -> pa.
     tokens = _words(texts)
     hashes = tokens.hashes()
     grams = tokens.ngrams(hashes, scan.gram_words)
-    offsets = defaultdict(set)
+    hits = defaultdict(list)
     for hit in positions_in(grams, index.fingerprints).tolist():
+        text = tokens.owners.item(hit)
         for template, position in index.postings[grams.item(hit)]:
-            offsets[tokens.owners.item(hit), template].add(hit - position)
+            hits[text, template].append((hit - tokens.offsets.item(text) - position, position))
 
     found = defaultdict(list)
-    for (text, template), seen in offsets.items():
-        words, first = index.words[template], tokens.offsets.item(text)
+    for (text, template), its_hits in hits.items():
+        words, text_words = index.words[template], hashes[tokens.offsets[text] : tokens.offsets[text + 1]]
         needed = len(words) * (1 if len(words) < scan.exact_below_words else scan.min_coverage)
-        text_words = hashes[first : tokens.offsets[text + 1]]
-        for low, high in _bands(sorted(offset - first for offset in seen), min(scan.band, int(len(words) - needed))):
-            for alignment in _alignments(words, text_words, low, high, needed):
-                found[text].append(Candidate(alignment, alignment.matched / len(words), template))
+        margin = min(scan.band, int(len(words) - needed))
+        seeds = _seeds(sorted(its_hits), margin, scan.reach)
+        aligned = (alignment for seed in seeds for alignment in _alignments(words, text_words, seed, margin, needed))
+        passages = [passage for passage in aligned if passage.matched >= min(needed, scan.exact_below_words)]
+        for chain in _chains(passages, scan):
+            if chain.matched >= needed:
+                found[text].append(Candidate(chain, chain.matched / len(words), template))
 
     matches = [[] for _ in range(len(texts))]
     continuations = np.flatnonzero(np.frombuffer(texts.data, np.uint8) >> 6 == 0b10)
@@ -160,7 +207,7 @@ def align(template: np.ndarray, text: np.ndarray) -> Alignment:
         row[:-1] = np.maximum.accumulate(entering + ramp) - ramp
 
     row, column = divmod(int(scores.argmax()), width + 1)
-    best, matched, end = scores.item(row, column), 0, row + column
+    best, matched, end, template_end = scores.item(row, column), 0, row + column, row
     while score := scores.item(row, column):
         if score == scores.item(row - 1, column) + gains.item(row - 1, column):
             matched, row = matched + is_match.item(row - 1, column), row - 1
@@ -168,39 +215,58 @@ def align(template: np.ndarray, text: np.ndarray) -> Alignment:
             row, column = row - 1, column + 1
         else:
             column -= 1
-    return Alignment(best, matched, row + column, end)
+    return Alignment(best, matched, row + column, end, row, template_end)
 
 
 def _words(texts: Texts) -> Tokens:
     return Tokens(texts.lower(), LETTERS_AND_DIGITS)
 
 
-def _bands(offsets: list[int], margin: int) -> Iterator[tuple[int, int]]:
-    """Group sorted offsets that are at most a margin from the first of their group, and widen each group by it."""
-    low = high = offsets[0]
-    for offset in offsets:
-        if offset - low > margin:
-            yield low - margin, high + margin
-            low = offset
-        high = offset
-    yield low - margin, high + margin
-
+def _seeds(hits: list[tuple[int, int]], margin: int, reach: int) -> Iterator[Seed]:
+    """Group sorted hits, each an offset and a position in the template.
 
-def _alignments(template: np.ndarray, text: np.ndarray, low: int, high: int, needed: float) -> Iterator[Alignment]:
-    """The alignment at offsets `low` to `high`, if it matches enough words. Most candidates plainly lack them."""
-    stretch = np.zeros(len(template) + high - low, np.uint64)
-    present = text[max(low, 0) : high + len(template)]
-    stretch[max(-low, 0) :][: len(present)] = present
-    if (Counter(template.tolist()) & Counter(present.tolist())).total() >= needed:
-        best = align(template, stretch)
-        if best.matched >= needed:
-            yield best._replace(first=best.first + low, end=best.end + low)
+    A group's offsets are at most the margin from its first, and each of its positions is within reach of the next.
+    """
+    start = 0
+    while start < len(hits):
+        end = bisect(hits, (hits[start][0] + margin, math.inf))
+        offsets, positions = zip(*sorted(hits[start:end], key=lambda hit: hit[1]))
+        breaks = (at for at, (before, after) in enumerate(pairwise(positions), 1) if after - before > reach)
+        for first, beyond in pairwise([0, *breaks, len(positions)]):
+            words = slice(max(positions[first] - reach, 0), positions[beyond - 1] + reach)
+            yield Seed(words, Counter(offsets[first:beyond]))
+        start = end
+
+
+def _alignments(template: np.ndarray, text: np.ndarray, seed: Seed, margin: int, needed: float) -> Iterator[Alignment]:
+    """The alignment within a margin of a seed's offsets, unless it is of stray hits or lacks the words, as most do."""
+    is_passage = max(seed.offsets.values()) >= MIN_PASSAGE_HITS
+    if not is_passage and seed.offsets.total() < needed // WORDS_PER_HIT:
+        return
+    part, skipped = template[seed.words], seed.words.start
+    low, high = skipped + min(seed.offsets) - margin, skipped + max(seed.offsets) + margin
+    present = text[max(low, 0) : high + len(part)]
+    if is_passage or (Counter(part.tolist()) & Counter(present.tolist())).total() >= needed:
+        stretch = np.zeros(len(part) + high - low, np.uint64)
+        stretch[max(-low, 0) :][: len(present)] = present
+        score, matched, first, end, template_first, template_end, _ = align(part, stretch)
+        yield Alignment(score, matched, first + low, end + low, template_first + skipped, template_end + skipped)
+
+
+def _chains(passages: list[Alignment], scan: LicenseScan) -> Iterator[Alignment]:
+    """For each passage, the best chain that ends with it. A link costs as much as the widest gap within a band."""
+    chains: list[Alignment] = []
+    for passage in sorted(passages, key=lambda passage: passage.first):
+        chains = [chain for chain in chains if passage.first - chain.end <= scan.max_insertion]
+        earlier = (chain for chain in chains if chain.end < passage.end and chain.template_end < passage.template_end)
+        chains.append(max([passage, *(chain.followed_by(passage, GAP_COST * scan.band) for chain in earlier)]))
+        yield chains[-1]
 
 
 def _without_overlaps(candidates: list[Candidate], n_words: int) -> list[Candidate]:
     is_taken, chosen = np.zeros(n_words, bool), []
     for candidate in sorted(candidates, key=Candidate.precedence):
-        words = slice(candidate.alignment.first, candidate.alignment.end)
+        words = candidate.alignment.words()
         if not is_taken[words].any():
             is_taken[words] = True
             chosen.append(candidate)

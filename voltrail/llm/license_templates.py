@@ -1,7 +1,14 @@
 """The wording of common licences and of the notices that refer to them, under their SPDX identifiers."""
 
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+# Templates are collected, and their index is broadcast.
+MAX_TEMPLATE_BYTES = 16 << 20
+
 
 class Template(NamedTuple):
     """One wording of a licence. Its `form` is the full text, the standard header, a notice or an SPDX tag."""
@@ -115,3 +122,17 @@ def standard_templates() -> list[Template]:
     templates += [Template(identifier, "notice", f"under {name}") for identifier, name in names]
     tags = {identifier: f"SPDX-License-Identifier: {identifier}" for identifier, _ in names}
     return templates + [Template(identifier, "tag", tag) for identifier, tag in tags.items()]
+
+
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """The full texts in a folder of `<identifier>.txt` files, such as that of the SPDX licence list, by identifier.
+
+    A folder of more than `MAX_TEMPLATE_BYTES` is refused.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    if files.agg(F.zeroifnull(F.sum("length"))).first()[0] > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"{folder} holds more than {MAX_TEMPLATE_BYTES} bytes of templates")
+    return sorted(
+        Template(PurePosixPath(path).name.removesuffix(".txt"), "text", content.decode(errors="replace"))
+        for path, content in files.select("path", "content").collect()
+    )
