@@ -10,6 +10,7 @@ from tests.builders import ON, PLACES, at, frame, snapshot, write_tables
 from tests.comparison import rows_of
 from voltrail import charging_sessions, read_snapshots, trips
 from voltrail.distributed import MAX_GROUP_ROWS_SETTING
+from voltrail.distributed.slices import per_slice_between, sliced
 from voltrail.operators import homes, logs, routes
 from voltrail.operators.enrichment import apply_lookup
 from voltrail.plans.catalog import all_queries
@@ -69,9 +70,17 @@ def test_home_events_never_shuffle_by_place(spark, small_fleet, plan_of):
     assert shuffles(plan[: plan.index("FileScan")]).count(["slice_start", "vehicle_id"]) == 1
 
 
-@pytest.mark.parametrize(("name", "scans"), [("latest_status", 0), ("monthly_vehicle_statement", 1)])
-def test_what_one_pass_found_is_not_sought_again(spark, small_fleet, plan_of, name, scans):
-    assert plan_of(QUERIES[name](spark, small_fleet)).count("vehicle_status.parquet") == scans
+@pytest.mark.parametrize("name", ["latest_status", "monthly_vehicle_statement"])
+def test_what_one_pass_found_is_not_sought_again(spark, small_fleet, plan_of, name):
+    assert "vehicle_status.parquet" not in plan_of(QUERIES[name](spark, small_fleet))
+
+
+def test_slices_of_whole_days_are_found_without_a_scan(spark, small_fleet, plan_of):
+    schema = "vehicle_id string, opens timestamp, closes timestamp"
+    intervals = spark.createDataFrame([("V", at("23:00"), at("2024-03-02T01:00"))], schema)
+    repeated = per_slice_between(sliced(read_status(spark, small_fleet)), intervals)
+    assert "FileScan" not in plan_of(repeated)
+    assert rows_of(repeated, "slice_start") == [(at("00:00"),), (at("2024-03-02T00:00"),)]
 
 
 def test_the_route_of_one_trip_opens_only_its_days(spark, tmp_path, plan_of):
@@ -129,6 +138,19 @@ def test_the_route_join_splits_a_crowded_day(spark, skew_in_kilobytes):
     assert per_task.sum() == 9_000 and per_task.max() < 2_000
 
 
+def test_a_pool_car_on_its_route_is_spread_over_tasks_without_adaptive_execution(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", False)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(MAX_GROUP_ROWS_SETTING, 100)
+    drive = [snapshot(at("00:00") + timedelta(seconds=step), ON, "A", mileage=step) for step in range(3_000)]
+    status = stage(frame(spark, drive))
+
+    traced = routes.trace_routes(status, trips(status))
+    per_task = traced.select(F.spark_partition_id().alias("task")).toArrow().to_pandas().groupby("task").size()
+
+    assert per_task.sum() == 3_000 and per_task.max() < 1_000
+
+
 def test_a_pool_car_at_its_depot_is_spread_over_tasks_without_adaptive_execution(spark, set_conf):
     set_conf("spark.sql.adaptive.enabled", False)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -22,6 +22,7 @@ from voltrail.functions import ColumnOrName, as_column
 from voltrail.sources.schemas import TIME, VEHICLE
 
 RUN_KEY = [VEHICLE, "kind", "run_id"]
+LANDMARKS = ["landmark_before", "landmark_after"]
 
 
 class Measure(NamedTuple):
@@ -62,7 +63,8 @@ class RunRule:
         measures: The figures to work out, by column name. Rules used together must agree on shared names.
         keep: Whether to report a run, given `start_time`, `end_time` and the measures. Others keep their number.
         landmark: A value to look for in all snapshots around each run. The nearest non-null one at or before its
-            start becomes `landmark_before`, and the nearest at or after its end `landmark_after`.
+            start becomes `landmark_before`, and the nearest at or after its end `landmark_after`. Of rules used
+            together, only one can have a landmark.
     """
 
     kind: str
@@ -184,8 +186,7 @@ def as_pieces(runs: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
     landmarks = []
     if _landmark(rules) is not None:
         landmarks = [
-            "landmark_before",
-            "landmark_after",
+            *LANDMARKS,
             F.when(F.lit(False), F.col("last_landmark")).alias("first_landmark_of_slice"),
             F.when(F.isnull("next_slice"), F.col("last_landmark")).alias("last_landmark_of_slice"),
         ]

@@ -55,6 +55,26 @@ def per_slice(history: DataFrame, per_vehicle: DataFrame) -> DataFrame:
     return history.select(SLICE, VEHICLE).distinct().join(per_vehicle, VEHICLE)
 
 
+def per_slice_between(history: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Repeat a vehicle's intervals, which have `opens` and `closes`, for each of its slices that they may reach into.
+
+    The calendar gives the slices that start at midnight. The others are looked up, and where no vehicle is crowded
+    Catalyst drops that branch with its scan.
+    """
+    days = F.sequence(period_number("opens", DAY), period_number("closes", DAY))
+    by_day = intervals.withColumn("day", F.explode(days))
+    later_in_the_day = (
+        history.where(~F.col(SLICE).eqNullSafe(period_start(TIME, DAY)))
+        .groupBy(VEHICLE, SLICE)
+        .agg(F.max(TIME).alias("last_time"))
+        .withColumn("day", period_number(SLICE, DAY))
+        .join(by_day, [VEHICLE, "day"])
+        .where((F.col(SLICE) <= F.col("closes")) & (F.col("last_time") >= F.col("opens")))
+    )
+    at_midnight = by_day.withColumn(SLICE, F.timestamp_seconds(F.col("day") * DAY))
+    return at_midnight.unionByName(later_in_the_day.drop("last_time")).drop("day")
+
+
 def in_slice(keys: Sequence[str] = (VEHICLE,)) -> WindowSpec:
     """The rows of one slice in time order. All windows of this shape share one shuffle and one sort.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from voltrail.distributed.neighbours import with_neighbours
 from voltrail.distributed.runs import Measure, RunRule, find_runs, first, first_known, last, last_known
 from voltrail.distributed.slices import sliced
-from voltrail.distributed.steps import find_steps
 from voltrail.functions.clock import HOUR, MINUTE, elapsed, utc_month
 from voltrail.functions.numbers import is_plausible_soc, soc_to_kwh
 from voltrail.operators.sessions import session_rule
@@ -17,6 +16,7 @@ from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import TIME, VEHICLE
 
 REST = "rest"
+RECALIBRATION = "recalibration"
 
 
 def rest_rule(settings: Settings) -> RunRule:
@@ -56,18 +56,36 @@ def rest_losses(runs: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def recalibration_rule() -> RunRule:
+    """A charge, however short, that starts below the level of the resting snapshot just before it.
+
+    Every snapshot that is not charging is a landmark, so the one before a charge is its direct predecessor.
+    """
+    resting_soc = F.when(rests(), F.col("soc"))
+    return RunRule(
+        kind=RECALIBRATION,
+        inside=charges(),
+        measures={"start_soc": Measure(first, "soc")},
+        keep=F.col("start_soc") < F.col("landmark_before.soc"),
+        landmark=F.when(~charges(), F.struct(F.col(TIME).alias("time"), resting_soc.alias("soc"))),
+    )
+
+
 def recalibration_loss(status: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The falls in charge level between a resting snapshot and a charging one that follows it directly."""
-    parked, plugged = F.col("earlier"), F.col("later")
-    history = sliced(status).withColumns({"rests": rests(), "charges": charges()})
-    is_loss = parked["rests"] & plugged["charges"] & (plugged["soc"] < parked["soc"])
-    soc_lost = parked["soc"] - plugged["soc"]
-    return find_steps(history, ["soc", "rests", "charges"], is_loss).select(
+    return recalibrations_among(find_runs(sliced(status), recalibration_rule()), settings)
+
+
+def recalibrations_among(runs: DataFrame, settings: Settings) -> DataFrame:
+    """`recalibration_loss` for the recalibrations among runs that have been found already."""
+    parked = F.col("landmark_before")
+    soc_lost = parked["soc"] - F.col("start_soc")
+    return runs.where(F.col("kind") == RECALIBRATION).select(
         VEHICLE,
-        plugged["time"].alias("charge_time"),
+        F.col("start_time").alias("charge_time"),
         parked["time"].alias("parked_time"),
         parked["soc"].alias("soc_before"),
-        plugged["soc"].alias("soc_after"),
+        F.col("start_soc").alias("soc_after"),
         soc_lost.alias("soc_lost"),
         soc_to_kwh(soc_lost, settings.battery_kwh).alias("kwh_lost"),
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from voltrail.distributed import polylines
 from voltrail.distributed.neighbours import with_neighbours, with_rows_before
-from voltrail.distributed.slices import COPIES, SLICE, sliced, unfold_copies
-from voltrail.functions.clock import DAY, MINUTE, period_number, shifted
+from voltrail.distributed.slices import COPIES, SLICE, per_slice_between, sliced, unfold_copies
+from voltrail.functions.clock import MINUTE, shifted
 from voltrail.functions.geo import distance_m, has_position, has_real_position, position
 from voltrail.functions.numbers import total
 from voltrail.operators.segments import TRIP_KEY
@@ -27,23 +27,16 @@ def trace_routes(status: DataFrame, trips: DataFrame, settings: Settings = DEFAU
 
     A trip takes the positions from shortly before its start to shortly after its end. If there are none it
     falls back on a line between its two ends, where both are known. Trips and positions meet by vehicle and
-    day, so a position is compared with a dozen trips at most.
+    slice, so a position is compared with a dozen trips at most, and a crowded day is spread over tasks.
     """
     ends = [f"{side}_{field}" for side in ("start", "end") for field in ("time", *POINT_FIELDS)]
     trips = stage(trips.select(*TRIP_KEY, *ends))
     pad = settings.route_pad_minutes * MINUTE
-    opens, closes = shifted("start_time", -pad), shifted("end_time", pad)
-    trip_days = trips.select(
-        *TRIP_KEY,
-        opens.alias("opens"),
-        closes.alias("closes"),
-        F.explode(F.sequence(period_number(opens, DAY), period_number(closes, DAY))).alias("day"),
-    )
+    padded = shifted("start_time", -pad).alias("opens"), shifted("end_time", pad).alias("closes")
+    history = sliced(status)
     traced = materialize(
-        sliced(status)
-        .where(has_position())
-        .withColumn("day", period_number(TIME, DAY))
-        .join(trip_days, [VEHICLE, "day"])
+        history.where(has_position())
+        .join(per_slice_between(history, trips.select(*TRIP_KEY, *padded)), [SLICE, VEHICLE])
         .where(F.col(TIME).between(F.col("opens"), F.col("closes")))
         .select(*TRIP_KEY, SLICE, TIME, COPIES, *POINT_FIELDS, F.lit(False).alias("is_fallback"))
     )

@@ -1,8 +1,11 @@
 """Queries that total driving and charging over days and months."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltrail.distributed.runs import find_runs
+from voltrail.distributed.runs import LANDMARKS, find_runs
 from voltrail.distributed.slices import sliced
 from voltrail.models import profiles
 from voltrail.operators import activity, battery, costs, status
@@ -47,15 +50,18 @@ def rolling_daily_stats(spark: SparkSession, data_dir: str, settings: Settings =
 
 def monthly_vehicle_statement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vehicle's monthly driving, charging, cost and standing losses."""
-    history = sliced(read_status(spark, data_dir))
-    rules = segment_rule(settings, with_places=False), session_rule(settings), battery.rest_rule(settings)
-    runs = materialize(find_runs(history, *rules))
+    history, driving = sliced(read_status(spark, data_dir)), segment_rule(settings)
+    # One pass follows one landmark. The recalibrations need theirs, and the drives do without their places.
+    others = session_rule(settings), battery.rest_rule(settings), battery.recalibration_rule()
+    runs = materialize(find_runs(history, replace(driving, landmark=None), *others))
+    no_place = F.lit(None).cast(history.select(driving.landmark).schema[0].dataType)
+    drives = runs.where(is_segment()).withColumns(dict.fromkeys(LANDMARKS, no_place))
     chargers, rates = (read_table(spark, data_dir, name) for name in ("home_chargers", "electricity_rates"))
     return costs.monthly_statement(
-        roll_up(describe_segments(runs.where(is_segment()), settings), settings, with_charges=False),
+        roll_up(describe_segments(drives, settings), settings, with_charges=False),
         costs.charging_cost(sessions_among(runs, settings), chargers, rates),
         battery.rest_losses(runs, settings),
-        battery.recalibration_loss(history, settings),
+        battery.recalibrations_among(runs, settings),
     )
 
 
