@@ -70,6 +70,19 @@ def test_splitting_the_lists_of_hot_shingles_changes_nothing(spark, monkeypatch)
     assert bag(jaccard_groups(documents(spark, rows)).drop("text_hash")) == brute_force(rows, JaccardJoin())
 
 
+@pytest.mark.parametrize("held", [1, 3_000, 1_000_000])
+def test_holding_postings_back_loses_none(spark, set_conf, monkeypatch, held):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    monkeypatch.setattr(shingles, "POSTINGS_PER_BUCKET", 100)
+    monkeypatch.setattr(shingles, "MAX_HELD_POSTINGS", held)
+    texts = [" ".join(map(str, range(start, start + 200))) for start in range(0, 4_000, 100)]
+    docs = documents(spark, enumerate([None, "", *texts])).coalesce(1)
+    sets = docs.select(shingles.describe_set("text", 1, 1.0).alias("set")).select("set.*")
+
+    shared = shingles.shared_tokens(docs, sets, 1).groupBy("set_id").sum("weight").drop("set_id")
+    assert bag(shared) == [(100,)] * 2 + [(200,)] * 38
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     def first(count, mark="w"):
         return " ".join(f"{mark}{i}" for i in range(count + 4))

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ from voltrail.llm.arrays import (
 from voltrail.llm.text import Texts, Tokens, map_texts, struct_array, text_blocks
 
 POSTINGS_PER_BUCKET = 1_000_000
+# A task holds postings back until it has this many for each bucket, or 32 MB of them, so that its rows stay full.
+POSTINGS_PER_ROW = 256
+MAX_HELD_POSTINGS = 1 << 21
 # One posting in this many is looked at to find the shingles whose lists must be split. Results do not depend on it.
 PROBE_INTERVAL = 256
 MIN_HOT_PROBES = 32
@@ -85,14 +89,18 @@ def shared_tokens(docs: DataFrame, sets: DataFrame, shingle_words: int, share: f
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(share * postings / POSTINGS_PER_BUCKET))
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(sets, probes))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def postings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         sent: set[int] = set()
         for batch in batches:
             for texts in text_blocks(batch["text"]):
                 found = ShingleSets(texts, shingle_words)
                 wanted = found.in_share(share)
                 wanted = wanted[_first_sightings(found.ids, sent)[found.owners[wanted]]]
-                yield _packed_postings(found.shingles[wanted], found.ids[found.owners[wanted]], buckets, hot.value[0])
+                yield np.stack([found.shingles[wanted], found.ids[found.owners[wanted]]])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shingles, holders in _gathered(postings_of(batches), min(buckets * POSTINGS_PER_ROW, MAX_HELD_POSTINGS)):
+            yield _packed_postings(shingles, holders, buckets, hot.value[0])
 
     def fold(key: tuple[pa.Scalar, ...], packs: pa.Table) -> pa.Table:
         shingles, holders = (_unpacked(packs[name]) for name in ("shingles", "holders"))
@@ -124,6 +132,19 @@ def _first_sightings(set_ids: np.ndarray, seen: set[int]) -> np.ndarray:
     return is_new
 
 
+def _gathered(parts: Iterator[np.ndarray], enough: int) -> Iterator[np.ndarray]:
+    """The same postings in lots of at least `enough`, and then the rest."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += part.shape[1]
+        if count >= enough:
+            lot, held, count = np.hstack(held), [], 0
+            yield lot
+    if count:
+        yield np.hstack(held)
+
+
 def _packed_postings(shingles: np.ndarray, holders: np.ndarray, buckets: int, hot: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket that gets postings. Those of hot shingles go to a second range of buckets."""
     targets = shingles % np.uint64(buckets)
@@ -143,7 +164,8 @@ def _packed_postings(shingles: np.ndarray, holders: np.ndarray, buckets: int, ho
 
 
 def _unpacked(packs: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.frombuffer(pack.as_buffer(), np.uint64) for pack in packs])
+    (joined,) = pc.binary_join(list_array([0, len(packs)], packs.combine_chunks()), pa.scalar(b"", packs.type))
+    return np.frombuffer(joined.as_buffer(), np.uint64)
 
 
 def _distinct_postings(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
