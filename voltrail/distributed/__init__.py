@@ -3,8 +3,14 @@
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS_SETTING = "spark.voltrail.maxGroupRows"
+ROWS_PER_TASK_SETTING = "spark.voltrail.rowsPerTask"
 
 
 def max_group_rows(spark: SparkSession) -> int:
     """About how many rows of one group a task may be given. It affects speed, never results."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "1000000"))
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many snapshots a task should sort, however large the table is. It never affects results."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "500000"))

@@ -2,14 +2,19 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltrail.distributed import rows_per_task
+from voltrail.distributed.day_files import distinct_in_files
 from voltrail.distributed.slices import sliced, without_repeats
 from voltrail.operators import polls
+from voltrail.sources import files
 from voltrail.sources.landing import quarantine
+from voltrail.sources.schemas import STATUS_DATE
 from voltrail.sources.snapshots import append_snapshots, insert_missing, widen, widen_table
 from voltrail.sources.workspace import stage
 
@@ -41,7 +46,11 @@ def merge_polls(deliveries: DataFrame, snapshot_table: str, quarantine_table: st
 
 def merge_history(history: DataFrame, snapshot_table: str) -> int:
     """Insert snapshots that were stored elsewhere, each once, and return their number. Safe to run again."""
-    widen_table(history.sparkSession, snapshot_table)
+    spark = history.sparkSession
+    if not files.exists(spark, snapshot_table):
+        each_once = partial(distinct_in_files, partition=STATUS_DATE, file_rows=rows_per_task(spark))
+        return append_snapshots(widen(history), snapshot_table, each_once)
+    widen_table(spark, snapshot_table)
     return insert_missing(widen(without_repeats(sliced(history))), snapshot_table)
 
 

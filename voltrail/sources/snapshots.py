@@ -3,7 +3,7 @@
 Days that have been compacted lie in a versioned table within it, which names the appended files that it replaces.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -77,18 +77,22 @@ def widen_table(spark: SparkSession, location: str) -> list[str]:
     return [field.name for field in missing]
 
 
-def append_snapshots(rows: DataFrame, location: str) -> int:
-    """Append rows that match the table's schema, and return their number.
+def rebalanced(rows: DataFrame) -> DataFrame:
+    """Give a quiet day one file, and spread a busy day over as many tasks as it needs."""
+    return rows.hint("rebalance", STATUS_DATE)
 
-    Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
+
+def append_snapshots(rows: DataFrame, location: str, arrange: Callable[[DataFrame], DataFrame] = rebalanced) -> int:
+    """Append rows that match the table's schema, and return the number written.
+
+    `arrange` gets the rows with their `status_date` and deals them out to the tasks that write them.
     """
     schema = table_schema(rows.sparkSession, location)
     check_schema(rows, schema)
     files.check_appendable(rows.sparkSession, location, by_file_sink=False)
     written = Observation()
     (
-        with_status_date(rows.select(schema.fieldNames()))
-        .hint("rebalance", STATUS_DATE)
+        arrange(with_status_date(rows.select(schema.fieldNames())))
         .observe(written, F.count("*").alias("rows"))
         .write.mode("append")
         .partitionBy(STATUS_DATE)
