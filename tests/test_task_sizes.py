@@ -7,10 +7,11 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import ON, at, charging, frame, snapshot
+from tests.builders import ON, at, charging, frame, snapshot, write_tables
 from tests.comparison import assert_same_table
 from voltrail.distributed import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from voltrail.jobs import ingest
+from voltrail.plans.catalog import all_queries
 from voltrail.sources.snapshots import read_snapshots, with_status_date
 
 
@@ -33,6 +34,10 @@ FLEET = [row for car in range(30) for day in range(4) for row in commute(car, da
 ROWS_PER_TASK = 30
 TASKS = len(FLEET) // ROWS_PER_TASK
 
+ORDERED_PASSES = [
+    "audit_status_quality",
+]
+
 
 @pytest.fixture
 def status(spark, set_conf):
@@ -65,3 +70,17 @@ def test_a_history_is_loaded_by_tasks_of_bounded_size(spark, status, set_conf, t
     sizes = [pq.read_metadata(file).num_rows for file in table.glob("*/*.parquet")]
     assert len(sizes) == 4 * 3 and max(sizes) <= 200
     assert_same_table(read_snapshots(spark, str(table)), with_status_date(status))
+
+
+@pytest.mark.parametrize("name", ORDERED_PASSES)
+def test_the_number_of_tasks_follows_the_snapshots(spark, set_conf, tmp_path, name):
+    set_conf(MAX_GROUP_ROWS_SETTING, 200)
+    query, data_dir = all_queries()[name], write_tables(tmp_path, vehicle_status=FLEET)
+    expected = query(spark, data_dir).toArrow()
+
+    set_conf(ROWS_PER_TASK_SETTING, ROWS_PER_TASK)
+    with stage_widths(spark) as widths:
+        found = query(spark, data_dir).toArrow()
+
+    assert TASKS in widths
+    assert_same_table(found, expected)

@@ -1,9 +1,12 @@
 """Building blocks that stay exact and parallel when one vehicle, place or group holds much of the data."""
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_GROUP_ROWS_SETTING = "spark.voltrail.maxGroupRows"
 ROWS_PER_TASK_SETTING = "spark.voltrail.rowsPerTask"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -14,3 +17,16 @@ def max_group_rows(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """About how many snapshots a task should sort, however large the table is. It never affects results."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "500000"))
+
+
+def spread(rows: DataFrame, row_count: float, *keys: str) -> DataFrame:
+    """Partition about `row_count` rows by the keys, into so many tasks that a task's share does not grow with them.
+
+    Adaptive execution merges partitions but never splits those of a window. Rows that are too few to give every core a
+    full task are left to it.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / rows_per_task(spark))
+    if tasks <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))):
+        return rows
+    return rows.repartition(tasks, *keys)

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from voltrail.distributed.slices import COPIES, SLICE, in_slice, next_known, previous_known, without_repeats
+from voltrail.distributed.slices import (
+    COPIES,
+    SLICE,
+    in_slice,
+    next_known,
+    previous_known,
+    spread_slices,
+    without_repeats,
+)
 from voltrail.functions.numbers import or_zero
 from voltrail.sources.schemas import TIME, VEHICLE
 
@@ -34,8 +42,7 @@ def with_neighbours(
         .agg(*(_outermost(pick, rows.schema[name]).alias(name) for name, (pick, _) in searches.items()))
         .select(*keys, SLICE, *(find(name, across).alias(f"{name}_beyond") for name, (_, find) in searches.items()))
     )
-    if not keep_repeats:
-        rows = without_repeats(rows, keys)
+    rows = spread_slices(rows, keys) if keep_repeats else without_repeats(rows, keys)
     return (
         rows.withColumns({name: find(name, within) for name, (_, find) in searches.items()})
         .join(beyond, [SLICE, *keys], "left")
@@ -58,7 +65,8 @@ def with_rows_before(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select(*keys, SLICE, or_zero(F.sum(COPIES).over(earlier_slices)).alias("slice_offset"))
     )
     return (
-        history.withColumn("row_offset", or_zero(F.sum(COPIES).over(in_slice(keys).rowsBetween(*earlier))))
+        spread_slices(history, keys)
+        .withColumn("row_offset", or_zero(F.sum(COPIES).over(in_slice(keys).rowsBetween(*earlier))))
         .join(offsets, [SLICE, *keys], "left")
         .select(*history.columns, (F.col("slice_offset") + F.col("row_offset")).alias("rows_before"))
     )

@@ -4,6 +4,8 @@ A window over a whole vehicle puts all its rows in one task, and a much-polled c
 table. So every ordered computation on snapshots runs per vehicle and slice, and then links the slices through
 a row or two from each. A slice is normally a UTC day. Vehicles too crowded for that get hours, minutes or
 seconds, and if even a second is too full, which takes copies of one row, their copies are folded into a count.
+
+The slices are dealt out to as many tasks as the size of the history calls for.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from voltrail.distributed import max_group_rows
+from voltrail.distributed import max_group_rows, spread
 from voltrail.functions.clock import DAY, HOUR, MINUTE, SECOND, period_number, period_start
 from voltrail.sources.schemas import SNAPSHOT_KEY, TIME, VEHICLE
 from voltrail.sources.workspace import stage
@@ -19,6 +21,9 @@ from voltrail.sources.workspace import stage
 SLICE = "slice_start"
 COPIES = "copies"
 
+# The entry in the metadata of `slice_start` that says about how many snapshots were sliced.
+SNAPSHOTS = "snapshots"
+
 # The width to try after one that proves too full.
 UNSPLITTABLE = 0
 NARROWER = {DAY: HOUR, HOUR: MINUTE, MINUTE: SECOND, SECOND: UNSPLITTABLE}
@@ -31,14 +36,17 @@ def sliced(status: DataFrame) -> DataFrame:
     """Add `slice_start`, and `copies`, the number of stored rows that each row stands for.
 
     Repeated rows may or may not have been folded, so callers must allow for both. This runs one quick job over
-    the two key columns. Rows that are already sliced are returned as they are, which lets several operators
-    share that job.
+    the two key columns, which also tells the size of the history. Rows that are already sliced are returned as
+    they are, which lets several operators share that job.
     """
     if SLICE in status.columns:
         return status
     rows = status.withColumn(COPIES, F.lit(1).cast("long"))
-    if _full_periods(rows).isEmpty():
-        return rows.withColumn(SLICE, period_start(TIME, DAY))
+    days = _probed_periods(rows).where(F.col("width") == NARROWER[DAY])
+    snapshots, has_full_days = days.agg(F.sum(SNAPSHOTS), F.max("is_full")).first()
+    size = {SNAPSHOTS: round(snapshots or 0)}
+    if not has_full_days:
+        return rows.select("*", period_start(TIME, DAY).alias(SLICE, metadata=size))
 
     widths = _narrowed_widths(rows)
     repetitive = widths.where(F.col("width") == UNSPLITTABLE)
@@ -47,7 +55,18 @@ def sliced(status: DataFrame) -> DataFrame:
         rows = rows.join(repetitive, VEHICLE, "left_anti").unionByName(folded)
         widths = _narrowed_widths(rows)
     width = F.greatest(F.coalesce("width", F.lit(DAY)), F.lit(SECOND))
-    return rows.join(widths, VEHICLE, "left").select(*status.columns, COPIES, period_start(TIME, width).alias(SLICE))
+    start = period_start(TIME, width).alias(SLICE, metadata=size)
+    return rows.join(widths, VEHICLE, "left").select(*status.columns, COPIES, start)
+
+
+def snapshot_count(rows: DataFrame) -> int:
+    """About how many snapshots the history has from which these rows took their `slice_start`."""
+    return rows.schema[SLICE].metadata.get(SNAPSHOTS, 0)
+
+
+def spread_slices(history: DataFrame, keys: Sequence[str] = (VEHICLE,)) -> DataFrame:
+    """Partition a history for the windows of `in_slice`, which then need no shuffle of their own."""
+    return spread(history, snapshot_count(history), SLICE, *keys)
 
 
 def per_slice(history: DataFrame, per_vehicle: DataFrame) -> DataFrame:
@@ -103,7 +122,8 @@ def is_repeat(keys: Sequence[str] = (VEHICLE,)) -> Column:
 
 def without_repeats(history: DataFrame, keys: Sequence[str] = (VEHICLE,)) -> DataFrame:
     """Each snapshot once. Its `copies` no longer count all the stored rows."""
-    return history.withColumn("is_repeat", is_repeat(keys)).where(~F.col("is_repeat")).drop("is_repeat")
+    marked = spread_slices(history, keys).withColumn("is_repeat", is_repeat(keys))
+    return marked.where(~F.col("is_repeat")).drop("is_repeat")
 
 
 def unfold_copies(rows: DataFrame) -> DataFrame:
@@ -130,8 +150,8 @@ def _fold_copies(status: DataFrame) -> DataFrame:
     return status.groupBy(SNAPSHOT_KEY).agg(F.count("*").alias(COPIES), *values)
 
 
-def _full_periods(status: DataFrame) -> DataFrame:
-    """Each vehicle's periods that are too full, and the `width` to try instead.
+def _probed_periods(status: DataFrame) -> DataFrame:
+    """Each vehicle's periods: about how many `snapshots` one has, whether it `is_full`, and the `width` to try then.
 
     They are found the way a range partitioner would: from a thin probe. It only decides where histories are cut;
     every row is processed whatever it finds.
@@ -147,11 +167,10 @@ def _full_periods(status: DataFrame) -> DataFrame:
         .sample(fraction, seed=0)
         .select(VEHICLE, F.inline(F.array(*periods)))
         .groupBy(VEHICLE, "width", "period")
-        .count()
-        .where(F.col("count") > limit * fraction)
+        .agg((F.count("*") / fraction).alias(SNAPSHOTS), (F.count("*") > limit * fraction).alias("is_full"))
     )
 
 
 def _narrowed_widths(status: DataFrame) -> DataFrame:
     """The slice `width`, in seconds, of each vehicle whose days are too full."""
-    return stage(_full_periods(status).groupBy(VEHICLE).agg(F.min("width").alias("width")))
+    return stage(_probed_periods(status).where("is_full").groupBy(VEHICLE).agg(F.min("width").alias("width")))

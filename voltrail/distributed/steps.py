@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltrail.distributed.slices import SLICE, in_slice
+from voltrail.distributed.slices import SLICE, in_slice, spread_slices
 from voltrail.sources.schemas import TIME, VEHICLE
 
 
@@ -21,7 +21,7 @@ def find_steps(history: DataFrame, columns: Sequence[str], is_wanted: Column) ->
 def cut_steps(history: DataFrame, columns: Sequence[str], is_wanted: Column) -> DataFrame:
     """Reduce each slice, on its own, to its wanted steps and its first and last row."""
     snapshots = history.select(VEHICLE, SLICE, TIME, F.struct(F.col(TIME).alias("time"), *columns).alias("later"))
-    steps = snapshots.select(
+    steps = spread_slices(snapshots).select(
         VEHICLE,
         SLICE,
         F.lag("later").over(in_slice()).alias("earlier"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.distributed import steps
-from voltrail.distributed.slices import SLICE, per_slice, sliced
+from voltrail.distributed.slices import SLICE, per_slice, sliced, spread_slices
 from voltrail.functions.geo import EARTH_RADIUS_M, distance_m, has_position, has_real_position, position
 from voltrail.functions.numbers import clamp
 from voltrail.sources.schemas import COORDINATE, VEHICLE
@@ -88,7 +88,7 @@ def cut_crossings(status: DataFrame, zones: DataFrame) -> DataFrame:
     nearby = per_slice(history, zones).withColumnsRenamed({SLICE: "zone_slice", VEHICLE: "owner"})
     matches = [F.col(SLICE) == F.col("zone_slice"), F.col(VEHICLE) == F.col("owner")]
     # As a difference, the band is tested within the join but does not become a key of its shuffle.
-    located = history.join(nearby, [*matches, _band(F.lit(0)) - F.col("band") == 0], "left")
+    located = spread_slices(history).join(nearby, [*matches, _band(F.lit(0)) - F.col("band") == 0], "left")
     return steps.cut_steps(located.withColumn("at_home", _is_at_home()), ["soc", "at_home"], _crosses())
 
 
