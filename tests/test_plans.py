@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import ON, PLACES, at, frame, snapshot, write_tables
 from tests.comparison import rows_of
 from voltrail import charging_sessions, read_snapshots, trips
-from voltrail.distributed import MAX_GROUP_ROWS_SETTING
+from voltrail.distributed import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from voltrail.distributed.slices import per_slice_between, sliced
 from voltrail.operators import homes, logs, routes
 from voltrail.operators.enrichment import apply_lookup
@@ -59,6 +59,17 @@ def test_slices_are_linked_without_shuffling_the_snapshots_again(spark, small_fl
     assert "Union" not in plan
 
 
+@pytest.mark.parametrize("name", ["trips", "battery_capacity_estimates", "home_events", "repaired_trips"])
+def test_more_tasks_take_no_more_shuffles(spark, tmp_path, plan_of, set_conf, name):
+    set_conf(MAX_GROUP_ROWS_SETTING, 200)
+    set_conf(ROWS_PER_TASK_SETTING, 2)
+    rows = [snapshot("08:00", vehicle_id=str(car)) for car in range(100)]
+    plan = plan_of(QUERIES[name](spark, write_tables(tmp_path, vehicle_status=rows)))
+    to_the_scan = plan[: plan.index("FileScan")]
+    assert [keys[0] for keys in shuffles(to_the_scan)] == ["vehicle_id", "slice_start"]
+    assert re.search(r"hashpartitioning\(slice_start#\d+, vehicle_id#\d+, 50\)", to_the_scan)
+
+
 @pytest.mark.parametrize("name", [*ROW_PER_EVENT, "origin_destination_flows"])
 def test_no_list_is_built_only_to_be_taken_apart(spark, small_fleet, plan_of, name):
     assert "collect_list" not in plan_of(QUERIES[name](spark, small_fleet))

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from voltrail.distributed.slices import SLICE, in_slice, next_known, previous_known
+from voltrail.distributed.slices import SLICE, in_slice, next_known, previous_known, spread_slices, spread_vehicles
 from voltrail.functions import ColumnOrName, as_column
 from voltrail.sources.schemas import TIME, VEHICLE
 
@@ -142,7 +142,7 @@ def number_pieces(pieces: DataFrame) -> DataFrame:
         links["landmark_before"] = F.coalesce("landmark_before", earlier_landmark)
         links["landmark_after"] = F.coalesce("landmark_after", next_known("first_landmark_of_slice", order))
     # Partitioning by the vehicle alone also serves whatever is later worked out per vehicle from its runs.
-    linked = pieces.repartition(VEHICLE).withColumns(links)
+    linked = spread_vehicles(pieces.repartition(VEHICLE), pieces).withColumns(links)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return linked.withColumn("run_id", F.sum("runs_opened").over(so_far))
 
@@ -218,6 +218,7 @@ def _member_rows(history: DataFrame, rules: Sequence[RunRule]) -> DataFrame:
     is_edge = F.col("heads_slice") | F.col("ends_slice")
     return (
         history.select(VEHICLE, SLICE, TIME, *(value.alias(name) for name, value in inputs.items()))
+        .transform(spread_slices)
         .withColumns(marks)
         .where(reduce(operator.or_, (F.col(f"inside_{rule.kind}") for rule in rules), is_edge))
         .withColumn("memberships", F.array(*memberships))

@@ -31,6 +31,9 @@ NARROWER = {DAY: HOUR, HOUR: MINUTE, MINUTE: SECOND, SECOND: UNSPLITTABLE}
 PROBES_PER_FULL_SLICE = 200
 COPIES_PER_CHUNK = 10_000
 
+# Slices reduce to far fewer rows, but to wider ones that are sorted several times. They get this share of the tasks.
+SUMMARY_SHARE = 0.25
+
 
 def sliced(status: DataFrame) -> DataFrame:
     """Add `slice_start`, and `copies`, the number of stored rows that each row stands for.
@@ -69,6 +72,11 @@ def spread_slices(history: DataFrame, keys: Sequence[str] = (VEHICLE,)) -> DataF
     return spread(history, snapshot_count(history), SLICE, *keys)
 
 
+def spread_vehicles(summaries: DataFrame, history: DataFrame) -> DataFrame:
+    """Partition what a history has been reduced to, such as its drives, for windows over whole vehicles."""
+    return spread(summaries, snapshot_count(history) * SUMMARY_SHARE, VEHICLE)
+
+
 def per_slice(history: DataFrame, per_vehicle: DataFrame) -> DataFrame:
     """Repeat each vehicle's rows for each of its slices, so that they join on the partitioning of `in_slice`."""
     return history.select(SLICE, VEHICLE).distinct().join(per_vehicle, VEHICLE)
