@@ -37,6 +37,7 @@ TASKS = len(FLEET) // ROWS_PER_TASK
 ORDERED_PASSES = [
     "audit_status_quality",
     "battery_capacity_estimates",
+    "battery_degradation_model",
 ]
 
 
