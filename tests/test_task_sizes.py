@@ -11,6 +11,8 @@ from tests.builders import ON, at, charging, frame, snapshot, write_tables
 from tests.comparison import assert_same_table
 from voltrail.distributed import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from voltrail.jobs import ingest
+from voltrail.models.profiles import usage_features
+from voltrail.operators.trips import trips_and_sessions
 from voltrail.plans.catalog import all_queries
 from voltrail.sources.snapshots import read_snapshots, with_status_date
 
@@ -86,3 +88,15 @@ def test_the_number_of_tasks_follows_the_snapshots(spark, set_conf, tmp_path, na
 
     assert TASKS in widths
     assert_same_table(found, expected)
+
+
+def test_the_drives_behind_the_usage_features_get_more_tasks_too(spark, status, set_conf):
+    expected = usage_features(*trips_and_sessions(status)).toArrow()
+
+    set_conf(ROWS_PER_TASK_SETTING, ROWS_PER_TASK)
+    features = usage_features(*trips_and_sessions(status))
+    with stage_widths(spark) as widths:
+        found = features.toArrow()
+
+    assert TASKS // 4 in widths and found.num_rows == 30
+    assert_same_table(found, expected)

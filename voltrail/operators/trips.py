@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.distributed.runs import find_runs
-from voltrail.distributed.slices import sliced
+from voltrail.distributed.slices import sliced, spread_vehicles
 from voltrail.functions.clock import whole_minutes
 from voltrail.functions.numbers import total
 from voltrail.operators.segments import TRIP_KEY, describe_segments, is_segment, segment_rule
@@ -77,8 +77,10 @@ def trips_and_sessions(
 
     Without `with_places` that pass is lighter, and the places of trips and segments are null.
     """
-    runs = materialize(find_runs(sliced(status), segment_rule(settings, with_places), session_rule(settings)))
-    return roll_up(describe_segments(runs, settings), settings), sessions_among(runs, settings)
+    history = sliced(status)
+    runs = materialize(find_runs(history, segment_rule(settings, with_places), session_rule(settings)))
+    described = describe_segments(spread_vehicles(runs, history), settings)
+    return roll_up(described, settings), sessions_among(runs, settings)
 
 
 def listed_charge(settings: Settings) -> Column:
