@@ -10,11 +10,12 @@ import pytest
 from tests.builders import ON, at, charging, frame, snapshot, write_tables
 from tests.comparison import assert_same_table
 from voltrail.distributed import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
-from voltrail.jobs import ingest
+from voltrail.jobs import derived, ingest, publish
 from voltrail.models.profiles import usage_features
-from voltrail.operators.trips import trips_and_sessions
+from voltrail.operators.trips import trips, trips_and_sessions
 from voltrail.plans.catalog import all_queries
-from voltrail.sources.snapshots import read_snapshots, with_status_date
+from voltrail.sources import versioned
+from voltrail.sources.snapshots import append_snapshots, read_snapshots, with_status_date
 
 
 def commute(car, day):
@@ -100,3 +101,16 @@ def test_the_drives_behind_the_usage_features_get_more_tasks_too(spark, status,
 
     assert TASKS // 4 in widths and found.num_rows == 30
     assert_same_table(found, expected)
+
+
+def test_a_first_publication_compares_no_rows(spark, status, set_conf, tmp_path, monkeypatch):
+    set_conf(ROWS_PER_TASK_SETTING, ROWS_PER_TASK)
+    for module in (derived, versioned):
+        monkeypatch.delattr(module, "differing_groups")
+    warehouse = publish.Warehouse.under(str(tmp_path))
+    append_snapshots(status, warehouse.snapshots)
+
+    published, _ = publish.publish_tables(spark, warehouse)
+
+    assert published.old.isEmpty()
+    assert_same_table(published.new, trips(status))

@@ -177,7 +177,9 @@ class DerivedTables:
             renewed = stage(self._derivation.cut(history).withColumn(DAY, day_of(SLICE)))
             of_the_days = renewed.unionByName(others)
 
-            changed = differing_groups(outdated, renewed, [VEHICLE, DAY]).groupBy(VEHICLE).agg(F.min(DAY).alias(DAY))
+            are_all_new = set(days).isdisjoint(self._digests.partitions)
+            differing = renewed if are_all_new else differing_groups(outdated, renewed, [VEHICLE, DAY])
+            changed = differing.groupBy(VEHICLE).agg(F.min(DAY).alias(DAY))
             usable = F.filter(F.lit([FROM_THE_START, *self._openings.partitions]), lambda opens: opens <= F.col(DAY))
             resumed = stage(changed.select(VEHICLE, F.array_max(usable).alias("since")))
             starts = {since for (since,) in resumed.select("since").distinct().collect()}
@@ -199,6 +201,9 @@ class DerivedTables:
         if not change.starts:
             return []
         pieces = self._pieces(change, change.starts).join(change.resumed, VEHICLE).where(_is_needed())
+        if not table.partitions:
+            table.replace(output.link(pieces), unstored=[SETTLED_AT])
+            return table.partitions
         recent = table.read_placed([name for name in table.partitions if name >= min(change.starts)])
         stale = recent.join(change.resumed, VEHICLE).where(F.col(PART) >= F.col("since"))
         return table.revise(stale, stage(output.link(pieces)), output.keys, unstored=[SETTLED_AT])
@@ -230,7 +235,8 @@ class DerivedTables:
     def _pieces(self, change: _Change, starts: set[str]) -> DataFrame:
         """The openings at these dates, and all digests from the first of them on, as they are after the change."""
         unchanged = self._digests.read({day for day in self._digests.partitions if day >= min(starts)} - change.days)
-        digests = unchanged.unionByName(change.digests).withColumn("is_opening", F.lit(False))
+        # A union keeps the column metadata of its first side, and the new digests tell how large this update is.
+        digests = change.digests.unionByName(unchanged).withColumn("is_opening", F.lit(False))
         return digests.unionByName(change.openings.read(starts).withColumn("is_opening", F.lit(True)))
 
     def _create_tables(self) -> None:
