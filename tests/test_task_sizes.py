@@ -41,6 +41,7 @@ ORDERED_PASSES = [
     "audit_status_quality",
     "battery_capacity_estimates",
     "battery_degradation_model",
+    "label_snapshots",
 ]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltrail.distributed import runs
-from voltrail.distributed.slices import SLICE, in_slice, is_repeat, sliced
+from voltrail.distributed.slices import SLICE, in_slice, is_repeat, sliced, spread_slices, spread_vehicles
 from voltrail.operators.segments import SEGMENT, describe_segments, is_segment, segment_rule
 from voltrail.operators.sessions import CHARGE
 from voltrail.operators.signals import charges, drives
@@ -21,6 +21,7 @@ def label_snapshots(status: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     history = sliced(status)
     local = (
         history.select(*SNAPSHOT_KEY, SLICE, drives().alias(SEGMENT), charges().alias(CHARGE))
+        .transform(spread_slices)
         .withColumns(
             {
                 "heads_slice": F.lag(TIME).over(in_slice()).isNull(),
@@ -46,7 +47,8 @@ def _slice_numbering(history: DataFrame, settings: Settings) -> DataFrame:
     driving = segment_rule(settings, with_places=False)
     counting_charges = runs.RunRule(CHARGE, charges(), measures={}, keep=F.lit(False))
     pieces = materialize(runs.number_pieces(runs.cut_pieces(history, [driving, counting_charges])))
-    segments = describe_segments(runs.kept_runs(runs.merge_pieces(pieces, [driving]), [driving]), settings)
+    merged = runs.merge_pieces(spread_vehicles(pieces, history), [driving])
+    segments = describe_segments(runs.kept_runs(merged, [driving]), settings)
 
     def at_head(kind: str, value: Column) -> Column:
         return F.max(F.when((F.col("kind") == kind) & (F.col("local_run") == 0), value))
