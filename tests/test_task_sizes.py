@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import ON, at, charging, frame, snapshot, write_tables
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, rows_of
 from voltrail.distributed import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from voltrail.jobs import derived, ingest, publish
 from voltrail.models.profiles import usage_features
@@ -16,6 +16,8 @@ from voltrail.operators.trips import trips, trips_and_sessions
 from voltrail.plans.catalog import all_queries
 from voltrail.sources import versioned
 from voltrail.sources.snapshots import append_snapshots, read_snapshots, with_status_date
+from voltrail.streaming.sequences import keep_trips
+from voltrail.streaming.sinks import await_all
 
 
 def commute(car, day):
@@ -115,3 +117,17 @@ def test_a_first_publication_compares_no_rows(spark, status, set_conf, tmp_path,
 
     assert published.old.isEmpty()
     assert_same_table(published.new, trips(status))
+
+
+def test_only_a_small_batch_has_its_vehicles_picked_out(spark, status, tmp_path, monkeypatch):
+    table, picked = str(tmp_path / "snapshots"), []
+
+    def record(_tables, _status, days, vehicle_days):
+        picked.append((len(days), None if vehicle_days is None else rows_of(vehicle_days)))
+
+    monkeypatch.setattr(derived.DerivedTables, "update", record)
+    for batch in (status, frame(spark, [snapshot("07:00")])):
+        append_snapshots(batch, table)
+        await_all([keep_trips(spark, table, str(tmp_path / "trips"), interval=None)])
+
+    assert picked == [(4, None), (1, [("V", "2024-03-01")])]

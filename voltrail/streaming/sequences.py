@@ -82,6 +82,12 @@ def _keep_current(
 
 
 def _take_in(spark: SparkSession, tables: derived.DerivedTables, snapshot_table: str, batch: DataFrame) -> None:
-    vehicle_days = stage(batch.select(VEHICLE, derived.day_of(TIME).alias(derived.DAY)).distinct())
-    days = [day for (day,) in vehicle_days.select(derived.DAY).distinct().collect()]
-    tables.update(read_snapshots(spark, snapshot_table, days), days, vehicle_days)
+    """Digest the batch's days again: for its vehicles alone, or whole if it brings half of their rows or more.
+
+    Picking out that many vehicles would take a shuffle of its own and leave out little.
+    """
+    arrivals = batch.select(VEHICLE, derived.day_of(TIME).alias(derived.DAY))
+    rows_per_day = dict(arrivals.groupBy(derived.DAY).count().collect())
+    status = read_snapshots(spark, snapshot_table, rows_per_day.keys())
+    is_bulk = 2 * sum(rows_per_day.values()) >= status.count()
+    tables.update(status, rows_per_day.keys(), None if is_bulk else stage(arrivals.distinct()))
