@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltrail.distributed.runs import LANDMARKS, find_runs
-from voltrail.distributed.slices import sliced
+from voltrail.distributed.slices import sliced, spread_vehicles
 from voltrail.models import profiles
 from voltrail.operators import activity, battery, costs, status
 from voltrail.operators.segments import describe_segments, is_segment, segment_rule
@@ -55,7 +55,7 @@ def monthly_vehicle_statement(spark: SparkSession, data_dir: str, settings: Sett
     others = session_rule(settings), battery.rest_rule(settings), battery.recalibration_rule()
     runs = materialize(find_runs(history, replace(driving, landmark=None), *others))
     no_place = F.lit(None).cast(history.select(driving.landmark).schema[0].dataType)
-    drives = runs.where(is_segment()).withColumns(dict.fromkeys(LANDMARKS, no_place))
+    drives = spread_vehicles(runs.where(is_segment()), history).withColumns(dict.fromkeys(LANDMARKS, no_place))
     chargers, rates = (read_table(spark, data_dir, name) for name in ("home_chargers", "electricity_rates"))
     return costs.monthly_statement(
         roll_up(describe_segments(drives, settings), settings, with_charges=False),
