@@ -45,6 +45,7 @@ ORDERED_PASSES = [
     "battery_degradation_model",
     "label_snapshots",
     "monthly_vehicle_statement",
+    "forecast_battery_life",
 ]
 
 
