@@ -47,6 +47,7 @@ ORDERED_PASSES = [
     "monthly_vehicle_statement",
     "forecast_battery_life",
     "activity_calendar",
+    "fleet_daily_activity",
 ]
 
 
