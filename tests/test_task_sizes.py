@@ -6,14 +6,17 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import ON, at, charging, frame, snapshot, write_tables
 from tests.comparison import assert_same_table, rows_of
 from voltrail.distributed import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from voltrail.jobs import derived, ingest, publish
+from voltrail.jobs.compaction import compact_snapshots
 from voltrail.models.profiles import usage_features
 from voltrail.operators.trips import trips, trips_and_sessions
 from voltrail.plans.catalog import all_queries
+from voltrail.settings import DEFAULTS
 from voltrail.sources import versioned
 from voltrail.sources.snapshots import append_snapshots, read_snapshots, with_status_date
 from voltrail.streaming.sequences import keep_trips
@@ -135,3 +138,23 @@ def test_only_a_small_batch_has_its_vehicles_picked_out(spark, status, tmp_path,
         await_all([keep_trips(spark, table, str(tmp_path / "trips"), interval=None)])
 
     assert picked == [(4, None), (1, [("V", "2024-03-01")])]
+
+
+def test_compaction_shuffles_and_sorts_once_and_all_files_are_in_order(spark, status, tmp_path, monkeypatch, capsys):
+    for _ in range(2):
+        append_snapshots(frame(spark, reversed(FLEET)), str(tmp_path))
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, location):
+        writer._df.explain()
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    compact_snapshots(spark, str(tmp_path), DEFAULTS, file_rows=400)
+
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("Sort ")) == (1, 1)
+    written = [pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")]
+    order = [("vehicle_id", "ascending"), ("ingestion_timestamp", "ascending")]
+    assert len(written) == 4 * (2 + 2) and all(rows.equals(rows.sort_by(order)) for rows in written)
+    assert_same_table(read_snapshots(spark, str(tmp_path)), with_status_date(status))

@@ -6,14 +6,15 @@ running jobs may still need it, until a retention job expires what `replaced_fil
 """
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.distributed.slices import sliced, without_repeats
+from voltrail.distributed.day_files import distinct_in_files
 from voltrail.session import with_setting
 from voltrail.settings import Settings
-from voltrail.sources.schemas import STATUS_COLUMNS, STATUS_DATE
+from voltrail.sources.schemas import SNAPSHOT_KEY, STATUS_COLUMNS, STATUS_DATE
 from voltrail.sources.snapshots import (
     REPLACED_FILES,
     compacted_days,
@@ -22,9 +23,9 @@ from voltrail.sources.snapshots import (
     read_snapshots,
     with_status_date,
 )
+from voltrail.sources.versioned import PART
 
 DEFAULT_FILE_ROWS = 5_000_000
-SHUFFLED_BYTES_PER_ROW = 50
 
 
 def compact_snapshots(
@@ -44,12 +45,10 @@ def compact_snapshots(
     new_rows = read_appended(spark, location).where(is_in_files(settled - replaced))
     rows = new_rows.unionByName(with_status_date(compacted.read(days))) if compacted.exists else new_rows
     if days:
-        with (
-            with_setting(spark, "spark.sql.files.maxRecordsPerFile", file_rows),
-            with_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", file_rows * SHUFFLED_BYTES_PER_ROW),
-        ):
-            distinct = without_repeats(sliced(rows)).select(STATUS_COLUMNS)
-            compacted.replace(distinct, days, {REPLACED_FILES: sorted(settled | replaced)})
+        each_once = partial(distinct_in_files, partition=PART, file_rows=file_rows, together=SNAPSHOT_KEY)
+        properties = {REPLACED_FILES: sorted(settled | replaced)}
+        with with_setting(spark, "spark.sql.files.maxRecordsPerFile", file_rows):
+            compacted.replace(rows.select(STATUS_COLUMNS), days, properties, arrange=each_once)
     return _inventory(rows, "before").join(_inventory(read_snapshots(spark, location, days), "after"), STATUS_DATE)
 
 

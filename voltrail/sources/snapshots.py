@@ -78,8 +78,11 @@ def widen_table(spark: SparkSession, location: str) -> list[str]:
 
 
 def rebalanced(rows: DataFrame) -> DataFrame:
-    """Give a quiet day one file, and spread a busy day over as many tasks as it needs."""
-    return rows.hint("rebalance", STATUS_DATE)
+    """Give a quiet day one file, and spread a busy day over as many tasks as it needs.
+
+    A vehicle's rows are much alike. Side by side, they take less room in the file and in every later shuffle.
+    """
+    return rows.hint("rebalance", STATUS_DATE).sortWithinPartitions(STATUS_DATE, *SNAPSHOT_KEY)
 
 
 def append_snapshots(rows: DataFrame, location: str, arrange: Callable[[DataFrame], DataFrame] = rebalanced) -> int:

@@ -133,14 +133,16 @@ class VersionedTable:
         properties: Mapping[str, Any] | None = None,
         unstored: Collection[str] = (),
         publish_after: Collection[Future] = (),
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Make `rows` the content of the given partitions, or of the whole table, in one step.
 
         `properties` are recorded in the same step. `unstored` names columns that only serve the layout. The rows are
-        written at once, but that step waits for the work in `publish_after` to succeed.
+        written at once, but that step waits for the work in `publish_after` to succeed. `arrange` may take over dealing
+        the rows, which then have their `part`, out to the writing tasks and sorting them there.
         """
         placed = rows.withColumn(PART, self._layout.partition).drop(*unstored)
-        folders = self._write(placed, partitions)
+        folders = self._write((arrange or self._rebalanced)(placed), partitions)
         for work in publish_after:
             work.result()
         self._publish(placed.drop(PART).schema, folders, properties or {})
@@ -171,7 +173,8 @@ class VersionedTable:
         placed = rows.withColumn(PART, self._layout.partition).drop(*unstored)
         if touched := sorted(name for (name,) in differing_groups(stale, placed, [PART]).collect()):
             others = self.read_placed(touched).join(stale.where(F.col(PART).isin(touched)), list(keys), "left_anti")
-            folders = self._write(placed.where(F.col(PART).isin(touched)).unionByName(others), touched)
+            revised = placed.where(F.col(PART).isin(touched)).unionByName(others)
+            folders = self._write(self._rebalanced(revised), touched)
             self._publish(placed.drop(PART).schema, folders, properties={})
         return touched
 
@@ -188,10 +191,12 @@ class VersionedTable:
         }
         return sorted(f"{self._location}/{folder}" for folder in written - set(self._state["folders"].values()))
 
-    def _write(self, placed: DataFrame, partitions: Collection[str] | None) -> dict[str, str]:
+    def _rebalanced(self, placed: DataFrame) -> DataFrame:
+        return placed.hint("rebalance", PART).sortWithinPartitions(PART, *self._layout.order)
+
+    def _write(self, ordered: DataFrame, partitions: Collection[str] | None) -> dict[str, str]:
         """Write the rows, and return the folders of a version in which they replace those partitions."""
         folder = f"data/{uuid.uuid4().hex}"
-        ordered = placed.hint("rebalance", PART).sortWithinPartitions(PART, *self._layout.order)
         ordered.write.partitionBy(PART).parquet(f"{self._location}/{folder}")
 
         folders = self._partition_folders(folder)
