@@ -18,7 +18,7 @@ from voltrail.operators.trips import trips, trips_and_sessions
 from voltrail.plans.catalog import all_queries
 from voltrail.settings import DEFAULTS
 from voltrail.sources import versioned
-from voltrail.sources.snapshots import append_snapshots, read_snapshots, with_status_date
+from voltrail.sources.snapshots import append_snapshots, insert_missing, read_snapshots, with_status_date
 from voltrail.streaming.sequences import keep_trips
 from voltrail.streaming.sinks import await_all
 
@@ -61,6 +61,14 @@ def status(spark, set_conf):
     return frame(spark, FLEET)
 
 
+@pytest.fixture
+def large_joins(set_conf):
+    """Have Spark join small tables as it would large ones."""
+    set_conf(ROWS_PER_TASK_SETTING, ROWS_PER_TASK)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
 @contextmanager
 def stage_widths(spark):
     """A list that, after the block, has the number of tasks of each stage that ran in it."""
@@ -158,3 +166,11 @@ def test_compaction_shuffles_and_sorts_once_and_all_files_are_in_order(spark, st
     order = [("vehicle_id", "ascending"), ("ingestion_timestamp", "ascending")]
     assert len(written) == 4 * (2 + 2) and all(rows.equals(rows.sort_by(order)) for rows in written)
     assert_same_table(read_snapshots(spark, str(tmp_path)), with_status_date(status))
+
+
+def test_the_search_for_stored_keys_gets_tasks_by_their_number(spark, status, large_joins, tmp_path):
+    append_snapshots(status, str(tmp_path))
+    with stage_widths(spark) as widths:
+        assert insert_missing(frame(spark, [*FLEET[:40], snapshot("07:00")]), str(tmp_path)) == 1
+    assert TASKS in widths
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

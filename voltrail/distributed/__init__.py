@@ -1,9 +1,12 @@
 """Building blocks that stay exact and parallel when one vehicle, place or group holds much of the data."""
 
 import math
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltrail.session import with_setting
+
 MAX_GROUP_ROWS_SETTING = "spark.voltrail.maxGroupRows"
 ROWS_PER_TASK_SETTING = "spark.voltrail.rowsPerTask"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -30,3 +33,14 @@ def spread(rows: DataFrame, row_count: float, *keys: str) -> DataFrame:
     if tasks <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))):
         return rows
     return rows.repartition(tasks, *keys)
+
+
+def enough_partitions(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Give the jobs that run in a block enough shuffle partitions for that many rows.
+
+    Unlike `spread`, this leaves Spark free to broadcast a small side of a join and to split a hot key.
+    """
+    tasks = math.ceil(row_count / rows_per_task(spark))
+    if tasks <= int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)):
+        return nullcontext()
+    return with_setting(spark, SHUFFLE_PARTITIONS_SETTING, tasks)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltrail.distributed import rows_per_task
+from voltrail.distributed import enough_partitions, rows_per_task
 from voltrail.distributed.day_files import distinct_in_files
 from voltrail.distributed.slices import sliced, without_repeats
 from voltrail.operators import polls
@@ -72,6 +72,7 @@ def _load(
         quarantine(polls.rejects(records), quarantine_table)
     if accepted:
         widen_table(records.sparkSession, snapshot_table)
-        appended = write(widen(snapshots), snapshot_table)
+        with enough_partitions(records.sparkSession, accepted):
+            appended = write(widen(snapshots), snapshot_table)
     logger.info("%s: %d records accepted, %d rejected, %d rows appended", snapshot_table, accepted, rejected, appended)
     return LoadResult(accepted, rejected, appended)

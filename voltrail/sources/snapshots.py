@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from voltrail.distributed import enough_partitions
 from voltrail.functions.clock import utc_date
 from voltrail.sources import files
 from voltrail.sources.schemas import SNAPSHOT_KEY, STATUS_COLUMNS, STATUS_DATE, STATUS_SCHEMA, TIME
@@ -115,7 +116,8 @@ def insert_missing(rows: DataFrame, location: str) -> int:
     if files.exists(spark, location):
         rows = stage(rows)
         stored = read_snapshots(spark, location, days_of(rows)).select(SNAPSHOT_KEY)
-        present = stage(stored.join(rows, SNAPSHOT_KEY, "left_semi")).distinct()
+        with enough_partitions(spark, stored.count()):
+            present = stage(stored.join(rows, SNAPSHOT_KEY, "left_semi")).distinct()
         rows = rows.join(present, SNAPSHOT_KEY, "left_anti")
     return append_snapshots(rows, location)
 
