@@ -12,12 +12,14 @@ from tests.builders import ON, at, charging, frame, snapshot, write_tables
 from tests.comparison import assert_same_table, rows_of
 from voltrail.distributed import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from voltrail.jobs import derived, ingest, publish
+from voltrail.jobs.backfill import run_backfill
 from voltrail.jobs.compaction import compact_snapshots
 from voltrail.models.profiles import usage_features
 from voltrail.operators.trips import trips, trips_and_sessions
 from voltrail.plans.catalog import all_queries
 from voltrail.settings import DEFAULTS
 from voltrail.sources import versioned
+from voltrail.sources.schemas import COORDINATE, ENRICHMENT_COLUMNS
 from voltrail.sources.snapshots import append_snapshots, insert_missing, read_snapshots, with_status_date
 from voltrail.streaming.sequences import keep_trips
 from voltrail.streaming.sinks import await_all
@@ -174,3 +176,15 @@ def test_the_search_for_stored_keys_gets_tasks_by_their_number(spark, status, la
         assert insert_missing(frame(spark, [*FLEET[:40], snapshot("07:00")]), str(tmp_path)) == 1
     assert TASKS in widths
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_backfill_gets_tasks_by_the_number_of_snapshots(spark, large_joins, tmp_path):
+    table, enriched, here = str(tmp_path / "raw"), str(tmp_path / "enriched"), {"latitude": 48.0, "longitude": 2.0}
+    append_snapshots(frame(spark, [row | here for row in FLEET]), table)
+    lookup = frame(spark, [{**here, "city": "A"}]).select(*COORDINATE, *ENRICHMENT_COLUMNS)
+
+    with stage_widths(spark) as widths:
+        run_backfill(spark, table, lookup, enriched, DEFAULTS)
+
+    assert TASKS in widths
+    assert rows_of(versioned.read_current(spark, enriched), "city") == [("A",)] * len(FLEET)

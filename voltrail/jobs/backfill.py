@@ -10,6 +10,7 @@ from datetime import UTC
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltrail.distributed import enough_partitions
 from voltrail.operators import enrichment
 from voltrail.settings import Settings
 from voltrail.sources.schemas import COORDINATE, ENRICHMENT_COLUMNS, SNAPSHOT_KEY, STATUS_COLUMNS, STATUS_DATE, TIME
@@ -67,6 +68,11 @@ def run_backfill(
     twice and should be a stored table.
     """
     snapshots = EnrichedSnapshots(spark, snapshot_table, enriched_table)
+    with enough_partitions(spark, sum(rows for rows, _ in snapshots.rows_per_day.values())):
+        return _enrich(snapshots, lookup, settings)
+
+
+def _enrich(snapshots: EnrichedSnapshots, lookup: DataFrame, settings: Settings) -> dict[str, int]:
     effects = materialize(enrichment.backfill_effects(snapshots.read(), lookup, settings))
     report = enrichment.backfill_report(effects).first().asDict()
     changes = effects.where(F.col("rows_changed") > 0)
