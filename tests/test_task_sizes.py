@@ -54,6 +54,7 @@ ORDERED_PASSES = [
     "activity_calendar",
     "fleet_daily_activity",
     "charging_sessions",
+    "recent_sessions",
 ]
 
 
