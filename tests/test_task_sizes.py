@@ -55,6 +55,7 @@ ORDERED_PASSES = [
     "fleet_daily_activity",
     "charging_sessions",
     "recent_sessions",
+    "day_timeline",
 ]
 
 
