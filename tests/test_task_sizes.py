@@ -56,6 +56,7 @@ ORDERED_PASSES = [
     "charging_sessions",
     "recent_sessions",
     "day_timeline",
+    "trip_charges",
 ]
 
 
