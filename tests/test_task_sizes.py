@@ -57,6 +57,7 @@ ORDERED_PASSES = [
     "recent_sessions",
     "day_timeline",
     "trip_charges",
+    "trip_timeline",
 ]
 
 
