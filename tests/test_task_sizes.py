@@ -1,5 +1,6 @@
 """The work is cut into more tasks as the tables grow, and no pass is made twice. The results stay the same."""
 
+import re
 import uuid
 from contextlib import contextmanager
 from datetime import timedelta
@@ -15,6 +16,7 @@ from voltrail.jobs import derived, ingest, publish
 from voltrail.jobs.backfill import run_backfill
 from voltrail.jobs.compaction import compact_snapshots
 from voltrail.models.profiles import usage_features
+from voltrail.operators.battery import capacity_estimates
 from voltrail.operators.trips import trips, trips_and_sessions
 from voltrail.plans.catalog import all_queries
 from voltrail.settings import DEFAULTS
@@ -90,6 +92,11 @@ def stage_widths(spark):
     widths += [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
 
 
+def vehicle_shuffle_widths(plan):
+    """The numbers of partitions of those shuffles of a plan whose first key is the vehicle."""
+    return {int(width) for width in re.findall(r"Exchange hashpartitioning\(vehicle_id#.*?(\d+)\), [A-Z_]+,", plan)}
+
+
 def test_a_history_is_loaded_by_tasks_of_bounded_size(spark, status, set_conf, tmp_path):
     set_conf(ROWS_PER_TASK_SETTING, 200)
     table = tmp_path / "snapshots"
@@ -193,3 +200,14 @@ def test_the_backfill_gets_tasks_by_the_number_of_snapshots(spark, large_joins,
 
     assert TASKS in widths
     assert rows_of(versioned.read_current(spark, enriched), "city") == [("A",)] * len(FLEET)
+
+
+def test_capacity_estimates_sort_the_snapshots_once_and_link_slices_in_more_tasks(status, large_joins, capsys):
+    estimates = capacity_estimates(status)
+    estimates.explain()
+
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Sort \[slice_start.*ingestion_timestamp", plan)) == 1
+    assert vehicle_shuffle_widths(plan) == {TASKS // 4}
+    forty_minutes_kwh = sorted((45 - car) * 40 / 60 for car in range(30) for _ in range(4))
+    assert sorted(estimates.toArrow()["delivered_kwh"].to_pylist()) == pytest.approx(forty_minutes_kwh)

@@ -13,6 +13,7 @@ from voltrail.distributed.slices import (
     next_known,
     previous_known,
     spread_slices,
+    spread_vehicles,
     without_repeats,
 )
 from voltrail.functions.numbers import or_zero
@@ -40,12 +41,14 @@ def with_neighbours(
     beyond = (
         rows.groupBy(SLICE, *keys)
         .agg(*(_outermost(pick, rows.schema[name]).alias(name) for name, (pick, _) in searches.items()))
+        .transform(spread_vehicles, history)
         .select(*keys, SLICE, *(find(name, across).alias(f"{name}_beyond") for name, (_, find) in searches.items()))
     )
     rows = spread_slices(rows, keys) if keep_repeats else without_repeats(rows, keys)
+    # A hash join holds one row per slice and leaves the snapshots in time order, so later windows need no second sort.
     return (
         rows.withColumns({name: find(name, within) for name, (_, find) in searches.items()})
-        .join(beyond, [SLICE, *keys], "left")
+        .join(beyond.hint("shuffle_hash"), [SLICE, *keys], "left")
         .select(*history.columns, *(F.coalesce(name, f"{name}_beyond").alias(name) for name in searches))
     )
 
