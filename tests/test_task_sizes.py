@@ -12,9 +12,11 @@ from pyspark.sql import DataFrameWriter
 from tests.builders import ON, at, charging, frame, snapshot, write_tables
 from tests.comparison import assert_same_table, rows_of
 from voltrail.distributed import MAX_GROUP_ROWS_SETTING, ROWS_PER_TASK_SETTING
+from voltrail.distributed.slices import sliced
 from voltrail.jobs import derived, ingest, publish
 from voltrail.jobs.backfill import run_backfill
 from voltrail.jobs.compaction import compact_snapshots
+from voltrail.models import ageing
 from voltrail.models.profiles import usage_features
 from voltrail.operators.battery import capacity_estimates
 from voltrail.operators.trips import trips, trips_and_sessions
@@ -211,3 +213,23 @@ def test_capacity_estimates_sort_the_snapshots_once_and_link_slices_in_more_task
     assert vehicle_shuffle_widths(plan) == {TASKS // 4}
     forty_minutes_kwh = sorted((45 - car) * 40 / 60 for car in range(30) for _ in range(4))
     assert sorted(estimates.toArrow()["delivered_kwh"].to_pylist()) == pytest.approx(forty_minutes_kwh)
+
+
+def test_the_forecast_makes_its_summaries_one_by_one_and_in_more_tasks(spark, status, large_joins, monkeypatch, capsys):
+    history, plans = sliced(status), []
+    tables = capacity_estimates(history), *trips_and_sessions(history)
+    write, materialize = DataFrameWriter.parquet, ageing.materialize
+
+    def explained(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return rows
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: write(explained(writer._df).write, path))
+    monkeypatch.setattr(ageing, "materialize", lambda rows: materialize(explained(rows)))
+    forecast = ageing.forecast_battery_life(history, *tables)
+
+    assert vehicle_shuffle_widths("".join(plans)) == {TASKS // 4}
+    assert not any("SortMergeJoin" in plan and "Window" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert forecast.toArrow()["km_per_day"].to_pylist() == pytest.approx([200] * 30)

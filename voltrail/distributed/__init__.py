@@ -35,7 +35,7 @@ def spread(rows: DataFrame, row_count: float, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def enough_partitions(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+def enough_partitions(spark: SparkSession, row_count: float) -> AbstractContextManager[None]:
     """Give the jobs that run in a block enough shuffle partitions for that many rows.
 
     Unlike `spread`, this leaves Spark free to broadcast a small side of a join and to split a hot key.

@@ -63,8 +63,8 @@ def sliced(status: DataFrame) -> DataFrame:
 
 
 def snapshot_count(rows: DataFrame) -> int:
-    """About how many snapshots the history has from which these rows took their `slice_start`."""
-    return rows.schema[SLICE].metadata.get(SNAPSHOTS, 0)
+    """About how many snapshots the history has from which these rows took their `slice_start`; 0 if unknown."""
+    return rows.schema[SLICE].metadata.get(SNAPSHOTS, 0) if SLICE in rows.columns else 0
 
 
 def spread_slices(history: DataFrame, keys: Sequence[str] = (VEHICLE,)) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltrail.distributed import enough_partitions
+from voltrail.distributed.slices import SUMMARY_SHARE, snapshot_count
 from voltrail.functions.clock import DAY, HOUR, elapsed, period_number, utc_date
 from voltrail.functions.numbers import per_hour
 from voltrail.models.consumption import MAX_PLAUSIBLE_KMH
@@ -10,7 +12,7 @@ from voltrail.models.linear import LinearModel, fit_least_squares, fit_ridge
 from voltrail.operators.sessions import is_fast
 from voltrail.settings import DEFAULTS, Settings
 from voltrail.sources.schemas import TIME, VEHICLE
-from voltrail.sources.workspace import materialize
+from voltrail.sources.workspace import materialize, stage
 
 # Batteries age least between these temperatures.
 MILD_CELSIUS = (5, 25)
@@ -66,17 +68,21 @@ def forecast_battery_life(
     them. It is aged to its present `mileage`, and goes on wearing down at the pace of its odometer. `outlook` is
     'forecast' where that gives a date, and otherwise 'no_data', 'worn_out', 'no_decline' (none is seen in the fleet),
     'not_driven' or 'beyond_horizon'. The last is over a century away, and has `remaining_days` but no date.
+
+    If `status` comes from `sliced`, the daily readings and the joins get as many tasks as its size calls for.
     """
     exposures = {f"{stress}_km": F.col(stress) * F.col("mileage") for stress in STRESSES}
-    vehicles = materialize(
-        _odometers(status)
-        .join(measured_capacities(estimates), VEHICLE, "left")
-        .join(_habits(trips, sessions, settings), VEHICLE, "left")
-        .withColumn("km_per_day", F.coalesce("odometer_km_per_day", "trip_km_per_day"))
-        .fillna(0, ["sessions_used", "km_per_day", *STRESSES])
-        .withColumn("mileage", F.coalesce("mileage", "last_mileage"))
-        .withColumns(exposures)
-    )
+    # Each summary is staged, as a row per vehicle, so that no task holds the sorts of several of them at once.
+    with enough_partitions(status.sparkSession, snapshot_count(status) * SUMMARY_SHARE):
+        vehicles = materialize(
+            stage(_odometers(status))
+            .join(stage(measured_capacities(estimates)), VEHICLE, "left")
+            .join(_habits(trips, sessions, settings), VEHICLE, "left")
+            .withColumn("km_per_day", F.coalesce("odometer_km_per_day", "trip_km_per_day"))
+            .fillna(0, ["sessions_used", "km_per_day", *STRESSES])
+            .withColumn("mileage", F.coalesce("mileage", "last_mileage"))
+            .withColumns(exposures)
+        )
     measured, doubted = vehicles.where(F.col("sessions_used") > 0), dict.fromkeys(exposures, LIKELY_STRESS_KWH_PER_KM)
     model = _unique(fit_ridge(measured, ["mileage", *exposures], "capacity_kwh", doubted))
     return _extrapolate(vehicles, model, settings, usable_share)
@@ -154,7 +160,7 @@ def _habits(trips: DataFrame, sessions: DataFrame, settings: Settings) -> DataFr
     )
     charged = sessions.where(F.col("kwh_added") > 0)
     charging = charged.groupBy(VEHICLE).agg(share(is_fast(settings), "kwh_added").alias("fast_share"))
-    return driving.join(charging, VEHICLE, "full")
+    return stage(driving).join(charging, VEHICLE, "full")
 
 
 def _loss_per_km(model: LinearModel | None) -> Column:
