@@ -233,3 +233,9 @@ def test_the_forecast_makes_its_summaries_one_by_one_and_in_more_tasks(spark, st
     assert not any("SortMergeJoin" in plan and "Window" in plan for plan in plans)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert forecast.toArrow()["km_per_day"].to_pylist() == pytest.approx([200] * 30)
+
+
+def test_the_calendar_joins_days_and_collects_months_in_more_tasks(spark, large_joins, set_conf, tmp_path, capsys):
+    set_conf(MAX_GROUP_ROWS_SETTING, 200)
+    all_queries()["activity_calendar"](spark, write_tables(tmp_path, vehicle_status=FLEET)).explain()
+    assert vehicle_shuffle_widths(capsys.readouterr().out) == {TASKS // 4}

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltrail.distributed.slices import sliced
+from voltrail.distributed.slices import sliced, snapshot_count
 from voltrail.functions.clock import utc_date
 from voltrail.functions.numbers import total
 from voltrail.operators.activity import DATE, activity_calendar
@@ -43,7 +43,8 @@ def publish_dashboard(
         sessions = publish("charging_sessions", sessions, by_month("start_time"))
         routes = route_points(trace_routes(history, trips, settings))
         publish("routes", routes, by_hash(route_buckets, VEHICLE), "trip_id")
-        publish("calendars", activity_calendar(trips, sessions), by_value(f"trunc({DATE}, 'month')"))
+        calendars = activity_calendar(trips, sessions, snapshot_count(history))
+        publish("calendars", calendars, by_value(f"trunc({DATE}, 'month')"))
         publish("timelines", day_timeline(trips, sessions, settings), by_value(DATE))
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltrail.distributed import spread
+from voltrail.distributed.slices import SUMMARY_SHARE
 from voltrail.functions.clock import HOUR, period_start, utc_date
 from voltrail.functions.numbers import clamp, denoised, or_zero, per_100km, total
 from voltrail.operators.signals import OFFLINE, charges, drives
@@ -63,10 +65,11 @@ def rolling_daily_stats(trips: DataFrame, windows: Sequence[int] = (7, 30)) -> D
     )
 
 
-def activity_calendar(trips: DataFrame, sessions: DataFrame) -> DataFrame:
+def activity_calendar(trips: DataFrame, sessions: DataFrame, snapshots: int = 0) -> DataFrame:
     """Every day of each month in which a vehicle was active, on a grid that starts on Monday, once per metric.
 
     A day's `intensity` is its share of the vehicle's best day in any month, and null if nothing happened.
+    `snapshots`, the size of the history behind the two tables, only sets the number of tasks.
     """
     day, month, amount = F.col(DATE), F.col("month_start"), F.col("amount")
     metrics = [
@@ -74,7 +77,8 @@ def activity_calendar(trips: DataFrame, sessions: DataFrame) -> DataFrame:
         for metric, name in CALENDAR_METRICS.items()
     ]
     months = (
-        _daily_activity(trips, sessions)
+        _daily_activity(trips, sessions, snapshots)
+        .transform(spread, snapshots * SUMMARY_SHARE, VEHICLE)
         .select(VEHICLE, DATE, F.inline(F.array(*metrics)))
         .groupBy(VEHICLE, "metric", F.trunc(DATE, "month").alias("month_start"))
         .agg(F.map_from_entries(F.collect_list(F.struct(day, amount))).alias("amounts"), F.max(amount).alias("peak"))
@@ -115,8 +119,10 @@ def _start_date() -> Column:
     return utc_date("start_time").alias(DATE)
 
 
-def _daily_activity(trips: DataFrame, sessions: DataFrame) -> DataFrame:
-    return daily_distance(trips).join(daily_charging(sessions), [VEHICLE, DATE], "full").fillna(0)
+def _daily_activity(trips: DataFrame, sessions: DataFrame, snapshots: int = 0) -> DataFrame:
+    size, keys = snapshots * SUMMARY_SHARE, [VEHICLE, DATE]
+    driving, charging = daily_distance(trips), daily_charging(spread(sessions, size, VEHICLE))
+    return spread(driving, size, *keys).join(spread(charging, size, *keys), keys, "full").fillna(0)
 
 
 def _with_idle_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:

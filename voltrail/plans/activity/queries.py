@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltrail.distributed.runs import LANDMARKS, find_runs
-from voltrail.distributed.slices import sliced, spread_vehicles
+from voltrail.distributed.slices import sliced, snapshot_count, spread_vehicles
 from voltrail.models import profiles
 from voltrail.operators import activity, battery, costs, status
 from voltrail.operators.segments import describe_segments, is_segment, segment_rule
@@ -34,7 +34,9 @@ def fleet_daily_activity(spark: SparkSession, data_dir: str, settings: Settings
 
 def activity_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vehicle's monthly calendars of driving and charging, with a shade for every day."""
-    return activity.activity_calendar(*trips_and_sessions(read_status(spark, data_dir), settings, with_places=False))
+    history = sliced(read_status(spark, data_dir))
+    trips, sessions = trips_and_sessions(history, settings, with_places=False)
+    return activity.activity_calendar(trips, sessions, snapshot_count(history))
 
 
 def trailing_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
