@@ -239,3 +239,12 @@ def test_the_calendar_joins_days_and_collects_months_in_more_tasks(spark, large_
     set_conf(MAX_GROUP_ROWS_SETTING, 200)
     all_queries()["activity_calendar"](spark, write_tables(tmp_path, vehicle_status=FLEET)).explain()
     assert vehicle_shuffle_widths(capsys.readouterr().out) == {TASKS // 4}
+
+
+def test_the_fleet_series_joins_the_days_of_its_vehicles_in_more_tasks(spark, large_joins, set_conf, tmp_path, capsys):
+    set_conf(MAX_GROUP_ROWS_SETTING, 200)
+    series = all_queries()["fleet_daily_activity"](spark, write_tables(tmp_path, vehicle_status=FLEET))
+    series.explain()
+
+    assert vehicle_shuffle_widths(capsys.readouterr().out) == {TASKS // 4}
+    assert rows_of(series, "active_vehicles", "session_count") == [(30, 30)] * 4

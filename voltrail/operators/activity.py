@@ -33,11 +33,14 @@ def daily_charging(sessions: DataFrame) -> DataFrame:
     )
 
 
-def fleet_daily_activity(trips: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The whole fleet's driving and charging on every day from the first to the last active one."""
+def fleet_daily_activity(trips: DataFrame, sessions: DataFrame, snapshots: int = 0) -> DataFrame:
+    """The whole fleet's driving and charging on every day from the first to the last active one.
+
+    `snapshots`, the size of the history behind the two tables, only sets the number of tasks.
+    """
     amounts = ["trip_count", "distance_km", "session_count", "kwh_added"]
     active_days = (
-        _daily_activity(trips, sessions)
+        _daily_activity(trips, sessions, snapshots)
         .groupBy(DATE)
         .agg(F.count("*").alias("active_vehicles"), *(F.sum(name).alias(name) for name in amounts))
     )
@@ -119,7 +122,7 @@ def _start_date() -> Column:
     return utc_date("start_time").alias(DATE)
 
 
-def _daily_activity(trips: DataFrame, sessions: DataFrame, snapshots: int = 0) -> DataFrame:
+def _daily_activity(trips: DataFrame, sessions: DataFrame, snapshots: int) -> DataFrame:
     size, keys = snapshots * SUMMARY_SHARE, [VEHICLE, DATE]
     driving, charging = daily_distance(trips), daily_charging(spread(sessions, size, VEHICLE))
     return spread(driving, size, *keys).join(spread(charging, size, *keys), keys, "full").fillna(0)

@@ -29,7 +29,9 @@ def daily_charging(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def fleet_daily_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole fleet's daily driving and charging, with no day missing."""
-    return activity.fleet_daily_activity(*trips_and_sessions(read_status(spark, data_dir), settings, with_places=False))
+    history = sliced(read_status(spark, data_dir))
+    trips, sessions = trips_and_sessions(history, settings, with_places=False)
+    return activity.fleet_daily_activity(trips, sessions, snapshot_count(history))
 
 
 def activity_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
